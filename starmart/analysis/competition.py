@@ -57,7 +57,7 @@ def city_concentration(located_installs: DataFrame) -> DataFrame:
         .agg(
             total.alias("install_rows"),
             F.count("*").alias("installers"),
-            most_voted("installer_name", rows).alias("top_installer"),
+            most_voted(F.col("installer_name"), rows).alias("top_installer"),
             (F.max(rows) / total).alias("top_share"),
             (F.sum(F.pow(rows, 2)) / F.pow(total, 2)).alias("concentration"),
         )

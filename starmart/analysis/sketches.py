@@ -16,8 +16,8 @@ from starmart.sources.tables import read_source
 
 # 2^14 HyperLogLog registers have a standard error of 0.8%, and are all but exact on small counts.
 _DISTINCT_PRECISION = 14
-# An approximate quantile is off by at most one part in this many of its group's rows.
-_QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size misplaces a quantile by up to about 0.15% of its group's rows.
+_QUANTILE_SKETCH_SIZE = 2_000
 # Tracking k / share values keeps a frequency's error below a small fraction of that share.
 _TRACKED_PER_FREQUENT_VALUE = 40
 
@@ -52,7 +52,9 @@ def yearly_quartiles(reports: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
     def summary(measure: str) -> dict:
-        quartiles = F.percentile_approx(measure, list(QUARTILES.values()), _QUANTILE_ACCURACY)
+        sketch = F.kll_sketch_agg_double(measure, _QUANTILE_SKETCH_SIZE)
+        ranks = F.lit(list(QUARTILES.values()))
+        quartiles = F.when(F.count(measure) > 0, F.kll_sketch_get_quantile_double(sketch, ranks))
         return {
             "measure": F.lit(measure),
             "value_count": F.count(measure),

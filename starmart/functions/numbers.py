@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType, IntegralType, StringType
 from starmart.functions.missing import NOT_FILED
 
 _NUMBER = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
-_WHOLE_NUMBER = r"\A *(-?[0-9]+)(?:\.0+)? *\z"
+_WHOLE_NUMBER = r"\A *-?[0-9]+(?:\.0+)? *\z"
 _INT64_LIMIT = float(2**63)
 
 
@@ -21,7 +21,8 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, IntegralType):
-        return F.nullif(F.regexp_extract(text, _WHOLE_NUMBER, 1), F.lit("")).try_cast(data_type)
+        digits = F.substring_index(text, ".", 1)
+        return F.when(text.rlike(_WHOLE_NUMBER), digits.try_cast(data_type))
     return parse_number(text)
 
 

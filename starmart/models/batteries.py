@@ -7,13 +7,12 @@ probabilities can stand in for the missing reports.
 import logging
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.missing import is_named
-from starmart.models.features import TEST, TRAIN, in_split, split_of, with_features
+from starmart.models.features import TEST, fit_linear_score, in_split, split_of, train_means
+from starmart.operators.aggregate import sum_or_zero
 from starmart.plans.installs import REPORT_ORDER, RESIDENTIAL, current_reports, with_repaired_zips
 from starmart.plans.places import per_zip
 from starmart.plans.stages import Stages
@@ -21,6 +20,7 @@ from starmart.runtime import materialize
 
 log = logging.getLogger(__name__)
 
+_ROC_STEPS = 10_000
 _SECONDS_PER_YEAR = 31_557_600
 # Sizes and prices beyond these ranges are slipped units, and would act as leverage points.
 _PLAUSIBLE_KW = (1.0, 100.0)
@@ -44,14 +44,15 @@ def _report_predictors() -> dict[str, Column]:
     }
 
 
-def _probabilities(systems: DataFrame, predictors: dict[str, Column]) -> DataFrame:
-    share = systems.where(in_split(TRAIN)).agg(F.avg("battery_system")).first()[0]
+def _probability(systems: DataFrame, predictors: list[str]) -> Column:
+    """A missing predictor takes its mean over the train systems."""
+    means = train_means(systems, ["battery_system", *predictors])
+    share = means["battery_system"]
     if share in (None, 0, 1):
-        return systems.withColumn("probability", F.lit(0.5 if share is None else share))
-    featured = with_features(systems, predictors)
-    learner = LogisticRegression(labelCol="battery_system", regParam=1e-4, tol=1e-5)
-    scored = learner.fit(featured.where(in_split(TRAIN))).transform(featured)
-    return scored.withColumn("probability", vector_to_array("probability")[1])
+        return F.lit(0.5 if share is None else share)
+    features = [F.coalesce(name, F.lit(means[name] or 0.0)) for name in predictors]
+    learner = LogisticRegression(regParam=1e-4, tol=1e-5)
+    return 1 / (1 + F.exp(-fit_linear_score(learner, systems, "battery_system", features)))
 
 
 def predict_batteries(reports: DataFrame, census: DataFrame) -> DataFrame:
@@ -69,31 +70,42 @@ def predict_batteries(reports: DataFrame, census: DataFrame) -> DataFrame:
         battery.alias("battery_system"),
         *[value.alias(name) for name, value in from_report.items()],
     )
+    from_census = census.select("zip_code", F.log("median_income").alias("income"), "median_age")
     systems = materialize(
         current_reports(described)
-        .join(per_zip(census.select("zip_code", "median_income", "median_age")), "zip_code", "left")
+        .join(per_zip(from_census), "zip_code", "left")
         .withColumn("split", split_of(F.col("battery_system"), F.col("system_id") % 5 == 0))
         .drop("zip_code", *REPORT_ORDER)
     )
-    predictors = {name: F.col(name) for name in [*from_report, "median_age"]}
-    scored = _probabilities(systems, predictors | {"income": F.log("median_income")})
-    return scored.select("system_id", "split", "battery_system", "probability")
+    probability = _probability(systems, [*from_report, "income", "median_age"])
+    return systems.select("system_id", "split", "battery_system", probability.alias("probability"))
 
 
 def battery_quality(predictions: DataFrame) -> dict[str, float | None]:
-    """How well the probabilities rank the test systems, and how close their mean comes."""
-    test = predictions.where(in_split(TEST))
-    quality = test.agg(
-        F.count("*").alias("test_systems"),
-        F.avg("battery_system").alias("battery_share"),
-        F.avg("probability").alias("mean_probability"),
-    ).first()
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="probability", labelCol="battery_system"
+    """How well the probabilities rank the test systems, and how close their mean comes.
+
+    The area under the ROC curve comes from a histogram of the probabilities, of a fixed size.
+    """
+    systems, batteries = F.col("systems"), F.col("batteries")
+    others = (systems - batteries).cast("double")
+    histogram = (
+        predictions.where(in_split(TEST))
+        .groupBy("split", F.floor(F.col("probability") * _ROC_STEPS).alias("step"))
+        .agg(
+            F.count("*").alias("systems"),
+            F.sum("battery_system").alias("batteries"),
+            F.sum("probability").alias("expected"),
+        )
+    )
+    outranked = F.sum(others).over(Window.partitionBy("split").orderBy("step")) - others / 2
+    ranked_right = F.sum(batteries * F.col("outranked"))
+    quality = histogram.withColumn("outranked", outranked).agg(
+        sum_or_zero(systems).alias("test_systems"),
+        (F.sum(batteries) / F.sum(systems)).alias("battery_share"),
+        (F.sum("expected") / F.sum(systems)).alias("mean_probability"),
+        F.try_divide(ranked_right, F.sum(batteries) * F.sum(others)).alias("area_under_roc"),
     )
-    has_both_classes = quality.battery_share not in (None, 0, 1)
-    area = evaluator.evaluate(test) if has_both_classes else None
-    return {**quality.asDict(), "area_under_roc": area}
+    return quality.first().asDict()
 
 
 def battery_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Splits and feature vectors in which test rows have no say."""
+"""Splits, features and scores of linear models, in none of which a test row has a say."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +20,26 @@ def in_split(name: str) -> Column:
     return F.col("split") == name
 
 
-def with_features(df: DataFrame, predictors: Mapping[str, Column]) -> DataFrame:
-    """Add a ``features`` vector, in which a missing predictor takes its mean over the train rows.
+def train_means(df: DataFrame, columns: Iterable[str]) -> dict[str, float | None]:
+    """The mean of each column over the train rows; None for a column without a value there."""
+    means = df.where(in_split(TRAIN)).agg(*[F.avg(name).alias(name) for name in columns])
+    return means.first().asDict()
 
-    Spark's ``Imputer`` fails on a predictor that has no value at all; here it becomes 0.
+
+def feature_vector(features: Sequence[Column]) -> Column:
+    """Non-null numbers as the ``features`` column that Spark ML expects."""
+    return array_to_vector(F.array([value.cast("double") for value in features])).alias("features")
+
+
+def fit_linear_score(
+    learner: Estimator, df: DataFrame, label: str, features: Sequence[Column]
+) -> Column:
+    """Fit a linear model on the train rows and return its score as a plain expression.
+
+    The expression stays in generated code, where the model's ``transform`` would call a function
+    on a boxed vector for every row.
     """
-    means = df.where(in_split(TRAIN)).agg(*map(F.avg, predictors.values())).first()
-    filled = {
-        f"_feature_{name}": F.coalesce(value.cast("double"), F.lit(mean or 0.0))
-        for (name, value), mean in zip(predictors.items(), means)
-    }
-    assembler = VectorAssembler(inputCols=list(filled), outputCol="features")
-    return assembler.transform(df.withColumns(filled)).drop(*filled)
+    train = df.where(in_split(TRAIN)).select(F.col(label).alias("label"), feature_vector(features))
+    model = learner.fit(train)
+    terms = (value * float(weight) for value, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(model.intercept))

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.models.features import TEST, TRAIN, in_split, split_of, with_features
+from starmart.models.features import TEST, TRAIN, fit_linear_score, in_split, split_of, train_means
 from starmart.plans.places import with_place
 from starmart.plans.stages import Stages
 from starmart.runtime import materialize
@@ -36,7 +36,7 @@ def _labels(raw_rooftops: DataFrame) -> DataFrame:
     )
 
 
-def _predictors(means: dict[str, float | None]) -> dict[str, Column]:
+def _predictors(means: dict[str, float | None]) -> list[Column]:
     """The counts, and single homes by latitude, as more roofs qualify in the south.
 
     A missing count takes its train mean, scaled by how large the zip is on its other counts.
@@ -44,7 +44,7 @@ def _predictors(means: dict[str, float | None]) -> dict[str, Column]:
     size = F.coalesce(*[F.col(name) / means[name] for name in _COUNTS if means[name]], F.lit(1.0))
     counts = {name: F.coalesce(name, size * (means[name] or 0.0)) for name in _COUNTS}
     northing = F.coalesce(F.col("latitude") - (means["latitude"] or 0.0), F.lit(0.0))
-    return counts | {"northern_homes": counts["dwellings_1_units_detached"] * northing}
+    return [*counts.values(), counts["dwellings_1_units_detached"] * northing]
 
 
 def estimate_roofs(
@@ -60,16 +60,13 @@ def estimate_roofs(
         .join(_labels(raw_rooftops), "zip_code", "left")
         .withColumn("split", split_of(F.col("surveyed_roofs"), is_test))
     )
-    averages = [F.avg(name).alias(name) for name in ("surveyed_roofs", "latitude", *_COUNTS)]
-    means = zips.where(in_split(TRAIN)).agg(*averages).first().asDict()
-    if means["surveyed_roofs"] is None:
-        estimates = zips.withColumn("prediction", F.lit(0.0))
-    else:
-        featured = with_features(zips, _predictors(means))
-        learner = LinearRegression(labelCol="surveyed_roofs", solver="normal", regParam=1e-3)
-        estimates = learner.fit(featured.where(in_split(TRAIN))).transform(featured)
-    roofs = F.greatest("prediction", F.lit(0.0)).alias("estimated_roofs")
-    return estimates.select("zip_code", "split", "surveyed_roofs", roofs)
+    means = train_means(zips, ["surveyed_roofs", "latitude", *_COUNTS])
+    roofs = F.lit(0.0)
+    if means["surveyed_roofs"] is not None:
+        learner = LinearRegression(solver="normal", regParam=1e-3)
+        score = fit_linear_score(learner, zips, "surveyed_roofs", _predictors(means))
+        roofs = F.greatest(score, roofs)
+    return zips.select("zip_code", "split", "surveyed_roofs", roofs.alias("estimated_roofs"))
 
 
 def roof_quality(estimates: DataFrame) -> dict[str, float | None]:

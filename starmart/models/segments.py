@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.models.features import feature_vector
 from starmart.operators.duplicates import count_copies
 from starmart.operators.numbering import number_rows
 from starmart.plans.stages import Stages
@@ -32,12 +32,11 @@ def cluster_rows(df: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     if size <= k:
         segments = number_rows(points, features, "segment")
     else:
-        standardised = {
-            f"_standard_{name}": (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        standardised = [
+            (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
             for name, (mean, deviation) in zip(features, scales)
-        }
-        assembler = VectorAssembler(inputCols=list(standardised), outputCol="features")
-        vectors = assembler.transform(points.withColumns(standardised))
+        ]
+        vectors = points.select("*", feature_vector(standardised))
         learner = partial(
             KMeans, k=k, weightCol="_weight", predictionCol="segment", maxIter=200, tol=_TOLERANCE
         )

@@ -5,11 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.ranking import top_k_per_group
 
-def most_voted(value: Column | str, votes: Column) -> Column:
-    """Aggregate over one row per value: the non-null value with most votes, the smallest on ties."""
-    ballot = F.struct((-votes).alias("deficit"), F.coalesce(value).alias("value"))
-    return F.min(F.when(F.isnotnull(value), ballot))["value"]
+
+def most_voted(value: Column, votes: Column) -> Column:
+    """Aggregate over counted values: the non-null one with most votes, the smallest on ties."""
+    ballot = F.struct((-votes).alias("deficit"), value.alias("value"))
+    return F.min(F.when(value.isNotNull(), ballot))["value"]
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -39,7 +41,7 @@ def group_modes(
         *[F.sum(value).alias(name) for name, value in totals.items()],
     )
     return tallies.groupBy(*keys).agg(
-        *[most_voted(column, F.col("_votes")).alias(column) for column in columns],
+        *[most_voted(F.col(column), F.col("_votes")).alias(column) for column in columns],
         *[F.sum(F.when(F.col("_first_set"), F.col(name))).alias(name) for name in totals],
     )
 
@@ -57,6 +59,4 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     Each task forwards one row per key, so a key with very many rows does not swamp a reducer.
     Rows of a key that tie on ``order`` must be copies of each other.
     """
-    payload = F.struct(*[name for name in df.columns if name not in keys])
-    newest = df.groupBy(*keys).agg(F.max_by(payload, F.struct(*order)).alias("_newest"))
-    return newest.select(*keys, "_newest.*").select(df.columns)
+    return top_k_per_group(df, keys, 1, [F.desc(name) for name in order], "_place").drop("_place")

@@ -80,9 +80,11 @@ def flagged_cells(
     return df.unpivot(key, list(columns), "column_name", "value").where(is_wrong(F.col("value")))
 
 
-def report_findings(findings: DataFrame, what: str) -> int:
-    """Log how many findings there are, with one example, and return their number."""
-    found, example = findings.agg(F.count("*"), F.min(F.struct("*"))).first()
+def report_findings(findings: DataFrame, what: str, shown: int = 20) -> int:
+    """Log how many findings there are and list the first of them. Returns their number."""
+    first = findings.orderBy(findings.columns).take(shown)
+    found = len(first) if len(first) < shown else findings.count()
     if found:
-        log.warning("%s: %d, for example %s", what, found, example.asDict())
+        listed = "".join(f"\n  {row.asDict()}" for row in first)
+        log.warning("%s: %d%s%s", what, found, listed, "\n  ..." if found > shown else "")
     return found

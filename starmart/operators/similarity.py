@@ -1,33 +1,38 @@
 """Links between texts that are one edit apart, found without comparing pairs.
 
-A text is expanded into patterns with one wildcard, which either replaces a character or is put
-into a gap. Two texts are one edit apart exactly if they share a pattern. A pattern has at most one
-text per character of the alphabet, plus one, and each of them is linked to the smallest only.
+A text is cut into blocks of about the square root of its length. One edit changes one block and
+leaves its context, the text on both sides, as it was; so only blocks whose context recurs are kept.
+Each of those is expanded into patterns with one wildcard, which replaces a character or fills a
+gap. Two texts are one edit apart exactly if they share a context and a pattern. Such a group has at
+most one text per character of the alphabet, plus one, and each is linked to the smallest only.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.text import DIGEST_LENGTH, compact_key
+from starmart.functions.text import compact_key
 
 WILDCARD = "*"
 
 
-def _halves(text: Column) -> Column:
-    """Hashes of both halves, cut as for a partner of equal length and as for a shorter one."""
-    hashes = []
-    for length in (F.length(text), F.length(text) - 1):
-        cut = F.shiftright(length, 1)
-        hashes.append(F.xxhash64(length, F.lit("left"), F.left(text, cut)))
-        hashes.append(F.xxhash64(length, F.lit("right"), F.right(text, length - cut)))
-    return F.array(*hashes)
-
-
-def _sharing_a_half(texts: DataFrame) -> DataFrame:
-    """Texts that can have a partner at all, since one edit leaves one of the two halves intact."""
-    halves = texts.withColumn("half", F.explode(_halves(F.col("text"))))
-    shared = halves.groupBy("half").count().where(F.col("count") > 1)
-    return halves.join(shared, "half", "left_semi").select("text").distinct()
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Cut each text twice: as for a partner of its own length, and as for one that is shorter."""
+    text, length, shorter = F.col("text"), F.col("length"), F.col("shorter")
+    start, width = F.col("start"), F.col("width")
+    tail = F.greatest(shorter - start - width, F.lit(0))
+    context = F.concat_ws(WILDCARD, F.left(text, start), shorter, F.right(text, tail))
+    return (
+        texts.select(text, compact_key(text).alias("key"), F.length(text).alias("length"))
+        .withColumn("shorter", F.explode(F.array(length, length - 1)))
+        .withColumn("width", F.ceil(F.sqrt(shorter + 2)).cast("int"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.abs(shorter), width)))
+        .select(
+            "key",
+            (shorter == length).alias("is_own_cut"),
+            compact_key(context).alias("context"),
+            F.substr(text, start + 1, length - start - tail).alias("block"),
+        )
+    )
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -36,19 +41,18 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     ``texts`` has a single column, whose values must not contain ``WILDCARD``. The edges join the
     texts' ``compact_key`` values. They are not all such pairs, but give the same components.
     """
-    text, step = F.col("text"), F.col("step")
-    distinct = texts.toDF("text").distinct()
-    # Patterns cost the square of a text's length, so long texts are sieved first, losing no link.
-    is_long = F.length(text) >= DIGEST_LENGTH
-    candidates = distinct.where(~is_long).unionByName(_sharing_a_half(distinct.where(is_long)))
+    blocks = _blocks(texts.toDF("text").distinct()).withColumn("hash", F.xxhash64("context"))
+    can_link = (F.count("*") > 1) & F.bool_or("is_own_cut")
+    recurring = blocks.groupBy("hash").agg(can_link.alias("can_link")).where("can_link")
 
     # Even steps fall into the gaps between characters and odd steps onto the characters.
-    before = F.left(text, F.shiftright(step, 1))
-    after = F.substr(text, F.shiftright(step + 1, 1) + 1)
+    block, step = F.col("block"), F.col("step")
+    before = F.left(block, F.shiftright(step, 1))
+    after = F.substr(block, F.shiftright(step + 1, 1) + 1)
     patterns = (
-        candidates.withColumn("key", compact_key(text))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-        .select("key", compact_key(F.concat(before, F.lit(WILDCARD), after)).alias("pattern"))
+        blocks.join(recurring, "hash", "left_semi")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length(block))))
+        .select("key", "context", F.concat(before, F.lit(WILDCARD), after).alias("pattern"))
     )
-    smallest = F.min("key").over(Window.partitionBy("pattern"))
+    smallest = F.min("key").over(Window.partitionBy("context", "pattern"))
     return patterns.select("key", smallest.alias("linked")).where(F.col("key") != F.col("linked"))

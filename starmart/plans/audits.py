@@ -13,7 +13,6 @@ from starmart.operators import duplicates, quality
 from starmart.operators.combine import union_all, unmatched_keys
 from starmart.plans import utilities
 from starmart.plans.fact import merge_fact
-from starmart.plans.installs import with_repaired_zips
 from starmart.plans.places import is_substantial, per_zip, rooftop_rows
 from starmart.plans.stages import Stages
 from starmart.runtime import materialize, run_together
@@ -87,9 +86,9 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zips that validation removes from each source, with the reason and the rows lost."""
     stages = Stages.open(spark, data_dir)
-    sources = stages.sources
+    sources, zip_code = stages.sources, F.col("zip_code")
     cleaned = {
-        "raw_installs": with_repaired_zips(sources["raw_installs"]),
+        "raw_installs": sources["raw_installs"].withColumn("zip_code", repair_zip(zip_code)),
         "raw_utility_zips": utilities.served_zips(sources["raw_utility_zips"]),
         "raw_census": sources["raw_census"].withColumnRenamed("geo_id", "zip_code"),
         "raw_rooftops": rooftop_rows(sources["raw_rooftops"]),
@@ -102,7 +101,7 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         zip_from_int(F.col("zipcode")).alias("zip_code"), F.lit(True).alias("is_listed")
     )
     reason = (
-        F.when(~is_named(F.col("zip_code")), "missing")
+        F.when(~is_named(zip_code), "missing")
         .when(F.col("is_listed"), "inactive")
         .otherwise("unknown")
     )

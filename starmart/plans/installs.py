@@ -27,9 +27,13 @@ def is_residential() -> Column:
 
 
 def with_repaired_zips(reports: DataFrame, short_zips: bool = True) -> DataFrame:
-    """Pad ``zip_code``; with ``short_zips``, strip it and cut it to five characters first."""
+    """Pad ``zip_code``; with ``short_zips``, strip it and cut it to five characters first.
+
+    A null zip becomes empty text, which is no more valid. For a join key that can be null, Spark
+    would add a filter that repairs every zip a second time.
+    """
     repair = repair_zip if short_zips else zero_fill
-    return reports.withColumn("zip_code", repair(F.col("zip_code")))
+    return reports.withColumn("zip_code", F.coalesce(repair(F.col("zip_code")), F.lit("")))
 
 
 def clean_reports(

@@ -49,7 +49,7 @@ def unvalidated_merge(sources: Sources) -> DataFrame:
         anchor=rooftop_rows(sources["raw_rooftops"]).select("zip_code", "potential_installs"),
         lookups=[
             sources["raw_census"].select(F.col("geo_id").alias("zip_code"), "median_income"),
-            zip_means(typed_zips).select("zip_code", "battery_system_fraction"),
+            materialize(zip_means(typed_zips).select("zip_code", "battery_system_fraction")),
         ],
         details=rates.select("zip_code", "average_yearly_bill"),
         key="zip_code",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import city_label
-from starmart.operators.aggregate import group_mode
+from starmart.operators.aggregate import group_mode, group_modes
 from starmart.operators.clean import exclude_sentinel, keep_valid_keys
 from starmart.operators.combine import union_all
 from starmart.operators.ranking import align_to_ranking, largest_first, restrict_to_top_k, top_k
@@ -187,9 +187,9 @@ def income_in_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manufacturer_in_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel maker that the leading installers use most in each of the ten top cities."""
-    stages = Stages.open(spark, data_dir, store=True)
+    stages = Stages.open(spark, data_dir)
     _, top = _focus_on_top_cities(stages)
-    leaders = top.install_metrics.withColumnRenamed("primary_installer_name", "installer_name")
+    leaders = materialize(group_modes(top.installs, ["zip_code"], ["installer_name"]))
     their_installs = keep_valid_keys(stages.installs, per_zip(leaders), "installer_name")
     votes = leaders.join(top.rooftops, "zip_code", "left").join(
         primary_manufacturers(their_installs), "installer_name"

@@ -17,9 +17,9 @@ from starmart.storage.stage_cache import StageCache
 class Stages:
     """The cleaned stages of one set of sources. Each is planned when it is first used.
 
-    With ``store``, the stages that reduce a large source are computed once into the shared folder;
-    ask for that when several actions will read them. With a ``cache``, the census, rooftop and
-    fact stages are saved across runs. ``how`` is the join type that merges the fact.
+    With ``store``, the per-zip stages are computed once into the shared folder; ask for that when
+    several actions will read them. With a ``cache``, the census, rooftop and fact stages are saved
+    across runs. ``how`` is the join type that merges the fact.
     """
 
     def __init__(
@@ -97,7 +97,15 @@ class Stages:
     @cached_property
     def fact(self) -> DataFrame:
         """The fact rows, without the id that loading gives them."""
-        return self._cached("metrics_fact", self._merge)
+        return self._cached("metrics_fact", self.merge)
+
+    def merge(self) -> DataFrame:
+        """The plan of ``fact``, neither stored nor taken from the cache."""
+        utility, metrics, installer, census, rooftops = self.together(
+            "utility", "install_metrics", "installer", "census", "rooftops"
+        )
+        metrics = installs.with_primary_installer_id(metrics, installer)
+        return fact.merge_fact([utility, metrics, census, rooftops], self._how)
 
     def within(self, zipcodes: DataFrame) -> "Stages":
         """The stages of the same sources when only the given part of ``zipcodes`` is valid."""
@@ -130,18 +138,11 @@ class Stages:
         findings = fact.fractional_counts(self.census)
         return report_findings(findings, "census counts that are not whole numbers")
 
-    def _merge(self) -> DataFrame:
-        utility, metrics, installer, census, rooftops = self.together(
-            "utility", "install_metrics", "installer", "census", "rooftops"
-        )
-        metrics = installs.with_primary_installer_id(metrics, installer)
-        return self._stored(fact.merge_fact([utility, metrics, census, rooftops], self._how))
-
     def _stored(self, stage: DataFrame) -> DataFrame:
         return materialize(stage) if self._store else stage
 
     def _cached(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        return self._cache.cached_stage(name, compute) if self._cache else compute()
+        return self._cache.cached_stage(name, compute) if self._cache else self._stored(compute())
 
 
 def zipcode_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,5 +213,6 @@ def metrics_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     Census counts that are not whole numbers become null, and are reported in the log.
     """
     stages = Stages.open(spark, data_dir, store=True)
-    rows, _ = run_together(spark, lambda: stages.fact, stages.report_fractional_counts)
+    rows = stages.merge()
+    stages.report_fractional_counts()
     return rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.missing import is_named
-from starmart.operators.clean import keep_valid_keys, sentinel_to_null
+from starmart.operators.clean import sentinel_to_null
 from starmart.operators.combine import lookup_id
 from starmart.operators.numbering import dense_surrogate_key
 from starmart.plans.installs import REPORT_ORDER, clean_reports, current_reports
@@ -95,16 +95,15 @@ class CurrentSystems:
 
     def changes(self, delivery: DataFrame) -> DataFrame:
         """The reports that a merge would store, each with the row it replaces as ``replaced``."""
-        offered = current_reports(delivery)
-        # Only the systems of the delivery leave the scan of the stored table.
-        stored = keep_valid_keys(self.table.read(), offered, "system_id")
-        paired = offered.join(
+        stored = self.table.lookup(delivery)
+        paired = current_reports(delivery).join(
             stored.select("system_id", F.struct(stored.columns).alias("replaced")),
             "system_id",
             "left",
         )
         stored_order = F.struct([F.col("replaced")[name].alias(name) for name in REPORT_ORDER])
-        return paired.where(F.isnull("replaced") | (F.struct(*REPORT_ORDER) > stored_order))
+        is_new = F.isnull("replaced.system_id")
+        return paired.where(is_new | (F.struct(*REPORT_ORDER) > stored_order))
 
     def merge(self, delivery: DataFrame) -> None:
         """Store the delivery's newer reports, and set aside those that name no system."""

@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.schemas import STRING
-from starmart.sources.files import FileColumn, spread
+from starmart.sources.files import FileColumn, evaluated_once, spread
 
 WRONG_FIELD_COUNT = "wrong field count"
 
-# Quoted fields may hold commas, line breaks and doubled quotes. A backslash is ordinary. The
-# quantifiers are possessive so that a long field cannot overflow the stack by backtracking.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# Quoted fields may hold commas, line breaks and doubled quotes. A backslash is ordinary, and so
+# is a quote that does not open a field. The groups are atomic, so nothing is ever backtracked.
+_QUOTED = r'"(?>[^"]+|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*"
+_RECORD = rf'(?>[^"\r\n]+|(?<![^,\r\n]){_QUOTED}|")++'
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _SMALL_FILE_BYTES = 1 << 20
@@ -74,8 +75,7 @@ def parse_csv(
         spread(_blocks(files, columns, encoding), files, ["file_name", "block_number"])
         .select("*", F.posexplode(_all_matches(F.col("block"), _RECORD)).alias("line", "record"))
         .where((F.col("block_number") > 0) | (F.col("line") > 0))
-        # Filters are not pushed below a generator, so each record is split only once.
-        .withColumn("fields", F.explode(F.array(_fields(record))))
+        .withColumn("fields", _fields(record))
         .select(
             "file_name",
             record,
@@ -83,14 +83,22 @@ def parse_csv(
             *[_unquote(column.cell(fields)).alias(column.name) for column in columns],
         )
     )
+    typed = cells.select(
+        "file_name",
+        *[column.parse(F.col(column.name)) for column in columns],
+        *[F.isnotnull(column.name).alias(f"_has_{column.name}") for column in columns],
+        "is_ragged",
+        record,
+    )
     mistyped = [
-        F.when(F.isnotnull(c.name) & c.parse(F.col(c.name)).isNull(), f"bad number in {c.header}")
+        F.when(F.col(f"_has_{c.name}") & F.isnull(c.name), f"bad number in {c.header}")
         for c in columns
         if c.data_type != STRING
     ]
-    return cells.select(
+    problem = F.coalesce(F.when(F.col("is_ragged"), WRONG_FIELD_COUNT), *mistyped)
+    return evaluated_once(typed).select(
         "file_name",
-        *[column.parse(F.col(column.name)) for column in columns],
-        F.coalesce(F.when(F.col("is_ragged"), WRONG_FIELD_COUNT), *mistyped).alias("problem"),
-        record,
-    ).withColumn("record", F.when(F.isnotnull("problem"), record))
+        *[column.name for column in columns],
+        problem.alias("problem"),
+        F.when(problem.isNotNull(), record).alias("record"),
+    )

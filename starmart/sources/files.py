@@ -57,6 +57,15 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return as_delivered(spark.read.format("binaryFile").load(path))
 
 
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """Keep later filters above ``df``'s columns.
+
+    Spark pushes a filter down by copying the expressions that it refers to, which would parse
+    every record again in a method too large to compile. It pushes nothing through a generator.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def spread(work: DataFrame, files: DataFrame, by: Sequence[str]) -> DataFrame:
     """Deal decoding work out to all cores if the scan of ``files`` has too few tasks for them.
 

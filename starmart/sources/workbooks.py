@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.sources import xlsx
-from starmart.sources.files import FileColumn, spread
+from starmart.sources.files import FileColumn, evaluated_once, spread
 
 HEADER_SEPARATOR = " / "
 
@@ -68,6 +68,5 @@ def parse_workbooks(files: DataFrame, columns: Sequence[FileColumn], header_rows
     )
     positions = [column.position(F.col("headers")) for column in columns]
     rows = blocks.select("*", *positions).withColumn("cells", F.explode_outer("rows"))
-    return rows.select(
-        "file_name", *[column.parse(column.cell(F.col("cells"))) for column in columns], "problem"
-    )
+    typed = [column.parse(column.cell(F.col("cells"))) for column in columns]
+    return evaluated_once(rows.select("file_name", *typed, "problem"))

@@ -6,6 +6,7 @@ import re
 import zipfile
 import zlib
 from decimal import Decimal
+from functools import lru_cache
 from xml.etree import ElementTree
 
 Cells = list[str | None]
@@ -27,6 +28,7 @@ _DIGITS = "0123456789"
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
+@lru_cache(maxsize=1 << 16)
 def _column(address: str) -> int:
     number = 0
     for letter in address.rstrip(_DIGITS):
@@ -35,18 +37,21 @@ def _column(address: str) -> int:
 
 
 def _string(item: ElementTree.Element, ns: str) -> str:
-    runs = item.findall(f"{ns}t") or item.findall(f"{ns}r/{ns}t")
-    text = "".join(run.text or "" for run in runs)
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    text = item.findtext(f"{ns}t")
+    if text is None:
+        text = "".join(run.findtext(f"{ns}t", "") for run in item.findall(f"{ns}r"))
+    if "_x" in text:
+        return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    return text
 
 
 def _cell_text(cell: ElementTree.Element, ns: str, shared: list[str]) -> str | None:
+    if (inline := cell.find(f"{ns}is")) is not None:
+        return _string(inline, ns)
     kind, value = cell.get("t", "n"), cell.findtext(f"{ns}v")
-    if kind == "inlineStr":
-        return "".join(_string(item, ns) for item in cell.findall(f"{ns}is"))
     if value and kind == "s":
         return shared[int(value)]
-    if value and kind == "n":
+    if value and kind == "n" and "E" in value.upper():
         return format(Decimal(value), "f")
     return value
 
@@ -78,7 +83,8 @@ def _first_sheet_and_strings(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
 
 
 def _put(cells: Cells, column: int, text: str | None) -> None:
-    cells.extend([None] * (column + 1 - len(cells)))
+    while len(cells) <= column:
+        cells.append(None)
     cells[column] = text or None
 
 

@@ -10,11 +10,13 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from starmart.runtime import run_together
 from starmart.storage.folders import VersionedFolder
 
-# Spark's defaults would escape quotes with a backslash and trim the values that it writes.
+# Spark's defaults would escape quotes with a backslash, trim the values that it writes, and drop
+# NUL characters from the quoted values that it reads.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from starmart.operators.aggregate import newest_per_key
 from starmart.operators.clean import conform_schema
 from starmart.operators.combine import join_null_safe, union_all
-from starmart.storage.folders import VersionedFolder, read_parquet
+from starmart.storage.folders import VersionedFolder, read_parquet, write_parquet
 
-# Every version at a multiple of this position is a full snapshot, which bounds the cost of a read.
+# After this many upserts the whole table is written out again, which bounds the cost of a read.
 SNAPSHOT_INTERVAL = 8
 
 
@@ -30,24 +30,38 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows: the last snapshot, overlaid with the upserts since."""
-        spark, paths = self.folder.spark, [f"{v.path}/rows" for v in self.folder.versions()]
-        live = paths[max(len(paths) - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL :]
-        snapshot = read_parquet(spark, live[:1], self.schema)
-        if len(live) <= 1:
+        snapshot, *upserts = self._layers()
+        if not upserts:
             return snapshot
-        upserts = union_all(
-            read_parquet(spark, [path], self.schema).withColumn("_age", F.lit(age))
-            for age, path in enumerate(live[1:])
-        )
-        return self._overlay(snapshot, newest_per_key(upserts, self.keys, ["_age"]).drop("_age"))
+        return self._without(snapshot, union_all(upserts)).unionByName(self._newest(upserts))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the non-null keys in ``wanted``. Other rows end at the scan."""
+        keys = wanted.select(self.keys).distinct()
+        return self._newest([layer.join(keys, self.keys, "left_semi") for layer in self._layers()])
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert new keys and replace the rows of known ones. ``rows`` has one row per key."""
-        rows = conform_schema(rows, self.schema)
-        if len(self.folder.versions()) % SNAPSHOT_INTERVAL == 0:
-            rows = self._overlay(self.read(), rows)
+        spark, position = self.folder.spark, len(self.folder.versions())
         with self.folder.commit(label) as path:
-            rows.write.parquet(f"{path}/rows")
+            written = write_parquet(spark, path, rows=conform_schema(rows, self.schema))["rows"]
+            if position and position % SNAPSHOT_INTERVAL == 0:
+                whole = self._without(self.read(), written).unionByName(written)
+                whole.write.parquet(f"{path}/snapshot")
+
+    def _layers(self) -> list[DataFrame]:
+        """The last snapshot and every later upsert. The first upsert is its own snapshot."""
+        paths = [version.path for version in self.folder.versions()]
+        base = max(len(paths) - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
+        snapshot = [f"{path}/{'snapshot' if base else 'rows'}" for path in paths[base : base + 1]]
+        layers = [snapshot, *[[f"{path}/rows"] for path in paths[base + 1 :]]]
+        return [read_parquet(self.folder.spark, layer, self.schema) for layer in layers]
+
+    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
+        aged = union_all(rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers))
+        return newest_per_key(aged, self.keys, ["_layer"]).drop("_layer")
 
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return join_null_safe(older, newer, self.keys, "left_anti").unionByName(newer)
+    def _without(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return join_null_safe(older, newer, self.keys, "left_anti")

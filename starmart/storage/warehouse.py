@@ -21,7 +21,7 @@ class Warehouse:
     """Declared Parquet tables in the catalog ``database``, with their files under ``location``.
 
     The location alone says which files are current. A later session, even one without a
-    persistent catalog, finds the loaded rows again by calling ``create_tables``.
+    persistent catalog, finds the rows again through ``loaded``.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str = "starmart"):
@@ -35,6 +35,15 @@ class Warehouse:
         """A warehouse of its own in the shared folder, which disturbs no existing table."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"starmart_{uuid.uuid4().hex}")
 
+    @classmethod
+    def loaded(cls, spark: SparkSession, location: str, database: str = "starmart") -> Self:
+        """The warehouse that an earlier run built at ``location``."""
+        warehouse = cls(spark, location, database)
+        if warehouse._generations.latest() is None:
+            raise FileNotFoundError(f"no warehouse has been built in {location}")
+        warehouse.create_tables()
+        return warehouse
+
     def table(self, name: str) -> DataFrame:
         """The stored rows of a star table."""
         return self.spark.table(self._qualified(name))
