@@ -6,7 +6,6 @@ import re
 import zipfile
 import zlib
 from decimal import Decimal
-from functools import lru_cache
 from xml.etree import ElementTree
 
 Cells = list[str | None]
@@ -28,7 +27,6 @@ _DIGITS = "0123456789"
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-@lru_cache(maxsize=1 << 16)
 def _column(address: str) -> int:
     number = 0
     for letter in address.rstrip(_DIGITS):

@@ -5,15 +5,19 @@ import io
 import logging
 import random
 import re
+import subprocess
+import sys
 import zipfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart.plans import deliveries
 from starmart.schemas import DELIVERED_FILES, INT
+from starmart.sources import xlsx
 from starmart.sources.csv_files import WRONG_FIELD_COUNT, parse_csv
 from starmart.sources.files import FileColumn, read_files
 from starmart.sources.workbooks import parse_workbooks
@@ -150,6 +154,16 @@ def test_cells_as_spreadsheet_programs_write_them(spark):
     assert_rows(parse_workbooks(files, COLUMNS, header_rows=2), expected)
 
 
+def test_the_decoder_runs_on_executors_that_lack_this_package():
+    task = cloudpickle.dumps((xlsx.read_first_sheet, builders.sales_workbook([])))
+    worker = (
+        "import pickle, sys; sys.modules['starmart'] = None;"
+        "decode, content = pickle.load(sys.stdin.buffer); print(decode(content, 3))"
+    )
+    decoded = subprocess.check_output([sys.executable, "-c", worker], input=task, timeout=60)
+    assert b"RESIDENTIAL" in decoded
+
+
 def report_lines(content: bytes) -> list[tuple]:
     """The sample workbooks read by pattern matching, relying on their fixed layout."""
     archive = zipfile.ZipFile(io.BytesIO(content))
