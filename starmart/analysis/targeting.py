@@ -59,11 +59,11 @@ def roof_coverage(zipcodes: DataFrame, rooftops: DataFrame, census: DataFrame) -
     )
 
 
-def demand_rollup(utility: DataFrame, raw_census: DataFrame, zipcodes: DataFrame) -> DataFrame:
+def demand_rollup(bills: DataFrame, raw_census: DataFrame, zipcodes: DataFrame) -> DataFrame:
     """Households times use and bill per customer, summed for cities, states and the nation."""
     households = F.col("occupied_housing_units")
     inhabited = raw_census.withColumnRenamed("geo_id", "zip_code").where(households.isNotNull())
-    zips = utility.dropna(subset="average_yearly_kwh").join(inhabited, "zip_code")
+    zips = bills.dropna(subset="average_yearly_kwh").join(inhabited, "zip_code")
     level = (
         F.when(F.grouping("state_name") == 1, "nation")
         .when(F.grouping("city_name") == 1, "state")
@@ -139,7 +139,7 @@ def rooftop_coverage_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def electricity_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residential electricity use, spending and population of every city, state and the nation."""
     stages = Stages.open(spark, data_dir)
-    return demand_rollup(stages.utility, stages.sources["raw_census"], stages.zipcodes)
+    return demand_rollup(stages.bills, stages.sources["raw_census"], stages.zipcodes)
 
 
 def adoption_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,5 +151,5 @@ def adoption_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
 def undominated_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shortlist per state: cities that no other beats on potential, bill and income together."""
     stages = Stages.open(spark, data_dir)
-    fact = merge_fact([stages.utility, stages.census, stages.rooftops])
+    fact = merge_fact([stages.bills, stages.census, stages.rooftops])
     return unbeaten_cities(fact, stages.zipcodes)

@@ -1,120 +1,255 @@
-"""Build the solar market warehouse, report from it, or run a single query."""
+"""Build the solar market warehouse, keep it current, report from it, or run a single query."""
 
 import argparse
 import inspect
 import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from starmart.operators.combine import JOIN_TYPES
 from starmart.operators.quality import QualityError
 from starmart.plans.build import refresh, refresh_from_files
+from starmart.plans.external import fetch_sources, publish
 from starmart.plans.reports import write_reports
+from starmart.plans.stages import Stages, zipcode_dim
+from starmart.plans.systems import CurrentSystems
+from starmart.plans.yearly import InstallerTable, InstallMetricsTable
 from starmart.queries import all_queries
+from starmart.schemas import RAW_INSTALLS, SOURCE_TABLES
 from starmart.session import build_session
+from starmart.sources.database import Database
 from starmart.sources.tables import Sources
 from starmart.storage.stage_cache import StageCache
 from starmart.storage.warehouse import Warehouse
+from starmart.streaming.feeds import file_feed, report_feed
+from starmart.streaming.install_files import InstallFileLoader
+from starmart.streaming.monthly_reports import MonthlyReportsStream
+from starmart.streaming.new_competitors import NewCompetitorsStream
+from starmart.streaming.state_capacity import StateCapacityStream
+from starmart.streaming.zip_metrics import ZipMetricsStream
 
 log = logging.getLogger(__name__)
 
+_STREAMS = {
+    "install_files": (InstallFileLoader, file_feed),
+    "installs_by_zip": (ZipMetricsStream, report_feed),
+    "monthly_reports": (MonthlyReportsStream, report_feed),
+    "new_competitors": (NewCompetitorsStream, report_feed),
+    "state_capacity": (StateCapacityStream, report_feed),
+}
+_FOLDED_TABLES = {"install_metrics": InstallMetricsTable, "installers": InstallerTable}
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+
+def _add_sources(parser: ArgumentParser) -> None:
+    parser.add_argument("data_dir", help="folder of the raw Parquet sources")
+
+
+def _add_warehouse(parser: ArgumentParser) -> None:
+    parser.add_argument("warehouse", help="location of the warehouse's files")
+
+
+def _add_result(parser: ArgumentParser, can_save: bool = True) -> None:
+    parser.add_argument("--rows", type=int, default=10, help="how many rows to show")
+    if can_save:
+        parser.add_argument("--output", help="write all rows to this new Parquet folder instead")
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=60)
 
 
-def _build(args: argparse.Namespace) -> None:
+def _loaded_warehouse(args: Namespace) -> Warehouse:
+    return Warehouse.loaded(build_session(args.master), args.warehouse, args.database)
+
+
+def _external_database(args: Namespace) -> Database:
+    file = args.jdbc_properties
+    return Database(args.url, json.loads(file.read_text(encoding="utf-8")) if file else {})
+
+
+def _source_table(text: str) -> tuple[str, str]:
+    source, _, table = text.partition("=")
+    if source not in SOURCE_TABLES or not table:
+        raise argparse.ArgumentTypeError(f"expected one of {list(SOURCE_TABLES)}, '=' and a table")
+    return source, table
+
+
+def _build_arguments(parser: ArgumentParser) -> None:
+    _add_sources(parser)
+    _add_warehouse(parser)
+    parser.add_argument(
+        "--files",
+        nargs=3,
+        metavar=("INSTALLS", "LOOKUP", "SALES"),
+        help="read these three sources from folders of delivered files",
+    )
+    parser.add_argument("--postal-files", help="with --files: CSV files of the postal master")
+    parser.add_argument("--url", help="JDBC URL of a database to fetch sources from")
+    parser.add_argument(
+        "--fetch",
+        action="append",
+        type=_source_table,
+        metavar="SOURCE=TABLE",
+        help="with --url: read this source from that table; may be repeated",
+    )
+    parser.add_argument("--stages", help="folder of saved stages, to resume a stopped build from")
+    parser.add_argument("--reuse-stages", action=argparse.BooleanOptionalAction, default=True)
+    parser.add_argument("--save-stages", action=argparse.BooleanOptionalAction, default=True)
+    parser.add_argument("--merge", choices=JOIN_TYPES, default="outer", help="the fact's join type")
+    parser.add_argument("--strict", action="store_true", help="load nothing if a check fails")
+
+
+def _build(args: Namespace) -> None:
+    """Refresh the four star tables from the sources."""
+    if args.postal_files and not args.files:
+        args.parser.error("--postal-files needs --files")
+    if bool(args.url) != bool(args.fetch):
+        args.parser.error("--url and --fetch need each other")
     spark = build_session(args.master)
+    fetched = fetch_sources(spark, _external_database(args), dict(args.fetch)) if args.url else {}
+    sources = Sources(spark, args.data_dir, **fetched)
     warehouse = Warehouse(spark, args.warehouse, args.database)
     cache = args.stages and StageCache(spark, args.stages, args.reuse_stages, args.save_stages)
     options = {"cache": cache, "how": args.merge, "strict": args.strict}
     if args.files:
-        refresh_from_files(warehouse, args.data_dir, *args.files, args.postal_files, **options)
+        refresh_from_files(sources, warehouse, *args.files, args.postal_files, **options)
     else:
-        refresh(Sources(spark, args.data_dir), warehouse, **options)
+        refresh(sources, warehouse, **options)
+
+
+def _report_arguments(parser: ArgumentParser) -> None:
+    _add_warehouse(parser)
+    parser.add_argument("folder", help="where to save the reports")
+    _add_result(parser, can_save=False)
 
 
-def _report(args: argparse.Namespace) -> None:
-    warehouse = Warehouse.loaded(build_session(args.master), args.warehouse, args.database)
-    for name, rows in write_reports(warehouse, args.folder).items():
+def _report(args: Namespace) -> None:
+    """Save and show the six market reports."""
+    for name, rows in write_reports(_loaded_warehouse(args), args.folder).items():
         print(name)
         rows.orderBy(rows.columns).show(args.rows, truncate=60)
 
 
-def _sql(args: argparse.Namespace) -> None:
-    warehouse = Warehouse.loaded(build_session(args.master), args.warehouse, args.database)
-    _deliver(warehouse.sql(args.statement, args.parameters), args)
+def _sql_arguments(parser: ArgumentParser) -> None:
+    _add_warehouse(parser)
+    parser.add_argument("statement", help="SQL over solar_metrics, zipcodes, utility and installer")
+    parser.add_argument("--parameters", type=json.loads, help="JSON object of values for :markers")
+    _add_result(parser)
+
+
+def _sql(args: Namespace) -> None:
+    """Run SQL on a built warehouse."""
+    _deliver(_loaded_warehouse(args).sql(args.statement, args.parameters), args)
+
 
+def _publish_arguments(parser: ArgumentParser) -> None:
+    _add_warehouse(parser)
+    parser.add_argument("url", help="JDBC URL of the receiving database")
+    parser.add_argument("--append", action="store_true", help="keep the rows that are there")
 
-def _run(args: argparse.Namespace) -> None:
+
+def _publish(args: Namespace) -> None:
+    """Copy the star tables into an external database, replacing its tables of those names."""
+    publish(_loaded_warehouse(args), _external_database(args), args.append)
+
+
+def _update_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("table", choices=["systems", *_FOLDED_TABLES])
+    _add_sources(parser)
+    parser.add_argument("delivery", help="Parquet file or folder of the new install reports")
+    parser.add_argument("name", help="name of the delivery, by which a repeat is recognised")
+    parser.add_argument("folder", help="where the table is stored")
+    _add_result(parser)
+
+
+def _update(args: Namespace) -> None:
+    """Merge a delivery of install reports into a stored table."""
+    spark = build_session(args.master)
+    reports = spark.read.schema(RAW_INSTALLS).parquet(args.delivery)
+    if args.table == "systems":
+        systems = CurrentSystems(spark, args.folder)
+        systems.merge(reports)
+        table = systems.table
+    else:
+        table = _FOLDED_TABLES[args.table](spark, args.folder)
+        stages = Stages(Sources(spark, args.data_dir, raw_installs=reports))
+        table.fold(stages.installs, args.name)
+    _deliver(table.read(), args)
+
+
+def _stream_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=_STREAMS)
+    _add_sources(parser)
+    parser.add_argument("inbox", help="folder into which Parquet reports, or CSV files, arrive")
+    parser.add_argument("folder", help="the job's checkpoint and tables; reuse it to resume")
+    parser.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    _add_result(parser)
+
+
+def _stream(args: Namespace) -> None:
+    """Run a streaming job on what has arrived since it last ran."""
+    spark, (job_type, read_feed) = build_session(args.master), _STREAMS[args.job]
+    job = job_type(zipcode_dim(spark, args.data_dir), args.folder)
+    feed = read_feed(spark, args.inbox)
+    if args.every:
+        job.start(feed, processingTime=args.every).awaitTermination()
+    else:
+        _deliver(job.catch_up(feed), args)
+
+
+def _run_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("query", choices=sorted(all_queries()), metavar="query", help="see 'list'")
+    _add_sources(parser)
+    _add_result(parser)
+
+
+def _run(args: Namespace) -> None:
+    """Run one ready-made query on the sources."""
     _deliver(all_queries()[args.query](build_session(args.master), args.data_dir), args)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list(_: Namespace) -> None:
+    """List the ready-made queries."""
     for name, query in sorted(all_queries().items()):
         print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
+_COMMANDS = {
+    "build": (_build, _build_arguments),
+    "report": (_report, _report_arguments),
+    "sql": (_sql, _sql_arguments),
+    "publish": (_publish, _publish_arguments),
+    "update": (_update, _update_arguments),
+    "stream": (_stream, _stream_arguments),
+    "run": (_run, _run_arguments),
+    "list": (_list, None),
+}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="starmart", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
     parser.add_argument("--database", default="starmart", help="catalog database of the tables")
+    parser.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password etc.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name, action, summary):
-        added = commands.add_parser(name, help=summary, description=summary)
-        added.set_defaults(action=action)
-        return added
-
-    build = command("build", _build, "Refresh the four star tables from the sources.")
-    build.add_argument("data_dir", help="folder of the raw Parquet sources")
-    build.add_argument("warehouse", help="location of the warehouse's files")
-    build.add_argument(
-        "--files",
-        nargs=3,
-        metavar=("INSTALLS", "LOOKUP", "SALES"),
-        help="read these three sources from folders of delivered files",
-    )
-    build.add_argument("--postal-files", help="with --files: CSV files of the postal master")
-    build.add_argument("--stages", help="folder of saved stages, to resume a stopped build from")
-    build.add_argument("--reuse-stages", action=argparse.BooleanOptionalAction, default=True)
-    build.add_argument("--save-stages", action=argparse.BooleanOptionalAction, default=True)
-    build.add_argument("--merge", choices=JOIN_TYPES, default="outer", help="join type of the fact")
-    build.add_argument("--strict", action="store_true", help="load nothing if a check fails")
-
-    report = command("report", _report, "Save and show the six market reports.")
-    report.add_argument("warehouse", help="location of a built warehouse")
-    report.add_argument("folder", help="where to save the reports")
-
-    sql = command("sql", _sql, "Run SQL on a built warehouse.")
-    sql.add_argument("warehouse", help="location of a built warehouse")
-    sql.add_argument("statement", help="SQL over solar_metrics, zipcodes, utility and installer")
-    sql.add_argument("--parameters", type=json.loads, help="JSON object of values for :markers")
-
-    run = command("run", _run, "Run one ready-made query on the sources.")
-    run.add_argument("query", choices=sorted(all_queries()), metavar="query", help="see 'list'")
-    run.add_argument("data_dir", help="folder of the raw Parquet sources")
-
-    command("list", _list, "List the ready-made queries.")
-
-    for showing in (report, sql, run):
-        showing.add_argument("--rows", type=int, default=10, help="how many rows to show")
-    for saving in (sql, run):
-        saving.add_argument("--output", help="write all rows to this new Parquet folder instead")
+    for name, (action, add_arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action, parser=command)
+        if add_arguments:
+            add_arguments(command)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status: 1 for a failed check or a missing warehouse."""
-    parser = _parser()
-    args = parser.parse_args(argv)
-    if args.action is _build and args.postal_files and not args.files:
-        parser.error("--postal-files needs --files")
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     try:

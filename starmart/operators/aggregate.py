@@ -1,11 +1,13 @@
 """Aggregations that Spark lacks, written so that every step combines rows before it shuffles."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import top_k_per_group
+from starmart.runtime import materialize
 
 
 def most_voted(value: Column, votes: Column) -> Column:
@@ -53,6 +55,21 @@ def group_mode(
     return group_modes(df, keys, [column], weight).withColumnRenamed(column, name)
 
 
+def count_combinations(df: DataFrame, *column_sets: Sequence[str]) -> list[DataFrame]:
+    """For each set of columns, its distinct values with their ``count``; stored, from one scan."""
+    columns = list(dict.fromkeys(chain(*column_sets)))
+    counts = materialize(
+        df.groupingSets(column_sets, *columns).agg(
+            F.count("*").alias("count"), F.array(*map(F.grouping, columns)).alias("_left_out")
+        )
+    )
+    return [
+        counts.where(F.col("_left_out") == F.lit([int(name not in kept) for name in columns]))
+        .select(*kept, "count")
+        for kept in column_sets
+    ]
+
+
 def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` for each key.
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import largest_first
+from starmart.runtime import broadcast_if_small, materialize
 
 JOIN_TYPES = ("outer", "inner", "left", "right")
 
@@ -51,11 +52,8 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], *totals: Column) -> Da
 def lookup_id(
     df: DataFrame, dimension: DataFrame, keys: Sequence[str], id_column: str
 ) -> DataFrame:
-    """Add a dimension's surrogate id by natural key; null where the dimension has none.
-
-    A dimension may grow with the data, so Spark decides by its size whether to broadcast it.
-    """
-    return df.join(dimension.select(*keys, id_column), list(keys), "left")
+    """Add a stored dimension's surrogate id by natural key; null where the dimension has none."""
+    return df.join(broadcast_if_small(dimension.select(*keys, id_column)), list(keys), "left")
 
 
 def bridge_join(
@@ -99,14 +97,14 @@ def merge_on_anchor(
 
     ``lookups`` and ``details`` are treated alike in the result. ``details`` is the source that may
     be huge or skewed: it is kept on the side of a left join that Spark can stream past a broadcast
-    or split, neither of which a chain of full outer joins allows.
+    or split, neither of which a chain of full outer joins allows. The result is stored, so that
+    ``details`` is evaluated only once.
     """
-    anchored = merge_sources([anchor, *lookups], key, "left")
+    anchored = materialize(merge_sources([anchor, *lookups], key, "left"))
+    detailed = materialize(details.join(anchored, key, "left"))
     anchor_keys = anchor.select(key).distinct()
-    return union_all(
-        [
-            anchored.join(details.select(key).distinct(), key, "left_anti"),
-            *[lookup.join(anchor_keys, key, "left_anti") for lookup in lookups],
-            details.join(anchored, key, "left"),
-        ]
-    )
+    others = [
+        anchored.join(detailed.select(key).distinct(), key, "left_anti"),
+        *[lookup.join(anchor_keys, key, "left_anti") for lookup in lookups],
+    ]
+    return union_all([materialize(union_all(others)), detailed])

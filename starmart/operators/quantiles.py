@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.combine import join_null_safe
 from starmart.operators.numbering import restart_per_group, running_total
-from starmart.runtime import materialize
+from starmart.runtime import broadcast_if_small, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -44,8 +44,7 @@ def _wanted_buckets(values: DataFrame, keys: Sequence[str], positions: list[Colu
         }
     )
     wanted = [_covers(F.floor(position)) | _covers(F.ceil(position)) for position in positions]
-    # Stored, so that Spark sees how few they are before it decides to shuffle the values.
-    return materialize(placed.where(reduce(or_, wanted)).drop("_rows"))
+    return broadcast_if_small(materialize(placed.where(reduce(or_, wanted)).drop("_rows")))
 
 
 def _interpolate(position: Column) -> Column:

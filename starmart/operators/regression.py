@@ -14,6 +14,12 @@ def _cell(row: int, column: int) -> Column:
     return F.col(f"c{row}_{column}")
 
 
+def _covariance(a: Column, b: Column) -> Column:
+    """Exactly 0 for a constant, to which merging partial results would lend a tiny variance."""
+    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return F.when(both_vary, F.covar_pop(a, b)).otherwise(0.0)
+
+
 def _eliminate(matrix: DataFrame, pivot: int, size: int) -> DataFrame:
     """One Gauss-Jordan step. A vanishing pivot turns the whole matrix into nulls."""
     remaining = _cell(pivot, pivot)
@@ -38,7 +44,7 @@ def least_squares(df: DataFrame, response: Column, predictors: Mapping[str, Colu
         F.count("*").alias("observations"),
         *[F.avg(variable).alias(f"mean{i}") for i, variable in enumerate(variables)],
         *[
-            F.covar_pop(variables[min(i, j)], variables[max(i, j)]).alias(f"c{i}_{j}")
+            _covariance(variables[min(i, j)], variables[max(i, j)]).alias(f"c{i}_{j}")
             for i, j in product(range(size), repeat=2)
         ],
     ).withColumns({f"variance{i}": _cell(i, i) for i in range(size)})

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import compact_key
+from starmart.runtime import materialize
 
 WILDCARD = "*"
 
@@ -50,7 +51,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     before = F.left(block, F.shiftright(step, 1))
     after = F.substr(block, F.shiftright(step + 1, 1) + 1)
     patterns = (
-        blocks.join(recurring, "hash", "left_semi")
+        blocks.join(materialize(recurring), "hash", "left_semi")
         .withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length(block))))
         .select("key", "context", F.concat(before, F.lit(WILDCARD), after).alias("pattern"))
     )

@@ -1,7 +1,6 @@
 """What cleaning does to the sources: the checks before a load, and the rows that get lost."""
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,61 +9,53 @@ from starmart.functions.missing import is_named
 from starmart.functions.numbers import is_junk, is_unfiled
 from starmart.functions.zips import ZIP_LENGTH, has_length, repair_zip, zero_fill, zip_from_int
 from starmart.operators import duplicates, quality
+from starmart.operators.clean import keep_valid_keys
 from starmart.operators.combine import union_all, unmatched_keys
 from starmart.plans import utilities
 from starmart.plans.fact import merge_fact
 from starmart.plans.places import is_substantial, per_zip, rooftop_rows
 from starmart.plans.stages import Stages
-from starmart.runtime import materialize, run_together
+from starmart.runtime import broadcast_if_small, materialize
 from starmart.schemas import SALES_MEASURES
 from starmart.sources.tables import read_source
 
 # The number of zips in use in the United States; the sources together cannot rightly have more.
 MAX_ZIP_CODES = 41_859
 
-
-def merged_datasets(stages: Stages) -> dict[str, DataFrame]:
-    """The four per-zip stages that the fact is merged from, by the name that a check gives them."""
-    return {
-        "utility": stages.utility,
-        "installs": stages.install_metrics,
-        "census": stages.census,
-        "rooftops": stages.rooftops,
-    }
+MERGED_DATASETS = ("utility", "installs", "census", "rooftops")
 
 
 def zip_checks(
-    datasets: Mapping[str, DataFrame],
-    fact: DataFrame,
-    zipcodes: DataFrame,
-    max_zips: int = MAX_ZIP_CODES,
+    merged: Sequence[DataFrame], fact: DataFrame, zipcodes: DataFrame, max_zips: int = MAX_ZIP_CODES
 ) -> DataFrame:
-    """Verdicts on unique zips in each dataset, their total number, and the fact's zips."""
+    """Verdicts on unique zips in each merged dataset, their total number, and the fact's zips.
+
+    ``merged`` holds the per-zip stages in the order of ``MERGED_DATASETS``.
+    """
     unique = [
         quality.check_unique_keys(rows, name, "zip_code", ZIP_LENGTH)
-        for name, rows in datasets.items()
+        for name, rows in zip(MERGED_DATASETS, merged, strict=True)
     ]
-    total = quality.check_key_cardinality(datasets.values(), "all_sources", "zip_code", max_zips)
+    total = quality.check_key_cardinality(merged, "all_sources", "zip_code", max_zips)
     known = quality.check_referential(fact, "solar_metrics", per_zip(zipcodes), "zip_code")
     return union_all([*unique, total, known])
 
 
 def quality_report(spark: SparkSession, data_dir: str, max_zips: int = MAX_ZIP_CODES) -> DataFrame:
     """The six verdicts on zip keys that precede every load. A failed check is a row."""
-    stages = Stages.open(spark, data_dir)
-    datasets = merged_datasets(stages)
-    jobs = [partial(materialize, rows.select("zip_code")) for rows in datasets.values()]
-    keys = run_together(spark, *jobs)
-    return zip_checks(dict(zip(datasets, keys)), merge_fact(keys), stages.zipcodes, max_zips)
+    stages = Stages.open(spark, data_dir, store=True)
+    merged = stages.together("bills", "install_means", "census", "rooftops")
+    return zip_checks(merged, merge_fact(merged), stages.zipcodes, max_zips)
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many valid zips of each state every cleaned source covers, alone and together."""
     stages = Stages.open(spark, data_dir)
-    filers = stages.sources["raw_utility_sales"].select(F.col("utility_number").alias("eiaid"))
+    lines = stages.sources["raw_utility_sales"].select(F.col("utility_number").alias("eiaid"))
+    filers = broadcast_if_small(materialize(lines.distinct()))
     # Only presence matters, so the measures of the per-zip stages are never worked out.
     covered = {
-        "utility_zips": stages.bridge.join(filers.distinct(), "eiaid", "left_semi"),
+        "utility_zips": keep_valid_keys(stages.bridge, filers, "eiaid"),
         "install_zips": stages.installs,
         "census_zips": stages.census,
         "rooftop_zips": stages.rooftops,

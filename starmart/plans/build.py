@@ -10,7 +10,7 @@ from starmart.operators.combine import union_all
 from starmart.operators.profiling import aggregate_rows
 from starmart.operators.quality import report_checks
 from starmart.plans import deliveries
-from starmart.plans.audits import merged_datasets, zip_checks
+from starmart.plans.audits import zip_checks
 from starmart.plans.stages import Stages
 from starmart.runtime import run_together, scratch_folder
 from starmart.schemas import STRING, staged_schema
@@ -42,14 +42,12 @@ def refresh(
     Nothing is dropped until everything has been computed and staged. A failed check is logged,
     and stops the load only if ``strict``.
     """
-    stages = Stages(sources, cache, store=True, how=how)
-    tables = stages.star()
-    checks = zip_checks(merged_datasets(stages), tables["solar_metrics"], tables["zipcodes"])
-    verdicts, *_ = run_together(
-        sources.spark,
-        partial(report_checks, checks, strict),
-        stages.report_junk_measures,
-        stages.report_fractional_counts,
+    spark, stages = sources.spark, Stages(sources, cache, store=True, how=how)
+    tables, _ = run_together(spark, stages.star, stages.report_junk_measures)
+    merged = [stages.bills, stages.install_roll_up.by_zip, stages.census, stages.rooftops]
+    checks = zip_checks(merged, tables["solar_metrics"], tables["zipcodes"])
+    verdicts, _ = run_together(
+        spark, partial(report_checks, checks, strict), stages.report_fractional_counts
     )
     reload_from_staging(warehouse, tables)
     return verdicts
@@ -61,8 +59,8 @@ def latest_edition(lines: DataFrame) -> DataFrame:
 
 
 def refresh_from_files(
+    sources: Sources,
     warehouse: Warehouse,
-    data_dir: str,
     install_files: str,
     lookup_files: str,
     sales_workbooks: str,
@@ -71,7 +69,7 @@ def refresh_from_files(
 ) -> list[Row]:
     """``refresh`` with installs, the utility lookup and the sales report from folders of files.
 
-    The other sources are tables in ``data_dir``; the postal master may come from CSV files too.
+    The others are taken from ``sources``, unless the postal master comes from CSV files too.
     Rejected records and unreadable workbooks are logged, and kept under ``landing`` in the
     warehouse's location. ``options`` are passed on to ``refresh``.
     """
@@ -95,7 +93,7 @@ def refresh_from_files(
     }
     if postal_files:
         delivered["raw_zipcodes"] = deliveries.postal_master(read_files(spark, postal_files))
-    return refresh(Sources(spark, data_dir, **delivered), warehouse, **options)
+    return refresh(sources.replacing(**delivered), warehouse, **options)
 
 
 def load_directly(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -118,8 +116,8 @@ def build_warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full refresh from the delivered files and return the loaded fact table."""
     warehouse = Warehouse.in_scratch(spark)
     refresh_from_files(
+        Sources(spark, data_dir),
         warehouse,
-        data_dir,
         install_files=table_path(data_dir, "install_files"),
         lookup_files=table_path(data_dir, "bridge_files"),
         sales_workbooks=table_path(data_dir, "sales_workbooks"),

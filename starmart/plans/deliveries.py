@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.zips import ZIP_LENGTH, zero_fill
 from starmart.operators.combine import union_all
-from starmart.operators.quality import report_findings
-from starmart.runtime import scratch_folder
+from starmart.operators.quality import check_unique_keys, report_checks, report_findings
+from starmart.runtime import materialize, scratch_folder
 from starmart.schemas import BIGINT, DOUBLE, INT
 from starmart.sources.csv_files import WRONG_FIELD_COUNT, parse_csv
 from starmart.sources.files import FileColumn, read_files
@@ -63,15 +64,20 @@ _REJECT_COLUMNS = ("file_name", "problem", "record")
 def postal_master(files: DataFrame) -> DataFrame:
     """The postal master from its CSV files, in the layout of ``raw_zipcodes``.
 
-    All other sources are validated against it, so a broken record fails the job.
+    All other sources are validated against a broadcast of it. So a broken record fails the job,
+    as does a zip that repeats or is not one to five digits.
     """
     failure = F.format_string("postal master %s: %s", "file_name", "problem")
-    return (
+    master = materialize(
         parse_csv(files, POSTAL_COLUMNS)
         .where(F.assert_true(F.isnull("problem"), failure).isNull())
         .withColumn("decommissioned", F.col("decommissioned").try_cast("boolean"))
         .drop(*_REJECT_COLUMNS)
     )
+    typed = F.col("zipcode")
+    zips = master.select(F.when(typed.rlike(r"\A[0-9]+\z"), zero_fill(typed)).alias("zip_code"))
+    report_checks(check_unique_keys(zips, "postal master", "zip_code", ZIP_LENGTH), strict=True)
+    return master
 
 
 def lookup_records(files: DataFrame) -> DataFrame:

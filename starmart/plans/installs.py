@@ -1,15 +1,18 @@
 """Install reports: cleaning, the installer dimension and the roll-up by zip."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.missing import sentinel_to_zero
 from starmart.functions.zips import repair_zip, zero_fill
-from starmart.operators.aggregate import group_mode, group_modes, newest_per_key
+from starmart.operators.aggregate import group_mode, group_modes, most_voted, newest_per_key
 from starmart.operators.clean import sentinel_to_null
 from starmart.operators.combine import lookup_id
 from starmart.operators.numbering import dense_surrogate_key
 from starmart.plans.places import in_zips
+from starmart.runtime import materialize
 
 RESIDENTIAL = "RES"
 PRIMARY_MANUFACTURER = "installer_primary_module_manufacturer"
@@ -57,9 +60,13 @@ def primary_manufacturers(installs: DataFrame, weight: Column | None = None) ->
     )
 
 
-def installer_dimension(installs: DataFrame) -> DataFrame:
+def _numbered(installers: DataFrame) -> DataFrame:
+    return dense_surrogate_key(installers, ["installer_name"], "installer_id")
+
+
+def installer_dimension(installs: DataFrame, weight: Column | None = None) -> DataFrame:
     """One row per installer name, numbered from 0 in code point order, with its main maker."""
-    return dense_surrogate_key(primary_manufacturers(installs), ["installer_name"], "installer_id")
+    return _numbered(primary_manufacturers(installs, weight))
 
 
 def report_totals() -> dict[str, Column]:
@@ -107,8 +114,38 @@ def zip_metrics(installs: DataFrame, totals: dict[str, Column] | None = None) ->
     return summary.select("zip_code", "install_rows", *means_from_totals(), primary)
 
 
-def with_primary_installer_id(metrics: DataFrame, installer: DataFrame) -> DataFrame:
-    """Add the id that the installer dimension gives to ``primary_installer_name``."""
-    ids = installer.select([F.col(name).alias(f"primary_{name}") for name in installer.columns])
-    keyed = lookup_id(metrics, ids, ["primary_installer_name"], "primary_installer_id")
-    return keyed.select(*metrics.columns, "primary_installer_id")
+class InstallRollUp(NamedTuple):
+    """All that the star schema takes from the install reports."""
+
+    by_zip: DataFrame
+    installer: DataFrame
+
+
+def roll_up(installs: DataFrame) -> InstallRollUp:
+    """``zip_metrics`` with installer ids, and ``installer_dimension``, from a single scan.
+
+    The reports are by far the largest source. Each casts two votes: for its installer within its
+    zip, and for its panel maker within its installer. Only the winners are stored.
+    """
+    zip_code, name, maker = map(F.col, ("zip_code", "installer_name", "module_manufacturer_1"))
+    in_zip, winner = zip_code.isNotNull(), F.col("winner")
+    winners = materialize(
+        installs.groupingSets([[zip_code, name], [name, maker]], zip_code, name, maker)
+        .agg(*summed_totals())
+        .withColumn("choice", F.when(in_zip, name).otherwise(maker))
+        .groupBy(zip_code, F.when(~in_zip, name).alias("installer_name"))
+        .agg(
+            most_voted(F.col("choice"), F.col("install_rows")).alias("winner"),
+            *[F.sum(total).alias(total) for total in report_totals()],
+        )
+    )
+    makers = winners.where(name.isNotNull()).select(name, winner.alias(PRIMARY_MANUFACTURER))
+    installer = _numbered(makers)
+    zips = winners.where(in_zip).withColumn("installer_name", winner)
+    by_zip = lookup_id(zips, installer, ["installer_name"], "installer_id").select(
+        zip_code,
+        *means_from_totals(),
+        name.alias("primary_installer_name"),
+        F.col("installer_id").alias("primary_installer_id"),
+    )
+    return InstallRollUp(by_zip, installer)

@@ -18,6 +18,14 @@ from starmart.storage.csv_export import export_tables
 
 log = logging.getLogger(__name__)
 
+# One measure from each merged source.
+_MEASURES = (
+    "average_yearly_bill",
+    "battery_system_fraction",
+    "median_income",
+    "potential_installs",
+)
+
 
 def utility_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill, consumption and implied price of every report line in every zip that it serves."""
@@ -27,16 +35,12 @@ def utility_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four per-zip sources merged with each join type: coverage against completeness."""
-    stages = Stages.open(spark, data_dir)
-    frames = run_together(
-        spark,
-        lambda: materialize(stages.utility.select("zip_code", "average_yearly_bill")),
-        lambda: materialize(zip_means(stages.installs).drop("mean_annual_feedin_tariff")),
-        lambda: materialize(stages.census.select("zip_code", "median_income")),
-        lambda: materialize(stages.rooftops.select("zip_code", "potential_installs")),
-    )
+    stages = Stages.open(spark, data_dir, store=True)
+    frames = stages.together("bills", "install_means", "census", "rooftops")
     return combine.union_all(
-        combine.merge_sources(frames, "zip_code", how).select(F.lit(how).alias("join_type"), "*")
+        combine.merge_sources(frames, "zip_code", how).select(
+            F.lit(how).alias("join_type"), "zip_code", *_MEASURES
+        )
         for how in combine.JOIN_TYPES
     )
 
@@ -63,7 +67,7 @@ def merge_on_anchor(spark: SparkSession, data_dir: str, location: str | None = N
     The rows are also exported as CSV, and their counts are logged. Far more rows than zips show
     why the warehouse reduces each source to one row per valid zip first.
     """
-    merged = materialize(unvalidated_merge(Sources(spark, data_dir)))
+    merged = unvalidated_merge(Sources(spark, data_dir))
     location = location or scratch_folder(spark, "export")
     folders, shape = run_together(
         spark,

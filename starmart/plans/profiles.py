@@ -9,20 +9,14 @@ from starmart.functions.missing import NOT_FILED, SENTINEL_NUMBER, SENTINEL_TEXT
 from starmart.operators import profiling
 from starmart.operators.combine import union_all
 from starmart.operators.duplicates import count_copies
+from starmart.plans.fact import merge_fact
 from starmart.plans.installs import REPORT_ORDER, is_residential
 from starmart.plans.stages import Stages
-from starmart.schemas import MANUFACTURER_COLUMNS, SOURCE_TABLES
+from starmart.runtime import materialize
+from starmart.schemas import MANUFACTURER_COLUMNS, SOURCE_TABLES, ZIP_COLUMNS
 from starmart.sources.catalog import list_columns, register_sources
 from starmart.sources.tables import read_source
 
-_ZIP_COLUMNS = {
-    "raw_zipcodes": "zipcode",
-    "raw_installs": "zip_code",
-    "raw_utility_zips": "zip",
-    "raw_census": "geo_id",
-    "raw_rooftops": "region_name",
-}
-
 # Columns in which equal values mean equal rows.
 _ROW_IDENTITIES = {"raw_zipcodes": "zipcode", "raw_installs": "report_id", "raw_census": "geo_id"}
 
@@ -31,7 +25,7 @@ def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, distinct zips and duplicate rows of each raw source, before any cleaning."""
     shapes = union_all(
         profiling.table_shape(
-            read_source(spark, data_dir, name), _ZIP_COLUMNS.get(name), _ROW_IDENTITIES.get(name)
+            read_source(spark, data_dir, name), ZIP_COLUMNS.get(name), _ROW_IDENTITIES.get(name)
         ).select(F.lit(name).alias("source"), "*")
         for name in SOURCE_TABLES
     )
@@ -95,5 +89,7 @@ def preview_rows(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of every measure of the fact table."""
-    fact = Stages.open(spark, data_dir, store=True).fact
-    return profiling.describe_numeric(fact, fact.drop("zip_code", "primary_installer_id").columns)
+    stages = Stages.open(spark, data_dir)
+    fact = merge_fact([stages.bills, stages.install_means, stages.census, stages.rooftops])
+    measures = materialize(fact.drop("zip_code"))
+    return profiling.describe_numeric(measures, measures.columns)

@@ -176,7 +176,7 @@ def top_cities_by_kw(spark: SparkSession, data_dir: str) -> DataFrame:
 def bill_in_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean yearly electricity bill in the ten cities with the most potential."""
     _, top = _focus_on_top_cities(Stages.open(spark, data_dir))
-    return city_bills(merge_fact([top.utility, top.rooftops], "left"), top.zipcodes)
+    return city_bills(merge_fact([top.bills, top.rooftops], "left"), top.zipcodes)
 
 
 def income_in_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +200,7 @@ def manufacturer_in_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill and income beside the ten top cities, in rank order."""
     cities, top = _focus_on_top_cities(Stages.open(spark, data_dir))
-    bills = city_bills(merge_fact([top.utility, top.rooftops], "left"), top.zipcodes)
+    bills = city_bills(merge_fact([top.bills, top.rooftops], "left"), top.zipcodes)
     incomes = city_incomes(merge_fact([top.census, top.rooftops], "left"), top.zipcodes)
     labelled = cities.select("rank", *CITY, city_label().alias("city_label"), "potential_installs")
     return align_to_ranking(labelled, [bills, incomes.drop("income_rank")], CITY)

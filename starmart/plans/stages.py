@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.quality import report_findings
 from starmart.plans import fact, installs, places, utilities
+from starmart.plans.installs import InstallRollUp
 from starmart.runtime import materialize, run_together
-from starmart.schemas import UTILITY
 from starmart.sources.tables import Sources
 from starmart.storage.stage_cache import StageCache
 
@@ -64,19 +64,25 @@ class Stages:
         return places.in_zips(served, self.zipcodes)
 
     @cached_property
-    def installer(self) -> DataFrame:
-        """The installer dimension. Numbering it runs a job."""
-        return installs.installer_dimension(self.installs)
+    def install_roll_up(self) -> InstallRollUp:
+        """Install figures per zip, and the installer dimension. Both are always stored."""
+        return installs.roll_up(self.installs)
 
     @cached_property
-    def install_metrics(self) -> DataFrame:
-        """Install figures per zip, with the main installer by name."""
-        return self._stored(installs.zip_metrics(self.installs))
+    def install_means(self) -> DataFrame:
+        """Install figures per zip without the main installer, which is the costly part."""
+        return self._stored(installs.zip_means(self.installs))
+
+    @cached_property
+    def bills(self) -> DataFrame:
+        """Yearly bill and consumption per zip."""
+        return self._stored(utilities.zip_bills(self.sources["raw_utility_sales"], self.bridge))
 
     @cached_property
     def utility(self) -> DataFrame:
-        """Bill, consumption and usual utility per zip."""
-        return self._stored(utilities.zip_utilities(self.sources["raw_utility_sales"], self.bridge))
+        """The utility dimension."""
+        sales = self.sources["raw_utility_sales"]
+        return self._stored(utilities.usual_utilities(sales, self.bridge))
 
     @cached_property
     def census(self) -> DataFrame:
@@ -101,11 +107,10 @@ class Stages:
 
     def merge(self) -> DataFrame:
         """The plan of ``fact``, neither stored nor taken from the cache."""
-        utility, metrics, installer, census, rooftops = self.together(
-            "utility", "install_metrics", "installer", "census", "rooftops"
+        bills, roll_up, census, rooftops = self.together(
+            "bills", "install_roll_up", "census", "rooftops"
         )
-        metrics = installs.with_primary_installer_id(metrics, installer)
-        return fact.merge_fact([utility, metrics, census, rooftops], self._how)
+        return fact.merge_fact([bills, roll_up.by_zip, census, rooftops], self._how)
 
     def within(self, zipcodes: DataFrame) -> "Stages":
         """The stages of the same sources when only the given part of ``zipcodes`` is valid."""
@@ -113,17 +118,18 @@ class Stages:
         narrowed.zipcodes = zipcodes
         return narrowed
 
-    def together(self, *names: str) -> list[DataFrame]:
+    def together(self, *names: str) -> list:
         """The named stages. Those that have to run a job run side by side."""
         return run_together(self.spark, *[partial(getattr, self, name) for name in names])
 
     def star(self) -> dict[str, DataFrame]:
         """The rows of the four star tables, by table name."""
+        metrics, utility = self.together("fact", "utility")
         return {
-            "solar_metrics": self.fact,
+            "solar_metrics": metrics,
             "zipcodes": self.zipcodes,
-            "utility": self.utility.select(UTILITY.names),
-            "installer": self.installer,
+            "utility": utility,
+            "installer": self.install_roll_up.installer,
         }
 
     def report_junk_measures(self) -> int:
@@ -166,14 +172,12 @@ def utility_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def installer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The installer dimension: a dense id and the most used panel maker for every name."""
-    return Stages.open(spark, data_dir).installer
+    return installs.installer_dimension(Stages.open(spark, data_dir).installs)
 
 
 def installs_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Battery share, mean feed-in tariff and most frequent installer for each zip."""
-    stages = Stages.open(spark, data_dir, store=True)
-    metrics, installer = stages.together("install_metrics", "installer")
-    return installs.with_primary_installer_id(metrics.drop("install_rows"), installer)
+    return Stages.open(spark, data_dir).install_roll_up.by_zip
 
 
 def utility_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,13 +186,13 @@ def utility_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     Measures that are not numbers add nothing, and are reported in the log.
     """
     stages = Stages.open(spark, data_dir)
-    stages.report_junk_measures()
-    return stages.utility
+    usual, _ = run_together(spark, lambda: stages.utility, stages.report_junk_measures)
+    return stages.bills.join(usual.select("zip_code", *utilities.UTILITY_LABELS), "zip_code")
 
 
 def utility_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The utility dimension: the most frequent name, ownership and service type for each zip."""
-    return Stages.open(spark, data_dir).utility.select(UTILITY.names)
+    return Stages.open(spark, data_dir).utility
 
 
 def census_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:

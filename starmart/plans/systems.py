@@ -2,15 +2,21 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.missing import is_named
+from starmart.operators.aggregate import count_combinations
 from starmart.operators.clean import sentinel_to_null
 from starmart.operators.combine import lookup_id
 from starmart.operators.numbering import dense_surrogate_key
-from starmart.plans.installs import REPORT_ORDER, clean_reports, current_reports
+from starmart.plans.installs import (
+    REPORT_ORDER,
+    clean_reports,
+    current_reports,
+    installer_dimension,
+)
 from starmart.plans.stages import Stages
 from starmart.runtime import run_together, scratch_folder
 from starmart.schemas import MANUFACTURER_COLUMNS, RAW_INSTALLS
@@ -21,10 +27,12 @@ _MODEL = ["manufacturer_name", "module_model"]
 _MEASURES = ["feedin_tariff", "feedin_tariff_years", "module_efficiency"]
 
 
-def manufacturer_dimension(installs: DataFrame) -> DataFrame:
-    """One numbered row per panel maker, with how many reports name it at all and name it first."""
+def manufacturer_dimension(line_ups: DataFrame) -> DataFrame:
+    """One numbered row per panel maker, with how many reports name it at all and name it first.
+
+    ``line_ups`` has the ``count`` of reports for each combination of the three maker columns.
+    """
     first, maker, rows = F.col(MANUFACTURER_COLUMNS[0]), F.col("manufacturer_name"), F.col("count")
-    line_ups = installs.groupBy(*MANUFACTURER_COLUMNS).count()
     makers = F.explode(F.array_distinct(F.array(*MANUFACTURER_COLUMNS)))
     counted = (
         line_ups.withColumn("manufacturer_name", makers)
@@ -51,15 +59,19 @@ def install_tables(stages: Stages) -> dict[str, DataFrame]:
     A system is described by its newest report. If that report's zip is not valid, the system is
     left out; an older report does not stand in.
     """
+    maker = MANUFACTURER_COLUMNS[0]
+    choices, line_ups, panels = count_combinations(
+        stages.installs, ["installer_name", maker], MANUFACTURER_COLUMNS, [maker, "module_model"]
+    )
     installer, manufacturer, model = run_together(
         stages.spark,
-        lambda: stages.installer,
-        lambda: manufacturer_dimension(stages.installs),
-        lambda: model_dimension(stages.installs),
+        partial(installer_dimension, choices, weight=F.col("count")),
+        partial(manufacturer_dimension, line_ups),
+        partial(model_dimension, panels),
     )
     reports = (
         stages.sources["raw_installs"]
-        .withColumnRenamed(MANUFACTURER_COLUMNS[0], "manufacturer_name")
+        .withColumnRenamed(maker, "manufacturer_name")
         .select("system_id", *REPORT_ORDER, "zip_code", "installer_name", *_MODEL, *_MEASURES)
     )
     systems = clean_reports(current_reports(reports), stages.zipcodes, replace_markers=False)
@@ -83,6 +95,10 @@ def write_install_tables(stages: Stages, folder: str) -> dict[str, DataFrame]:
         return write_parquet(stages.spark, path, **tables)
 
 
+def _is_first_report() -> Column:
+    return F.isnull("replaced.system_id")
+
+
 class CurrentSystems:
     """A stored table of each system's newest report, kept up by merging deliveries into it.
 
@@ -102,22 +118,26 @@ class CurrentSystems:
             "left",
         )
         stored_order = F.struct([F.col("replaced")[name].alias(name) for name in REPORT_ORDER])
-        is_new = F.isnull("replaced.system_id")
-        return paired.where(is_new | (F.struct(*REPORT_ORDER) > stored_order))
+        return paired.where(_is_first_report() | (F.struct(*REPORT_ORDER) > stored_order))
+
+    def apply(self, changes: DataFrame) -> None:
+        """Store the result of ``changes``."""
+        self.table.upsert(changes, is_new=_is_first_report())
 
     def merge(self, delivery: DataFrame) -> None:
         """Store the delivery's newer reports, and set aside those that name no system."""
         unidentified = delivery.where(F.isnull("system_id")).distinct()
         run_together(
             delivery.sparkSession,
-            partial(self.table.upsert, self.changes(delivery)),
+            partial(self.apply, self.changes(delivery)),
             partial(self.set_aside.upsert, unidentified),
         )
 
 
 def manufacturer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel maker dimension, from all three manufacturer columns of the install reports."""
-    return manufacturer_dimension(Stages.open(spark, data_dir).installs)
+    installs = Stages.open(spark, data_dir).installs
+    return manufacturer_dimension(installs.groupBy(*MANUFACTURER_COLUMNS).count())
 
 
 def module_model_dim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import is_junk, parse_measure, scaled_ratio
 from starmart.functions.zips import zip_from_int
-from starmart.operators.aggregate import group_modes, sum_or_zero
+from starmart.operators.aggregate import sum_or_zero
+from starmart.operators.bridged_modes import bridged_modes
 from starmart.operators.combine import bridge_join
 from starmart.operators.quality import flagged_cells
-from starmart.schemas import SALES_MEASURES, STRING
+from starmart.runtime import broadcast_if_small, materialize
+from starmart.schemas import SALES_MEASURES, STRING, UTILITY
 
 UTILITY_LABELS = ("utility_name", "service_type", "ownership")
 
@@ -43,28 +45,29 @@ def per_customer() -> list[Column]:
     ]
 
 
-def zip_utilities(sales: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Yearly bill and kWh per customer, and the usual utility labels, for every served zip.
+def _links(bridge: DataFrame) -> DataFrame:
+    return bridge.withColumnRenamed("eiaid", "utility_number")
+
+
+def zip_bills(sales: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Yearly bill and kWh per customer for every served zip, as ratios of sums.
 
     Every report line counts in full for every lookup row of its utility. Those pairs are never
-    formed: both sides are collapsed first, and the counts of their repeats serve as weights.
+    formed: the lines are summed per utility first, so the join adds no rows.
     """
-    filings = (
-        sales_figures(sales)
-        .groupBy("utility_number", *UTILITY_LABELS)
-        .agg(F.count("*").alias("lines"), *[sum_or_zero(m).alias(m) for m in SALES_MEASURES])
-    )
-    service = bridge.groupBy("zip_code", F.col("eiaid").alias("utility_number")).agg(
-        F.count("*").alias("links")
-    )
-    summary = group_modes(
-        bridge_join(filings, service, "utility_number"),
-        ["zip_code"],
-        UTILITY_LABELS,
-        weight=F.col("lines") * F.col("links"),
-        totals={name: F.col(name) * F.col("links") for name in SALES_MEASURES},
-    )
-    return summary.select("zip_code", *per_customer(), *UTILITY_LABELS)
+    sums = [sum_or_zero(name).alias(name) for name in SALES_MEASURES]
+    filed = materialize(sales_figures(sales).groupBy("utility_number").agg(*sums))
+    served = _links(bridge).join(broadcast_if_small(filed), "utility_number")
+    return served.groupBy("zip_code").agg(*sums).select("zip_code", *per_customer())
+
+
+def usual_utilities(sales: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The most frequent utility name, ownership and service type of every served zip.
+
+    Each is chosen by itself, so the three may come from different utilities.
+    """
+    modes = bridged_modes(sales, _links(bridge), "utility_number", "zip_code", UTILITY_LABELS)
+    return modes.select(UTILITY.names)
 
 
 def line_rates(sales: DataFrame, raw_utility_zips: DataFrame) -> DataFrame:
@@ -73,9 +76,7 @@ def line_rates(sales: DataFrame, raw_utility_zips: DataFrame) -> DataFrame:
     Both sides are made distinct before the join, so the far larger result needs no shuffle.
     """
     lines = sales_figures(sales).select("utility_number", *UTILITY_LABELS, *per_customer())
-    links = served_zips(raw_utility_zips).select(
-        "zip_code", F.col("eiaid").alias("utility_number"), "res_rate"
-    )
+    links = _links(served_zips(raw_utility_zips)).select("zip_code", "utility_number", "res_rate")
     return bridge_join(lines.distinct(), links.distinct(), "utility_number").select(
         "zip_code",
         *lines.columns,

@@ -55,9 +55,14 @@ class FoldedTable(ABC):
             return
         with self._folder.commit(delivery) as path:
             added = write_parquet(self._folder.spark, path, tallies=self.tally(installs))["tallies"]
-            earlier = self._folder.read_all("tallies", added.schema)
-            touched = keep_valid_keys(earlier, added.select(self.key).distinct(), self.key)
-            self.update(self.read(), touched.unionByName(added)).write.parquet(f"{path}/result")
+            self.update(self.read(), self._with_earlier(added)).write.parquet(f"{path}/result")
+
+    def _with_earlier(self, tallies: DataFrame) -> DataFrame:
+        if self._folder.latest() is None:
+            return tallies
+        earlier = self._folder.read_all("tallies", tallies.schema)
+        touched = materialize(tallies.select(self.key).distinct())
+        return tallies.unionByName(keep_valid_keys(earlier, touched, self.key))
 
 
 class InstallMetricsTable(FoldedTable):

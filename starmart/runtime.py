@@ -11,9 +11,14 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The size in memory up to which a side that grows with the data may be sent to every executor.
+MAX_BROADCAST_BYTES = 64 << 20
+_HASHED_ROW_OVERHEAD = 48
+
 _fallback_lock = threading.Lock()
 
 
@@ -44,7 +49,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and return a scan of it.
 
-    The rows survive the loss of any executor, and later joins are planned on their real size.
+    The rows survive the loss of any executor. A join to them is planned on their real size, and
+    if they are too many to broadcast, adaptive execution can split the other side's hot keys. It
+    cannot do that for a join that sits directly on an aggregate.
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, "stage")
@@ -52,6 +59,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Measure a join side of numbers and text, and broadcast it only if it is small enough.
+
+    A larger side is returned as it is, and joins through a shuffle. Measuring evaluates ``df``,
+    so store it first if it is expensive.
+    """
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in df.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_HASHED_ROW_OVERHEAD + 8 * len(df.columns)))
+    size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once, so the tail of one does not leave the cluster idle."""
     with_job_group = inheritable_thread_target(spark)

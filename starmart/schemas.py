@@ -112,6 +112,15 @@ SOURCE_TABLES = {
     "raw_rooftops": RAW_ROOFTOPS,
 }
 
+# The sales report has no zips; it reaches them through the utility lookup.
+ZIP_COLUMNS = {
+    "raw_zipcodes": "zipcode",
+    "raw_installs": "zip_code",
+    "raw_utility_zips": "zip",
+    "raw_census": "geo_id",
+    "raw_rooftops": "region_name",
+}
+
 DELIVERED_FILES = _table(
     ("file_name", STRING, "Name of the file; unique within a delivery"),
     ("file_bytes", BinaryType(), "Whole content of the file"),

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from starmart.runtime import scratch_folder
 from starmart.schemas import SOURCE_TABLES
 from starmart.sources.tables import table_path
 from starmart.storage.folders import qualified_path
@@ -22,9 +23,12 @@ _DICTIONARY = pa.schema(
 )
 
 
-def create_database(spark: SparkSession, database: str) -> None:
-    """Create a catalog database unless it exists."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+def create_database(spark: SparkSession, database: str, folder: str) -> None:
+    """Create a catalog database unless it exists. Spark's default folder may be a local one."""
+    spark.sql(
+        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
+        {"name": database, "folder": qualified_path(spark, folder)},
+    )
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
@@ -35,7 +39,7 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
 
 def register_sources(spark: SparkSession, data_dir: str, database: str) -> None:
     """Enter the raw sources in the catalog with their stored columns and our descriptions."""
-    create_database(spark, database)
+    create_database(spark, database, scratch_folder(spark, "catalog"))
     for table, declared in SOURCE_TABLES.items():
         path = table_path(data_dir, table)
         notes = {field.name: field.metadata for field in declared}

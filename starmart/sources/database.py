@@ -6,6 +6,8 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ROWS_PER_TRIP = 10_000
+
 
 @dataclass(frozen=True)
 class Database:
@@ -35,7 +37,6 @@ def read_query(
     sql: str,
     split_column: str | None = None,
     split_points: Sequence[str | int] = (),
-    fetch_size: int = 10_000,
 ) -> DataFrame:
     """Have the database evaluate a SELECT, and return its rows under lower-case column names.
 
@@ -48,12 +49,25 @@ def read_query(
         database.url,
         f"({sql.strip().removesuffix(';')}) selection",
         predicates=range_predicates(split_column, split_points) if split_column else None,
-        properties={"fetchsize": str(fetch_size), **database.properties},
+        properties={"fetchsize": str(_ROWS_PER_TRIP), **database.properties},
     )
     return rows.toDF(*[name.lower() for name in rows.columns])
 
 
-def append_rows(df: DataFrame, database: Database, table: str, batch_size: int = 10_000) -> None:
-    """Append rows to a table in batched INSERTs, by column name, one transaction per task."""
-    properties = {"batchsize": str(batch_size), **database.properties}
-    df.write.jdbc(database.url, table, mode="append", properties=properties)
+def _write(df: DataFrame, database: Database, table: str, mode: str) -> None:
+    properties = {"batchsize": str(_ROWS_PER_TRIP), **database.properties}
+    df.write.jdbc(database.url, table, mode=mode, properties=properties)
+
+
+def append_rows(df: DataFrame, database: Database, table: str) -> None:
+    """Append rows in batched INSERTs, by column name, creating the table if it is absent.
+
+    Each task is one transaction. If its executor is lost right after the commit, Spark inserts
+    those rows again; a primary key on the table turns that into an error.
+    """
+    _write(df, database, table, "append")
+
+
+def replace_rows(df: DataFrame, database: Database, table: str) -> None:
+    """Like ``append_rows``, but drop the table first if it exists."""
+    _write(df, database, table, "overwrite")

@@ -29,6 +29,10 @@ class Sources:
         self._data_dir = data_dir
         self._frames = frames
 
+    def replacing(self, **frames: DataFrame) -> "Sources":
+        """These sources, with some of them replaced."""
+        return Sources(self.spark, self._data_dir, **(self._frames | frames))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self._data_dir is None:

@@ -98,7 +98,7 @@ class VersionedFolder:
 
     @contextmanager
     def commit(self, label: str = "") -> Iterator[str]:
-        """Yield the path of a new version, which becomes visible if the block ends without error."""
+        """Yield the path of a new version, which becomes visible unless the block raises."""
         used = [int(name[1]) for name in _version_names(self.spark, self.path)]
         name = f"v{max(used, default=0) + 1:06d}"
         make_folder(self.spark, f"{self.path}/{name}")

@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.aggregate import newest_per_key
 from starmart.operators.clean import conform_schema
-from starmart.operators.combine import join_null_safe, union_all
 from starmart.storage.folders import VersionedFolder, read_parquet, write_parquet
 
 # After this many upserts the whole table is written out again, which bounds the cost of a read.
@@ -16,9 +14,10 @@ SNAPSHOT_INTERVAL = 8
 
 
 class KeyedTable:
-    """A table with one row per key. An upsert writes only its own rows, and is all or nothing.
+    """A table with one row per key, in which null is an ordinary key value.
 
-    Null is an ordinary key value.
+    An upsert is all or nothing, and writes only its own rows and the keys that they replace.
+    Reading is one scan with an anti-join on those keys, which shuffles nothing while they are few.
     """
 
     def __init__(
@@ -27,41 +26,49 @@ class KeyedTable:
         self.folder = VersionedFolder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        bookkeeping = StructType.fromDDL("_upsert int, _is_new boolean")
+        self._stored_schema = StructType([*self.schema, *bookkeeping])
 
     def read(self) -> DataFrame:
-        """The current rows: the last snapshot, overlaid with the upserts since."""
-        snapshot, *upserts = self._layers()
-        if not upserts:
-            return snapshot
-        return self._without(snapshot, union_all(upserts)).unionByName(self._newest(upserts))
+        """The current rows."""
+        return self._current().select(self.schema.names)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the non-null keys in ``wanted``. Other rows end at the scan."""
-        keys = wanted.select(self.keys).distinct()
-        return self._newest([layer.join(keys, self.keys, "left_semi") for layer in self._layers()])
+        """The current rows of the non-null keys in ``wanted``."""
+        return self.read().join(wanted.select(self.keys).distinct(), self.keys, "left_semi")
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert new keys and replace the rows of known ones. ``rows`` has one row per key."""
-        spark, position = self.folder.spark, len(self.folder.versions())
+    def upsert(self, rows: DataFrame, label: str = "", is_new: Column | bool = False) -> None:
+        """Insert new keys and replace the rows of known ones. ``rows`` has one row per key.
+
+        ``is_new`` marks rows whose key is known to be absent so far, which makes reads cheaper.
+        """
+        number = len(self.folder.versions())
+        marked = rows.withColumns({"_upsert": F.lit(number), "_is_new": F.lit(is_new)})
         with self.folder.commit(label) as path:
-            written = write_parquet(spark, path, rows=conform_schema(rows, self.schema))["rows"]
-            if position and position % SNAPSHOT_INTERVAL == 0:
-                whole = self._without(self.read(), written).unionByName(written)
+            stored = conform_schema(marked, self._stored_schema)
+            written = write_parquet(self.folder.spark, path, rows=stored)["rows"]
+            replaced = written.where(~F.col("_is_new")).select(*self.keys, "_upsert")
+            if number % SNAPSHOT_INTERVAL:
+                replaced.write.parquet(f"{path}/replaced")
+            elif number:
+                whole = self._without(self._current(), replaced).unionByName(written)
                 whole.write.parquet(f"{path}/snapshot")
 
-    def _layers(self) -> list[DataFrame]:
-        """The last snapshot and every later upsert. The first upsert is its own snapshot."""
+    def _current(self) -> DataFrame:
+        """The last snapshot and the upserts since. The first upsert is its own snapshot."""
         paths = [version.path for version in self.folder.versions()]
         base = max(len(paths) - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
-        snapshot = [f"{path}/{'snapshot' if base else 'rows'}" for path in paths[base : base + 1]]
-        layers = [snapshot, *[[f"{path}/rows"] for path in paths[base + 1 :]]]
-        return [read_parquet(self.folder.spark, layer, self.schema) for layer in layers]
+        parts = [f"{path}/rows" for path in paths[base:]]
+        if base:
+            parts[0] = f"{paths[base]}/snapshot"
+        replaced = [f"{path}/replaced" for path in paths[base + 1 :]]
+        rows = self._scan(parts)
+        return self._without(rows, self._scan(replaced)) if replaced else rows
 
-    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        aged = union_all(rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers))
-        return newest_per_key(aged, self.keys, ["_layer"]).drop("_layer")
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        return read_parquet(self.folder.spark, parts, self._stored_schema)
 
-    def _without(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return join_null_safe(older, newer, self.keys, "left_anti")
+    def _without(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
+        is_later = F.col("new._upsert") > F.col("old._upsert")
+        return rows.alias("old").join(replaced.alias("new"), [*same_key, is_later], "left_anti")

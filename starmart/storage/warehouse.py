@@ -58,7 +58,7 @@ class Warehouse:
         """Create the tables that are absent, with their declared schemas."""
         current = self._generations.latest()
         path = current.path if current else self._start_generation()
-        create_database(self.spark, self.database)
+        create_database(self.spark, self.database, f"{self.location}/catalog")
         for name, schema in STAR_TABLES.items():
             register_table(self.spark, self._qualified(name), f"{path}/{name}", schema)
 

@@ -58,7 +58,7 @@ class StateCapacityStream(StreamJob):
             increments = changes.select(F.inline(entries)).dropna(subset="systems")
             # Totals first: once the systems are stored, a replay no longer sees these changes.
             add_once(self.table, increments, batch_id)
-            self.systems.table.upsert(changes)
+            self.systems.apply(changes)
         finally:
             changes.unpersist()
 

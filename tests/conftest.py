@@ -53,6 +53,18 @@ def scattered_spark(spark):
         yield spark
 
 
+@pytest.fixture
+def skew_splitting_spark(scattered_spark):
+    """The scattered session, in which a few kilobytes already make a partition a hot one."""
+    values = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    with _settings(scattered_spark, values):
+        yield scattered_spark
+
+
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def either_mode_spark(spark, request):
     """The session in ANSI mode, and again out of it."""

@@ -1,6 +1,7 @@
 """The distributed algorithms against brute force, with rows scattered over several partitions."""
 
 import random
+from collections import Counter
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import compact_key
 from starmart.operators import numbering
+from starmart.operators.bridged_modes import bridged_modes
 from starmart.operators.components import connected_components
 from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.regression import least_squares
@@ -124,6 +126,50 @@ def test_skyline_with_many_ties(scattered_spark, pick):
     assert_rows(skyline(source, ["g"], ("x", "y", "z")), expected)
 
 
+@pytest.mark.parametrize("crowded_above", [0, 3, 12, 1000])
+def test_modes_across_a_bridge_whichever_keys_are_crowded(scattered_spark, pick, crowded_above):
+    names, kinds = [*"abcdefghijklmnop", None], ["x", "y", None]
+    keys = [*[1] * 25, *[2] * 12, *range(3, 40), None]
+    lines = [(pick.choice(keys), pick.choice(names), pick.choice(kinds)) for _ in range(150)]
+    links = [(pick.choice([*keys, 99]), pick.randrange(150)) for _ in range(500)]
+    lines, links = [*lines, (50, None, None)], [*links, (50, -1)]
+
+    def mode(values):
+        votes = Counter(value for value in values if value is not None)
+        return min(votes, key=lambda value: (-votes[value], value), default=None)
+
+    pairs = [(g, *line[1:]) for k, g in links for line in lines if k is not None and k == line[0]]
+    expected = [
+        (group, *[mode(pair[column] for pair in pairs if pair[0] == group) for column in (1, 2)])
+        for group in {pair[0] for pair in pairs}
+    ]
+    modes = bridged_modes(
+        frame(scattered_spark, lines, "k int, name string, kind string"),
+        frame(scattered_spark, links, "k int, g int"),
+        key="k",
+        group="g",
+        columns=["name", "kind"],
+        crowded_above=crowded_above,
+    )
+    assert_rows(modes, expected)
+
+
+def test_a_crowded_key_is_not_copied_to_its_groups(spark):
+    """The pairs would number ten billion."""
+    serial = F.col("id")
+    lines = spark.range(100_000).select(F.lit(1).alias("k"), serial.cast("string").alias("name"))
+    links = spark.range(100_000).select(F.lit(1).alias("k"), serial.alias("g"))
+    modes = bridged_modes(
+        lines.union(frame(spark, [(2, "77")], lines.schema)),
+        links.union(frame(spark, [(2, 5)], links.schema)),
+        "k",
+        "g",
+        ["name"],
+    )
+    wins = modes.groupBy("name").agg(F.count("*"), F.min("g"))
+    assert_rows(wins, [("0", 99_999, 0), ("77", 1, 5)])
+
+
 def fit(spark, rows):
     source = frame(spark, rows, "a double, b double, y double")
     return least_squares(source, F.col("y"), {"a": F.col("a"), "b": F.col("b")})
@@ -152,4 +198,11 @@ def test_a_constant_response_has_a_fit_but_no_r_squared(spark):
     ids=["empty", "too few", "collinear", "constant predictor"],
 )
 def test_no_coefficients_without_a_unique_fit(spark, rows):
-    assert_rows(fit(spark, rows), [(term, None, len(rows), None) for term in ("intercept", "a", "b")])
+    expected = [(term, None, len(rows), None) for term in ("intercept", "a", "b")]
+    assert_rows(fit(spark, rows), expected)
+
+
+def test_a_constant_stays_constant_when_partial_results_are_merged(spark):
+    rows = spark.range(0, 88, 1, 8)
+    fitted = least_squares(rows, F.col("id"), {"constant": F.lit(0.1)})
+    assert_rows(fitted, [("intercept", None, 88, None), ("constant", None, 88, None)])

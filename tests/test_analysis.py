@@ -25,7 +25,7 @@ def fetch(data_dir: str, sql: str, uses: str = "valid_installs") -> list[tuple]:
 def test_spellings_are_grouped_through_chains_of_typos(spark, data_dir):
     sql = "SELECT installer_name, count(*) FROM raw_installs WHERE installer_name <> '-9999'"
     rows = dict(fetch(data_dir, f"{sql} GROUP BY ALL"))
-    forms = {name: "".join(c for c in name.lower() if c.isalpha() or c.isdecimal()) for name in rows}
+    forms = {n: "".join(c for c in n.lower() if c.isalpha() or c.isdecimal()) for n in rows}
 
     def linked(a: str, b: str) -> bool:
         return a == b != "" or min(len(a), len(b)) >= 8 and brute_force.one_edit_apart(a, b)
@@ -149,8 +149,9 @@ def assert_frequent(result, values: dict[str, list]) -> None:
 
 
 def test_frequent_installers_and_makers(spark, data_dir):
+    sql = "SELECT {0} FROM raw_installs WHERE {0} <> '-9999'"
     values = {
-        name: [v for (v,) in fetch(data_dir, f"SELECT {name} FROM raw_installs WHERE {name} <> '-9999'")]
+        name: [value for (value,) in fetch(data_dir, sql.format(name))]
         for name in ("installer_name", "module_manufacturer_1")
     }
     assert_frequent(sketches.approx_frequent_values(spark, data_dir), values)

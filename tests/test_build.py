@@ -11,7 +11,7 @@ from starmart.operators.quality import QualityError
 from starmart.plans import audits, build, deliveries, profiles, stages
 from starmart.plans.stages import Stages
 from starmart.queries import all_queries, equivalent_sql
-from starmart.schemas import SALES_MEASURES, SOURCE_TABLES
+from starmart.schemas import SOURCE_TABLES
 from starmart.sources.tables import Sources, read_source
 from starmart.storage.stage_cache import StageCache
 from starmart.storage.warehouse import Warehouse
@@ -54,9 +54,12 @@ def delivered_files(tables: dict) -> dict[str, dict[str, bytes]]:
             return builders.csv_bytes([header, *records], encoding, line_end)
 
         rows = tables[source]
-        return {"a.csv": part(rows[:40], columns, "\n"), "b.csv": part(rows[40:], columns[::-1], "\r\n")}
+        return {
+            "a.csv": part(rows[:40], columns, "\n"),
+            "b.csv": part(rows[40:], columns[::-1], "\r\n"),
+        }
 
-    names = ["utility_number", "utility_name", "service_type", "state", "ownership", *SALES_MEASURES]
+    names = SOURCE_TABLES["raw_utility_sales"].names
     lines = [[row[name] for name in names] for row in tables["raw_utility_sales"]]
     return {
         "install_files": as_csv("raw_installs", deliveries.INSTALL_COLUMNS, "latin-1")
@@ -74,8 +77,8 @@ def delivered_files(tables: dict) -> dict[str, dict[str, bytes]]:
 @pytest.fixture
 def latin_sources():
     tables = builders.messy_sources()
-    reports = tables["raw_installs"]
-    return tables | {"raw_installs": [r for r in reports if max(r["installer_name"] or "a") <= "ÿ"]}
+    reports = [row for row in tables["raw_installs"] if max(row["installer_name"] or "a") <= "ÿ"]
+    return tables | {"raw_installs": reports}
 
 
 def test_archived_files_load_like_the_tables_they_hold(spark, latin_sources, tmp_path, caplog):
@@ -108,7 +111,8 @@ def test_the_command_line_from_folders_to_reports(spark, latin_sources, tmp_path
         return main(["--database", f"cli_{uuid.uuid4().hex}", *arguments])
 
     assert run("report", location, str(tmp_path / "reports")) == 1
-    assert run("build", data_dir, location, "--files", *folders[:3], "--postal-files", folders[3]) == 0
+    files = ["--files", *folders[:3], "--postal-files", folders[3]]
+    assert run("build", data_dir, location, *files) == 0
     assert_loaded_from(Warehouse.loaded(spark, location, f"cli_{uuid.uuid4().hex}"), tables_dir)
     assert run("report", location, str(tmp_path / "reports")) == 0
     assert "manufacturer_in_top_cities" in capsys.readouterr().out
@@ -158,7 +162,8 @@ def test_each_cleaning_step_can_be_switched_off(spark, tmp_path, switches, expec
         {"report_id": number, "zip_code": typed, "battery_system": -9999}
         for number, typed in enumerate(["501", "00501-1234"], start=1)
     ]
-    tables = {"raw_zipcodes": [{"zipcode": "501", "decommissioned": False}], "raw_installs": reports}
+    zipcodes = [{"zipcode": "501", "decommissioned": False}]
+    tables = {"raw_zipcodes": zipcodes, "raw_installs": reports}
     cleaned = stages.clean_installs(spark, builders.write_sources(tmp_path, tables), **switches)
     assert_rows(cleaned.select("report_id", "zip_code", "battery_system"), expected)
 

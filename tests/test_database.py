@@ -4,9 +4,14 @@ import uuid
 
 import pytest
 
+from starmart.cli import main
+from starmart.queries import equivalent_sql
+from starmart.schemas import STAR_TABLES
 from starmart.sources.database import Database, append_rows, read_query
-from tests.builders import frame
-from tests.compare import assert_rows
+from starmart.sources.tables import read_source
+from starmart.storage.warehouse import Warehouse
+from tests.builders import frame, messy_sources, write_sources
+from tests.compare import assert_matches_sql, assert_rows
 
 ROWS = [("00501", 1, 2.0), ("50000", 5, None), ("O'X", None, 0.5)]
 
@@ -39,3 +44,27 @@ def test_split_points_need_a_column(spark, database):
 def test_appends_match_columns_by_name(spark, database):
     append_rows(frame(spark, [(4.0, 3, "z")], "b double, a int, zip string"), database, "figures")
     assert_rows(read_query(spark, database, "SELECT * FROM figures"), [*ROWS, ("z", 3, 4.0)])
+
+
+def test_a_build_from_a_database_is_published_back_to_it(spark, database, messy_dir, tmp_path):
+    census = read_source(spark, messy_dir, "raw_census")
+    writer = census.toDF(*map(str.upper, census.columns)).write
+    writer.option("createTableColumnTypes", "GEO_ID VARCHAR(9)").jdbc(database.url, "households")
+    data_dir = write_sources(tmp_path / "data", messy_sources() | {"raw_census": []})
+    location, catalog = str(tmp_path / "warehouse"), f"cli_{uuid.uuid4().hex}"
+
+    def run(*arguments: str) -> None:
+        assert main(["--database", catalog, *arguments]) == 0
+
+    def published(table: str):
+        return read_query(spark, database, f"SELECT * FROM {table}")
+
+    run("build", data_dir, location, "--url", database.url, "--fetch", "raw_census=households")
+    warehouse = Warehouse.loaded(spark, location, catalog)
+    run("publish", location, database.url)
+    run("publish", location, database.url, "--append")
+    assert published("installer").count() == 2 * warehouse.table("installer").count()
+    run("publish", location, database.url)
+    for table in STAR_TABLES:
+        assert_rows(published(table), warehouse.table(table))
+    assert_matches_sql(published("solar_metrics"), equivalent_sql("build_warehouse"), messy_dir)

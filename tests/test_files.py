@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starmart.operators.quality import QualityError
 from starmart.plans import deliveries
 from starmart.schemas import DELIVERED_FILES, INT
 from starmart.sources import xlsx
@@ -44,7 +45,8 @@ def test_columns_are_found_by_header(spark):
         header_only=b"Name,Count\n",
         empty=b"",
     )
-    rows = [("plain", "a", 1), ("plain", None, None), ("swapped", None, 2), ("narrow", ' 5" é ', None)]
+    rows = [("plain", "a", 1), ("plain", None, None), ("swapped", None, 2)]
+    rows.append(("narrow", ' 5" é ', None))
     assert_rows(parse_csv(files, COLUMNS), [(*row, None, None) for row in rows])
 
 
@@ -116,6 +118,12 @@ def test_the_postal_master_must_be_sound(spark):
         deliveries.postal_master(delivery(spark, zips=content + b"502,ZION\n")).collect()
 
 
+@pytest.mark.parametrize("second_zip", [b"00501", b"123456", b"5O2", b'""'])
+def test_the_postal_master_must_list_real_zips_once(spark, second_zip):
+    with pytest.raises(QualityError, match="unique_keys on postal master"):
+        deliveries.postal_master(delivery(spark, zips=b"Zipcode\n501\n" + second_zip))
+
+
 def test_workbooks_round_trip_and_unreadable_ones_are_named(spark, tmp_path, caplog):
     lines = [
         (2017, 3_000_000_001, " Light & <Power> É ", "Bundled", "AA", "Municipal", 1.5, 20.0, 3.0),

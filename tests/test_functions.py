@@ -34,7 +34,9 @@ def test_zips_are_cut_before_they_are_padded(spark):
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(f"0019+-:/ \t{NBSP}\N{EM SPACE}\N{SUN WITH FACE}", max_size=8), min_size=40))
+@given(
+    st.lists(st.text(f"0019+-:/ \t{NBSP}\N{EM SPACE}\N{SUN WITH FACE}", max_size=8), min_size=40)
+)
 def test_zip_repair_agrees_with_python_strings(spark, values):
     assert evaluate(spark, zips.zero_fill, values) == [value.zfill(5) for value in values]
     assert evaluate(spark, zips.repair_zip, values) == [v.strip()[:5].zfill(5) for v in values]

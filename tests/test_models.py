@@ -25,7 +25,8 @@ def test_adoption_coefficients_agree_with_numpy(spark, request, folder):
 
 def test_batteries_are_predicted_without_seeing_test_labels(spark, sample_dir):
     predictions = batteries.battery_propensity(spark, sample_dir)
-    assert_matches_sql(predictions.drop("probability"), equivalent_sql("battery_labels"), sample_dir)
+    labels = predictions.drop("probability")
+    assert_matches_sql(labels, equivalent_sql("battery_labels"), sample_dir)
     scored = predictions.orderBy("system_id").toPandas()
     test = scored[scored.split == "test"]
     has_battery = test.battery_system == 1
@@ -114,6 +115,7 @@ def test_segments_are_close_to_the_best_of_ten_runs(spark, request, folder):
 @pytest.mark.parametrize("distinct", [0, 1, 6, 7])
 def test_few_distinct_points_use_as_many_segments_as_they_can(spark, distinct):
     rows = [(float(n * n), 0.1) for n in range(distinct) for _ in range(1 if n else 500)]
-    clustered = segments.cluster_rows(frame(spark, rows, "x double, constant double"), ["x", "constant"], 6)
+    points = frame(spark, rows, "x double, constant double")
+    clustered = segments.cluster_rows(points, points.columns, 6)
     assert clustered.count() == len(rows)
     assert_rows(clustered.select("segment").distinct(), zip(range(min(distinct, 6))))

@@ -18,7 +18,8 @@ def keys(spark, *values):
 
 def test_conforming_renames_orders_and_casts(spark):
     source = frame(spark, [(1, "x", True)], "n int, old string, extra boolean")
-    result = clean.conform_schema(source, StructType.fromDDL("new string, n double"), {"new": "old"})
+    schema = StructType.fromDDL("new string, n double")
+    result = clean.conform_schema(source, schema, {"new": "old"})
     assert result.dtypes == [("new", "string"), ("n", "double")]
     assert_rows(result, [("x", 1.0)])
 
@@ -37,7 +38,8 @@ def test_filters_treat_nulls_as_documented(spark):
 
 
 def test_validation_neither_merges_nor_multiplies_rows(spark):
-    valid = clean.keep_valid_keys(keys(spark, "a", "a", "b", None), keys(spark, "a", "a", None), "k")
+    master = keys(spark, "a", "a", None)
+    valid = clean.keep_valid_keys(keys(spark, "a", "a", "b", None), master, "k")
     assert_rows(valid, [("a",), ("a",)])
 
 
@@ -55,6 +57,13 @@ def test_modes_are_independent_and_totals_count_each_row_once(spark):
     assert_rows(result, [(0, "a", 3, 16)])
 
 
+def test_combinations_tell_a_null_value_from_a_column_left_out(spark):
+    source = frame(spark, [("a", None), ("a", "x"), (None, None)], "k string, v string")
+    by_key, by_both = aggregate.count_combinations(source, ["k"], ["v", "k"])
+    assert_rows(by_key, [("a", 2), (None, 1)])
+    assert_rows(by_both, [(None, "a", 1), ("x", "a", 1), (None, None, 1)])
+
+
 def test_the_newest_row_is_kept_whole(spark):
     rows = [(1, 1, 9, "old"), (1, 2, 3, "tied"), (1, 2, 4, None), (1, 2, 4, None)]
     source = frame(spark, rows, "k int, day int, serial int, note string")
@@ -135,7 +144,13 @@ def test_top_cities_are_matched_on_both_names(spark):
 
 @pytest.mark.parametrize(
     ("zips", "passed"),
-    [(["00501", "00502"], True), (["00501"] * 2, False), (["501"], False), ([None], False), ([], True)],
+    [
+        (["00501", "00502"], True),
+        (["00501"] * 2, False),
+        (["501"], False),
+        ([None], False),
+        ([], True),
+    ],
 )
 def test_unique_key_check(spark, zips, passed):
     assert quality.check_unique_keys(keys(spark, *zips), "d", "k", 5).first().passed is passed

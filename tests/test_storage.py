@@ -67,7 +67,8 @@ def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path):
         assert_rows(table.read(), expected.items())
     wanted = frame(spark, [("a",), ("a",), ("only in 0",), ("absent",)], "k string")
     assert_rows(table.lookup(wanted), [("a", expected["a"]), ("only in 0", 0)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    versions_read = {Path(file).parent.parent for file in table.read().inputFiles()}
+    assert len(versions_read) == 3
 
 
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, tmp_path):
@@ -103,7 +104,8 @@ def test_a_half_written_stage_is_not_reused(spark, tmp_path):
 def test_staged_csv_reads_back_exactly(spark, tmp_path):
     pick = random.Random(2)
     texts = ["00501", "null", "\\N", "#x", "\r", "x" * 20_000]
-    texts += ["".join(pick.choices(' \t,"\\\r\né#\0\'', k=pick.randrange(1, 6))) for _ in range(900)]
+    awkward = ' \t,"\\\r\né#\0\''
+    texts += ["".join(pick.choices(awkward, k=pick.randrange(1, 6))) for _ in range(900)]
     rows = [(text, pick.random() * 10 ** pick.randrange(-9, 25), text) for text in texts]
     source = frame(spark, [*rows, ("", None, None)], "a string, n double, b string")
     sink_csv(source, str(tmp_path / "out"))
@@ -137,7 +139,7 @@ def warehouse(spark):
 
 
 def fact_rows(spark, *zips):
-    rows = frame(spark, [{"zip_code": zip_code} for zip_code in zips], staged_schema("solar_metrics"))
+    rows = frame(spark, [{"zip_code": code} for code in zips], staged_schema("solar_metrics"))
     return {"solar_metrics": rows.select(sorted(rows.columns))}
 
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart.cli import main
 from starmart.plans.deliveries import INSTALL_COLUMNS
 from starmart.plans.stages import zipcode_dim
 from starmart.queries import equivalent_sql
@@ -122,3 +123,11 @@ def test_accounts_of_realistic_files(spark, sample_dir):
         loaded = sum(typed is not None and typed.strip()[:5].zfill(5) in valid for typed in zips)
         expected.append((file["file_name"], loaded, len(zips) - loaded, records.count(None)))
     assert_rows(stream_install_files(spark, sample_dir), expected)
+
+
+def test_a_stream_from_the_command_line(spark, messy_dir, tmp_path):
+    inbox, output = f"{messy_dir}/raw_installs.parquet", str(tmp_path / "output")
+    command = ["stream", "installs_by_zip", messy_dir, inbox, str(tmp_path / "job")]
+    assert main(command) == main([*command, "--output", output]) == 0
+    expected = equivalent_sql("stream_installs_by_zip")
+    assert_matches_sql(spark.read.parquet(output), expected, messy_dir)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starmart.cli import main
 from starmart.plans.stages import Stages
 from starmart.plans.systems import CurrentSystems, write_install_tables
 from starmart.plans.yearly import InstallerTable, InstallMetricsTable
@@ -72,3 +73,19 @@ def test_the_install_fact_is_written_with_its_lookups(spark, messy_dir, tmp_path
     for lookup in ("installer", "manufacturer", "module_model"):
         stored = spark.read.parquet(str(tmp_path / "v000001" / lookup))
         assert_matches_sql(stored, equivalent_sql(f"{lookup}_dim"), messy_dir)
+
+
+@pytest.mark.parametrize(
+    ("table", "query", "columns"),
+    [
+        ("systems", "current_reports", "system_id, report_id"),
+        ("installers", "installer_dim", "installer_id, installer_name"),
+        ("install_metrics", "zip_install_metrics", "zip_code, install_rows"),
+    ],
+)
+def test_an_update_from_the_command_line(spark, messy_dir, tmp_path, table, query, columns):
+    delivery, output = f"{messy_dir}/raw_installs.parquet", str(tmp_path / "output")
+    command = ["update", table, messy_dir, delivery, "2019", str(tmp_path / "table")]
+    assert main(command) == main([*command, "--output", output]) == 0
+    stored = spark.read.parquet(output).select(columns.split(", "))
+    assert_matches_sql(stored, f"SELECT {columns} FROM ({equivalent_sql(query)})", messy_dir)
