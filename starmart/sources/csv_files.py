@@ -43,21 +43,23 @@ def _unquote(field: Column) -> Column:
     )
 
 
-def _blocks(files: DataFrame, columns: Sequence[FileColumn], encoding: str) -> DataFrame:
-    """Read each file's header, and cut a large file into blocks of whole records."""
-    text, headers = F.col("text"), F.col("headers")
-    decoded = files.select("file_name", F.decode("file_bytes", encoding).alias("text"))
-    header = F.replace(F.regexp_extract(text, _RECORD, 0), F.lit(_BYTE_ORDER_MARK))
-    described = decoded.withColumn("headers", F.transform(_fields(header), _unquote)).select(
-        "file_name",
-        text,
-        F.size(headers).alias("width"),
-        *[column.position(headers) for column in columns],
-    )
-    blocks = F.when(F.octet_length(text) <= _SMALL_FILE_BYTES, F.array(text)).otherwise(
+def _blocks(files: DataFrame, encoding: str) -> DataFrame:
+    """Cut files into blocks of whole records, each with its file's header line.
+
+    This is the only step that holds a whole file, so it does nothing else. The explode is an outer
+    one, since for an inner one Spark adds a filter that cuts every file a second time.
+    """
+    text = F.col("text")
+    cut = F.when(F.octet_length(text) <= _SMALL_FILE_BYTES, F.array(text)).otherwise(
         _all_matches(text, rf"(?:{_RECORD}[\r\n]*+){{1,{_RECORDS_PER_BLOCK}}}+")
     )
-    return described.select("*", F.posexplode(blocks).alias("block_number", "block")).drop("text")
+    header = F.regexp_extract(F.get("blocks", 0), _RECORD, 0)
+    return (
+        files.select("file_name", F.decode("file_bytes", encoding).alias("text"))
+        .select("file_name", cut.alias("blocks"))
+        .withColumn("header", F.replace(header, F.lit(_BYTE_ORDER_MARK)))
+        .select("file_name", "header", F.posexplode_outer("blocks").alias("block_number", "block"))
+    )
 
 
 def parse_csv(
@@ -70,9 +72,11 @@ def parse_csv(
     ``WRONG_FIELD_COUNT`` or names the first column whose text is not of its type, and ``record``
     holds the text as it was delivered.
     """
-    record, fields = F.col("record"), F.col("fields")
+    headers, record, fields = F.col("headers"), F.col("record"), F.col("fields")
     cells = (
-        spread(_blocks(files, columns, encoding), files, ["file_name", "block_number"])
+        spread(_blocks(files, encoding), files, ["file_name", "block_number"])
+        .withColumn("headers", F.transform(_fields(F.col("header")), _unquote))
+        .select("*", F.size(headers).alias("width"), *[c.position(headers) for c in columns])
         .select("*", F.posexplode(_all_matches(F.col("block"), _RECORD)).alias("line", "record"))
         .where((F.col("block_number") > 0) | (F.col("line") > 0))
         .withColumn("fields", _fields(record))
