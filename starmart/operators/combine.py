@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import largest_first
-from starmart.runtime import broadcast_if_small, materialize
+from starmart.runtime import materialize
 
 JOIN_TYPES = ("outer", "inner", "left", "right")
 
@@ -52,8 +52,8 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], *totals: Column) -> Da
 def lookup_id(
     df: DataFrame, dimension: DataFrame, keys: Sequence[str], id_column: str
 ) -> DataFrame:
-    """Add a stored dimension's surrogate id by natural key; null where the dimension has none."""
-    return df.join(broadcast_if_small(dimension.select(*keys, id_column)), list(keys), "left")
+    """Add a dimension's surrogate id by natural key; null where the dimension has none."""
+    return df.join(dimension.select(*keys, id_column), list(keys), "left")
 
 
 def bridge_join(

@@ -1,5 +1,6 @@
 """The full refresh, from raw sources or delivered files to the loaded star schema."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,9 +23,14 @@ from starmart.storage.stage_cache import StageCache
 from starmart.storage.warehouse import Warehouse
 
 
-def reload_from_staging(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:
-    """Stage the tables as CSV, then drop and create the warehouse's tables and load the files."""
-    folders = export_tables(warehouse.spark, tables, f"{warehouse.location}/staging")
+def reload_from_staging(
+    warehouse: Warehouse, tables: dict[str, DataFrame], audits: Sequence[Callable[[], object]] = ()
+) -> None:
+    """Stage the tables as CSV, then drop and create the warehouse's tables and load the files.
+
+    ``audits`` run during the staging. If one raises, the warehouse is left as it was.
+    """
+    folders = export_tables(warehouse.spark, tables, f"{warehouse.location}/staging", audits)
     warehouse.drop_tables()
     warehouse.create_tables()
     warehouse.bulk_load(folders)
@@ -39,17 +45,20 @@ def refresh(
 ) -> list[Row]:
     """Clean, merge and check the six sources, then replace the four tables. Returns the checks.
 
-    Nothing is dropped until everything has been computed and staged. A failed check is logged,
-    and stops the load only if ``strict``.
+    Nothing is dropped until everything has been computed, checked and staged. A failed check is
+    logged, and stops the load only if ``strict``.
     """
-    spark, stages = sources.spark, Stages(sources, cache, store=True, how=how)
-    tables, _ = run_together(spark, stages.star, stages.report_junk_measures)
+    stages = Stages(sources, cache, store=True, how=how)
+    tables = stages.star()
     merged = [stages.bills, stages.install_roll_up.by_zip, stages.census, stages.rooftops]
-    checks = zip_checks(merged, tables["solar_metrics"], tables["zipcodes"])
-    verdicts, _ = run_together(
-        spark, partial(report_checks, checks, strict), stages.report_fractional_counts
-    )
-    reload_from_staging(warehouse, tables)
+    verdicts = []
+
+    def check_zips() -> None:
+        checks = zip_checks(merged, tables["solar_metrics"], tables["zipcodes"])
+        verdicts.extend(report_checks(checks, strict))
+
+    audits = [check_zips, stages.report_junk_measures, stages.report_fractional_counts]
+    reload_from_staging(warehouse, tables, audits)
     return verdicts
 
 

@@ -120,9 +120,15 @@ class InstallRollUp(NamedTuple):
     by_zip: DataFrame
     installer: DataFrame
 
+    def with_installer_ids(self) -> DataFrame:
+        """``by_zip`` with the id that the dimension gives to each zip's main installer."""
+        ids = self.installer.toDF(*[f"primary_{name}" for name in self.installer.columns])
+        keyed = lookup_id(self.by_zip, ids, ["primary_installer_name"], "primary_installer_id")
+        return keyed.select(*self.by_zip.columns, "primary_installer_id")
+
 
 def roll_up(installs: DataFrame) -> InstallRollUp:
-    """``zip_metrics`` with installer ids, and ``installer_dimension``, from a single scan.
+    """The figures of ``zip_metrics`` and the ``installer_dimension``, from a single scan.
 
     The reports are by far the largest source. Each casts two votes: for its installer within its
     zip, and for its panel maker within its installer. Only the winners are stored.
@@ -140,12 +146,7 @@ def roll_up(installs: DataFrame) -> InstallRollUp:
         )
     )
     makers = winners.where(name.isNotNull()).select(name, winner.alias(PRIMARY_MANUFACTURER))
-    installer = _numbered(makers)
-    zips = winners.where(in_zip).withColumn("installer_name", winner)
-    by_zip = lookup_id(zips, installer, ["installer_name"], "installer_id").select(
-        zip_code,
-        *means_from_totals(),
-        name.alias("primary_installer_name"),
-        F.col("installer_id").alias("primary_installer_id"),
+    by_zip = winners.where(in_zip).select(
+        zip_code, *means_from_totals(), winner.alias("primary_installer_name")
     )
-    return InstallRollUp(by_zip, installer)
+    return InstallRollUp(by_zip, _numbered(makers))

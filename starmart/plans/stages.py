@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.combine import union_keys
 from starmart.operators.quality import report_findings
 from starmart.plans import fact, installs, places, utilities
 from starmart.plans.installs import InstallRollUp
@@ -110,7 +111,13 @@ class Stages:
         bills, roll_up, census, rooftops = self.together(
             "bills", "install_roll_up", "census", "rooftops"
         )
-        return fact.merge_fact([bills, roll_up.by_zip, census, rooftops], self._how)
+        figures = [bills, roll_up.with_installer_ids(), census, rooftops]
+        if self._how != "outer" or not self._store:
+            return fact.merge_fact(figures, self._how)
+        # Full joins shuffle anew at every step. Left joins from all zips do not, and stored stages
+        # are cheap to read a second time for those zips.
+        zips = union_keys([bills, roll_up.by_zip, census, rooftops], "zip_code")
+        return fact.merge_fact([zips, *figures], "left")
 
     def within(self, zipcodes: DataFrame) -> "Stages":
         """The stages of the same sources when only the given part of ``zipcodes`` is valid."""
@@ -177,7 +184,7 @@ def installer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def installs_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Battery share, mean feed-in tariff and most frequent installer for each zip."""
-    return Stages.open(spark, data_dir).install_roll_up.by_zip
+    return Stages.open(spark, data_dir).install_roll_up.with_installer_ids()
 
 
 def utility_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:

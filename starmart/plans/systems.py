@@ -18,7 +18,7 @@ from starmart.plans.installs import (
     installer_dimension,
 )
 from starmart.plans.stages import Stages
-from starmart.runtime import run_together, scratch_folder
+from starmart.runtime import broadcast_if_small, run_together, scratch_folder
 from starmart.schemas import MANUFACTURER_COLUMNS, RAW_INSTALLS
 from starmart.storage.folders import VersionedFolder, write_parquet
 from starmart.storage.keyed_table import KeyedTable
@@ -53,25 +53,33 @@ def model_dimension(installs: DataFrame) -> DataFrame:
     return dense_surrogate_key(named.distinct(), _MODEL, "module_model_id")
 
 
+def _lookups(installs: DataFrame) -> dict[str, DataFrame]:
+    """The installer, panel maker and model dimensions, from one scan of the reports."""
+    maker = MANUFACTURER_COLUMNS[0]
+    choices, line_ups, panels = count_combinations(
+        installs, ["installer_name", maker], MANUFACTURER_COLUMNS, [maker, "module_model"]
+    )
+    jobs = {
+        "installer": partial(installer_dimension, choices, weight=F.col("count")),
+        "manufacturer": partial(manufacturer_dimension, line_ups),
+        "module_model": partial(model_dimension, panels),
+    }
+    return dict(zip(jobs, run_together(installs.sparkSession, *jobs.values())))
+
+
 def install_tables(stages: Stages) -> dict[str, DataFrame]:
     """The fact with one row per system, and the three lookups that its ids refer to.
 
     A system is described by its newest report. If that report's zip is not valid, the system is
     left out; an older report does not stand in.
     """
-    maker = MANUFACTURER_COLUMNS[0]
-    choices, line_ups, panels = count_combinations(
-        stages.installs, ["installer_name", maker], MANUFACTURER_COLUMNS, [maker, "module_model"]
-    )
+    lookups = _lookups(stages.installs)
     installer, manufacturer, model = run_together(
-        stages.spark,
-        partial(installer_dimension, choices, weight=F.col("count")),
-        partial(manufacturer_dimension, line_ups),
-        partial(model_dimension, panels),
+        stages.spark, *[partial(broadcast_if_small, lookup) for lookup in lookups.values()]
     )
     reports = (
         stages.sources["raw_installs"]
-        .withColumnRenamed(maker, "manufacturer_name")
+        .withColumnRenamed(MANUFACTURER_COLUMNS[0], "manufacturer_name")
         .select("system_id", *REPORT_ORDER, "zip_code", "installer_name", *_MODEL, *_MEASURES)
     )
     systems = clean_reports(current_reports(reports), stages.zipcodes, replace_markers=False)
@@ -80,12 +88,7 @@ def install_tables(stages: Stages) -> dict[str, DataFrame]:
     systems = lookup_id(systems, installer, ["installer_name"], "installer_id")
     ids = ["installer_id", "manufacturer_id", "module_model_id"]
     fact = sentinel_to_null(systems, _MEASURES).select("system_id", "zip_code", *_MEASURES, *ids)
-    return {
-        "install_fact": fact,
-        "installer": installer,
-        "manufacturer": manufacturer,
-        "module_model": model,
-    }
+    return {"install_fact": fact, **lookups}
 
 
 def write_install_tables(stages: Stages, folder: str) -> dict[str, DataFrame]:

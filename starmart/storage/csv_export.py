@@ -1,6 +1,6 @@
 """CSV staging that another warehouse can load, and that reads back exactly."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,16 +51,21 @@ def read_staged(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 
 def export_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], location: str
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    location: str,
+    audits: Sequence[Callable[[], object]] = (),
 ) -> dict[str, str]:
     """Write one CSV folder per table and return the folders.
 
     The export replaces the earlier one as a whole, and only once all its tables are written:
-    from then on ``current_export`` names the new folders.
+    from then on ``current_export`` names the new folders. ``audits`` run while the files are being
+    written, and one that raises keeps the earlier export in place.
     """
     with VersionedFolder(spark, location).commit() as path:
         folders = {name: f"{path}/{name}" for name in tables}
-        run_together(spark, *[partial(sink_csv, tables[name], folders[name]) for name in tables])
+        writes = [partial(sink_csv, tables[name], folders[name]) for name in tables]
+        run_together(spark, *audits, *writes)
     return folders
 
 
