@@ -16,12 +16,20 @@ from starmart.plans.stages import Stages
 from starmart.runtime import run_together, scratch_folder
 from starmart.schemas import STRING, staged_schema
 from starmart.sources.files import read_files
+from starmart.sources.large_csv import read_csv_files
 from starmart.sources.tables import Sources, table_path
 from starmart.storage.csv_export import export_tables, read_staged
 from starmart.storage.folders import VersionedFolder
 from starmart.storage.stage_cache import StageCache
 from starmart.storage.warehouse import Warehouse
 
+# For each source that is delivered as files: its reader, its parser, and what its rejects are.
+_DELIVERIES = {
+    "raw_installs": (read_csv_files, deliveries.install_records, "rejected install records"),
+    "raw_utility_zips": (read_csv_files, deliveries.lookup_records, "rejected lookup records"),
+    "raw_utility_sales": (read_files, deliveries.sales_records, "unreadable workbooks"),
+}
+
 
 def reload_from_staging(
     warehouse: Warehouse, tables: dict[str, DataFrame], audits: Sequence[Callable[[], object]] = ()
@@ -83,25 +91,19 @@ def refresh_from_files(
     warehouse's location. ``options`` are passed on to ``refresh``.
     """
     spark = warehouse.spark
-    kinds = {
-        "installs": (deliveries.install_records, install_files, "rejected install records"),
-        "lookup": (deliveries.lookup_records, lookup_files, "rejected lookup records"),
-        "sales": (deliveries.sales_records, sales_workbooks, "unreadable workbooks"),
-    }
 
-    def land(kind: str, landing: str) -> DataFrame:
-        parse, path, what = kinds[kind]
-        return deliveries.land(parse(read_files(spark, path)), f"{landing}/{kind}", what).rows
+    def land(source: str, path: str, landing: str) -> DataFrame:
+        read, parse, rejects = _DELIVERIES[source]
+        return deliveries.land(parse(read(spark, path)), f"{landing}/{source}", rejects).rows
 
+    paths = zip(_DELIVERIES, (install_files, lookup_files, sales_workbooks))
     with VersionedFolder(spark, f"{warehouse.location}/landing").commit() as landing:
-        installs, lookup, sales = run_together(spark, *[partial(land, k, landing) for k in kinds])
-    delivered = {
-        "raw_installs": installs,
-        "raw_utility_zips": lookup,
-        "raw_utility_sales": latest_edition(sales),
-    }
-    if postal_files:
-        delivered["raw_zipcodes"] = deliveries.postal_master(read_files(spark, postal_files))
+        jobs = {source: partial(land, source, path, landing) for source, path in paths}
+        if postal_files:
+            master = read_csv_files(spark, postal_files)
+            jobs["raw_zipcodes"] = partial(deliveries.postal_master, master)
+        delivered = dict(zip(jobs, run_together(spark, *jobs.values())))
+    delivered["raw_utility_sales"] = latest_edition(delivered["raw_utility_sales"])
     return refresh(sources.replacing(**delivered), warehouse, **options)
 
 

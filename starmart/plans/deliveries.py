@@ -12,6 +12,7 @@ from starmart.runtime import materialize, scratch_folder
 from starmart.schemas import BIGINT, DOUBLE, INT
 from starmart.sources.csv_files import WRONG_FIELD_COUNT, parse_csv
 from starmart.sources.files import FileColumn, read_files
+from starmart.sources.large_csv import read_csv_files
 from starmart.sources.tables import table_path
 from starmart.sources.workbooks import parse_workbooks
 
@@ -138,7 +139,8 @@ def scan_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> Dat
 
     ``path`` names a folder of such files to read instead of the archive ``bridge_files``.
     """
-    return accepted(lookup_records(read_files(spark, path or table_path(data_dir, "bridge_files"))))
+    files = read_csv_files(spark, path or table_path(data_dir, "bridge_files"))
+    return accepted(lookup_records(files))
 
 
 def scan_csv_parts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -146,7 +148,7 @@ def scan_csv_parts(spark: SparkSession, data_dir: str, path: str | None = None)
 
     ``path`` names a folder of such files to read instead of the archive ``install_files``.
     """
-    records = install_records(read_files(spark, path or table_path(data_dir, "install_files")))
+    records = install_records(read_csv_files(spark, path or table_path(data_dir, "install_files")))
     return land(records, scratch_folder(spark, "installs"), "rejected install records").rows
 
 

@@ -29,6 +29,11 @@ def _all_matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+def first_record(text: Column) -> Column:
+    """The first record of CSV text that is not blank; for a whole file, its header."""
+    return F.regexp_extract(text, _RECORD, 0)
+
+
 def _fields(record: Column) -> Column:
     quote_aware = _all_matches(F.concat(F.lit(","), record), f",({_FIELD})", 1)
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
@@ -53,7 +58,7 @@ def _blocks(files: DataFrame, encoding: str) -> DataFrame:
     cut = F.when(F.octet_length(text) <= _SMALL_FILE_BYTES, F.array(text)).otherwise(
         _all_matches(text, rf"(?:{_RECORD}[\r\n]*+){{1,{_RECORDS_PER_BLOCK}}}+")
     )
-    header = F.regexp_extract(F.get("blocks", 0), _RECORD, 0)
+    header = first_record(F.get("blocks", 0))
     return (
         files.select("file_name", F.decode("file_bytes", encoding).alias("text"))
         .select("file_name", cut.alias("blocks"))
@@ -74,7 +79,7 @@ def parse_csv(
     """
     headers, record, fields = F.col("headers"), F.col("record"), F.col("fields")
     cells = (
-        spread(_blocks(files, encoding), files, ["file_name", "block_number"])
+        spread(_blocks(files, encoding), files)
         .withColumn("headers", F.transform(_fields(F.col("header")), _unquote))
         .select("*", F.size(headers).alias("width"), *[c.position(headers) for c in columns])
         .select("*", F.posexplode(_all_matches(F.col("block"), _RECORD)).alias("line", "record"))

@@ -1,6 +1,5 @@
 """Delivered files as rows, and the lookup of their columns by header."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,7 +49,7 @@ def as_delivered(binary_files: DataFrame) -> DataFrame:
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``file_name, file_bytes`` per file in a folder, a glob or a Parquet archive.
 
-    Spark limits such a value to 2 GB, so a larger data set has to be delivered in parts.
+    Spark limits such a value to 2 GB; ``read_csv_files`` has no such limit.
     """
     if is_archive(path):
         return spark.read.schema(DELIVERED_FILES).parquet(path)
@@ -66,7 +65,7 @@ def evaluated_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct("*"))))
 
 
-def spread(work: DataFrame, files: DataFrame, by: Sequence[str]) -> DataFrame:
+def spread(work: DataFrame, files: DataFrame) -> DataFrame:
     """Deal decoding work out to all cores if the scan of ``files`` has too few tasks for them.
 
     A large delivery already scans in many tasks and is decoded in place, without a shuffle.
@@ -74,4 +73,4 @@ def spread(work: DataFrame, files: DataFrame, by: Sequence[str]) -> DataFrame:
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() >= cores * _BALANCED_TASKS_PER_CORE:
         return work
-    return work.repartition(cores, *by)
+    return work.repartition(cores)

@@ -44,7 +44,7 @@ def _sheet_blocks(files: DataFrame, header_rows: int) -> DataFrame:
                 for block in blocks_of(name.as_py(), content.as_py()):
                     yield pa.RecordBatch.from_pylist([block], layout)
 
-    return spread(files, files, ["file_name"]).mapInArrow(decode, _SHEET_BLOCKS)
+    return spread(files, files).mapInArrow(decode, _SHEET_BLOCKS)
 
 
 def flatten_header(header: Column, header_rows: int) -> Column:

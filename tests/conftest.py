@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "2m",
             "spark.log.level": "OFF",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -65,6 +66,13 @@ def skew_splitting_spark(scattered_spark):
         yield scattered_spark
 
 
+@pytest.fixture
+def small_splits_spark(spark):
+    """The session, in which even a file of some kilobytes is scanned by several tasks."""
+    with _settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        yield spark
+
+
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def either_mode_spark(spark, request):
     """The session in ANSI mode, and again out of it."""

@@ -21,6 +21,7 @@ from starmart.schemas import DELIVERED_FILES, INT
 from starmart.sources import xlsx
 from starmart.sources.csv_files import WRONG_FIELD_COUNT, parse_csv
 from starmart.sources.files import FileColumn, read_files
+from starmart.sources.large_csv import read_csv_files
 from starmart.sources.workbooks import parse_workbooks
 from tests import brute_force, builders
 from tests.compare import assert_rows
@@ -74,6 +75,31 @@ def test_a_large_file_of_awkward_text_is_split_over_tasks(spark, line_end):
     assert parsed.select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.mark.parametrize(("encoding", "line_end"), [("ISO-8859-1", "\r\n"), ("UTF-8", "\n")])
+def test_a_file_that_is_scanned_in_splits_keeps_its_records_whole(
+    small_splits_spark, tmp_path, encoding, line_end
+):
+    pick = random.Random(4)
+    rows = [("".join(pick.choices('aé\x85 ,,""\\\r\n', k=9)), n) for n in range(3_000)]
+    rows.insert(900, ("a,1\n\n" * 5_000, -1))
+    files = {
+        "large [1] +50%.csv": builders.csv_bytes([("Name", "Count"), *rows], encoding, line_end),
+        "swapped.csv": b"\n" * 20 + b"Count,Name\n" + b"7,x\n" * 999 + b"8,y",
+        "small.csv": b"Name,Count\nz,9\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+
+    parts = read_csv_files(small_splits_spark, str(tmp_path), 100, lines_per_chunk=7)
+    expected = [("large [1] +50%.csv", *row) for row in rows]
+    expected += [("swapped.csv", "x", 7)] * 999 + [("swapped.csv", "y", 8), ("small.csv", "z", 9)]
+    parsed = parse_csv(parts, COLUMNS, encoding)
+    assert_rows(parsed, [(*row, None, None) for row in expected])
+    assert parts.where(F.length("file_bytes") > 2_000).count() == 1
+    swapped = parsed.where("file_name = 'swapped.csv'")
+    assert swapped.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_bad_number_in_the_lookup_is_only_a_null(spark, tmp_path):
     (tmp_path / "other 1.csv").write_bytes(b"eiaid,zip,res_rate\n1.5,00501,low\n7,501\n8,,0.25\n")
     expected = [("other 1.csv", "00501", None, None), ("other 1.csv", None, 8, 0.25)]
