@@ -87,9 +87,9 @@ def lookup_records(files: DataFrame) -> DataFrame:
     return parse_csv(files, LOOKUP_COLUMNS).withColumn("problem", problem)
 
 
-def install_records(files: DataFrame) -> DataFrame:
+def install_records(files: DataFrame, keep_headers: bool = False) -> DataFrame:
     """Parsed install files. A wrong field count or a word for a number is a problem."""
-    return parse_csv(files, INSTALL_COLUMNS, INSTALL_ENCODING)
+    return parse_csv(files, INSTALL_COLUMNS, INSTALL_ENCODING, keep_headers)
 
 
 def sales_records(files: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from starmart.schemas import STRING
 from starmart.sources.files import FileColumn, evaluated_once, spread
 
 WRONG_FIELD_COUNT = "wrong field count"
+HEADER = "header"
 
 # Quoted fields may hold commas, line breaks and doubled quotes. A backslash is ordinary, and so
 # is a quote that does not open a field. The groups are atomic, so nothing is ever backtracked.
@@ -68,7 +69,10 @@ def _blocks(files: DataFrame, encoding: str) -> DataFrame:
 
 
 def parse_csv(
-    files: DataFrame, columns: Sequence[FileColumn], encoding: str = "UTF-8"
+    files: DataFrame,
+    columns: Sequence[FileColumn],
+    encoding: str = "UTF-8",
+    keep_headers: bool = False,
 ) -> DataFrame:
     """One row per data record: ``file_name``, the typed columns, ``problem`` and ``record``.
 
@@ -76,18 +80,24 @@ def parse_csv(
     lines are skipped. ``problem`` is null for a sound record. Otherwise it is
     ``WRONG_FIELD_COUNT`` or names the first column whose text is not of its type, and ``record``
     holds the text as it was delivered.
+
+    With ``keep_headers``, every file also gives one row whose ``problem`` is ``HEADER``, so that a
+    file without records still shows.
     """
     headers, record, fields = F.col("headers"), F.col("record"), F.col("fields")
+    records = F.posexplode_outer(_all_matches(F.col("block"), _RECORD)).alias("line", "record")
     cells = (
         spread(_blocks(files, encoding), files)
         .withColumn("headers", F.transform(_fields(F.col("header")), _unquote))
         .select("*", F.size(headers).alias("width"), *[c.position(headers) for c in columns])
-        .select("*", F.posexplode(_all_matches(F.col("block"), _RECORD)).alias("line", "record"))
-        .where((F.col("block_number") > 0) | (F.col("line") > 0))
+        .select("*", records)
+        .withColumn("is_header", F.greatest("block_number", "line", F.lit(0)) == 0)
+        .where(~F.col("is_header") | F.lit(keep_headers))
         .withColumn("fields", _fields(record))
         .select(
             "file_name",
             record,
+            "is_header",
             (F.size(fields) != F.col("width")).alias("is_ragged"),
             *[_unquote(column.cell(fields)).alias(column.name) for column in columns],
         )
@@ -96,6 +106,7 @@ def parse_csv(
         "file_name",
         *[column.parse(F.col(column.name)) for column in columns],
         *[F.isnotnull(column.name).alias(f"_has_{column.name}") for column in columns],
+        "is_header",
         "is_ragged",
         record,
     )
@@ -104,7 +115,8 @@ def parse_csv(
         for c in columns
         if c.data_type != STRING
     ]
-    problem = F.coalesce(F.when(F.col("is_ragged"), WRONG_FIELD_COUNT), *mistyped)
+    not_a_record = F.when(F.col("is_header"), HEADER).when(F.col("is_ragged"), WRONG_FIELD_COUNT)
+    problem = F.coalesce(not_a_record, *mistyped)
     return evaluated_once(typed).select(
         "file_name",
         *[column.name for column in columns],

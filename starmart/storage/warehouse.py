@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.clean import conform_schema
+from starmart.operators.combine import union_all
 from starmart.operators.numbering import dense_surrogate_key
 from starmart.runtime import run_together, scratch_folder
 from starmart.schemas import IDENTITY_COLUMN, STAR_TABLES, staged_schema
@@ -75,6 +76,17 @@ class Warehouse:
             }
         )
 
+    def table_sizes(self) -> DataFrame:
+        """The ``row_count`` and ``distinct_keys`` of each table, to reconcile a load against."""
+        return union_all(
+            self.table(name).agg(
+                F.lit(name).alias("table_name"),
+                F.count("*").alias("row_count"),
+                F.count_distinct(schema.names[0]).alias("distinct_keys"),
+            )
+            for name, schema in STAR_TABLES.items()
+        )
+
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL that names the star tables plainly, with values for its ``:name`` markers."""
         previous = self.spark.catalog.currentDatabase()

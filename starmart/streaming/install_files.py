@@ -9,6 +9,7 @@ from starmart.operators.combine import union_all
 from starmart.plans.deliveries import INSTALL_COLUMNS, install_records
 from starmart.plans.places import per_zip
 from starmart.schemas import STRING
+from starmart.sources.csv_files import HEADER
 from starmart.sources.tables import table_path
 from starmart.storage.folders import VersionedFolder, make_folder, read_parquet
 from starmart.streaming.feeds import file_feed
@@ -43,16 +44,15 @@ class InstallFileLoader(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.batches.has(str(batch_id)):
             return
-        records = self._with_outcome(install_records(batch))
+        # Its header row gives a file without records an account too.
+        records = self._with_outcome(install_records(batch, keep_headers=True))
         with self.batches.commit(str(batch_id)) as path:
             records.write.partitionBy("outcome").parquet(f"{path}/records")
             for outcome in OUTCOMES:
                 make_folder(self.spark, f"{path}/records/outcome={outcome}")
             written = read_parquet(self.spark, [f"{path}/records"], records.schema)
             counts = [F.count_if(F.col("outcome") == o).alias(f"{o}_records") for o in OUTCOMES]
-            # The batch's own names give a file with only a header its account too.
-            entries = union_all([written.select("file_name", "outcome"), batch.select("file_name")])
-            entries.groupBy("file_name").agg(*counts).write.parquet(f"{path}/accounts")
+            written.groupBy("file_name").agg(*counts).write.parquet(f"{path}/accounts")
 
     def result(self) -> DataFrame:
         return self.batches.read_all("accounts", _ACCOUNT_SCHEMA)
@@ -72,7 +72,12 @@ class InstallFileLoader(StreamJob):
         valid = per_zip(self.zipcodes.select(F.col("zip_code").alias("valid_zip")))
         is_sound, has_zip = F.isnull("problem"), F.isnotnull("valid_zip")
         judged = {
-            "outcome": F.when(~is_sound, REJECTED).when(has_zip, LOADED).otherwise(BAD_ZIP),
+            "outcome": (
+                F.when(F.col("problem") == HEADER, HEADER)
+                .when(~is_sound, REJECTED)
+                .when(has_zip, LOADED)
+                .otherwise(BAD_ZIP)
+            ),
             "problem": F.coalesce("problem", F.when(~has_zip, "zip is not valid")),
             "zip_code": F.when(is_sound & has_zip, F.col("valid_zip")).otherwise(F.col("zip_code")),
         }

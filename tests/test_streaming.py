@@ -100,9 +100,11 @@ def test_each_arriving_file_is_loaded_once(spark, tmp_path):
         stopping.catch_up(file_feed(spark, str(inbox), files_per_batch=1))
 
     (inbox / "c.csv").write_bytes(b"System ID,Zip Code\n")
+    (inbox / "d.csv").write_bytes(b"\n")
     job = InstallFileLoader(zipcodes, folder)
     accounts = job.catch_up(file_feed(spark, str(inbox), files_per_batch=1))
-    assert_rows(accounts, [("a.csv", 2, 1, 1), ("b.csv", 1, 1, 0), ("c.csv", 0, 0, 0)])
+    without_records = [("c.csv", 0, 0, 0), ("d.csv", 0, 0, 0)]
+    assert_rows(accounts, [("a.csv", 2, 1, 1), ("b.csv", 1, 1, 0), *without_records])
     assert_rows(job.loaded().select("system_id", "zip_code"), zip([1, 1, 3], ["00501"] * 3))
     assert_rows(
         job.quarantined().select("file_name", "zip_code", "problem"),
