@@ -63,11 +63,12 @@ def count_combinations(df: DataFrame, *column_sets: Sequence[str]) -> list[DataF
             F.count("*").alias("count"), F.array(*map(F.grouping, columns)).alias("_left_out")
         )
     )
-    return [
-        counts.where(F.col("_left_out") == F.lit([int(name not in kept) for name in columns]))
-        .select(*kept, "count")
-        for kept in column_sets
-    ]
+
+    def counts_of(kept: Sequence[str]) -> DataFrame:
+        left_out = F.lit([int(name not in kept) for name in columns])
+        return counts.where(F.col("_left_out") == left_out).select(*kept, "count")
+
+    return [counts_of(kept) for kept in column_sets]
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

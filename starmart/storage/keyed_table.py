@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.clean import conform_schema
-from starmart.storage.folders import VersionedFolder, read_parquet, write_parquet
+from starmart.storage.folders import VersionedFolder, exists, read_parquet, write_parquet
 
-# After this many upserts the whole table is written out again, which bounds the cost of a read.
+# Every so many upserts the table is written out whole, provided that the upserts have outgrown the
+# last such snapshot. All rewriting then stays in proportion to the rows upserted.
 SNAPSHOT_INTERVAL = 8
 
 
@@ -48,20 +49,31 @@ class KeyedTable:
             stored = conform_schema(marked, self._stored_schema)
             written = write_parquet(self.folder.spark, path, rows=stored)["rows"]
             replaced = written.where(~F.col("_is_new")).select(*self.keys, "_upsert")
-            if number % SNAPSHOT_INTERVAL:
-                replaced.write.parquet(f"{path}/replaced")
-            elif number:
+            if number and number % SNAPSHOT_INTERVAL == 0 and self._has_outgrown_snapshot():
                 whole = self._without(self._current(), replaced).unionByName(written)
                 whole.write.parquet(f"{path}/snapshot")
+            elif number:
+                replaced.write.parquet(f"{path}/replaced")
 
-    def _current(self) -> DataFrame:
-        """The last snapshot and the upserts since. The first upsert is its own snapshot."""
+    def _parts(self) -> tuple[list[str], list[str]]:
+        """The folders of rows, the last snapshot first, and those of keys replaced since.
+
+        The first upsert is its own snapshot.
+        """
         paths = [version.path for version in self.folder.versions()]
-        base = max(len(paths) - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
-        parts = [f"{path}/rows" for path in paths[base:]]
-        if base:
-            parts[0] = f"{paths[base]}/snapshot"
-        replaced = [f"{path}/replaced" for path in paths[base + 1 :]]
+        parts, base = [f"{path}/rows" for path in paths], 0
+        for number in reversed(range(SNAPSHOT_INTERVAL, len(paths), SNAPSHOT_INTERVAL)):
+            if exists(self.folder.spark, snapshot := f"{paths[number]}/snapshot"):
+                parts[number], base = snapshot, number
+                break
+        return parts[base:], [f"{path}/replaced" for path in paths[base + 1 :]]
+
+    def _has_outgrown_snapshot(self) -> bool:
+        (snapshot, *upserts), _ = self._parts()
+        return self._scan(upserts).count() > self._scan([snapshot]).count()
+
+    def _current(self) -> DataFrame:
+        parts, replaced = self._parts()
         rows = self._scan(parts)
         return self._without(rows, self._scan(replaced)) if replaced else rows
 

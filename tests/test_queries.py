@@ -35,3 +35,19 @@ def test_on_messy_data_in_many_partitions(scattered_spark, messy_dir, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_on_empty_sources(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), equivalent_sql(name), empty_dir)
+
+
+def lose_executor_data(spark) -> None:
+    """Forget all shuffle output and cached blocks, as Spark does when their executor is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
+@pytest.mark.parametrize("name", ["installs_by_zip", "stream_state_capacity", "value_counts"])
+def test_after_the_loss_of_an_executor(scattered_spark, messy_dir, name):
+    result = QUERIES[name](scattered_spark, messy_dir)
+    result.collect()
+    lose_executor_data(scattered_spark)
+    assert_matches_sql(result, equivalent_sql(name), messy_dir)

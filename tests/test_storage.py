@@ -71,6 +71,16 @@ def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path):
     assert len(versions_read) == 3
 
 
+def test_a_table_is_rewritten_only_once_its_upserts_outgrow_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, step int", ["id"])
+    size = SNAPSHOT_INTERVAL + 2
+    for step in range(2 * SNAPSHOT_INTERVAL + 2):
+        table.upsert(spark.range(1 if step else size).withColumn("step", F.lit(step)))
+    assert_rows(table.read(), [(0, step), *[(key, 0) for key in range(1, size)]])
+    rewritten = [path.parent for path in tmp_path.glob("*/snapshot")]
+    assert rewritten == [Path(table.folder.versions()[2 * SNAPSHOT_INTERVAL].path)]
+
+
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "k string, v bigint", ["k"])
     table.upsert(frame(spark, [("0", 9)], table.schema))
