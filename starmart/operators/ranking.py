@@ -17,7 +17,7 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank: str = "rank") ->
     Each task keeps its best ``k`` rows; the window only numbers the ``k`` that remain.
     """
     # Without a partition key, Spark warns that all data moves to one task. It drops a literal one.
-    constant = F.hash(df.columns[0]) * 0
+    constant = F.hash(df.columns[0]) % 1
     place = F.row_number().over(Window.partitionBy(constant).orderBy(*order))
     return df.orderBy(*order).limit(k).select(place.alias(rank), "*")
 
