@@ -10,7 +10,7 @@ from starmart.operators.combine import union_keys
 from starmart.operators.quality import report_findings
 from starmart.plans import fact, installs, places, utilities
 from starmart.plans.installs import InstallRollUp
-from starmart.runtime import materialize, run_together
+from starmart.runtime import materialize, run_together, spread
 from starmart.sources.tables import Sources
 from starmart.storage.stage_cache import StageCache
 
@@ -82,8 +82,8 @@ class Stages:
     @cached_property
     def utility(self) -> DataFrame:
         """The utility dimension."""
-        sales = self.sources["raw_utility_sales"]
-        return self._stored(utilities.usual_utilities(sales, self.bridge))
+        links = spread(self.bridge, self.sources["raw_utility_zips"])
+        return self._stored(utilities.usual_utilities(self.sources["raw_utility_sales"], links))
 
     @cached_property
     def census(self) -> DataFrame:

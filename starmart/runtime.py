@@ -1,4 +1,4 @@
-"""Shared scratch space, lineage cuts and concurrent jobs."""
+"""Shared scratch space, lineage cuts, checked broadcasts and concurrent jobs."""
 
 import atexit
 import shutil
@@ -19,6 +19,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 << 20
 _HASHED_ROW_OVERHEAD = 48
 
+# With this many tasks per core, one slow task no longer decides how long a stage takes.
+_BALANCED_TASKS_PER_CORE = 4
+
 _fallback_lock = threading.Lock()
 
 
@@ -71,6 +74,17 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df
 
 
+def spread(work: DataFrame, source: DataFrame) -> DataFrame:
+    """Deal costly rows out to all cores if the scan of their source has too few tasks for them.
+
+    A large source already scans in many tasks and is worked on in place, without a shuffle.
+    """
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() >= cores * _BALANCED_TASKS_PER_CORE:
+        return work
+    return work.repartition(cores)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once, so the tail of one does not leave the cluster idle."""
     with_job_group = inheritable_thread_target(spark)

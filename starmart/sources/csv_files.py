@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.runtime import spread
 from starmart.schemas import STRING
-from starmart.sources.files import FileColumn, evaluated_once, spread
+from starmart.sources.files import FileColumn, evaluated_once
 
 WRONG_FIELD_COUNT = "wrong field count"
 HEADER = "header"

@@ -9,9 +9,6 @@ from pyspark.sql.types import DataType
 from starmart.functions.numbers import parse_as
 from starmart.schemas import DELIVERED_FILES, STRING
 
-# With this many tasks per core, one large file no longer decides how long a stage takes.
-_BALANCED_TASKS_PER_CORE = 4
-
 
 @dataclass(frozen=True)
 class FileColumn:
@@ -63,14 +60,3 @@ def evaluated_once(df: DataFrame) -> DataFrame:
     every record again in a method too large to compile. It pushes nothing through a generator.
     """
     return df.select(F.inline(F.array(F.struct("*"))))
-
-
-def spread(work: DataFrame, files: DataFrame) -> DataFrame:
-    """Deal decoding work out to all cores if the scan of ``files`` has too few tasks for them.
-
-    A large delivery already scans in many tasks and is decoded in place, without a shuffle.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores * _BALANCED_TASKS_PER_CORE:
-        return work
-    return work.repartition(cores)

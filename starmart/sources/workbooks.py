@@ -7,8 +7,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.runtime import spread
 from starmart.sources import xlsx
-from starmart.sources.files import FileColumn, evaluated_once, spread
+from starmart.sources.files import FileColumn, evaluated_once
 
 HEADER_SEPARATOR = " / "
 
