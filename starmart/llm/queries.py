@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.cosine import cosine_classes
+from starmart.llm.extraction import extract_main_text
 from starmart.llm.jaccard import jaccard_classes
 from starmart.llm.language import predict_language, train_languages
+from starmart.llm.language_model import score_texts
 from starmart.llm.mixing import mix_sources, tempered_weights
 from starmart.llm.packing import pack_pieces
 from starmart.llm.quality import quality_score, train_quality
 from starmart.llm.search import top_matches
 from starmart.llm.tokens import token_pieces
+from starmart.llm.toxicity import toxicity_score, train_toxicity
 from starmart.llm.vectors import is_finite
 from starmart.sources.tables import table_path
 
@@ -56,6 +59,12 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments and markup."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents in training order, repeated or omitted so that no source dominates."""
     return balance_sources(read_table(spark, data_dir, "documents"))
@@ -78,6 +87,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _verdicts(docs, held_out, toxicity_score(model), TOXICITY_THRESHOLD)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, as told by its text."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
@@ -86,6 +102,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.selectExpr("doc_id", "held_out", "best.language AS lang_pred", "best.score")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a trigram model of the corpus."""
+    return score_texts(read_table(spark, data_dir, "documents"), held_out=_in_fold(1, 5))
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and component among those of its label, at a cosine of 0.93."""
     return cosine_classes(read_table(spark, data_dir, "embeddings"), threshold=0.93)
