@@ -2,10 +2,12 @@
 
 Each task collapses the edges it holds into stars around one root per local component. A node that
 several tasks saw ties their roots together, and those ties form a smaller graph, which is treated
-the same way until no tie is left. Edges are dealt by a hash of both ends and a task reports each
-node once, so neither a hub nor a giant component gathers in one task.
+the same way until it fits one task. Edges are dealt in ranges of both ends, which keeps most stars
+whole and yet cuts up a hub, so neither a hub nor a giant component gathers in one task.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,9 +15,12 @@ from pyspark.sql import functions as F
 
 from starmart.runtime import materialize
 
+# A task with fewer edges than this could join too few of them to make the graph smaller.
+_FEWEST_EDGES_IN_MEMORY = 64
+
 
 def _local_roots(edges: DataFrame, edges_in_memory: int) -> DataFrame:
-    """Rows of ``node, root``, joining at most about ``edges_in_memory`` edges at a time."""
+    """Rows of ``node, root``, joining at most about twice ``edges_in_memory`` edges at a time."""
 
     def collapse(batches: list[pd.DataFrame]) -> pd.DataFrame:
         codes, nodes = pd.factorize(pd.concat(batches).to_numpy().ravel(), sort=True)
@@ -35,7 +40,7 @@ def _local_roots(edges: DataFrame, edges_in_memory: int) -> DataFrame:
         for batch in batches:
             held.append(batch)
             size += len(batch)
-            if size >= edges_in_memory:
+            if size > 2 * edges_in_memory:
                 yield collapse(held)
                 held, size = [], 0
         if size:
@@ -51,20 +56,20 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 1_000_000) ->
     Node ids are non-null strings or integers. A component is labelled with one of its own nodes;
     which one is not specified.
     """
-    levels = []
-    while True:
+    edges_in_memory = max(edges_in_memory, _FEWEST_EDGES_IN_MEMORY)
+    edges, levels = materialize(edges.distinct()), []
+    while (size := edges.count()) > edges_in_memory:
+        dealt = edges.repartitionByRange(math.ceil(size / edges_in_memory), *edges.columns)
         level = materialize(
-            _local_roots(edges.distinct(), edges_in_memory)
+            _local_roots(dealt, edges_in_memory)
             .groupBy("node")
             .agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
         )
         levels.append(level.select("node", "component"))
         ties = level.select("component", F.explode("roots").alias("root"))
-        edges = ties.where(F.col("component") != F.col("root"))
-        if edges.isEmpty():
-            break
+        edges = materialize(ties.where(F.col("component") != F.col("root")).distinct())
 
-    labels = levels.pop()
+    labels = materialize(_local_roots(edges.coalesce(1), edges_in_memory))
     for level in reversed(levels):
         merged = level.join(labels.toDF("component", "merged"), "component", "left")
         label = F.coalesce("merged", "component").alias("component")
