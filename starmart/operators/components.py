@@ -69,7 +69,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 1_000_000) ->
         ties = level.select("component", F.explode("roots").alias("root"))
         edges = materialize(ties.where(F.col("component") != F.col("root")).distinct())
 
-    labels = materialize(_local_roots(edges.coalesce(1), edges_in_memory))
+    labels = materialize(_local_roots(edges.coalesce(1), edges_in_memory).toDF("node", "component"))
     for level in reversed(levels):
         merged = level.join(labels.toDF("component", "merged"), "component", "left")
         label = F.coalesce("merged", "component").alias("component")
