@@ -1,6 +1,6 @@
 """Extract the main text of web pages through wrappers inferred from pages of the same host.
 
-A large host is dealt by hash into *cohorts*, and each cohort has a wrapper of its own. So every page
+A large host is dealt by hash into *cohorts*, each with a wrapper of its own. So every page
 helps to shape the wrapper that reads it, and no task holds more than one cohort.
 """
 

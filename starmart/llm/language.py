@@ -68,13 +68,14 @@ class ContextTree:
         for own_order in range(1, order + 1):
             own = grams >> 8 * (own_order + 1) == 1
             in_parent[own] = counts[self._grams.get_indexer(_shortened(grams[own], own_order - 1))]
-        # After an escape, the context's own bytes are ruled out, and so is their mass in its parent.
+        # An escape rules out the context's own bytes, and with them their mass in its parent.
         self._excluded = np.bincount(context_of, in_parent)
         self._unseen_bytes = 256 - np.count_nonzero(grams >> 8 == 1)
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each of the `longest_grams` costs."""
-        bits, excluded, open_rows = np.zeros(len(grams)), np.zeros(len(grams)), np.arange(len(grams))
+        bits, excluded = np.zeros((2, len(grams)))
+        open_rows = np.arange(len(grams))
         for order in range(self.order, -1, -1):
             keys = _shortened(grams[open_rows], order)
             found, contexts = self._grams.get_indexer(keys), self._contexts.get_indexer(keys >> 8)
@@ -136,7 +137,8 @@ def train_languages(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
-    labelled = docs.select(F.col(language).cast("string"), whole_text(text)).toDF("language", "text")
+    named = F.col(language).cast("string").alias("language")
+    labelled = docs.select(named, whole_text(text).alias("text"))
     counts = materialize(_gram_counts(labelled.where(F.col("language").isNotNull()), order))
     share = max_grams // max(counts.select("language").distinct().count(), 1)
     # A shorter form is at least as frequent as its gram and has a smaller key, so it ranks first.
@@ -171,7 +173,7 @@ def predict_language(trees: Mapping[str, ContextTree], text: Column | str = "tex
         best = pa.array(list(trees)).take(bits.argmin(axis=0))
         posterior = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
         has_letter = pc.match_substring_regex(texts, r"\pL")
-        fields = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)]
+        fields = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0)]
         return pa.StructArray.from_arrays(fields, ["language", "score"])
 
     return over_texts(text, predict, "language string, score double")

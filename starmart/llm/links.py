@@ -51,7 +51,7 @@ def into_tiles(rows: DataFrame) -> DataFrame:
 
 
 class LinkTally:
-    """Link counts and components of rows with ``id`` and ``copies``, fed with pairs as they come."""
+    """Link counts and components of rows with ``id`` and ``copies``, built up pair by pair."""
 
     def __init__(self, rows: pa.RecordBatch | pa.Table):
         self._ids, self._copies = rows["id"].to_numpy(), rows["copies"].to_numpy()

@@ -53,7 +53,9 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_DESCRIBES_CONTENT = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
+_DESCRIBES_CONTENT = re.compile(
+    r"(?:^|[-_])(?:has|with|no|tag|category)[-_]|(?:article|entry|post|story)[-_]*[Hh]eader"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -132,7 +134,8 @@ class _Page:
             self._close()
         if len(self._open) < _MAX_DEPTH:
             plain = not attributes and tag not in _FURNITURE_TAGS
-            element = Node(tag, tag) if plain else _element(tag, attributes, "article" in self._tags)
+            in_article = "article" in self._tags
+            element = Node(tag, tag) if plain else _element(tag, attributes, in_article)
             self._open[-1].children.append(element)
             self._open.append(element)
             self._tags.append(tag)

@@ -30,7 +30,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         whole, _ = self._encode_each(pa.array([_SPACING_PROBE]))
-        self._by_word = np.array_equal(whole, self._encode_each(pa.array(_SPACING_PROBE.split()))[0])
+        by_word, _ = self._encode_each(pa.array(_SPACING_PROBE.split()))
+        self._by_word = np.array_equal(whole, by_word)
         self._forget()
 
     def _forget(self) -> None:
