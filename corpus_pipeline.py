@@ -2,7 +2,7 @@
 
 A stage takes the session, the documents that the stage before it kept, and the data folder, which
 also holds the ``labels`` that the classifiers learn from. All but the last return the columns of
-``documents``. Each result is stored in the shared folder, so a lost executor costs no earlier stage.
+``documents``. Each result is stored in the shared folder, where it survives a lost executor.
 """
 
 from pyspark.sql import DataFrame, SparkSession
