@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.zips import has_length
 from starmart.operators.aggregate import sum_or_zero
 from starmart.operators.combine import union_keys, unmatched_keys
+from starmart.runtime import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -80,11 +81,24 @@ def flagged_cells(
     return df.unpivot(key, list(columns), "column_name", "value").where(is_wrong(F.col("value")))
 
 
-def report_findings(findings: DataFrame, what: str, shown: int = 20) -> int:
-    """Log how many findings there are and list the first of them. Returns their number."""
-    first = findings.orderBy(findings.columns).take(shown)
-    found = len(first) if len(first) < shown else findings.count()
+def log_findings(stored: DataFrame, what: str, folder: str, shown: int = 20) -> int:
+    """Log how many findings are stored in ``folder``, with the first of them; return the number."""
+    first = stored.orderBy(stored.columns).take(shown)
+    found = len(first) if len(first) < shown else stored.count()
     if found:
-        listed = "".join(f"\n  {row.asDict()}" for row in first)
-        log.warning("%s: %d%s%s", what, found, listed, "\n  ..." if found > shown else "")
+        listed = "".join(f"\n  {row.asDict()}" for row in first) + "\n  ..." * (found > shown)
+        log.warning("%s: %d, all listed in %s%s", what, found, folder, listed)
     return found
+
+
+def report_findings(findings: DataFrame, what: str, folder: str | None = None) -> DataFrame:
+    """Store all findings as Parquet in a new ``folder``, log where, and return the stored rows.
+
+    By default the folder lies in the shared scratch space.
+    """
+    spark = findings.sparkSession
+    folder = folder or scratch_folder(spark, "findings")
+    findings.write.parquet(folder)
+    stored = spark.read.schema(findings.schema).parquet(folder)
+    log_findings(stored, what, folder)
+    return stored

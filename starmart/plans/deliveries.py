@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.zips import ZIP_LENGTH, zero_fill
 from starmart.operators.combine import union_all
-from starmart.operators.quality import check_unique_keys, report_checks, report_findings
+from starmart.operators.quality import check_unique_keys, log_findings, report_checks
 from starmart.runtime import materialize, scratch_folder
 from starmart.schemas import BIGINT, DOUBLE, INT
-from starmart.sources.csv_files import WRONG_FIELD_COUNT, parse_csv
+from starmart.sources.csv_files import BAD_ENCODING, WRONG_FIELD_COUNT, parse_csv
 from starmart.sources.files import FileColumn, read_files
 from starmart.sources.large_csv import read_csv_files
 from starmart.sources.tables import table_path
@@ -81,10 +81,27 @@ def postal_master(files: DataFrame) -> DataFrame:
     return master
 
 
+def _forgiving_bad_numbers(records: DataFrame) -> DataFrame:
+    is_broken = F.col("problem").isin(WRONG_FIELD_COUNT, BAD_ENCODING)
+    return records.withColumn("problem", F.when(is_broken, F.col("problem")))
+
+
+def postal_records(files: DataFrame) -> DataFrame:
+    """Parsed postal files with padded zips, which unlike `postal_master` are not validated.
+
+    A coordinate that is no number and a flag that is neither true nor false are merely null.
+    """
+    flag = F.lower("decommissioned")
+    typed = {
+        "zipcode": zero_fill(F.col("zipcode")),
+        "decommissioned": F.when(flag.isin("true", "false"), flag == "true"),
+    }
+    return _forgiving_bad_numbers(parse_csv(files, POSTAL_COLUMNS)).withColumns(typed)
+
+
 def lookup_records(files: DataFrame) -> DataFrame:
-    """Parsed lookup files. A bad number is merely null; only a wrong field count is a problem."""
-    problem = F.when(F.col("problem") == WRONG_FIELD_COUNT, WRONG_FIELD_COUNT)
-    return parse_csv(files, LOOKUP_COLUMNS).withColumn("problem", problem)
+    """Parsed lookup files. A bad number is merely null; only a broken record is a problem."""
+    return _forgiving_bad_numbers(parse_csv(files, LOOKUP_COLUMNS))
 
 
 def install_records(files: DataFrame, keep_headers: bool = False) -> DataFrame:
@@ -130,7 +147,7 @@ def land(records: DataFrame, folder: str, what: str) -> Landed:
         accepted(stored.where(F.col("outcome") == "accepted").drop("outcome")),
         rejected(stored.where(F.col("outcome") == "rejected")),
     )
-    report_findings(landed.rejects, f"{what}, all listed in {folder}/outcome=rejected")
+    log_findings(landed.rejects, what, f"{folder}/outcome=rejected")
     return landed
 
 
@@ -152,6 +169,15 @@ def scan_csv_parts(spark: SparkSession, data_dir: str, path: str | None = None)
     return land(records, scratch_folder(spark, "installs"), "rejected install records").rows
 
 
+def scan_postal_master(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The postal master's CSV files as one typed table. Broken records are set aside.
+
+    ``path`` names such a file or a folder of them to read instead of the archive ``postal_files``.
+    """
+    records = postal_records(read_csv_files(spark, path or table_path(data_dir, "postal_files")))
+    return land(records, scratch_folder(spark, "postal"), "rejected postal records").rows
+
+
 def scan_workbooks(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The spreadsheet sales reports as flat, typed lines. Unreadable files are reported by name.
 

@@ -4,6 +4,7 @@ Spark's CSV source binds every file to one column order, and cannot tell a short
 with empty fields. So the files are cut up with string functions instead, all inside the JVM.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,15 +15,24 @@ from starmart.schemas import STRING
 from starmart.sources.files import FileColumn, evaluated_once
 
 WRONG_FIELD_COUNT = "wrong field count"
+BAD_ENCODING = "bytes that are not UTF-8"
 HEADER = "header"
 
-# Quoted fields may hold commas, line breaks and doubled quotes. A backslash is ordinary, and so
-# is a quote that does not open a field. The groups are atomic, so nothing is ever backtracked.
-_QUOTED = r'"(?>[^"]+|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,]*"
-_RECORD = rf'(?>[^"\r\n]+|(?<![^,\r\n]){_QUOTED}|")++'
+UTF_8 = "UTF-8"
+# Maps every byte to a character and back. Files are cut into records in this form, so that a byte
+# which is wrong for their real encoding spoils only its own record.
+BYTES_AS_TEXT = "ISO-8859-1"
+
+# Quoted fields may hold commas, line breaks and doubled quotes. A backslash is ordinary. So is a
+# quote that does not open a field, or that nothing closes within this many lines; a stray one would
+# otherwise swallow the file. The groups are atomic, so nothing is ever backtracked.
+MAX_QUOTED_LINE_FEEDS = 20_000
+_QUOTED_LINE = r'(?>[^"\n]+|"")*+'
+QUOTED = rf'"{_QUOTED_LINE}(?:\n{_QUOTED_LINE}){{0,{MAX_QUOTED_LINE_FEEDS}}}+"'
+FIELD_START = r"(?<![^,\r\n])"
+_FIELD = rf"(?:{QUOTED})?+[^,]*"
+_RECORD = rf'(?>[^"\r\n]+|{FIELD_START}{QUOTED}|")++'
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _SMALL_FILE_BYTES = 1 << 20
 _RECORDS_PER_BLOCK = 5_000
 
@@ -50,7 +60,37 @@ def _unquote(field: Column) -> Column:
     )
 
 
-def _blocks(files: DataFrame, encoding: str) -> DataFrame:
+def _decoded(record: Column, encoding: str) -> Column:
+    """A record in its real encoding. It may be invalid UTF-8."""
+    if encoding not in (UTF_8, BYTES_AS_TEXT):
+        raise ValueError(f"the encoding must be {UTF_8} or {BYTES_AS_TEXT}, not {encoding!r}")
+    if encoding == BYTES_AS_TEXT:
+        return record
+    is_ascii = F.octet_length(record) == F.length(record)
+    return F.when(is_ascii, record).otherwise(F.encode(record, BYTES_AS_TEXT).cast("string"))
+
+
+def _headers(header: Column, encoding: str) -> Column:
+    fields = _fields(F.make_valid_utf8(_decoded(header, encoding)))
+    return F.transform(fields, lambda field: F.coalesce(_unquote(field), F.lit("")))
+
+
+def _texts(files: DataFrame) -> DataFrame:
+    """The bytes of each file as ``text``, without a leading byte-order mark."""
+    content, mark = F.col("file_bytes"), len(BOM_UTF8)
+    is_marked = F.substring(content, 1, mark) == F.lit(BOM_UTF8)
+    unmarked = F.when(is_marked, F.substr(content, F.lit(mark + 1))).otherwise(content)
+    return files.select("file_name", F.decode(unmarked, BYTES_AS_TEXT).alias("text"))
+
+
+def csv_headers(files: DataFrame, encoding: str = UTF_8) -> DataFrame:
+    """One row of ``file_name, header`` for each different header of each file."""
+    lines = _texts(files).select("file_name", first_record(F.col("text")).alias("line"))
+    header = F.explode(_headers(F.col("line"), encoding)).alias("header")
+    return evaluated_once(lines).where("line != ''").select("file_name", header).distinct()
+
+
+def _blocks(files: DataFrame) -> DataFrame:
     """Cut files into blocks of whole records, each with its file's header line.
 
     This is the only step that holds a whole file, so it does nothing else. The explode is an outer
@@ -60,11 +100,10 @@ def _blocks(files: DataFrame, encoding: str) -> DataFrame:
     cut = F.when(F.octet_length(text) <= _SMALL_FILE_BYTES, F.array(text)).otherwise(
         _all_matches(text, rf"(?:{_RECORD}[\r\n]*+){{1,{_RECORDS_PER_BLOCK}}}+")
     )
-    header = first_record(F.get("blocks", 0))
     return (
-        files.select("file_name", F.decode("file_bytes", encoding).alias("text"))
+        _texts(files)
         .select("file_name", cut.alias("blocks"))
-        .withColumn("header", F.replace(header, F.lit(_BYTE_ORDER_MARK)))
+        .withColumn("header", first_record(F.get("blocks", 0)))
         .select("file_name", "header", F.posexplode_outer("blocks").alias("block_number", "block"))
     )
 
@@ -72,34 +111,40 @@ def _blocks(files: DataFrame, encoding: str) -> DataFrame:
 def parse_csv(
     files: DataFrame,
     columns: Sequence[FileColumn],
-    encoding: str = "UTF-8",
+    encoding: str = UTF_8,
     keep_headers: bool = False,
 ) -> DataFrame:
     """One row per data record: ``file_name``, the typed columns, ``problem`` and ``record``.
 
     Columns are found by header in each file. Empty fields and absent columns are null, and blank
     lines are skipped. ``problem`` is null for a sound record. Otherwise it is
-    ``WRONG_FIELD_COUNT`` or names the first column whose text is not of its type, and ``record``
-    holds the text as it was delivered.
+    ``WRONG_FIELD_COUNT``, ``BAD_ENCODING`` or names the first column whose text is not of its type,
+    and ``record`` holds the text as it was delivered.
 
     With ``keep_headers``, every file also gives one row whose ``problem`` is ``HEADER``, so that a
     file without records still shows.
     """
     headers, record, fields = F.col("headers"), F.col("record"), F.col("fields")
     records = F.posexplode_outer(_all_matches(F.col("block"), _RECORD)).alias("line", "record")
+    not_a_record = (
+        F.when(F.col("is_header"), HEADER)
+        .when(F.size(fields) != F.col("width"), WRONG_FIELD_COUNT)
+        .when(record != F.col("decoded"), BAD_ENCODING)
+    )
     cells = (
-        spread(_blocks(files, encoding), files)
-        .withColumn("headers", F.transform(_fields(F.col("header")), _unquote))
+        spread(_blocks(files), files)
+        .withColumn("headers", _headers(F.col("header"), encoding))
         .select("*", F.size(headers).alias("width"), *[c.position(headers) for c in columns])
         .select("*", records)
         .withColumn("is_header", F.greatest("block_number", "line", F.lit(0)) == 0)
         .where(~F.col("is_header") | F.lit(keep_headers))
+        .withColumn("decoded", _decoded(record, encoding))
+        .withColumn("record", F.make_valid_utf8("decoded"))
         .withColumn("fields", _fields(record))
         .select(
             "file_name",
             record,
-            "is_header",
-            (F.size(fields) != F.col("width")).alias("is_ragged"),
+            not_a_record.alias("problem"),
             *[_unquote(column.cell(fields)).alias(column.name) for column in columns],
         )
     )
@@ -107,8 +152,7 @@ def parse_csv(
         "file_name",
         *[column.parse(F.col(column.name)) for column in columns],
         *[F.isnotnull(column.name).alias(f"_has_{column.name}") for column in columns],
-        "is_header",
-        "is_ragged",
+        "problem",
         record,
     )
     mistyped = [
@@ -116,8 +160,7 @@ def parse_csv(
         for c in columns
         if c.data_type != STRING
     ]
-    not_a_record = F.when(F.col("is_header"), HEADER).when(F.col("is_ragged"), WRONG_FIELD_COUNT)
-    problem = F.coalesce(not_a_record, *mistyped)
+    problem = F.coalesce("problem", *mistyped)
     return evaluated_once(typed).select(
         "file_name",
         *[column.name for column in columns],

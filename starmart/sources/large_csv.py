@@ -2,9 +2,9 @@
 
 Spark reads a CSV file with quoted line breaks in a single task, since a task that starts in its
 middle cannot tell whether it is inside quotes. Here all tasks cut the file into chunks of lines
-regardless. A running count of the quotes then shows which few cuts went through a field, and the
-chunks on both sides of those are joined again. This needs standard quoting: a field that holds a
-quote must be quoted itself.
+regardless, and work out how each chunk ends for either way that it may start, by the quoting rule
+of the parser. Chaining these shows which cuts went through a record, and only those records are
+joined again. So a file gives the same records whatever its size.
 """
 
 import re
@@ -14,81 +14,153 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.runtime import broadcast_if_small, materialize
-from starmart.sources.csv_files import first_record
+from starmart.sources.csv_files import (
+    BYTES_AS_TEXT,
+    FIELD_START,
+    MAX_QUOTED_LINE_FEEDS,
+    QUOTED,
+    first_record,
+)
 from starmart.sources.files import as_delivered, is_archive, read_files
 
 WHOLE_FILE_BYTES = 32 << 20
 LINES_PER_CHUNK = 2_000
 
-# Maps every byte to a character and back, so the file's real encoding does not matter here.
-_BYTES_AS_TEXT = "ISO-8859-1"
+_INSIDE = '(?>[^"]+|"")*+'
+_CLOSING = rf'\A{_INSIDE}"'
+_LEFT_OPEN = rf'{FIELD_START}"{_INSIDE}\z'
+_UNTIL_LEFT_OPEN = rf'(?>[^"]+|{FIELD_START}{QUOTED}|(?!{_LEFT_OPEN})")*+((?s:.*))'
+
+_KEY = ["path", "position"]
 
 
 def _joined_lines(order: str) -> Column:
-    return F.expr(f"listagg(content, X'0A') WITHIN GROUP (ORDER BY {order})").alias("content")
+    return F.expr(f"listagg(text, '\\n') WITHIN GROUP (ORDER BY {order})").alias("text")
 
 
 def _chunks(spark: SparkSession, paths: Sequence[str], lines_per_chunk: int) -> DataFrame:
-    """Runs of lines. Storing them fixes their positions, which depend on how the scan was split."""
-    globs = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
-    lines = spark.read.text(globs, lineSep="\n").select(
+    """Runs of lines. Storing them fixes their positions, which depend on how the scan was split.
+
+    If a chunk starts inside a quoted field, ``to_closing`` counts the line feeds up to the field's
+    end. The other two counts are those after a quote that is left open at the end of the chunk.
+    """
+    lines = spark.read.text(as_globs(paths), lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("line"),
-        F.col("value").cast("binary").alias("content"),
+        F.decode(F.col("value").cast("binary"), BYTES_AS_TEXT).alias("text"),
     )
     position = F.struct("offset", F.expr(f"line div {lines_per_chunk}").alias("chunk"))
-    text = F.decode("content", _BYTES_AS_TEXT)
-    summary = {
-        "quotes": F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'))),
-        "first_record": first_record(text),
+    chunks = lines.groupBy("path", position.alias("position")).agg(
+        _joined_lines("line"), F.count("*").alias("lines")
+    )
+    stretches = {
+        "to_closing": F.regexp_extract("text", _CLOSING, 0),
+        "open_from_outside": F.regexp_extract("text", rf"\A{_UNTIL_LEFT_OPEN}", 1),
+        "open_from_inside": F.regexp_extract("text", _CLOSING + _UNTIL_LEFT_OPEN, 1),
+    }
+    line_feeds = {
+        name: F.when(F.col(name) != "", F.regexp_count(name, F.lit("\n"))) for name in stretches
     }
-    chunks = lines.groupBy("path", position.alias("position")).agg(_joined_lines("line"))
-    return materialize(chunks.withColumns(summary))
-
-
-def _whole_records(chunks: DataFrame) -> DataFrame:
-    """The chunks, with those that share a quoted field joined into one."""
-    key, in_file = ["path", "position"], Window.partitionBy("path").orderBy("position")
-    starts_whole = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
-    ends_whole = F.col("quotes_so_far") % 2 == 0
-    torn = materialize(
-        chunks.withColumn("quotes_so_far", F.sum("quotes").over(in_file))
-        .withColumn("start", F.max(F.when(starts_whole, F.col("position"))).over(in_file))
-        .where(~(starts_whole & ends_whole))
-        .select(*key, "start")
+    measured = chunks.withColumns(stretches).withColumns(line_feeds)
+    return materialize(measured.withColumn("first_record", first_record(F.col("text"))))
+
+
+def _torn_chunks(chunks: DataFrame) -> DataFrame:
+    """The chunks that start or end inside a quoted field.
+
+    A chunk either settles whether it ends inside, or passes on how it started, or the opposite.
+    """
+    in_file = Window.partitionBy("path").orderBy("position")
+    backwards = Window.partitionBy("path").orderBy(F.desc("position"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    end_line, closes = F.col("end_line"), F.isnotnull("to_closing")
+    closing_line = end_line - F.col("lines") + 1 + F.col("to_closing")
+
+    def stays_open(line_feeds: str) -> Column:
+        spanned = F.col(line_feeds) + F.col("next_closing_line") - end_line
+        return (spanned <= MAX_QUOTED_LINE_FEEDS).eqNullSafe(True)
+
+    from_outside = stays_open("open_from_outside")
+    from_inside = ~closes | stays_open("open_from_inside")
+    settled = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
+    ends_inside = (F.col("flips") + F.zeroifnull(F.last(settled, True).over(in_file))) % 2 == 1
+    return materialize(
+        chunks.withColumn("end_line", F.sum("lines").over(in_file))
+        .withColumn("next_closing_line", F.min(closing_line).over(later))
+        .withColumn("flips", F.count_if(from_outside & ~from_inside).over(in_file))
+        .withColumn("ends_inside", ends_inside)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
+        .where("starts_inside OR ends_inside")
+        .select(*_KEY, "starts_inside", "ends_inside")
     )
-    marked = chunks.join(broadcast_if_small(torn), key, "left")
-    mended = marked.dropna(subset="start").groupBy("path", "start").agg(_joined_lines("position"))
-    intact = marked.where(F.isnull("start")).select(*key, "content")
-    return intact.unionByName(materialize(mended).withColumnRenamed("start", "position"))
+
+
+def _mended(torn: DataFrame) -> DataFrame:
+    """Hand the start of each torn chunk, up to the end of its record, back to the chunk before."""
+
+    def rest_of_record(*quotes: str) -> Column:
+        within = "|".join([r'[^"\r\n]+', FIELD_START + QUOTED, *quotes, '"'])
+        return F.regexp_extract("text", f"{_CLOSING}(?>{within})*+", 0)
+
+    continued = (
+        F.when(~F.col("starts_inside"), "")
+        .when(F.isnull("to_closing"), F.col("text"))
+        .when(F.col("ends_inside"), rest_of_record(_LEFT_OPEN))
+        .otherwise(rest_of_record())
+    )
+    halves = F.array("continued", F.substr("text", F.length("continued") + 1))
+    pieces = materialize(
+        torn.withColumn("continued", continued)
+        .select(*_KEY, "starts_inside", F.posexplode(halves).alias("half", "text"))
+        .where("text != '' OR half = 0 AND starts_inside")
+    )
+    in_file = Window.partitionBy("path").orderBy("position", "half")
+    start = F.max(F.when(F.col("half") == 1, F.col("position"))).over(in_file).alias("start")
+    starts = broadcast_if_small(materialize(pieces.select(*_KEY, "half", start)))
+    joined = pieces.join(starts, [*_KEY, "half"]).groupBy("path", "start")
+    parts = joined.agg(_joined_lines("position")).withColumnRenamed("start", "position")
+    return materialize(parts.withColumn("first_record", first_record(F.col("text"))))
+
+
+def as_globs(paths: Sequence[str]) -> list[str]:
+    """Patterns that match exactly these files, whatever characters their names hold."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
 
 
 def split_csv(spark: SparkSession, paths: Sequence[str], lines_per_chunk: int) -> DataFrame:
     """Rows of ``file_name, file_bytes``: parts of whole records, each under its file's header."""
-    chunks = _chunks(spark, paths, lines_per_chunk)
-    filled = chunks.where(F.col("first_record") != "")
+    chunks = _chunks(spark, paths, min(lines_per_chunk, MAX_QUOTED_LINE_FEEDS))
+    torn = broadcast_if_small(_torn_chunks(chunks))
+    mended = _mended(chunks.join(torn, _KEY))
+    parts = chunks.join(torn, _KEY, "left_anti").select(mended.columns).unionByName(mended)
+    filled = parts.where(F.col("first_record") != "")
     headers = filled.groupBy("path").agg(
         F.min("position").alias("first"), F.min_by("first_record", "position").alias("header")
     )
-    headed = F.concat(F.encode("header", _BYTES_AS_TEXT), F.lit(b"\n"), "content")
-    content = F.when(F.col("position") == F.col("first"), F.col("content")).otherwise(headed)
+    headed = F.concat("header", F.lit("\n"), "text")
+    text = F.when(F.col("position") <= F.col("first"), F.col("text")).otherwise(headed)
     # The text source gives paths as URLs, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    parts = _whole_records(chunks).join(broadcast_if_small(headers), "path")
-    return as_delivered(parts.withColumns({"path": path, "content": content}))
+    content = F.encode(F.coalesce(text, F.lit("")), BYTES_AS_TEXT)
+    headed_parts = parts.join(broadcast_if_small(headers), "path", "left")
+    return as_delivered(headed_parts.withColumns({"path": path, "content": content}))
 
 
 def read_csv_files(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     lines_per_chunk: int = LINES_PER_CHUNK,
 ) -> DataFrame:
-    """``read_files`` for CSV: a file above ``whole_file_bytes`` in a folder comes as many rows."""
-    if is_archive(path):
+    """``read_files`` for CSV: a file above ``whole_file_bytes`` in a folder comes as many rows.
+
+    ``path`` may also be a list of single files.
+    """
+    if isinstance(path, str) and is_archive(path):
         return read_files(spark, path)
-    files, is_large = spark.read.format("binaryFile").load(path), F.col("length") > whole_file_bytes
+    files = spark.read.format("binaryFile").load(path if isinstance(path, str) else as_globs(path))
+    is_large = F.col("length") > whole_file_bytes
     small = as_delivered(files.where(~is_large))
     # A part of the listing that Spark holds for any scan; no content is read for it.
     large = [row.path for row in files.where(is_large).select("path").collect()]

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starmart.schemas import DELIVERED_FILES, RAW_INSTALLS
-from starmart.sources.files import as_delivered, is_archive
+from starmart.sources.files import is_archive
 
 # Input per micro-batch and core. A backlog is worked off in steps that each commit on their own.
 _BATCH_BYTES_PER_CORE = 1 << 30
@@ -36,8 +36,11 @@ def report_feed(spark: SparkSession, path: str, files_per_batch: int | None = No
 
 
 def file_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Rows of ``file_name, file_bytes`` for files arriving in a folder or in a Parquet archive."""
+    """The ``path`` of each file that arrives in a folder, which may be too large for one value.
+
+    A Parquet archive holds the files themselves, and gives ``file_name, file_bytes``.
+    """
     if is_archive(path):
         return _reader(spark, DELIVERED_FILES, files_per_batch).parquet(_as_glob(path))
     reader = _reader(spark, _BINARY_FILES, files_per_batch).format("binaryFile")
-    return as_delivered(reader.load(path))
+    return reader.load(path).select("path")

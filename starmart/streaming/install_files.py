@@ -8,8 +8,9 @@ from starmart.functions.zips import repair_zip
 from starmart.operators.combine import union_all
 from starmart.plans.deliveries import INSTALL_COLUMNS, install_records
 from starmart.plans.places import per_zip
-from starmart.schemas import STRING
+from starmart.schemas import DELIVERED_FILES, STRING
 from starmart.sources.csv_files import HEADER
+from starmart.sources.large_csv import WHOLE_FILE_BYTES, read_csv_files
 from starmart.sources.tables import table_path
 from starmart.storage.folders import VersionedFolder, make_folder, read_parquet
 from starmart.streaming.feeds import file_feed
@@ -30,12 +31,14 @@ class InstallFileLoader(StreamJob):
     """Appends sound records to a table, quarantines the others, and accounts for every file.
 
     All three outputs of a batch commit together under its id, so each file is loaded exactly once.
+    A file above ``whole_file_bytes`` is read by many tasks.
     """
 
     output_mode = "append"
 
-    def __init__(self, zipcodes: DataFrame, folder: str):
+    def __init__(self, zipcodes: DataFrame, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         super().__init__(zipcodes, folder)
+        self._whole_file_bytes = whole_file_bytes
         self.batches = VersionedFolder(self.spark, f"{folder}/batches")
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ class InstallFileLoader(StreamJob):
         if self.batches.has(str(batch_id)):
             return
         # Its header row gives a file without records an account too.
-        records = self._with_outcome(install_records(batch, keep_headers=True))
+        records = self._with_outcome(install_records(self._files(batch), keep_headers=True))
         with self.batches.commit(str(batch_id)) as path:
             records.write.partitionBy("outcome").parquet(f"{path}/records")
             for outcome in OUTCOMES:
@@ -68,6 +71,14 @@ class InstallFileLoader(StreamJob):
             for outcome in (BAD_ZIP, REJECTED)
         )
 
+    def _files(self, batch: DataFrame) -> DataFrame:
+        if "path" not in batch.columns:
+            return batch
+        # The listing that Spark itself made for this batch; no content is read for it.
+        if paths := [row.path for row in batch.collect()]:
+            return read_csv_files(batch.sparkSession, paths, self._whole_file_bytes)
+        return read_parquet(batch.sparkSession, [], DELIVERED_FILES)
+
     def _with_outcome(self, records: DataFrame) -> DataFrame:
         valid = per_zip(self.zipcodes.select(F.col("zip_code").alias("valid_zip")))
         is_sound, has_zip = F.isnull("problem"), F.isnotnull("valid_zip")

@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from starmart.schemas import DELIVERED_FILES, RAW_CENSUS, SOURCE_TABLES
 
-FILE_TABLES = dict.fromkeys(["install_files", "bridge_files", "sales_workbooks"], DELIVERED_FILES)
+FILE_TABLES = dict.fromkeys(
+    ["install_files", "bridge_files", "sales_workbooks", "postal_files"], DELIVERED_FILES
+)
 
 NBSP = "\N{NO-BREAK SPACE}"
 INSTALLERS = [

@@ -1,5 +1,6 @@
 """Delivered CSV files and workbooks. The broken records and files are made up for these tests."""
 
+import csv
 import html
 import io
 import logging
@@ -8,6 +9,7 @@ import re
 import subprocess
 import sys
 import zipfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,11 +17,18 @@ from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starmart.cli import main
 from starmart.operators.quality import QualityError
 from starmart.plans import deliveries
+from starmart.plans.delivery_profiles import profile_csv_deliveries
 from starmart.schemas import DELIVERED_FILES, INT
 from starmart.sources import xlsx
-from starmart.sources.csv_files import WRONG_FIELD_COUNT, parse_csv
+from starmart.sources.csv_files import (
+    BAD_ENCODING,
+    MAX_QUOTED_LINE_FEEDS,
+    WRONG_FIELD_COUNT,
+    parse_csv,
+)
 from starmart.sources.files import FileColumn, read_files
 from starmart.sources.large_csv import read_csv_files
 from starmart.sources.workbooks import parse_workbooks
@@ -100,6 +109,116 @@ def test_a_file_that_is_scanned_in_splits_keeps_its_records_whole(
     assert swapped.select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.mark.parametrize("lines_per_chunk", [1, 4])
+def test_any_bytes_give_the_same_records_whole_and_in_parts(spark, tmp_path, lines_per_chunk):
+    pick = random.Random(lines_per_chunk)
+    pieces = b'"|""|,"|,|\n|\n|\r\n|\r|5" x|7|\xff|\xc3\xa9'.split(b"|")
+    for number in range(30):
+        header = pick.choice([b"Name,Count\n", b'\xef\xbb\xbf"a,\nb",Name\r\n', b"\n\n", b""])
+        content = header + b"".join(pick.choices(pieces, k=pick.randrange(1, 300)))
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    in_parts = read_csv_files(spark, str(tmp_path), 0, lines_per_chunk)
+    assert_rows(parse_csv(in_parts, COLUMNS), parse_csv(read_files(spark, str(tmp_path)), COLUMNS))
+
+
+def test_neither_a_stray_quote_nor_a_run_of_torn_records_gathers_a_file(spark, tmp_path):
+    plain = b"Sun,1\n" * MAX_QUOTED_LINE_FEEDS
+    files = {
+        "inches.csv": b'Ace 5" Solar,1\n' + b'"Sun\nWorks",1\n' * 5_000,
+        "never closed.csv": b'"Ace,1\n' + plain,
+        "closed too late.csv": b'"Ace,1\n' + plain + b'"Sun\nWorks",1\n',
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_bytes(b"Name,Count\n\n" + records)
+    in_parts = read_csv_files(spark, str(tmp_path), 0, lines_per_chunk=100)
+    assert in_parts.where(F.length("file_bytes") > 1_000).isEmpty()
+    names = {'Ace 5" Solar': 1, "Sun\nWorks": 5_001, '"Ace': 2, "Sun": 2 * MAX_QUOTED_LINE_FEEDS}
+    for delivered in (in_parts, read_files(spark, str(tmp_path))):
+        counts = parse_csv(delivered, COLUMNS).groupBy("problem", "name").count()
+        assert_rows(counts, [(None, *counted) for counted in names.items()])
+
+
+def test_a_bad_byte_spoils_only_its_own_record(spark):
+    content = b"zip,note\n1,\xff\n2," + "\N{REPLACEMENT CHARACTER}".encode()
+    records = deliveries.lookup_records(delivery(spark, f=content))
+    expected = [("f", "1", BAD_ENCODING), ("f", "2", None)]
+    assert_rows(records.select("file_name", "zip", "problem"), expected)
+
+
+def test_postal_files_are_typed_but_not_validated(spark, tmp_path, caplog):
+    lines = [
+        '\N{ZERO WIDTH NO-BREAK SPACE}"Zipcode","Note","Decommisioned","City","Lat"',
+        '"501","two\nlines","TRUE"," ÉVORA \\ ""X"", Y","-40.5"',
+        *['"n/a","","yes","","north"'] * 2,
+        "123456,, false,alta,1e3",
+        "502,too few",
+    ]
+    (tmp_path / "a.csv").write_text("\r\n".join(lines), encoding="utf-8")
+    with caplog.at_level(logging.WARNING, "starmart"):
+        master = deliveries.scan_postal_master(spark, "unused", str(tmp_path / "a.csv"))
+    expected = [
+        ("a.csv", "00501", ' ÉVORA \\ "X", Y', None, -40.5, None, True),
+        *[("a.csv", "00n/a", None, None, None, None, None)] * 2,
+        ("a.csv", "123456", "alta", None, None, None, None),
+    ]
+    assert_rows(master, expected)
+    assert "502,too few" in caplog.text
+
+
+def plain_records(files: dict[str, bytes], encoding: str) -> tuple[Counter, list[dict]]:
+    """How many files have each header, and the whole records, by Python's CSV reader."""
+    headers, records = Counter(), []
+    for content in files.values():
+        header, *lines = filter(None, csv.reader(io.StringIO(content.decode(encoding), newline="")))
+        headers.update(set(header))
+        records += [dict(zip(header, line)) for line in lines if len(line) == len(header)]
+    return headers, records
+
+
+def test_realistic_postal_files(spark, sample_dir):
+    _, records = plain_records(archived(sample_dir, "postal_files"), "utf-8-sig")
+    expected = [(r["Zipcode"].zfill(5) if r["Zipcode"] else None, r["City"]) for r in records]
+    master = deliveries.scan_postal_master(spark, sample_dir)
+    assert_rows(master.select("zipcode", "city"), [(code, city or None) for code, city in expected])
+
+
+def test_profiles_of_realistic_deliveries(spark, sample_dir):
+    expected = []
+    for source in ("install_files", "bridge_files", "postal_files"):
+        encoding = "latin-1" if source == "install_files" else "utf-8-sig"
+        headers, records = plain_records(archived(sample_dir, source), encoding)
+        for header, files in headers.items():
+            values = Counter(filter(None, (record.get(header) for record in records)))
+            numbers = [value for value in values if re.fullmatch(r" *-?\d+(\.\d+)? *", value)]
+            kind = "double" if any("." in number for number in numbers) else "bigint"
+            top = min(values, key=lambda value: (-values[value], value))
+            markers = sum(values[number] for number in numbers if float(number) == -9999)
+            counts = files, len(records), len(records) - values.total(), markers, len(values)
+            kind = kind if len(numbers) == len(values) else "string"
+            expected.append((source, header, *counts, top, values[top], kind))
+    assert_rows(profile_csv_deliveries(spark, sample_dir), expected)
+
+
+def test_unforeseen_columns_are_landed_and_profiled(spark, empty_dir, tmp_path):
+    inbox, landing, output = (tmp_path / name for name in ("inbox", "landing", "profile"))
+    inbox.mkdir()
+    (inbox / "a.csv").write_text(f"N,n,N,,record\n-9999.0,1,x,b,\n2,{2**63},y,a,\nshort\n")
+    (inbox / "b.csv").write_text("N,Unused\n")
+    assert main(["profile", str(inbox), str(landing), "--output", str(output)]) == 0
+    assert_rows(
+        spark.read.parquet(str(output)),
+        [
+            ("N", 2, 2, 0, 1, 2, "-9999.0", 1, "double"),
+            ("n", 1, 2, 0, 0, 2, "1", 1, "double"),
+            ("", 1, 2, 0, 0, 2, "a", 1, "string"),
+            *[(header, 1, 2, 2, 0, 0, None, 0, None) for header in ("record", "Unused")],
+        ],
+    )
+    landed = spark.read.parquet(str(landing))
+    assert {"column", "n", "n_2", "record_2", "unused"} < set(landed.columns)
+    assert_rows(profile_csv_deliveries(spark, empty_dir), [])
+
+
 def test_a_bad_number_in_the_lookup_is_only_a_null(spark, tmp_path):
     (tmp_path / "other 1.csv").write_bytes(b"eiaid,zip,res_rate\n1.5,00501,low\n7,501\n8,,0.25\n")
     expected = [("other 1.csv", "00501", None, None), ("other 1.csv", None, 8, 0.25)]
