@@ -1,70 +1,87 @@
-"""Installed capacity per state, while corrections resize systems and move them."""
+"""Installed capacity per state, while corrections resize systems and move them.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+A size is a whole ``mantissa`` times two to an ``exponent``, and mantissas are totalled separately
+for each exponent. So withdrawing a system cancels its addition exactly, however large or small.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.clean import conform_schema
 from starmart.plans.installs import with_repaired_zips
 from starmart.plans.places import per_zip
-from starmart.plans.systems import CurrentSystems
 from starmart.sources.tables import table_path
 from starmart.storage.keyed_table import KeyedTable
 from starmart.streaming.feeds import report_feed
 from starmart.streaming.job import StreamJob
+from starmart.streaming.revisions import revisions
 from starmart.streaming.totals import add_once
 
-_MEASURES = ("systems", "battery_systems", "capacity_kw")
+_TOTALS_SCHEMA = """state_name string, exponent int, systems bigint, battery_systems bigint,
+    mantissa decimal(38, 0)"""
+_FRACTION_BITS = 52
+
 
-# Capacity is a decimal, so that withdrawing a system cancels its addition exactly.
-_TOTALS_SCHEMA = """state_name string, systems bigint, battery_systems bigint,
-    capacity_kw decimal(38, 12)"""
-_SYSTEMS_SCHEMA = f"system_id bigint, reported_at timestamp, report_id bigint, {_TOTALS_SCHEMA}"
+def _in_binary(increments: DataFrame) -> DataFrame:
+    """Replace ``capacity_kw`` by its exact ``mantissa`` and ``exponent``."""
 
+    @F.pandas_udf("mantissa bigint, exponent int")
+    def parts(sizes: pd.Series) -> pd.DataFrame:
+        halves, exponents = np.frexp(sizes.to_numpy())
+        mantissas = np.ldexp(halves, _FRACTION_BITS + 1).astype(np.int64)
+        return pd.DataFrame({"mantissa": mantissas, "exponent": exponents - 1})
 
-def _entry(system: Column, sign: int) -> Column:
-    signed = [(system[name] if sign > 0 else -system[name]).alias(name) for name in _MEASURES]
-    return F.struct(system["state_name"].alias("state_name"), *signed)
+    split = increments.withColumn("parts", parts("capacity_kw")).select("*", "parts.*")
+    exact = split.withColumn("mantissa", F.col("mantissa").cast("decimal(38, 0)"))
+    return exact.drop("parts", "capacity_kw")
 
 
 class StateCapacityStream(StreamJob):
-    """Stores what each system contributes, and moves the state totals by the difference.
+    """Moves the state totals by what each newer report adds and withdraws.
 
-    Withdrawing a contribution needs the replaced report, which a streaming aggregate does not
-    emit. So systems are merged into a stored table, reduced to one row each before any shuffle.
+    Spark's state store holds what each system contributes, so the work for a batch depends on the
+    systems in it and not on the history.
     """
 
-    output_mode = "append"
-
     def __init__(self, zipcodes: DataFrame, folder: str):
         super().__init__(zipcodes, folder)
-        self.systems = CurrentSystems(self.spark, folder, _SYSTEMS_SCHEMA)
-        self.table = KeyedTable(self.spark, f"{folder}/states", _TOTALS_SCHEMA, ["state_name"])
+        keys = ["state_name", "exponent"]
+        self.table = KeyedTable(self.spark, f"{folder}/states", _TOTALS_SCHEMA, keys)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         # A report in an invalid zip contributes nothing, but still withdraws the one before it.
-        valid = self.zipcodes.select("zip_code", "state_name", F.lit(1).alias("systems"))
-        contribution = {
-            "battery_systems": F.col("battery_system").eqNullSafe(1).cast("int"),
-            "capacity_kw": F.greatest("system_size_kw", F.lit(0.0)),
-        }
+        valid = self.zipcodes.select("zip_code", "state_name", F.lit(True).alias("is_counted"))
         located = with_repaired_zips(feed).join(per_zip(valid), "zip_code", "left")
-        return conform_schema(located.withColumns(contribution), self.systems.table.schema)
+        contributions = located.select(
+            "system_id",
+            F.unix_micros("reported_at").alias("sent"),
+            "report_id",
+            "state_name",
+            F.isnotnull("is_counted").alias("is_counted"),
+            F.col("battery_system").eqNullSafe(1).alias("has_battery"),
+            F.greatest("system_size_kw", F.lit(0.0)).alias("capacity_kw"),
+        )
+        return revisions(contributions, "system_id", ["sent", "report_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.systems.changes(batch).persist()
-        try:
-            current = F.struct("state_name", *_MEASURES)
-            entries = F.array(_entry(current, +1), _entry(F.col("replaced"), -1))
-            increments = changes.select(F.inline(entries)).dropna(subset="systems")
-            # Totals first: once the systems are stored, a replay no longer sees these changes.
-            add_once(self.table, increments, batch_id)
-            self.systems.apply(changes)
-        finally:
-            changes.unpersist()
+        sign = F.col("sign")
+        increments = batch.where("is_counted").select(
+            "state_name",
+            sign.alias("systems"),
+            (sign * F.col("has_battery").cast("int")).alias("battery_systems"),
+            (sign * F.col("capacity_kw")).alias("capacity_kw"),
+        )
+        if not add_once(self.table, _in_binary(increments), batch_id):
+            # Spark saves a batch's state only if the batch is read, on a replay too.
+            batch.count()
 
     def result(self) -> DataFrame:
-        counted = self.table.read().where(F.col("systems") > 0)
-        return counted.withColumn("capacity_kw", F.col("capacity_kw").cast("double"))
+        mantissa = F.col("mantissa").cast("double")
+        capacity = mantissa / 2.0**_FRACTION_BITS * F.pow(2.0, "exponent")
+        totals = self.table.read().where(F.col("systems") > 0).groupBy("state_name")
+        counts = [F.sum(name).alias(name) for name in ("systems", "battery_systems")]
+        return totals.agg(*counts, F.sum(capacity).alias("capacity_kw"))
 
 
 def stream_state_capacity(spark: SparkSession, data_dir: str) -> DataFrame:

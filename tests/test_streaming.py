@@ -18,7 +18,7 @@ from starmart.streaming.new_competitors import NewCompetitorsStream
 from starmart.streaming.state_capacity import StateCapacityStream
 from starmart.streaming.zip_metrics import ZipMetricsStream
 from tests import brute_force, builders
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 ZIPS = "zip_code string, state_name string"
 
@@ -86,6 +86,49 @@ def test_corrections_move_and_withdraw_capacity_while_the_stream_runs(spark, tmp
         query.stop()
 
 
+def deliver(inbox, number: int, sizes: dict[int, float]) -> None:
+    """A file with one report on each of the given systems, newer than those of earlier files."""
+    shared = {"report_id": number, "reported_at": builders.MOMENTS[0], "zip_code": "1"}
+    reports = [shared | {"system_id": key, "system_size_kw": size} for key, size in sizes.items()]
+    builders.write_table(inbox / f"{number}.parquet", reports, RAW_INSTALLS)
+
+
+def test_a_capacity_of_any_size_is_withdrawn_without_a_trace(either_mode_spark, tmp_path):
+    zipcodes = builders.frame(either_mode_spark, [("00001", "AA")], ZIPS)
+    job, inbox = StateCapacityStream(zipcodes, str(tmp_path / "job")), tmp_path / "inbox"
+    steps = [({2**62: 1e-30, 2**62 + 1: 1e27}, 1e27), ({2**62 + 1: 0}, 1e-30)]
+    for number, (sizes, total) in enumerate(steps):
+        deliver(inbox, number, sizes)
+        result = job.catch_up(report_feed(either_mode_spark, str(inbox)))
+        assert rows_of(result) == [("AA", 2, 0, total)]
+
+
+@pytest.mark.parametrize("history", [5_000, 50_000])
+def test_the_work_for_a_batch_does_not_grow_with_the_history(spark, tmp_path, history):
+    zipcodes = builders.frame(spark, [("00001", "AA")], ZIPS)
+    job, inbox = StateCapacityStream(zipcodes, str(tmp_path / "job")), tmp_path / "inbox"
+    deliver(inbox, 0, dict.fromkeys(range(history), 1.0))
+    job.catch_up(report_feed(spark, str(inbox)))
+    deliver(inbox, 1, {7: 3.0, 4_000: 3.0})
+    query = job.start(report_feed(spark, str(inbox)), availableNow=True)
+    query.awaitTermination()
+    progress = query.lastProgress
+    assert progress.numInputRows == progress.stateOperators[0].numRowsUpdated == 2
+    assert job.table.read().count() == 2
+    assert_rows(job.result(), [("AA", history, 0, history + 4.0)])
+
+
+def test_a_large_arriving_file_is_read_in_parts(small_splits_spark, tmp_path):
+    zipcodes = builders.frame(small_splits_spark, [("00501", "AA")], ZIPS)
+    (tmp_path / "inbox").mkdir()
+    records = b'Ace 5" Solar,501\n"Sun\nWorks",501\nZed,tbd\nshort\n' * 3_000
+    (tmp_path / "inbox" / "large [1].csv").write_bytes(b"Installer Name,Zip Code\n" + records)
+    feed = file_feed(small_splits_spark, str(tmp_path / "inbox"))
+    assert "file_bytes" not in feed.columns
+    job = InstallFileLoader(zipcodes, str(tmp_path / "job"), whole_file_bytes=1_000)
+    assert_rows(job.catch_up(feed), [("large [1].csv", 6_000, 3_000, 3_000)])
+
+
 def test_each_arriving_file_is_loaded_once(spark, tmp_path):
     zipcodes = builders.frame(spark, [("00501", "AA")], ZIPS)
     inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
