@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from starmart.operators.combine import JOIN_TYPES
 from starmart.operators.quality import QualityError
 from starmart.plans.build import refresh, refresh_from_files
+from starmart.plans.comparison import warehouse_differences
+from starmart.plans.delivery_profiles import profile_delivery
 from starmart.plans.external import fetch_sources, publish
 from starmart.plans.reports import write_reports
 from starmart.plans.stages import Stages, zipcode_dim
@@ -21,7 +23,9 @@ from starmart.plans.yearly import InstallerTable, InstallMetricsTable
 from starmart.queries import all_queries
 from starmart.schemas import RAW_INSTALLS, SOURCE_TABLES
 from starmart.session import build_session
+from starmart.sources.csv_files import BYTES_AS_TEXT, UTF_8
 from starmart.sources.database import Database
+from starmart.sources.large_csv import read_csv_files
 from starmart.sources.tables import Sources
 from starmart.storage.stage_cache import StageCache
 from starmart.storage.warehouse import Warehouse
@@ -149,6 +153,31 @@ def _sql(args: Namespace) -> None:
     _deliver(_loaded_warehouse(args).sql(args.statement, args.parameters), args)
 
 
+def _compare_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("old", help="location of the earlier warehouse")
+    _add_warehouse(parser)
+    _add_result(parser)
+
+
+def _compare(args: Namespace) -> None:
+    """List every value that differs between two built warehouses."""
+    old = Warehouse.loaded(build_session(args.master), args.old, args.database)
+    _deliver(warehouse_differences(old, _loaded_warehouse(args)), args)
+
+
+def _profile_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("files", help="a CSV file or a folder of them")
+    parser.add_argument("folder", help="new folder to land the records in")
+    parser.add_argument("--encoding", choices=[UTF_8, BYTES_AS_TEXT], default=UTF_8)
+    _add_result(parser)
+
+
+def _profile(args: Namespace) -> None:
+    """Land delivered CSV files with all their columns, and describe each column."""
+    files = read_csv_files(build_session(args.master), args.files)
+    _deliver(profile_delivery(files, args.folder, args.encoding), args)
+
+
 def _publish_arguments(parser: ArgumentParser) -> None:
     _add_warehouse(parser)
     parser.add_argument("url", help="JDBC URL of the receiving database")
@@ -225,6 +254,8 @@ _COMMANDS = {
     "build": (_build, _build_arguments),
     "report": (_report, _report_arguments),
     "sql": (_sql, _sql_arguments),
+    "compare": (_compare, _compare_arguments),
+    "profile": (_profile, _profile_arguments),
     "publish": (_publish, _publish_arguments),
     "update": (_update, _update_arguments),
     "stream": (_stream, _stream_arguments),

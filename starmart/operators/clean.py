@@ -34,6 +34,12 @@ def sentinel_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return df.withColumns(cleaned)
 
 
+def empty_to_null(df: DataFrame) -> DataFrame:
+    """Turn empty text into null in every text column, as a round trip through CSV does."""
+    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+    return df.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+
+
 def exclude_flagged(df: DataFrame, flag: str) -> DataFrame:
     """Keep rows whose flag is known to be false."""
     return df.where(~F.col(flag))

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.aggregate import sum_or_zero
+from starmart.operators.clean import empty_to_null
 from starmart.operators.combine import union_all
 from starmart.operators.profiling import aggregate_rows
-from starmart.operators.quality import report_checks
+from starmart.operators.quality import report_checks, report_findings
 from starmart.plans import deliveries
 from starmart.plans.audits import zip_checks
-from starmart.plans.stages import Stages
+from starmart.plans.stages import FINDINGS, Stages
 from starmart.runtime import run_together, scratch_folder
 from starmart.schemas import STRING, staged_schema
 from starmart.sources.files import read_files
@@ -34,14 +35,13 @@ _DELIVERIES = {
 def reload_from_staging(
     warehouse: Warehouse, tables: dict[str, DataFrame], audits: Sequence[Callable[[], object]] = ()
 ) -> None:
-    """Stage the tables as CSV, then drop and create the warehouse's tables and load the files.
+    """Stage the tables as CSV, and replace the warehouse's tables by ones loaded from the files.
 
-    ``audits`` run during the staging. If one raises, the warehouse is left as it was.
+    ``audits`` run during the staging. If one raises or a load fails, the old tables stay.
     """
     folders = export_tables(warehouse.spark, tables, f"{warehouse.location}/staging", audits)
-    warehouse.drop_tables()
-    warehouse.create_tables()
-    warehouse.bulk_load(folders)
+    with warehouse.replacing_tables():
+        warehouse.bulk_load(folders)
 
 
 def refresh(
@@ -53,20 +53,25 @@ def refresh(
 ) -> list[Row]:
     """Clean, merge and check the six sources, then replace the four tables. Returns the checks.
 
-    Nothing is dropped until everything has been computed, checked and staged. A failed check is
-    logged, and stops the load only if ``strict``.
+    Nothing is dropped until everything has been computed, checked, staged and loaded. A failed
+    check is logged, and stops the load only if ``strict``. Figures that cleaning leaves out are
+    listed under ``findings`` in the warehouse's location.
     """
     stages = Stages(sources, cache, store=True, how=how)
-    tables = stages.star()
-    merged = [stages.bills, stages.install_roll_up.by_zip, stages.census, stages.rooftops]
+    tables, parts = stages.star(), stages.for_loading
+    merged = [parts[name] for name in ("bills", "installs", "census", "rooftops")]
     verdicts = []
 
     def check_zips() -> None:
         checks = zip_checks(merged, tables["solar_metrics"], tables["zipcodes"])
         verdicts.extend(report_checks(checks, strict))
 
-    audits = [check_zips, stages.report_junk_measures, stages.report_fractional_counts]
-    reload_from_staging(warehouse, tables, audits)
+    def list_findings() -> None:
+        with VersionedFolder(warehouse.spark, f"{warehouse.location}/findings").commit() as path:
+            for name in FINDINGS.keys() & parts.keys():
+                report_findings(parts[name], FINDINGS[name], f"{path}/{name}")
+
+    reload_from_staging(warehouse, tables, [check_zips, list_findings])
     return verdicts
 
 
@@ -111,20 +116,20 @@ def load_directly(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse with the rows that ``refresh`` would load, inserted without staging."""
     warehouse = Warehouse.in_scratch(spark)
     stages = Stages.open(spark, data_dir, store=True)
-    tables, _ = run_together(spark, stages.star, warehouse.create_tables)
-    warehouse.insert_rows(tables)
+    with warehouse.replacing_tables():
+        warehouse.insert_rows({name: empty_to_null(rows) for name, rows in stages.star().items()})
     return warehouse
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the full refresh into a scratch warehouse and return the loaded fact table."""
+def built_from_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse after a ``refresh`` from the six sources of a data folder."""
     warehouse = Warehouse.in_scratch(spark)
     refresh(Sources(spark, data_dir), warehouse)
-    return warehouse.table("solar_metrics")
+    return warehouse
 
 
-def build_warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the full refresh from the delivered files and return the loaded fact table."""
+def built_from_files(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse after a ``refresh_from_files`` from the archives of a data folder."""
     warehouse = Warehouse.in_scratch(spark)
     refresh_from_files(
         Sources(spark, data_dir),
@@ -133,7 +138,17 @@ def build_warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
         lookup_files=table_path(data_dir, "bridge_files"),
         sales_workbooks=table_path(data_dir, "sales_workbooks"),
     )
-    return warehouse.table("solar_metrics")
+    return warehouse
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the full refresh into a scratch warehouse and return the loaded fact table."""
+    return built_from_tables(spark, data_dir).table("solar_metrics")
+
+
+def build_warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the full refresh from the delivered files and return the loaded fact table."""
+    return built_from_files(spark, data_dir).table("solar_metrics")
 
 
 def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:

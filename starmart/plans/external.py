@@ -4,12 +4,22 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from starmart.operators.clean import conform_schema
+from starmart.operators.combine import join_null_safe, union_all
+from starmart.operators.numbering import dense_surrogate_key
 from starmart.plans.places import census_select_list
 from starmart.runtime import materialize, run_together
-from starmart.schemas import SOURCE_TABLES, STAR_TABLES, ZIP_COLUMNS
-from starmart.sources.database import Database, append_rows, read_query, replace_rows
+from starmart.schemas import IDENTITY_COLUMN, SOURCE_TABLES, STAR_TABLES, ZIP_COLUMNS, staged_schema
+from starmart.sources.database import (
+    Database,
+    append_rows,
+    create_keyed_table,
+    read_query,
+    read_table,
+)
 from starmart.storage.warehouse import Warehouse
 
 # Zips, as text, are fetched in four ranges side by side.
@@ -39,11 +49,52 @@ def fetch_sources(
     return dict(zip(tables, run_together(spark, *[partial(fetch, source) for source in tables])))
 
 
+def _declared(table: str) -> StructType:
+    """A star table's columns, of which the key and the zip may not be null."""
+    schema = STAR_TABLES[table]
+    required = (schema.names[0], "zip_code")
+    return StructType([StructField(f.name, f.dataType, f.name not in required) for f in schema])
+
+
+def _additions(warehouse: Warehouse, database: Database) -> dict[str, DataFrame]:
+    """What appending adds: all facts under new ids, and the dimension rows that are not there yet.
+
+    Installers are matched by name, since every build numbers them anew.
+    """
+
+    def published(table: str, *columns: str) -> DataFrame:
+        return materialize(read_table(warehouse.spark, database, table).select(*columns))
+
+    name, own = ["installer_name"], warehouse.table("installer")
+    known = published("installer", "installer_id", *name)
+    unknown = join_null_safe(own, known.select(name), name, "left_anti").drop("installer_id")
+    installers = dense_surrogate_key(unknown, name, "installer_id", existing=known)
+    ids = union_all([known, installers]).groupBy(name).agg(F.min("installer_id").alias("new_id"))
+    is_primary = F.col("primary_installer_id") == F.col("installer_id")
+    columns = staged_schema("solar_metrics").names
+    facts = (
+        warehouse.table("solar_metrics")
+        .join(join_null_safe(own, ids, name), is_primary, "left")
+        .withColumn("primary_installer_id", F.col("new_id"))
+        .select(columns)
+    )
+    taken = published("solar_metrics", IDENTITY_COLUMN)
+    by_zip = {
+        table: warehouse.table(table).join(published(table, "zip_code"), "zip_code", "left_anti")
+        for table in ("zipcodes", "utility")
+    }
+    numbered = dense_surrogate_key(facts, columns, IDENTITY_COLUMN, existing=taken)
+    return by_zip | {"installer": installers, "solar_metrics": numbered}
+
+
 def publish(warehouse: Warehouse, database: Database, append: bool = False) -> None:
-    """Copy the four star tables into a database, replacing its tables of the same names.
+    """Copy the four star tables into a database, replacing its tables by ones with primary keys.
 
-    With ``append``, the rows are added to those that the tables already hold.
+    With ``append``, the rows that are there stay as they are. The facts are added under ids of
+    their own, with the zips, utilities and installers that the database lacks.
     """
-    write = append_rows if append else replace_rows
-    for name in STAR_TABLES:
-        write(warehouse.table(name), database, name)
+    for table in STAR_TABLES:
+        create_keyed_table(warehouse.spark, database, table, _declared(table), replace=not append)
+    whole = {table: warehouse.table(table) for table in STAR_TABLES}
+    for table, rows in (_additions(warehouse, database) if append else whole).items():
+        append_rows(rows, database, table)

@@ -11,9 +11,16 @@ from starmart.operators.quality import report_findings
 from starmart.plans import fact, installs, places, utilities
 from starmart.plans.installs import InstallRollUp
 from starmart.runtime import materialize, run_together, spread
+from starmart.schemas import STAR_TABLES
 from starmart.sources.tables import Sources
 from starmart.storage.stage_cache import StageCache
 
+# The figures that cleaning leaves out, by the name of the table that lists them.
+FINDINGS = {
+    "junk_measures": "sales measures that are not numbers",
+    "fractional_counts": "census counts that are not whole numbers",
+}
+
 
 class Stages:
     """The cleaned stages of one set of sources. Each is planned when it is first used.
@@ -104,7 +111,19 @@ class Stages:
     @cached_property
     def fact(self) -> DataFrame:
         """The fact rows, without the id that loading gives them."""
-        return self._cached("metrics_fact", self.merge)
+        return self.for_loading["solar_metrics"] if self._cache else self._stored(self.merge())
+
+    @cached_property
+    def for_loading(self) -> dict[str, DataFrame]:
+        """All that a build needs: the star tables, the stages that it checks, and its findings.
+
+        A cache saves them as one stage per join type. So a resumed build reads no source, and its
+        installer ids belong to the dimension that is loaded with them.
+        """
+        if not self._cache:
+            return self._gather(lambda: self.fact)
+        stage = f"metrics_fact_{self._how}"
+        return self._cache.cached_parts(stage, partial(self._gather, self.merge))
 
     def merge(self) -> DataFrame:
         """The plan of ``fact``, neither stored nor taken from the cache."""
@@ -131,25 +150,34 @@ class Stages:
 
     def star(self) -> dict[str, DataFrame]:
         """The rows of the four star tables, by table name."""
-        metrics, utility = self.together("fact", "utility")
-        return {
+        return {name: self.for_loading[name] for name in STAR_TABLES}
+
+    def report_junk_measures(self) -> DataFrame:
+        """Store and log the sales figures that were left out for not being numbers."""
+        junk = utilities.junk_cells(self.sources["raw_utility_sales"])
+        return report_findings(junk, FINDINGS["junk_measures"])
+
+    def report_fractional_counts(self) -> DataFrame:
+        """Store and log the census counts that were left out for not being whole."""
+        return report_findings(fact.fractional_counts(self.census), FINDINGS["fractional_counts"])
+
+    def _gather(self, fact_rows: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        metrics, utility = run_together(self.spark, fact_rows, lambda: self.utility)
+        sales = self.sources["raw_utility_sales"]
+        parts = {
             "solar_metrics": metrics,
             "zipcodes": self.zipcodes,
             "utility": utility,
             "installer": self.install_roll_up.installer,
+            "bills": self.bills,
+            "installs": self.install_roll_up.by_zip,
+            "census": self.census,
+            "rooftops": self.rooftops,
+            "fractional_counts": fact.fractional_counts(self.census),
         }
-
-    def report_junk_measures(self) -> int:
-        """Log and count the sales figures that were left out for not being numbers."""
-        sales = self.sources["raw_utility_sales"]
-        if not utilities.text_measures(sales):
-            return 0
-        return report_findings(utilities.junk_cells(sales), "sales measures that are not numbers")
-
-    def report_fractional_counts(self) -> int:
-        """Log and count the census counts that were left out for not being whole."""
-        findings = fact.fractional_counts(self.census)
-        return report_findings(findings, "census counts that are not whole numbers")
+        if utilities.text_measures(sales):
+            parts["junk_measures"] = utilities.junk_cells(sales)
+        return parts
 
     def _stored(self, stage: DataFrame) -> DataFrame:
         return materialize(stage) if self._store else stage

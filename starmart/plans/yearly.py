@@ -5,6 +5,7 @@ tallies behind, and earlier reports are never read again. Tallies and result com
 the delivery's name, which is how a repeated delivery is recognised.
 """
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from starmart.plans.stages import Stages
 from starmart.runtime import materialize, scratch_folder
 from starmart.storage.folders import VersionedFolder, write_parquet
 
+log = logging.getLogger(__name__)
+
 LATEST_YEAR = 2019
 
 
@@ -52,6 +55,7 @@ class FoldedTable(ABC):
     def fold(self, installs: DataFrame, delivery: str) -> None:
         """Fold in reports with valid zips, unless a delivery of this name is already in."""
         if self._folder.has(delivery):
+            log.warning("skipped: %s already holds a delivery %r", self._folder.path, delivery)
             return
         with self._folder.commit(delivery) as path:
             added = write_parquet(self._folder.spark, path, tallies=self.tally(installs))["tallies"]

@@ -1,5 +1,6 @@
 """Source tables in Spark's catalog, and the catalog as a data dictionary."""
 
+import json
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -31,10 +32,31 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
     )
 
 
-def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
-    """Declare an external Parquet table unless it exists. Dropping it later leaves its files."""
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Take an external table out of the catalog if it is there. Its files stay."""
+    if _location(spark, name):
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+
+
+def _location(spark: SparkSession, name: str) -> str | None:
+    """Where an external table lies, if it exists. Dropping any other kind would lose its rows."""
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, qualified_path(spark, path), "parquet", schema)
+        return None
+    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name})
+    table = json.loads(described.first()[0])
+    if table["type"] != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table; choose another database")
+    return table["location"]
+
+
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Make ``name`` the external Parquet table at ``path``, even if it stood for another so far."""
+    path = qualified_path(spark, path)
+    if _location(spark, name) == path:
+        spark.catalog.refreshTable(name)
+    else:
+        drop_table(spark, name)
+        spark.catalog.createTable(name, path, "parquet", schema)
 
 
 def register_sources(spark: SparkSession, data_dir: str, database: str) -> None:

@@ -1,10 +1,13 @@
 """Reading from and appending to an external SQL database over JDBC."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructType
 
 _ROWS_PER_TRIP = 10_000
 
@@ -54,20 +57,52 @@ def read_query(
     return rows.toDF(*[name.lower() for name in rows.columns])
 
 
-def _write(df: DataFrame, database: Database, table: str, mode: str) -> None:
-    properties = {"batchsize": str(_ROWS_PER_TRIP), **database.properties}
-    df.write.jdbc(database.url, table, mode=mode, properties=properties)
+@contextmanager
+def _connection(spark: SparkSession, database: Database) -> Iterator:
+    """A JDBC connection from this process, for the statements that Spark has no call for."""
+    properties = spark._jvm.java.util.Properties()
+    for name, value in database.properties.items():
+        properties.setProperty(name, value)
+    opened = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
+    with closing(opened):
+        yield opened
+
+
+def read_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    """A table of the database. Spark asks only for the columns that are used."""
+    properties = {"fetchsize": str(_ROWS_PER_TRIP), **database.properties}
+    return spark.read.jdbc(database.url, table, properties=properties)
+
+
+def create_keyed_table(
+    spark: SparkSession, database: Database, table: str, schema: StructType, replace: bool = False
+) -> None:
+    """Create a table whose first column is its primary key, in the database's own types.
+
+    Columns that ``schema`` declares as not nullable are NOT NULL, and VARCHAR if they are text,
+    since not every database can index its default text type. A table that exists is dropped first
+    with ``replace``. Otherwise it keeps its rows, and gets the key if it has none.
+    """
+    required = [f.name for f in schema if not f.nullable and isinstance(f.dataType, StringType)]
+    properties = dict(database.properties)
+    if required:
+        properties["createTableColumnTypes"] = ", ".join(f"{n} VARCHAR(255)" for n in required)
+    no_rows = spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+    no_rows.write.jdbc(database.url, table, "overwrite" if replace else "ignore", properties)
+    with _connection(spark, database) as connection:
+        about = connection.getMetaData()
+        stored_name = table.upper() if about.storesUpperCaseIdentifiers() else table
+        if not about.getPrimaryKeys(None, connection.getSchema(), stored_name).next():
+            quote = about.getIdentifierQuoteString()
+            statement = f"ALTER TABLE {table} ADD PRIMARY KEY ({quote}{schema.names[0]}{quote})"
+            connection.createStatement().executeUpdate(statement)
 
 
 def append_rows(df: DataFrame, database: Database, table: str) -> None:
     """Append rows in batched INSERTs, by column name, creating the table if it is absent.
 
     Each task is one transaction. If its executor is lost right after the commit, Spark inserts
-    those rows again; a primary key on the table turns that into an error.
+    those rows again; the primary key of `create_keyed_table` turns that into an error.
     """
-    _write(df, database, table, "append")
-
-
-def replace_rows(df: DataFrame, database: Database, table: str) -> None:
-    """Like ``append_rows``, but drop the table first if it exists."""
-    _write(df, database, table, "overwrite")
+    properties = {"batchsize": str(_ROWS_PER_TRIP), **database.properties}
+    df.write.jdbc(database.url, table, mode="append", properties=properties)

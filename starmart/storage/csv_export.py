@@ -1,5 +1,6 @@
 """CSV staging that another warehouse can load, and that reads back exactly."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from starmart.runtime import run_together
-from starmart.storage.folders import VersionedFolder
+from starmart.storage.folders import VersionedFolder, entry_names, qualified_path, write_text
+
+MANIFEST = "manifest.json"
 
 # Spark's defaults would escape quotes with a backslash, trim the values that it writes, and drop
 # NUL characters from the quoted values that it reads.
@@ -58,14 +61,18 @@ def export_tables(
 ) -> dict[str, str]:
     """Write one CSV folder per table and return the folders.
 
-    The export replaces the earlier one as a whole, and only once all its tables are written:
-    from then on ``current_export`` names the new folders. ``audits`` run while the files are being
-    written, and one that raises keeps the earlier export in place.
+    The export replaces the earlier one as a whole, and only once all its tables are written. From
+    then on ``manifest.json`` in ``location`` lists the new files of each table, for any loader to
+    read. ``audits`` run while the files are being written, and one that raises keeps the earlier
+    export in place.
     """
     with VersionedFolder(spark, location).commit() as path:
         folders = {name: f"{path}/{name}" for name in tables}
         writes = [partial(sink_csv, tables[name], folders[name]) for name in tables]
         run_together(spark, *audits, *writes)
+    root = qualified_path(spark, path)
+    files = {t: [f"{root}/{t}/{name}" for name in entry_names(spark, folders[t])] for t in tables}
+    write_text(spark, f"{location}/{MANIFEST}", json.dumps(files, indent=2))
     return folders
 
 

@@ -6,8 +6,9 @@ that stops halfway therefore leaves the previous result readable. One writer at
 """
 
 import re
+import threading
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote, unquote
@@ -45,11 +46,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def _version_names(spark: SparkSession, path: str) -> list[re.Match]:
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, sorted and without the hidden ones; none if there is no folder."""
     file_system, location = _locate(spark, path)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
-    matches = (_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
-    return [match for match in matches if match]
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small UTF-8 file hold exactly this text."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as file:
+        file.write(text.encode())
+
+
+def _version_names(spark: SparkSession, path: str) -> list[re.Match]:
+    return list(filter(None, map(_VERSION_NAME.fullmatch, entry_names(spark, path))))
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
@@ -81,37 +94,69 @@ class Version:
 
 
 class VersionedFolder:
-    """A folder of versions ``v000001``, ``v000002`` ..., each of which holds named parts."""
+    """A folder of versions ``v000001``, ``v000002`` ..., each of which holds named parts.
+
+    The folder is listed once. After that, one probe for the next number tells whether anyone else
+    has written, so a long-running writer does the same few file operations for every version.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._lock = threading.RLock()
+        self._versions: list[Version] = []
+        self._labels: set[str] = set()
+        self._last_number = 0
+        # Whether a version may yet be committed without the next number coming into use.
+        self._is_unsettled = True
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/v{number:06d}"
+
+    def _catch_up(self) -> None:
+        if self._is_unsettled or exists(self.spark, self._version_path(self._last_number + 1)):
+            used = [int(name[1]) for name in _version_names(self.spark, self.path)]
+            self._versions = sorted(
+                Version(int(name[1]), unquote(name[2] or ""), self._version_path(int(name[1])))
+                for name in _version_names(self.spark, f"{self.path}/{_COMMITS}")
+            )
+            committed = self._versions[-1].number if self._versions else 0
+            self._labels = {version.label for version in self._versions}
+            self._last_number = max([committed, *used])
+            self._is_unsettled = self._last_number > committed
 
     def versions(self) -> list[Version]:
         """All committed versions, oldest first."""
-        return sorted(
-            Version(int(name[1]), unquote(name[2] or ""), f"{self.path}/v{name[1]}")
-            for name in _version_names(self.spark, f"{self.path}/{_COMMITS}")
-        )
+        with self._lock:
+            self._catch_up()
+            return list(self._versions)
 
     def latest(self) -> Version | None:
         """The newest committed version, if there is one."""
-        return max(self.versions(), default=None)
+        return next(reversed(self.versions()), None)
 
     def has(self, label: str) -> bool:
         """Whether a version with this label was committed; the test for a replayed input."""
-        return any(version.label == label for version in self.versions())
+        with self._lock:
+            self._catch_up()
+            return label in self._labels
 
     @contextmanager
     def commit(self, label: str = "") -> Iterator[str]:
         """Yield the path of a new version, which becomes visible unless the block raises."""
-        used = [int(name[1]) for name in _version_names(self.spark, self.path)]
-        name = f"v{max(used, default=0) + 1:06d}"
-        make_folder(self.spark, f"{self.path}/{name}")
-        yield f"{self.path}/{name}"
-        marker = f"{name}-{quote(label, safe='')}" if label else name
+        with self._lock:
+            self._catch_up()
+            number = self._last_number + 1
+            version = Version(number, label, self._version_path(number))
+            make_folder(self.spark, version.path)
+            self._last_number, self._is_unsettled = number, False
+        yield version.path
+        marker = f"v{number:06d}-{quote(label, safe='')}" if label else f"v{number:06d}"
         file_system, location = _locate(self.spark, f"{self.path}/{_COMMITS}/{marker}")
-        file_system.create(location, False).close()
+        with self._lock:
+            file_system.create(location, False).close()
+            self._versions.append(version)
+            self._labels.add(label)
 
     def read_latest(self, part: str, schema: StructType | str) -> DataFrame:
         """A Parquet part that every version holds in full."""

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.storage.folders import VersionedFolder, write_parquet
+from starmart.storage.folders import VersionedFolder, entry_names, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -30,15 +30,23 @@ class StageCache:
 
     def cached_stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The stage's last complete output, or else the result of ``compute``."""
+        return self.cached_parts(name, lambda: {"rows": compute()})["rows"]
+
+    def cached_parts(
+        self, name: str, compute: Callable[[], dict[str, DataFrame]]
+    ) -> dict[str, DataFrame]:
+        """``cached_stage`` for several tables that are only ever saved and reused together."""
         versions = self._versions(name)
         if self.is_reusable(name):
             log.info("reusing the saved stage %s", name)
-            return self.spark.read.parquet(f"{versions.latest().path}/rows")
-        rows = compute()
+            path = versions.latest().path
+            saved = entry_names(self.spark, path)
+            return {part: self.spark.read.parquet(f"{path}/{part}") for part in saved}
+        parts = compute()
         if not self.write:
-            return rows
+            return parts
         with versions.commit() as path:
-            return write_parquet(self.spark, path, rows=rows)["rows"]
+            return write_parquet(self.spark, path, **parts)
 
     def _versions(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.folder}/{name}")

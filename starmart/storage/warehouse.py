@@ -1,7 +1,8 @@
 """The four star tables in Spark's catalog."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, Self
 
@@ -13,16 +14,17 @@ from starmart.operators.combine import union_all
 from starmart.operators.numbering import dense_surrogate_key
 from starmart.runtime import run_together, scratch_folder
 from starmart.schemas import IDENTITY_COLUMN, STAR_TABLES, staged_schema
-from starmart.sources.catalog import create_database, register_table
+from starmart.sources.catalog import create_database, drop_table, register_table
 from starmart.storage.csv_export import read_staged
-from starmart.storage.folders import VersionedFolder, make_folder
+from starmart.storage.folders import VersionedFolder, make_folder, read_parquet
 
 
 class Warehouse:
     """Declared Parquet tables in the catalog ``database``, with their files under ``location``.
 
     The location alone says which files are current. A later session, even one without a
-    persistent catalog, finds the rows again through ``loaded``.
+    persistent catalog, finds the rows again through ``loaded``. Warehouses may share a
+    ``database``: each reads and writes its own files, and claims the names before it runs SQL.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str = "starmart"):
@@ -30,6 +32,7 @@ class Warehouse:
         self.location = location.rstrip("/")
         self.database = database
         self._generations = VersionedFolder(spark, f"{self.location}/tables")
+        self._loading: str | None = None
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Self:
@@ -47,25 +50,38 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The stored rows of a star table."""
-        return self.spark.table(self._qualified(name))
+        return read_parquet(self.spark, [f"{self._generation()}/{name}"], STAR_TABLES[name])
 
     def drop_tables(self) -> None:
         """Drop the tables if they exist. Tables created afterwards start in an empty folder."""
         for name in STAR_TABLES:
-            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", {"t": self._qualified(name)})
-        self._start_generation()
+            drop_table(self.spark, self._qualified(name))
+        self._start_empty()
 
     def create_tables(self) -> None:
-        """Create the tables that are absent, with their declared schemas."""
-        current = self._generations.latest()
-        path = current.path if current else self._start_generation()
+        """Declare the tables with their schemas. Those that exist keep their rows."""
+        path = self._generation()
         create_database(self.spark, self.database, f"{self.location}/catalog")
         for name, schema in STAR_TABLES.items():
             register_table(self.spark, self._qualified(name), f"{path}/{name}", schema)
 
+    @contextmanager
+    def replacing_tables(self) -> Iterator[None]:
+        """Within this block the tables start empty, while other readers still see the old rows.
+
+        Only if it ends well are the old tables dropped and the new ones declared, all four at once.
+        """
+        with self._new_generation() as self._loading:
+            try:
+                yield
+            finally:
+                self._loading = None
+        self.create_tables()
+
     def insert_rows(self, tables: Mapping[str, DataFrame]) -> None:
         """Append rows to the named tables, by column name. Each table commits on its own."""
-        run_together(self.spark, *[partial(self._append, *table) for table in tables.items()])
+        append = partial(self._append, self._generation())
+        run_together(self.spark, *[partial(append, *table) for table in tables.items()])
 
     def bulk_load(self, folders: Mapping[str, str]) -> None:
         """Append staged CSV folders, by position. A bad record fails the load of its table."""
@@ -89,6 +105,7 @@ class Warehouse:
 
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL that names the star tables plainly, with values for its ``:name`` markers."""
+        self.create_tables()
         previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.database)
         try:
@@ -99,13 +116,22 @@ class Warehouse:
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
-    def _start_generation(self) -> str:
+    def _generation(self) -> str:
+        current = self._generations.latest()
+        return self._loading or (current.path if current else self._start_empty())
+
+    @contextmanager
+    def _new_generation(self) -> Iterator[str]:
         with self._generations.commit() as path:
             for name in STAR_TABLES:
                 make_folder(self.spark, f"{path}/{name}")
-        return path
+            yield path
+
+    def _start_empty(self) -> str:
+        with self._new_generation() as path:
+            return path
 
-    def _append(self, name: str, rows: DataFrame) -> None:
+    def _append(self, generation: str, name: str, rows: DataFrame) -> None:
         supplied, declared = staged_schema(name), STAR_TABLES[name]
         key = supplied.names[0]
         # Parquet tables accept NOT NULL without enforcing it.
@@ -115,4 +141,6 @@ class Warehouse:
             stored = self.table(name)
             existing = stored if stored.inputFiles() else None
             rows = dense_surrogate_key(rows, supplied.names, IDENTITY_COLUMN, existing)
-        rows.select(declared.names).write.insertInto(self._qualified(name))
+        rows.select(declared.names).write.parquet(f"{generation}/{name}", mode="append")
+        if not self._loading and self.spark.catalog.tableExists(self._qualified(name)):
+            self.spark.catalog.refreshTable(self._qualified(name))

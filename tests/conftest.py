@@ -83,7 +83,9 @@ def either_mode_spark(spark, request):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic sources with 20,000 install reports."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample data sf0.01", 4)
+    return os.path.join(folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -8,10 +8,11 @@ from pyspark.errors import PySparkException
 
 from starmart.cli import main
 from starmart.operators.quality import QualityError
-from starmart.plans import audits, build, deliveries, profiles, stages
+from starmart.plans import audits, build, deliveries, profiles, reports, stages
+from starmart.plans.comparison import compare_warehouses
 from starmart.plans.stages import Stages
 from starmart.queries import all_queries, equivalent_sql
-from starmart.schemas import SOURCE_TABLES
+from starmart.schemas import SOURCE_TABLES, staged_schema
 from starmart.sources.tables import Sources, read_source
 from starmart.storage.stage_cache import StageCache
 from starmart.storage.warehouse import Warehouse
@@ -24,6 +25,7 @@ STAR_SQL = {
     "utility": "utility_dim",
     "installer": "installer_dim",
 }
+MAKER = "installer_primary_module_manufacturer"
 TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
@@ -136,6 +138,95 @@ def test_a_resumed_build_does_not_touch_the_sources_of_saved_stages(spark, messy
     assert_matches_sql(Stages(sources, cache).fact, equivalent_sql("metrics_fact"), messy_dir)
 
 
+def test_a_saved_build_loads_without_sources_but_only_for_its_join_type(spark, messy_dir, tmp_path):
+    cache, warehouse = StageCache(spark, str(tmp_path)), Warehouse.in_scratch(spark)
+    outer = Stages(Sources(spark, messy_dir), cache).fact
+    verdicts = build.refresh(Sources(spark), warehouse, cache)
+    assert_loaded_from(warehouse, messy_dir)
+    assert_rows(verdicts, duck(messy_dir).sql(equivalent_sql("quality_report")).fetchall())
+
+    inner = Stages(Sources(spark, messy_dir), cache, how="inner").fact
+    assert inner.count() < outer.count()
+    assert_rows(inner, Stages(Sources(spark, messy_dir), how="inner").fact)
+
+
+def test_every_census_count_that_is_left_out_is_stored(spark, tmp_path, caplog):
+    tables = builders.messy_sources()
+    active = [row for row in tables["raw_zipcodes"] if row["decommissioned"] is False]
+    valid = [row["zipcode"].zfill(5) for row in active]
+    tables["raw_census"] = [{"geo_id": code, "bachelors_degree_2": 0.5} for code in valid]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    with caplog.at_level(logging.WARNING, "starmart"):
+        build.refresh(Sources(spark, builders.write_sources(tmp_path, tables)), warehouse)
+    folder = f"{warehouse.location}/findings/v000001/fractional_counts"
+    assert len(valid) > 20 and f"{len(valid)}, all listed in {folder}" in caplog.text
+    assert_rows(spark.read.parquet(folder), [(code, "bachelors_degree_2", 0.5) for code in valid])
+
+
+def test_reports_see_empty_text_as_the_build_loads_it(spark, tmp_path):
+    emptied = {
+        "city": ("ZION", "alta"),
+        "ownership": ("Municipal",),
+        "module_manufacturer_1": ("Helio",),
+    }
+    tables = {
+        name: [{k: "" if v in emptied.get(k, ()) else v for k, v in row.items()} for row in rows]
+        for name, rows in builders.messy_sources().items()
+    }
+    data_dir = builders.write_sources(tmp_path, tables)
+    built = build.built_from_tables(spark, data_dir)
+    answer = built.sql(reports.MARKETS_BY_OWNERSHIP_SQL, {"min_income": 50_000})
+    assert_rows(reports.sql_over_star(spark, data_dir), answer)
+    written = reports.write_reports(built, str(tmp_path / "reports"))
+    assert_rows(reports.market_report(spark, data_dir), reports.stack_reports(written))
+
+
+def test_differences_between_two_loads_ignore_their_ids(spark, tmp_path):
+    def load(name: str, **tables: list) -> str:
+        frames = {t: builders.frame(spark, rows, staged_schema(t)) for t, rows in tables.items()}
+        Warehouse(spark, str(tmp_path / name)).insert_rows(frames)
+        return str(tmp_path / name)
+
+    def fact(code: str, installer: int, kw: float | None) -> dict:
+        return {"zip_code": code, "primary_installer_id": installer, "kw_median": kw}
+
+    old = load(
+        "old",
+        solar_metrics=[fact("1", 0, 5e6), fact("2", 0, 1), fact("2", 0, 3), fact("3", 1, None)],
+        installer=[(0, "Acme", "Helio"), (1, "Zed", ""), (2, None, "Volt")],
+        utility=[("1", "Coop", None, "Bundled")],
+    )
+    new = load(
+        "new",
+        solar_metrics=[fact("1", 1, 5e6 + 1), fact("2", 2, 3), fact("3", 2, 0)],
+        installer=[(1, "Acme", "Helio"), (2, "Zed", None), (0, "", "Célula"), (3, "Sun", None)],
+    )
+    assert main(["compare", old, new, "--output", str(tmp_path / "changes")]) == 0
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "changes")),
+        [
+            ("solar_metrics", "2", "primary_installer_id", "changed", None, None, "Acme", "Zed"),
+            ("solar_metrics", "3", "kw_median", "changed", None, 0.0, None, None),
+            ("installer", None, MAKER, "changed", None, None, "Volt", "Célula"),
+            ("installer", "Sun", MAKER, "added", None, None, None, None),
+            ("utility", "1", "utility_name", "removed", None, None, "Coop", None),
+            ("utility", "1", "ownership", "removed", None, None, None, None),
+            ("utility", "1", "service_type", "removed", None, None, "Bundled", None),
+        ],
+    )
+
+
+def test_builds_from_files_and_tables_differ_only_as_their_rows_do(spark, latin_sources, tmp_path):
+    archives = {
+        table: [{"file_name": name, "file_bytes": content} for name, content in files.items()]
+        for table, files in delivered_files(latin_sources).items()
+    }
+    newcomer = {"zip_code": "02134", "installer_name": "Aardvark", "module_manufacturer_1": "Helio"}
+    tables = latin_sources | {"raw_installs": [*latin_sources["raw_installs"], newcomer]}
+    changes = compare_warehouses(spark, builders.write_sources(tmp_path, tables | archives))
+    assert_rows(changes, [("installer", "Aardvark", MAKER, "added", None, None, None, "Helio")])
+
+
 def test_figures_that_are_left_out_are_reported(spark, messy_dir, caplog):
     with caplog.at_level(logging.WARNING, "starmart"):
         stages.utility_by_zip(spark, messy_dir)

@@ -5,8 +5,9 @@ import uuid
 import pytest
 
 from starmart.cli import main
+from starmart.plans.external import publish
 from starmart.queries import equivalent_sql
-from starmart.schemas import STAR_TABLES
+from starmart.schemas import STAR_TABLES, staged_schema
 from starmart.sources.database import Database, append_rows, read_query
 from starmart.sources.tables import read_source
 from starmart.storage.warehouse import Warehouse
@@ -63,8 +64,27 @@ def test_a_build_from_a_database_is_published_back_to_it(spark, database, messy_
     warehouse = Warehouse.loaded(spark, location, catalog)
     run("publish", location, database.url)
     run("publish", location, database.url, "--append")
-    assert published("installer").count() == 2 * warehouse.table("installer").count()
+    facts = 2 * warehouse.table("solar_metrics").count()
+    assert_rows(published("solar_metrics").select("id"), zip(range(facts)))
+    assert_rows(published("installer"), warehouse.table("installer"))
     run("publish", location, database.url)
     for table in STAR_TABLES:
         assert_rows(published(table), warehouse.table(table))
     assert_matches_sql(published("solar_metrics"), equivalent_sql("build_warehouse"), messy_dir)
+
+
+def test_published_tables_have_keys_that_later_appends_respect(spark, database):
+    for names in (["Zed"], ["Acme", "Zed"]):
+        facts = [{"zip_code": name, "primary_installer_id": n} for n, name in enumerate(names)]
+        tables = {"solar_metrics": facts, "installer": list(enumerate(names))}
+        warehouse = Warehouse.in_scratch(spark)
+        warehouse.insert_rows({t: frame(spark, tables[t], staged_schema(t)) for t in tables})
+        publish(warehouse, database, append=True)
+    fact, installer = (read_query(spark, database, f"SELECT * FROM {table}") for table in tables)
+    assert_rows(installer, [(0, "Zed", None), (1, "Acme", None)])
+    expected = [(0, "Zed", 0), (1, "Acme", 1), (2, "Zed", 0)]
+    assert_rows(fact.select("id", "zip_code", "primary_installer_id"), expected)
+    for row, refusal in [((0, "00501"), "duplicate key"), ((None, "00501"), "NULL value")]:
+        with pytest.raises(Exception, match=refusal):
+            unfit = frame(spark, [row], "id bigint, zip_code string")
+            append_rows(unfit, database, "solar_metrics")

@@ -1,5 +1,6 @@
 """Stored outputs: what they keep, and what a stopped job leaves behind."""
 
+import json
 import random
 import uuid
 from collections import Counter
@@ -9,8 +10,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.plans.build import reload_from_staging
 from starmart.runtime import materialize, run_together, shared_folder
 from starmart.schemas import STAR_TABLES, staged_schema
+from starmart.storage import folders
 from starmart.storage.csv_export import current_export, export_tables, read_staged, sink_csv
 from starmart.storage.folders import VersionedFolder
 from starmart.storage.keyed_table import SNAPSHOT_INTERVAL, KeyedTable
@@ -55,6 +58,20 @@ def test_only_committed_versions_are_seen(spark, tmp_path):
     assert folder.has("2019/Q1: 100%") and not folder.has("stopped")
 
 
+def test_a_writer_lists_its_folder_once_and_a_reader_still_keeps_up(spark, tmp_path, monkeypatch):
+    writer, reader = (VersionedFolder(spark, str(tmp_path)) for _ in range(2))
+    with writer.commit("0"):
+        assert not reader.has("0")
+    assert reader.has("0")
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "entry_names", lambda *_: pytest.fail("listed again"))
+        for batch in "123":
+            assert not writer.has(batch)
+            with writer.commit(batch):
+                assert len(writer.versions()) == int(batch)
+    assert reader.versions() == writer.versions()
+
+
 def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path):
     pick, expected = random.Random(1), {}
     table = KeyedTable(spark, str(tmp_path), "k string, v bigint", ["k"])
@@ -139,6 +156,9 @@ def test_only_a_complete_export_replaces_the_last(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         export_tables(spark, {"t": spark.range(9), "other": failing_rows(spark)}, location)
     assert_rows(read_staged(spark, current_export(spark, location, "t"), schema), [(0,)])
+    manifest = json.loads((tmp_path / "manifest.json").read_text())
+    assert list(manifest) == ["t"]
+    assert_rows(spark.read.csv(manifest["t"], header=True), [("0",)])
 
 
 @pytest.fixture
@@ -148,8 +168,13 @@ def warehouse(spark):
     return created
 
 
+def staged_rows(spark, *zips):
+    rows = [{"zip_code": code} for code in zips]
+    return {"solar_metrics": frame(spark, rows, staged_schema("solar_metrics"))}
+
+
 def fact_rows(spark, *zips):
-    rows = frame(spark, [{"zip_code": code} for code in zips], staged_schema("solar_metrics"))
+    rows = staged_rows(spark, *zips)["solar_metrics"]
     return {"solar_metrics": rows.select(sorted(rows.columns))}
 
 
@@ -187,3 +212,24 @@ def test_sql_takes_parameters_and_leaves_the_session_alone(spark, warehouse):
     result = warehouse.sql("SELECT id FROM solar_metrics WHERE zip_code = :zip", {"zip": "O'501"})
     assert spark.catalog.currentDatabase() == "default"
     assert_rows(result, [(1,)])
+
+
+def test_warehouses_that_share_a_database_keep_their_own_rows(spark, tmp_path):
+    for code in ("00501", "00502"):
+        reload_from_staging(Warehouse(spark, str(tmp_path / code)), staged_rows(spark, code))
+    opened = {code: Warehouse.loaded(spark, str(tmp_path / code)) for code in ("00501", "00502")}
+    for code, warehouse in opened.items():
+        warehouse.insert_rows(fact_rows(spark, code))
+        assert_rows(warehouse.table("solar_metrics").select("zip_code"), [(code,)] * 2)
+        assert_rows(warehouse.sql("SELECT zip_code FROM solar_metrics"), [(code,)] * 2)
+
+
+def test_a_failed_load_leaves_the_previous_rows(spark, warehouse):
+    reload_from_staging(warehouse, staged_rows(spark, "00501"))
+    keyless = {"utility": frame(spark, [{"ownership": "Municipal"}], STAR_TABLES["utility"])}
+    with pytest.raises(Exception, match="must not be null"):
+        reload_from_staging(warehouse, staged_rows(spark, "00502") | keyless)
+    in_catalog = spark.table(f"{warehouse.database}.solar_metrics")
+    reopened = Warehouse.loaded(spark, warehouse.location).table("solar_metrics")
+    for fact in (in_catalog, warehouse.table("solar_metrics"), reopened):
+        assert_rows(fact.select("zip_code"), [("00501",)])
