@@ -1,9 +1,8 @@
 """What the systems that already exist say about a market. Each counts once, as last reported."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.missing import real_number
 from starmart.operators.combine import join_null_safe
 from starmart.operators.duplicates import resolve_duplicates
 from starmart.operators.quantiles import exact_quantiles
@@ -17,24 +16,45 @@ from starmart.schemas import CITY
 def city_payback(reports: DataFrame, bills: DataFrame, zipcodes: DataFrame) -> DataFrame:
     """The years in which a typical home system of each city earns its price back.
 
-    A system is taken to save its zip's whole yearly bill and to earn its feed-in payment, if any.
-    The price is the exact median, since a few slipped units would ruin a mean. Only residential
-    systems with a price above 0, in zips with a bill above 0, count.
+    A system saves its zip's whole bill every year, and earns its feed-in payment until the tariff
+    ends. A payment of unknown duration counts for one year. ``yearly_saving`` is the mean of the
+    first year, and ``payback_years`` is when the mean earnings reach the price. That price is the
+    exact median, since a few slipped units would ruin a mean. Only residential systems with a
+    price above 0, in zips with a bill above 0, count.
     """
     price, bill = F.col("installed_price"), F.col("average_yearly_bill")
-    payment = F.coalesce(real_number(F.col("feedin_tariff")), F.lit(0.0))
+    payment = F.greatest("feedin_tariff", F.lit(0.0)).alias("payment")
+    years = F.greatest("feedin_tariff_years", F.lit(1)).alias("years")
     homes = with_repaired_zips(current_reports(reports).where(is_residential() & (price > 0)))
     systems = materialize(
         with_place(homes, zipcodes)
         .join(per_zip(bills.where(bill > 0)), "zip_code")
-        .select(*CITY, price, (bill + payment).alias("yearly_saving"))
+        .select(*CITY, price, bill, payment, years)
     )
-    savings = systems.groupBy(*CITY).agg(
-        F.count("*").alias("systems"), F.avg("yearly_saving").alias("yearly_saving")
+    by_duration = systems.groupBy(*CITY, "years").agg(
+        F.count("*").alias("homes"), F.sum(bill).alias("bills"), F.sum("payment").alias("payments")
     )
     prices = exact_quantiles(systems, CITY, "installed_price", {"median_price": 0.5})
-    return join_null_safe(savings, prices, CITY).withColumn(
-        "payback_years", F.try_divide("median_price", "yearly_saving")
+
+    # Earnings grow along a straight line until the next tariff ends, and more slowly after it. No
+    # such line lies below them, so they reach the price when the last of the lines does.
+    in_city = Window.partitionBy(*CITY)
+    ended = in_city.orderBy("years")
+    city_homes, first_year = F.sum("homes").over(in_city), F.col("bills") + F.col("payments")
+    paid_out = F.sum(F.col("payments") * F.col("years")).over(ended)
+    still_paid = F.sum("payments").over(ended.rowsBetween(1, Window.unboundedFollowing))
+    rate = F.sum("bills").over(in_city) + F.zeroifnull(still_paid)
+    saving = F.sum(first_year) / F.sum("homes")
+    return (
+        join_null_safe(by_duration, prices, CITY)
+        .withColumn("reached", (F.col("median_price") * city_homes - paid_out) / rate)
+        .groupBy(*CITY)
+        .agg(
+            F.sum("homes").alias("systems"),
+            saving.alias("yearly_saving"),
+            F.max("median_price").alias("median_price"),
+            F.greatest(F.max("median_price") / saving, F.max("reached")).alias("payback_years"),
+        )
     )
 
 
