@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.missing import is_named
 from starmart.operators.aggregate import sum_or_zero
-from starmart.operators.combine import union_all, with_group_totals
+from starmart.operators.combine import with_group_totals
 from starmart.operators.components import connected_components, with_component
 from starmart.operators.spatial import COORDINATES, pairs_within
 from starmart.plans.places import count_by_zip, per_zip, with_place
@@ -66,7 +66,7 @@ def neighbourhood_activity(
     Copying each installer of a zip to all of that zip's neighbours would multiply the largest
     table by dozens. Instead a site's neighbours are held as a few 64-bit words, one bit per site.
     OR-ing the words of an installer's sites gives the sites it reaches, each once, and the set
-    bits are then counted per site.
+    bits are counted per word and position before they meet the zips.
     """
     zips = materialize(count_by_zip(installs, _with_site(zipcodes), "install_rows"))
     sites = zips.groupBy("site", *COORDINATES).agg(
@@ -84,15 +84,20 @@ def neighbourhood_activity(
         .distinct()
         .join(reach, "origin")
         .groupBy("installer_name", "word")
-        .agg(F.bit_or("reached").alias("reached"), F.lit(1).alias("installers"))
+        .agg(F.bit_or("reached").alias("reached"))
     )
-    counts = ("nearby_zips", "install_rows", "installers")
+    by_position = F.array([F.sum(F.getbit("reached", F.lit(bit))) for bit in range(64)])
+    per_word = installers.groupBy("word").agg(by_position.alias("installers"))
+    places = per_zip(zips.select("zip_code", "site", _word()))
+    counts = ("nearby_zips", "install_rows")
+    own_count = F.get("installers", F.col("site").bitwiseAND(63).cast("int"))
     return (
-        union_all([reach, installers])
-        .join(per_zip(zips.select("zip_code", _word(), _bit().alias("bit"))), "word")
-        .where(F.col("reached").bitwiseAND(F.col("bit")) != 0)
-        .groupBy("zip_code")
+        reach.join(places, "word")
+        .where(F.col("reached").bitwiseAND(_bit()) != 0)
+        .groupBy("zip_code", "site", "word")
         .agg(*[sum_or_zero(name).alias(name) for name in counts])
+        .join(per_word, "word", "left")
+        .select("zip_code", *counts, F.zeroifnull(own_count).alias("installers"))
     )
 
 

@@ -6,14 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.ranking import largest_first
-from starmart.runtime import materialize
+from starmart.runtime import broadcast_if_small, materialize
 
 JOIN_TYPES = ("outer", "inner", "left", "right")
 
-# Bounds the broadcast list of keys that a bridge join slices. Any further key joins unsliced.
-_MAX_SLICED_KEYS = 10_000
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Repeats stay, and a column that a frame lacks is null."""
@@ -67,13 +63,8 @@ def bridge_join(
     their content, so collapse exact copies first.
     """
     slices, one = F.col("_slices"), F.lit(1)
-    hot_keys = F.broadcast(
-        lines.groupBy(key)
-        .agg(F.ceil(F.count("*") / lines_per_slice).alias("_slices"))
-        .where(slices > 1)
-        .orderBy(largest_first("_slices", key))
-        .limit(_MAX_SLICED_KEYS)
-    )
+    counted = lines.groupBy(key).agg(F.ceil(F.count("*") / lines_per_slice).alias("_slices"))
+    hot_keys = broadcast_if_small(materialize(counted.where(slices > 1)))
     dealt = lines.join(hot_keys, key, "left").select(
         *lines.columns, F.pmod(F.xxhash64(*lines.columns), F.nvl(slices, one)).alias("_slice")
     )

@@ -4,7 +4,7 @@ The report functions take fact rows. ``write_reports`` gives them the loaded sta
 single queries compute only the sources, and the zips, that their report needs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import city_label
@@ -14,7 +14,7 @@ from starmart.operators.combine import union_all
 from starmart.operators.ranking import align_to_ranking, largest_first, restrict_to_top_k, top_k
 from starmart.plans.build import load_directly
 from starmart.plans.fact import merge_fact
-from starmart.plans.installs import PRIMARY_MANUFACTURER, primary_manufacturers
+from starmart.plans.installs import PRIMARY_MANUFACTURER, clean_reports, primary_manufacturers
 from starmart.plans.places import per_zip, with_place
 from starmart.plans.stages import Stages
 from starmart.runtime import materialize, scratch_folder
@@ -77,9 +77,19 @@ def top_cities(ranking: DataFrame) -> DataFrame:
     return ranking.where(F.col("rank") <= TOP_CITIES)
 
 
+def _in_cities(fact: DataFrame, zipcodes: DataFrame) -> tuple[DataFrame, Column]:
+    """Rows with their city, and how many fact rows each stands for.
+
+    That is one, unless ``fact`` has a row per zip and ``zipcodes`` tells each zip's ``fact_rows``.
+    """
+    if "fact_rows" in zipcodes.columns:
+        return with_place(fact, zipcodes, [*CITY, "fact_rows"]), F.col("fact_rows")
+    return with_place(fact, zipcodes), F.lit(1)
+
+
 def _city_means(fact: DataFrame, zipcodes: DataFrame, measure: str, name: str) -> DataFrame:
-    rows = with_place(fact.where(F.isnotnull(measure)), zipcodes)
-    return rows.groupBy(*CITY).agg(F.avg(measure).alias(name))
+    rows, weight = _in_cities(fact.where(F.isnotnull(measure)), zipcodes)
+    return rows.groupBy(*CITY).agg((F.sum(F.col(measure) * weight) / F.sum(weight)).alias(name))
 
 
 def city_bills(fact: DataFrame, zipcodes: DataFrame) -> DataFrame:
@@ -100,7 +110,8 @@ def city_manufacturers(votes: DataFrame, zipcodes: DataFrame) -> DataFrame:
     ``votes`` holds, for each fact row, the main manufacturer of that zip's main installer.
     """
     known = exclude_sentinel(votes, PRIMARY_MANUFACTURER).dropna(subset=PRIMARY_MANUFACTURER)
-    winners = group_mode(with_place(known, zipcodes), CITY, PRIMARY_MANUFACTURER, "winner")
+    rows, weight = _in_cities(known, zipcodes)
+    winners = group_mode(rows, CITY, PRIMARY_MANUFACTURER, "winner", weight)
     return winners.select(
         *CITY, city_label().alias("city_label"), F.col("winner").alias("module_manufacturer")
     )
@@ -147,13 +158,24 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
     return union_all(chart_rows(*report) for report in REPORT_MEASURES.items())
 
 
-def _focus_on_top_cities(stages: Stages) -> tuple[DataFrame, Stages]:
-    """The top cities, and stages for which only the zips of those cities are valid.
+def _focus_on_top_cities(stages: Stages) -> Stages:
+    """Stages for which only the zips of the top cities are valid, each with its ``fact_rows``.
 
-    The large sources are then cut down to these few zips at the scan, ahead of any shuffle.
+    The zips are stored once. The large sources are then cut down to them at the scan, ahead of any
+    shuffle. Five digits bound the zips that one city can list.
     """
-    cities = materialize(top_cities(city_ranking(stages.rooftops, stages.zipcodes)))
-    return cities, stages.within(restrict_to_top_k(stages.zipcodes, cities, CITY))
+    potential = F.sum("potential_installs").alias("potential_installs")
+    roofs = stages.rooftops.groupBy("zip_code").agg(potential, F.count("*").alias("fact_rows"))
+    one_zip = F.struct("zip_code", F.coalesce("fact_rows", F.lit(1)).alias("fact_rows"))
+    cities = (
+        stages.zipcodes.join(per_zip(roofs), "zip_code", "left")
+        .groupBy(*CITY)
+        .agg(potential, F.collect_list(one_zip).alias("zips"))
+        .dropna(subset="potential_installs")
+        .orderBy(largest_first("potential_installs", *CITY))
+        .limit(TOP_CITIES)
+    )
+    return stages.within(materialize(cities.dropna(subset=CITY).select(*CITY, F.inline("zips"))))
 
 
 def top_zips_by_installs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,33 +197,34 @@ def top_cities_by_kw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bill_in_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean yearly electricity bill in the ten cities with the most potential."""
-    _, top = _focus_on_top_cities(Stages.open(spark, data_dir))
-    return city_bills(merge_fact([top.bills, top.rooftops], "left"), top.zipcodes)
+    top = _focus_on_top_cities(Stages.open(spark, data_dir))
+    return city_bills(merge_fact([top.bills]), top.zipcodes)
 
 
 def income_in_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the zips' median incomes in the ten cities with the most potential."""
-    _, top = _focus_on_top_cities(Stages.open(spark, data_dir))
-    return city_incomes(merge_fact([top.census, top.rooftops], "left"), top.zipcodes)
+    top = _focus_on_top_cities(Stages.open(spark, data_dir))
+    return city_incomes(top.census, top.zipcodes)
 
 
 def manufacturer_in_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel maker that the leading installers use most in each of the ten top cities."""
     stages = Stages.open(spark, data_dir)
-    _, top = _focus_on_top_cities(stages)
+    top = _focus_on_top_cities(stages)
     leaders = materialize(group_modes(top.installs, ["zip_code"], ["installer_name"]))
-    their_installs = keep_valid_keys(stages.installs, per_zip(leaders), "installer_name")
-    votes = leaders.join(top.rooftops, "zip_code", "left").join(
-        primary_manufacturers(their_installs), "installer_name"
-    )
+    theirs = keep_valid_keys(stages.sources["raw_installs"], per_zip(leaders), "installer_name")
+    their_installs = clean_reports(theirs, stages.zipcodes, replace_markers=False)
+    votes = primary_manufacturers(their_installs).join(per_zip(leaders), "installer_name")
     return city_manufacturers(votes, top.zipcodes)
 
 
 def top_city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill and income beside the ten top cities, in rank order."""
-    cities, top = _focus_on_top_cities(Stages.open(spark, data_dir))
-    bills = city_bills(merge_fact([top.bills, top.rooftops], "left"), top.zipcodes)
-    incomes = city_incomes(merge_fact([top.census, top.rooftops], "left"), top.zipcodes)
+    stages = Stages.open(spark, data_dir)
+    top = _focus_on_top_cities(stages)
+    bills = city_bills(merge_fact([top.bills]), top.zipcodes)
+    incomes = city_incomes(top.census, top.zipcodes)
+    cities = top_cities(city_ranking(stages.rooftops, stages.zipcodes))
     labelled = cities.select("rank", *CITY, city_label().alias("city_label"), "potential_installs")
     return align_to_ranking(labelled, [bills, incomes.drop("income_rank")], CITY)
 

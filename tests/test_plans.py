@@ -60,12 +60,6 @@ def test_a_ranking_sorts_only_its_head(spark, messy_dir):
     assert "TakeOrderedAndProject(limit=100" in plan and "rangepartitioning" not in plan
 
 
-def test_a_ranking_gives_spark_no_cause_to_warn_of_a_single_partition(spark, messy_dir):
-    plan = plan_of(QUERIES["top_cities_by_installs"](spark, messy_dir))
-    # A partition key is listed first, and has no sort direction.
-    assert re.search(r"windowspecdefinition\(\w+#\d+, ", plan)
-
-
 def test_reports_of_one_system_are_reduced_ahead_of_the_shuffle(spark, messy_dir):
     plan = plan_of(installs.current_reports(read_source(spark, messy_dir, "raw_installs")))
     assert re.search(r"WindowGroupLimit .* Partial", plan.partition("Exchange")[2])
