@@ -4,8 +4,14 @@ A vector's code is the signs of its rotated direction, and its correction factor
 between the code and that direction. Another direction's inner product with the code, divided by
 the factor, estimates the cosine of the two without bias and with a known spread: Gao and Long,
 "RaBitQ" (2024). Only pairs whose confidence bound reaches the threshold are computed exactly.
+
+A group that exceeds one task is tiled. Where that would repeat each vector more often than hashing
+does, the group is first hashed into buckets by further sign bits, in so many bands that a similar
+pair is no likelier to be lost there than by the confidence bound. The work then grows little faster
+than the group. A pair belongs to the first band in which it shares a bucket.
 """
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,6 +34,9 @@ from starmart.llm.texts import binaries, flat_bytes
 from starmart.llm.vectors import as_matrix, is_finite, paired_products
 from starmart.runtime import broadcast_if_small, materialize
 
+_GROUP = ["group", "size"]
+_BUCKET = [*_GROUP, "band", "bucket"]
+_MOST_BITS = 40
 _ROWS_AT_ONCE = 256
 # Estimates are computed in single precision.
 _ROUNDING = 1e-4
@@ -82,11 +91,23 @@ class SignCodes:
         variance = np.maximum(factors**-2 - 1, 0) * (1 - cosine**2) / max(size - 1, 1)
         return self.deviations * np.sqrt(variance) + _ROUNDING
 
+    def bands(self, bits: int, cosine: float) -> int:
+        """The bands of so many sign ``bits`` that a pair at ``cosine`` needs to agree in one."""
+        agreement = (1 - math.acos(cosine) / math.pi) ** bits
+        return math.ceil(self.deviations**2 / -2 / math.log1p(-agreement)) if agreement < 1 else 1
+
+    def buckets(self, vectors: np.ndarray, bits: int, bands: int) -> list[np.ndarray]:
+        """For each of the first ``bands``, the signs of the vectors along its random directions."""
+        vectors, random = _rescaled(vectors), np.random.default_rng([self.seed, bits])
+        shape, values = (vectors.shape[1], bits), 1 << np.arange(bits)
+        return [(vectors @ random.normal(size=shape) > 0) @ values for _ in range(bands)]
+
 
 def _tile_links(tile: pa.Table, threshold: float, codes: SignCodes) -> pa.Table:
     vectors, factors = _rescaled(as_matrix(tile["vector"])), tile["factor"].to_numpy()
     squares, size = np.einsum("ij,ij->i", vectors, vectors), vectors.shape[1]
-    parts, low, high = tile["part"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
+    low, high, bits, band = (tile[name][0].as_py() for name in ("low", "high", "bits", "band"))
+    parts, earlier_buckets = tile["part"].to_numpy(), codes.buckets(vectors, bits, band)
     probing, coded = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
     directions = codes.directions(vectors).astype(np.float32)
     estimators = codes.estimators(tile["code"].combine_chunks(), factors, size)[coded]
@@ -99,12 +120,54 @@ def _tile_links(tile: pa.Table, threshold: float, codes: SignCodes) -> pa.Table:
         left, right = some[rows], coded[skipped + columns]
         once = (left < right) | (low != high)
         left, right = left[once], right[once]
+        for buckets in earlier_buckets:
+            owned = buckets[left] != buckets[right]
+            left, right = left[owned], right[owned]
         products = paired_products(vectors, vectors, left, right)
         linked = products / np.sqrt(squares[left] * squares[right]) >= threshold
         tally.add(left[linked], right[linked])
     return pa.Table.from_batches([tally.summary()])
 
 
+def _shared(rows: DataFrame, keys: list[str], values_per_part: int) -> DataFrame:
+    """The ``keys`` that several vectors have, with the ``parts`` that those vectors fill."""
+    parts = F.least(F.ceil(F.col("count") * F.col("size") / values_per_part), "count")
+    counts = rows.groupBy(keys).count().where("count > 1")
+    return materialize(counts.select(*keys, parts.alias("parts")))
+
+
+def _in_buckets(
+    originals: DataFrame, threshold: float, codes: SignCodes, values_per_part: int
+) -> DataFrame:
+    """Each vector once per bucket that it shares. With 0 ``bits``, a group is a single bucket."""
+    bands = [min(codes.bands(bits, threshold), 2**31 - 1) for bits in range(_MOST_BITS + 1)]
+    enough = F.least(F.ceil(F.log2("parts")), F.lit(_MOST_BITS)).cast("int")
+    is_cheaper = F.get(F.lit(bands), enough) < F.col("parts")
+    groups = _shared(originals, _GROUP, values_per_part)
+    groups = groups.withColumn("bits", F.when(is_cheaper, enough).otherwise(0))
+    rows = originals.join(broadcast_if_small(groups), _GROUP)
+    unhashed = rows.where("bits = 0").withColumns({"band": F.lit(0), "bucket": F.lit(0)})
+    if groups.where("bits > 0").isEmpty():
+        return unhashed
+
+    @F.arrow_udf("array<long>")
+    def buckets(vectors: pa.Array, bits: pa.Array) -> pa.Array:
+        kinds = np.column_stack([pc.list_value_length(vectors), bits])
+        counts = np.take(bands, kinds[:, 1])
+        bounds = bounds_of(counts)
+        found = np.empty(bounds[-1], np.int64)
+        for kind in np.unique(kinds, axis=0):
+            some = np.flatnonzero((kinds == kind).all(axis=1))
+            by_band = codes.buckets(as_matrix(vectors.take(some)), kind[1], bands[kind[1]])
+            found[ranges(bounds[some], counts[some])] = np.column_stack(by_band).ravel()
+        return pa.ListArray.from_arrays(bounds, found)
+
+    places = F.posexplode(buckets("vector", "bits")).alias("band", "bucket")
+    entries = materialize(rows.where("bits > 0").select("id", "bits", *_GROUP, places))
+    shared = broadcast_if_small(_shared(entries, _BUCKET, values_per_part))
+    return unhashed.unionByName(entries.join(shared, _BUCKET).drop(*_GROUP).join(originals, "id"))
+
+
 def cosine_classes(
     embeddings: DataFrame,
     threshold: float = 0.93,
@@ -124,8 +187,7 @@ def cosine_classes(
     left out, and rows that share a key are one vector, picked by a hash. Further columns are
     ignored, and an empty input gives an empty result.
 
-    Every pair of distinct vectors in a group is estimated, so the work grows with the square of a
-    group. It is spread over tiles of at most two parts of about ``values_per_part`` components.
+    A task holds at most two parts of about ``values_per_part`` components each.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -147,9 +209,6 @@ def cosine_classes(
 
     coded = originals_of(members).withColumns({"size": F.size("vector"), "coded": encode("vector")})
     originals = materialize(coded.select("*", "coded.*").drop("coded"))
-    parts = F.least(F.ceil(F.col("count") * F.col("size") / values_per_part), "count")
-    counts = originals.groupBy("group", "size").count().where("count > 1")
-    shared = materialize(counts.select("group", "size", parts.alias("parts")))
-    tiled = into_tiles(originals.drop("digest").join(broadcast_if_small(shared), ["group", "size"]))
-    summaries = tiled.groupBy("group", "size", "low", "high").applyInArrow(links, LINK_SUMMARY)
+    tiled = into_tiles(_in_buckets(originals.drop("digest"), threshold, codes, values_per_part))
+    summaries = tiled.groupBy(*_BUCKET, "low", "high").applyInArrow(links, LINK_SUMMARY)
     return classes_of(members, originals, summaries).withColumnRenamed("id", key)

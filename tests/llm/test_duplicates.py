@@ -120,6 +120,20 @@ def test_vectors_are_linked_as_by_brute_force(scattered_spark, values_per_part):
     assert_rows(found, vector_classes(rows, 0.93))
 
 
+def test_a_group_that_is_hashed_into_bands_loses_and_repeats_no_link(spark):
+    draw = np.random.default_rng(3)
+    bases = draw.normal(size=(1_000, 16))
+    copied = np.append(np.arange(1_000), np.zeros(150, int))
+    vectors = np.vstack([bases, bases[copied] + 0.37 * draw.normal(size=(len(copied), 16))])
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = np.argwhere(np.triu(directions @ directions.T >= 0.93, 1)).tolist()
+    rows = [(key, vector, 0) for key, vector in enumerate(vectors.tolist())]
+    source = frame(spark, [*rows, (-2, [1.0], 1), (-1, [2.0], 1)], EMBEDDINGS)
+    assert SignCodes().bands(6, 0.93) < len(rows) / 50
+    expected = classes(range(-2, len(rows)), [*links, (-2, -1)])
+    assert_rows(cosine_classes(source, values_per_part=50 * 16), expected)
+
+
 def test_estimates_are_unbiased_and_stay_within_their_bound():
     pair, errors = np.zeros((2, 64)), []
     pair[0, 0], pair[1, :2] = 1, (0.93, math.sqrt(1 - 0.93**2))
