@@ -3,9 +3,13 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder, which
 also holds the ``labels`` that the classifiers learn from. All but the last return the columns of
 ``documents``. Each result is stored in the shared folder, where it survives a lost executor.
+
+In every stage, texts of any length are read whole, a null text counts as empty, and no rows give no
+rows. Further columns, whatever their names, pass unchanged through all stages but the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm.jaccard import drop_near_copies, jaccard_classes
 from starmart.llm.quality import quality_score, train_quality
@@ -21,25 +25,38 @@ from starmart.runtime import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts."""
+    """Keep the documents that the quality classifier accepts.
+
+    Only the text decides, so repeated rows stay or go together. Without labels, all rows stay.
+    """
     model = train_quality(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality_score(model) >= QUALITY_THRESHOLD)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the toxicity classifier does not flag."""
+    """Keep the documents that the toxicity classifier does not flag.
+
+    Only the text decides, so repeated rows stay or go together. Without labels, all rows stay.
+    """
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity_score(model) < TOXICITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Blank texts and rows without an id always stay. Rows that share an id stay or go together.
+    """
     return drop_near_copies(docs, jaccard_classes(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or omit documents to balance the sources, and shuffle them. Repeats keep their id."""
-    return balance_sources(docs).select(*docs.columns)
+    """Repeat or omit documents to balance the sources, and shuffle them.
+
+    Repeats keep their id. Null is a source of its own, and a source without any text is left out.
+    """
+    wrapped = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
+    return balance_sources(wrapped).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
