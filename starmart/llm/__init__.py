@@ -1,7 +1,7 @@
 """Operators that turn web pages and raw text into training data for language models.
 
 Nothing else in the library depends on this package. Its code travels to the executors with each
-job, so they need numpy, pandas, pyarrow and tokenizers, but no copy of the library.
+job, so they need numpy, pandas, pyarrow, tokenizers and zstandard, but no copy of the library.
 """
 
 import sys

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starmart.llm import queries
+from starmart.llm.__main__ import main
 from starmart.llm.articles import article_texts
 from starmart.llm.markup import parse_blocks
 from starmart.runtime import materialize
@@ -127,6 +128,26 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     assert_rows(firsts, [(key,) for key, _ in mixed])
 
 
+def test_each_stage_takes_odd_rows_and_leaves_extra_columns_alone(spark, tmp_path):
+    builders.write_table(tmp_path / "labels.parquet", [], StructType.fromDDL(corpus.LABELS))
+    rows = [*enumerate(corpus.ODD_TEXTS), (None, "no id"), *[(20, "the same", "aa", "web")] * 2]
+    docs = builders.frame(spark, [*rows, (21, "the same")], corpus.DOCUMENTS)
+    docs = corpus.with_clashing_columns(docs).withColumns({"rate": F.lit(-1), "ids": F.lit(-1)})
+    results = [docs]
+    for _, stage in corpus_pipeline.STAGES:
+        results.append(materialize(stage(spark, results[-1], str(tmp_path))))
+    _, _, polite, unique, mixed, packed = results
+    assert_rows(polite, docs)
+    assert_rows(unique, docs.where("doc_id IS DISTINCT FROM 21"))
+    assert mixed.columns == docs.columns and set() < set(rows_of(mixed)) <= set(rows_of(unique))
+    assert_rows(packed.where("piece = 0").select("doc_id"), mixed.select("doc_id"))
+
+
+def test_a_query_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["mixed_documents", sample_dir, str(tmp_path / "mixed")])
+    assert_rows(spark.read.parquet(f"{tmp_path}/mixed"), queries.mixed_documents(spark, sample_dir))
+
+
 def test_everything_runs_on_empty_tables(spark, tmp_path):
     layouts = {"documents": corpus.DOCUMENTS, "labels": corpus.LABELS}
     for name, layout in (layouts | {"pages": PAGES, "embeddings": EMBEDDINGS}).items():
