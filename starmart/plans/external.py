@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from starmart.operators.clean import conform_schema
 from starmart.operators.combine import join_null_safe, union_all
 from starmart.operators.numbering import dense_surrogate_key
-from starmart.plans.places import census_select_list
+from starmart.plans.places import ROOFTOP_SELECT_LIST, census_select_list
 from starmart.runtime import materialize, run_together
 from starmart.schemas import IDENTITY_COLUMN, SOURCE_TABLES, STAR_TABLES, ZIP_COLUMNS, staged_schema
 from starmart.sources.database import (
@@ -20,11 +20,15 @@ from starmart.sources.database import (
     read_query,
     read_table,
 )
+from starmart.storage.folders import read_parquet
 from starmart.storage.warehouse import Warehouse
 
 # Zips, as text, are fetched in four ranges side by side.
 _ZIP_SPLIT_POINTS = ("25", "50", "75")
 
+# The sources of which a build needs only figures that the database can work out itself.
+_EXTRACTIONS = {"raw_census": census_select_list(), "raw_rooftops": ROOFTOP_SELECT_LIST}
+
 
 def extract_census(spark: SparkSession, database: Database, table: str) -> DataFrame:
     """The census figures of every ``geo_id``, selected and added up by the database itself."""
@@ -35,15 +39,18 @@ def extract_census(spark: SparkSession, database: Database, table: str) -> DataF
 def fetch_sources(
     spark: SparkSession, database: Database, tables: Mapping[str, str]
 ) -> dict[str, DataFrame]:
-    """Raw sources by name, each from the database table that ``tables`` gives for it.
+    """Sources for a build by name, each from the database table that ``tables`` gives for it.
 
-    The rows are stored, so a build asks the database once and sees one state of each table.
+    The database selects and adds up the census and rooftop figures, so only those travel. The rows
+    are stored, so a build asks the database once and sees one state of each table.
     """
 
     def fetch(source: str) -> DataFrame:
-        schema, zip_column = SOURCE_TABLES[source], ZIP_COLUMNS.get(source)
-        sql = f"SELECT {', '.join(schema.names)} FROM {tables[source]}"
+        declared, zip_column = SOURCE_TABLES[source], ZIP_COLUMNS.get(source)
+        select_list = _EXTRACTIONS.get(source, declared.names)
+        sql = f"SELECT {', '.join(select_list)} FROM {tables[source]}"
         rows = read_query(spark, database, sql, zip_column, _ZIP_SPLIT_POINTS if zip_column else ())
+        schema = read_parquet(spark, [], declared).selectExpr(*select_list).schema
         return materialize(conform_schema(rows, schema))
 
     return dict(zip(tables, run_together(spark, *[partial(fetch, source) for source in tables])))

@@ -33,6 +33,16 @@ CENSUS_FIGURES = {
     ],
 }
 
+# The rooftop extraction in plain SQL, which Spark or an external database can evaluate.
+ROOFTOP_SELECT_LIST = [
+    "region_name",
+    "percent_covered",
+    "percent_qualified",
+    "number_of_panels_total",
+    "kw_median",
+    "count_qualified - existing_installs_count AS potential_installs",
+]
+
 
 def per_zip(df: DataFrame) -> DataFrame:
     """Broadcast a frame that has at most one row per valid zip.
@@ -75,6 +85,12 @@ def census_select_list() -> list[str]:
     return ["geo_id", *sums]
 
 
+def _extracted(source: DataFrame, select_list: list[str]) -> DataFrame:
+    """The extraction of a source, unless the database that it came from has evaluated it."""
+    names = [expression.split()[-1] for expression in select_list]
+    return source if source.columns == names else source.selectExpr(*select_list)
+
+
 def valid_census(raw_census: DataFrame, zipcodes: DataFrame) -> DataFrame:
     """Census rows of valid zips, with ``geo_id`` as ``zip_code``."""
     return in_zips(raw_census.withColumnRenamed("geo_id", "zip_code"), zipcodes)
@@ -82,7 +98,7 @@ def valid_census(raw_census: DataFrame, zipcodes: DataFrame) -> DataFrame:
 
 def census_figures(raw_census: DataFrame, zipcodes: DataFrame) -> DataFrame:
     """Age, income, housing and mobility per valid zip. A sum with a null term is null."""
-    return valid_census(raw_census.selectExpr(*census_select_list()), zipcodes)
+    return valid_census(_extracted(raw_census, census_select_list()), zipcodes)
 
 
 def is_substantial() -> Column:
@@ -92,14 +108,8 @@ def is_substantial() -> Column:
 
 def rooftop_rows(raw_rooftops: DataFrame) -> DataFrame:
     """Every rooftop row with its ``potential_installs``: fit roofs minus roofs that have panels."""
-    return raw_rooftops.select(
-        F.col("region_name").alias("zip_code"),
-        "percent_covered",
-        "percent_qualified",
-        "number_of_panels_total",
-        "kw_median",
-        (F.col("count_qualified") - F.col("existing_installs_count")).alias("potential_installs"),
-    )
+    figures = _extracted(raw_rooftops, ROOFTOP_SELECT_LIST)
+    return figures.withColumnRenamed("region_name", "zip_code")
 
 
 def rooftop_figures(raw_rooftops: DataFrame, zipcodes: DataFrame) -> DataFrame:

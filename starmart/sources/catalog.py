@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from starmart.runtime import scratch_folder
 from starmart.schemas import SOURCE_TABLES
+from starmart.sources.database import Database, describe_columns
 from starmart.sources.tables import table_path
 from starmart.storage.folders import qualified_path
 
@@ -87,3 +88,11 @@ def list_columns(spark: SparkSession, database: str, tables: Iterable[str]) -> D
         for position, field in enumerate(spark.table(f"{database}.{table}").schema, start=1)
     ]
     return spark.createDataFrame(pa.Table.from_pylist(columns, _DICTIONARY))
+
+
+def list_remote_columns(
+    spark: SparkSession, database: Database, tables: Iterable[str]
+) -> DataFrame:
+    """``list_columns`` for tables of an external database, with that database's names of types."""
+    columns = [column for table in tables for column in describe_columns(spark, database, table)]
+    return spark.createDataFrame(pa.Table.from_pylist(columns, _DICTIONARY))

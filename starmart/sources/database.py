@@ -68,6 +68,37 @@ def _connection(spark: SparkSession, database: Database) -> Iterator:
         yield opened
 
 
+def _stored_name(about, name: str) -> str:
+    """An unquoted name as the database keeps it."""
+    if about.storesUpperCaseIdentifiers():
+        return name.upper()
+    return name.lower() if about.storesLowerCaseIdentifiers() else name
+
+
+def _locate(connection, table: str) -> tuple[None, str, str]:
+    """Catalog, schema and name of a table, as JDBC's metadata calls want them."""
+    schema, _, name = _stored_name(connection.getMetaData(), table).rpartition(".")
+    return None, schema or connection.getSchema(), name
+
+
+def describe_columns(spark: SparkSession, database: Database, table: str) -> Iterator[dict]:
+    """What the database's own catalog says about each column of a table. No row is read."""
+    with _connection(spark, database) as connection:
+        place = _locate(connection, table)
+        found = connection.getMetaData().getColumns(*place, "%")
+        while found.next():
+            # The name was taken as a pattern, in which an underscore matches any character.
+            if found.getString("TABLE_NAME") == place[-1]:
+                yield {
+                    "table_name": table.lower(),
+                    "column_name": found.getString("COLUMN_NAME").lower(),
+                    "position": found.getInt("ORDINAL_POSITION"),
+                    "data_type": found.getString("TYPE_NAME").lower(),
+                    "is_nullable": found.getString("IS_NULLABLE") != "NO",
+                    "description": found.getString("REMARKS") or None,
+                }
+
+
 def read_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
     """A table of the database. Spark asks only for the columns that are used."""
     properties = {"fetchsize": str(_ROWS_PER_TRIP), **database.properties}
@@ -91,8 +122,7 @@ def create_keyed_table(
     no_rows.write.jdbc(database.url, table, "overwrite" if replace else "ignore", properties)
     with _connection(spark, database) as connection:
         about = connection.getMetaData()
-        stored_name = table.upper() if about.storesUpperCaseIdentifiers() else table
-        if not about.getPrimaryKeys(None, connection.getSchema(), stored_name).next():
+        if not about.getPrimaryKeys(*_locate(connection, table)).next():
             quote = about.getIdentifierQuoteString()
             statement = f"ALTER TABLE {table} ADD PRIMARY KEY ({quote}{schema.names[0]}{quote})"
             connection.createStatement().executeUpdate(statement)

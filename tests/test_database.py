@@ -5,11 +5,13 @@ import uuid
 import pytest
 
 from starmart.cli import main
-from starmart.plans.external import publish
+from starmart.plans.external import fetch_sources, publish
+from starmart.plans.stages import Stages
 from starmart.queries import equivalent_sql
 from starmart.schemas import STAR_TABLES, staged_schema
+from starmart.sources.catalog import list_remote_columns
 from starmart.sources.database import Database, append_rows, read_query
-from starmart.sources.tables import read_source
+from starmart.sources.tables import Sources, read_source
 from starmart.storage.warehouse import Warehouse
 from tests.builders import frame, messy_sources, write_sources
 from tests.compare import assert_matches_sql, assert_rows
@@ -47,6 +49,22 @@ def test_appends_match_columns_by_name(spark, database):
     assert_rows(read_query(spark, database, "SELECT * FROM figures"), [*ROWS, ("z", 3, 4.0)])
 
 
+def test_the_columns_of_a_remote_table_are_listed(spark, database):
+    types = [("zip", 1, "varchar"), ("a", 2, "integer"), ("b", 3, "double")]
+    expected = [("figures", *column, True, None) for column in types]
+    assert_rows(list_remote_columns(spark, database, ["Figures", "f_gures"]), expected)
+
+
+def test_the_database_works_out_the_rooftop_figures(spark, database, messy_dir):
+    rooftops = read_source(spark, messy_dir, "raw_rooftops").dropna(subset="region_name")
+    writer = rooftops.toDF(*map(str.upper, rooftops.columns)).write
+    writer.option("createTableColumnTypes", "REGION_NAME VARCHAR(9)").jdbc(database.url, "roofs")
+    fetched = fetch_sources(spark, database, {"raw_rooftops": "roofs"})
+    assert "count_qualified" not in fetched["raw_rooftops"].columns
+    figures = Stages(Sources(spark, messy_dir, **fetched)).rooftops
+    assert_matches_sql(figures, equivalent_sql("rooftops_by_zip"), messy_dir)
+
+
 def test_a_build_from_a_database_is_published_back_to_it(spark, database, messy_dir, tmp_path):
     census = read_source(spark, messy_dir, "raw_census")
     writer = census.toDF(*map(str.upper, census.columns)).write
