@@ -6,6 +6,8 @@ text that is none of these. It is judged over all pages, so a page with a very s
 read in the same place as the others.
 """
 
+import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +24,12 @@ _NESTED_WORTH, _RECORD_WORTH = 0.5, 0.1
 # Relative to the core: how fresh any part of an article must be, and how large one beside the core.
 _FRESH_ENOUGH, _LARGE_ENOUGH = 0.55, 0.3
 _MOSTLY_LINKS = 0.7
+_LEAD_CHARACTERS = 100
+_PAGES_THAT_PROVE_A_CONSTANT = 5
+
+# Captions under which sites announce adverts and reader comments.
+_ADVERT = re.compile(r"\W*(?:ads?|advert(?:isement)?s?|sponsored(?: \w+)?)\W*", re.IGNORECASE)
+_COMMENTS = re.compile(r"(?:\w+ )?(?:comments|replies)[\W\d]*", re.IGNORECASE)
 
 
 @dataclass
@@ -29,7 +37,8 @@ class _Usage:
     """What one term holds over all pages, in characters and without the furniture inside it.
 
     ``fresh`` text is outside links and counts once however often it fills a slot. ``prose`` is the
-    fresh text, discounted for each container between it and this term.
+    fresh text, discounted for each container between it and this term. A slot's ``constants`` are
+    texts that it holds on every page, beside more text that varies.
     """
 
     pages: int
@@ -40,6 +49,7 @@ class _Usage:
     slots: int = 0
     short_fields: int = 0
     is_record: bool = False
+    constants: frozenset[str] = frozenset()
 
     @property
     def freshness(self) -> float:
@@ -53,16 +63,30 @@ def _walk(node: Node) -> Iterator[Node]:
         waiting.extend(reversed(node.children))
 
 
+def _is_captioned(element: Node, *captions: re.Pattern) -> bool:
+    """Whether an element, or its first child, opens with nothing but one of these captions."""
+    openings = [node for first in element.children[:1] for node in (first, *first.children[:1])]
+    short = [node.text for node in openings if len(node.text) < _FIELD_CHARACTERS]
+    return any(caption.fullmatch(text) for caption in captions for text in short)
+
+
+def _measure_slot(blocks: list[Node], page_of: dict[Node, Node], usage: _Usage) -> None:
+    usage.characters = sum(len(block.text) for block in blocks)
+    usage.linked = sum(block.linked for block in blocks)
+    usage.fresh = sum({block.text: len(block.text) - block.linked for block in blocks}.values())
+    usage.prose, usage.slots = usage.fresh, 1
+    if usage.characters < _FIELD_CHARACTERS * len(blocks):
+        usage.short_fields = len(blocks)
+    if usage.pages >= _PAGES_THAT_PROVE_A_CONSTANT and usage.freshness > _FRESH_ENOUGH:
+        holders = Counter(text for text, _ in {(block.text, page_of[block]) for block in blocks})
+        usage.constants = frozenset(text for text in holders if holders[text] == usage.pages)
+
+
 def _measure(term: Term, page_of: dict[Node, Node], usages: dict[Node, _Usage]) -> _Usage:
     """Work out the usage of a term and all inside it, and note it for each of their nodes."""
     usage = _Usage(len({page_of[node] for node in term.nodes}))
     if term.tag == TEXT:
-        usage.characters = sum(len(node.text) for node in term.nodes)
-        usage.linked = sum(node.linked for node in term.nodes)
-        usage.fresh = sum({node.text: len(node.text) - node.linked for node in term.nodes}.values())
-        usage.prose, usage.slots = usage.fresh, 1
-        if usage.characters < _FIELD_CHARACTERS * len(term.nodes):
-            usage.short_fields = len(term.nodes)
+        _measure_slot(term.nodes, page_of, usage)
     for child in term.children():
         inner = _measure(child, page_of, usages)
         if not child.furniture:
@@ -88,6 +112,7 @@ class _Reading:
         self._places = {node: place for place, node in enumerate(_walk(page))}
         self._parents = {child: node for node in self._places for child in node.children}
         self._titles = [node for node in self._places if node.tag == "h1" and node.children]
+        self._above_titles = set().union(*map(self._lineage, self._titles))
         self._trusted = self._around_article()
 
     def _lineage(self, node: Node) -> list[Node]:
@@ -104,10 +129,11 @@ class _Reading:
 
         def holds_article(node: Node) -> bool:
             doubtful = node.furniture and node.tag not in ("header", "nav")
-            return node.tag == "article" or doubtful and 2 * unlinked(node) > unlinked(self._page)
+            return node.tag == "article" or doubtful and 2 * unlinked(node) > whole_page
 
+        whole_page = unlinked(self._page)
         holders = [node for node in self._places if node.tag == "main"]
-        holders += [n for title in self._titles for n in self._lineage(title) if holds_article(n)]
+        holders += filter(holds_article, self._above_titles)
         return {node for holder in holders for node in self._lineage(holder)}
 
     def _is_furniture(self, node: Node) -> bool:
@@ -116,7 +142,8 @@ class _Reading:
     def _containers(self, node: Node, worth: float = 1.0) -> Iterator[tuple[float, Node]]:
         """The elements that could be the core, each with the prose that its term has per page."""
         usage = self._usages[node]
-        worth *= _RECORD_WORTH if usage.is_record else 1
+        is_discussion = node not in self._above_titles and _is_captioned(node, _COMMENTS)
+        worth *= _RECORD_WORTH if usage.is_record or is_discussion else 1
         if node.tag == "article" and node in self._trusted:
             worth /= _RECORD_WORTH
         if node.tag not in _PROSE_TAGS:
@@ -125,15 +152,18 @@ class _Reading:
             if child.tag != TEXT and not self._is_furniture(child):
                 yield from self._containers(child, worth)
 
-    def _headline(self, cores: list[Node], least_freshness: float) -> Node | None:
-        """The last main heading before the core, unless it is the site's or the core has one."""
-        if any(not set(cores).isdisjoint(self._lineage(title)) for title in self._titles):
-            return None
-        for title in reversed(self._titles):
+    def _headline(self, core: Node, least_freshness: float) -> Node | None:
+        """The main heading in the core, or else the one before it. The site's name never varies."""
+        inside = [title for title in self._titles if core in self._lineage(title)]
+        before = [title for title in self._titles if self._places[title] < self._places[core]]
+        siblings = self._parents[core].children if core is not self._page else [core]
+        lesser = [node for node in siblings[: siblings.index(core)] if node.tag == "h2"]
+        for title in [*inside, *reversed(before), *lesser[-1:]]:
             usage = self._usages[title]
-            varies = usage.freshness > least_freshness
-            credible = usage.pages > 1 or not any(map(self._is_furniture, self._lineage(title)))
-            if self._places[title] < self._places[cores[0]] and varies and credible:
+            around = [node.label for node in self._lineage(title) if self._is_furniture(node)]
+            proven = usage.pages > 1 or title in inside and core is not self._page
+            credible = all(proven and "header" in label.lower() for label in around)
+            if credible and usage.freshness > least_freshness:
                 return title
         return None
 
@@ -143,7 +173,7 @@ class _Reading:
         core = self._usages[max(containers, key=lambda scored: scored[0])[1]]
         cores = [node for _, node in containers if self._usages[node] is core]
         least_freshness = _FRESH_ENOUGH * core.freshness
-        headline = self._headline(cores, least_freshness)
+        headline = self._headline(cores[0], least_freshness)
         anchors = {headline, *cores} - {None}
         lineages = [self._lineage(node) for node in anchors]
         on_path, shared = set().union(*lineages), set(lineages[0]).intersection(*lineages)
@@ -154,14 +184,19 @@ class _Reading:
 
         def belongs(node: Node, enclosed: bool) -> bool:
             usage = self._usages[node]
-            if self._is_furniture(node) or usage.is_record:
+            if self._is_furniture(node) or usage.is_record or node.text in usage.constants:
+                return False
+            if node.label not in _PLAIN_LABELS and _is_captioned(node, _ADVERT, _COMMENTS):
                 return False
             if node.tag in ("ul", "ol") and usage.linked > _MOSTLY_LINKS * usage.characters:
                 return False
             if enclosed:
                 return node.label in _PLAIN_LABELS or usage.freshness > least_freshness
-            large = usage.prose / usage.pages > _LARGE_ENOUGH * core.prose / core.pages
-            substantial = large or node.tag in _PROSE_TAGS or node.label in ("table", "tr", "thead")
+            enough = _LARGE_ENOUGH * core.prose / core.pages
+            if self._places[node] < self._places[cores[0]]:
+                enough = min(enough, _LEAD_CHARACTERS)
+            is_text = node.tag in _PROSE_TAGS or node.label in ("table", "tr", "thead")
+            substantial = is_text or usage.prose / usage.pages > enough
             in_reach = first <= self._places[node] <= last
             return in_reach and substantial and usage.freshness > least_freshness
 

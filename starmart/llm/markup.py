@@ -1,7 +1,8 @@
 """The token stream of a web page, nested into blocks.
 
 Inline markup dissolves into the text around it, and end tags that HTML lets authors omit are
-supplied. Scripts, styles, comments and form controls leave nothing behind.
+supplied. One line break is white space, and two in a row end a block. Scripts, styles, comments and
+form controls leave nothing behind.
 """
 
 import html
@@ -54,7 +55,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_CONTENT = re.compile(
-    r"(?:^|[-_])(?:has|with|no|tag|category)[-_]|(?:article|entry|post|story)[-_]*[Hh]eader"
+    r"(?:^|[-_])(?:has|with|no|tag|category)[-_]|[-_](?:layout|free|enabled)$"
+    r"|(?:article|entry|post|story)[-_]*[Hh]eader"
 )
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -94,6 +96,7 @@ class _Page:
         self.root = Node("body", "body")
         self._open, self._tags = [self.root], [self.root.tag]
         self._pieces, self._linked, self._in_link = [], 0, False
+        self._after_break = False
         # The inline element whose content is being skipped, once for each level of its nesting.
         self._silenced = []
 
@@ -101,6 +104,7 @@ class _Page:
         if piece and not self._silenced:
             self._pieces.append(html.unescape(piece))
             self._linked += self._in_link * len(self._pieces[-1])
+            self._after_break &= piece.isspace()
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -115,10 +119,11 @@ class _Page:
             self._silenced += [tag] * (tag == self._silenced[0] or tag in _BLOCK_TAGS)
         elif tag in _BLOCK_TAGS:
             self._start_block(tag, attributes)
+        elif tag == "hr" or tag == "br" and self._after_break:
+            self.end_block()
         elif tag == "br":
             self.text(" ")
-        elif tag == "hr":
-            self.end_block()
+            self._after_break = True
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif not attributes.endswith("/") and self._is_silent(tag, attributes):

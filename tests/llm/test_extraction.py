@@ -65,6 +65,19 @@ OPAQUE_SITES = {
         '<p class="t">{}</p>',
         "",
     ),
+    "lead and captions": (
+        """<div class="k"><h1>The Site</h1>{menu}</div><div class="m"><h2>{title}</h2>
+        <div class="l">{start}</div><div class="b"><div class="c"><small>Advertisement</small>
+        <p>{advert}</p></div>{rest}</div><div class="q"><h3>9 Replies</h3>{comments}</div></div>""",
+        "<p>{}</p>",
+        "<p><b>{}</b> {}</p>",
+    ),
+    "line breaks": (
+        """<header>{menu}</header><div class="n"><header><h1>{title}</h1></header>{start}{rest}
+        <div class="o"><a href="/buy">{advert}</a></div></div>""",
+        "{}<br> <br/>",
+        "",
+    ),
 }
 
 
@@ -126,6 +139,12 @@ def test_a_page_that_is_alone_on_its_host(site):
         assert article_texts([parse_blocks(html)]) == [expected]
 
 
+def test_a_paragraph_that_every_page_has_is_part_of_the_template():
+    pick, site = random.Random(5), ("<h1>{title}</h1>{start}{rest}<p>{notice}", "<p>{}", "")
+    markup, expected = zip(*[made_page(pick, site) for _ in range(8)])
+    assert article_texts(list(map(parse_blocks, markup))) == list(expected)
+
+
 def test_a_host_with_several_templates_and_many_near_copies():
     pick = random.Random(3)
     pages = [made_page(pick, site) for site in [*(NAMED_SITES | OPAQUE_SITES).values()] * 8]
