@@ -64,10 +64,11 @@ def _walk(node: Node) -> Iterator[Node]:
 
 
 def _is_captioned(element: Node, *captions: re.Pattern) -> bool:
-    """Whether an element, or its first child, opens with nothing but one of these captions."""
-    openings = [node for first in element.children[:1] for node in (first, *first.children[:1])]
-    short = [node.text for node in openings if len(node.text) < _FIELD_CHARACTERS]
-    return any(caption.fullmatch(text) for caption in captions for text in short)
+    """Whether the first child of an element is nothing but one of these captions."""
+    first = next(iter(element.children), element)
+    while len(first.children) == 1:
+        first = first.children[0]
+    return len(first.text) < _FIELD_CHARACTERS and any(c.fullmatch(first.text) for c in captions)
 
 
 def _measure_slot(blocks: list[Node], page_of: dict[Node, Node], usage: _Usage) -> None:
