@@ -7,12 +7,14 @@ and n-grams by their hash into shards:
 2. Each shard adds those counts up and answers every block with the totals that it asked for.
 3. Each block builds the part of the automaton that its texts can reach, and traverses it.
 
-A block names each n-gram once, so even the most frequent one makes no shard hot.
+A block names each n-gram once, so even the most frequent one makes no shard hot. With very many
+blocks, each would have only a few n-grams for any one shard. *Relays* then merge the requests of
+several blocks for a range of shards, ask on their behalf and hand the answers back.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -40,6 +42,8 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double"
 # A fingerprint has this many bits more than it takes to number the corpus's n-grams.
 _SPARE_BITS = 19
 _WORD_FLAG = np.uint64(1 << 63)
+# The leading bits of a fingerprint, which choose its shard.
+_PLACE_BITS = 31
 _WORDS_HELD = 4_000_000
 
 
@@ -62,20 +66,24 @@ class _Layout:
         return np.concatenate([words | _WORD_FLAG, *(hashes >> dropped for hashes in phrases)])
 
     def request(self, rows: pa.Table) -> pa.Table:
-        """A block's fingerprints in ascending order, as gaps, and its counts; a row per shard."""
+        """The `packets` of a block."""
         block = self.block(rows)
         keys, counts = self.fingerprints(block), np.concatenate(block.counts)
         del block
         order = keys.argsort()
         keys, counts = keys[order], counts[order]
+        return self.packets(rows["block"][0], keys, counts)
+
+    def packets(self, sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Ascending fingerprints, as gaps, and their counts, in one row per shard."""
         phrases, words = np.split(keys, [np.searchsorted(keys, _WORD_FLAG)])
-        place = np.concatenate([phrases / 2.0**self.phrase_bits, words / float(_WORD_FLAG)])
-        shards = (place * self.shards).astype(np.int64)
+        places = [phrases >> self.phrase_bits - _PLACE_BITS, words >> 63 - _PLACE_BITS]
+        shards = np.concatenate(places).view(np.int64) * self.shards >> _PLACE_BITS
         starts = np.flatnonzero(starts_of_runs(shards))
         gaps, bounds = np.diff(keys, prepend=np.uint64(0)), np.append(starts, len(keys))
         gaps[starts] = keys[starts]
         columns = {
-            "block": pa.repeat(rows["block"][0], len(starts)),
+            "block": pa.repeat(sender, len(starts)),
             "shard": shards[starts],
             "gaps": pack_numbers(gaps, bounds),
             "counts": pack_counts(counts, bounds),
@@ -90,14 +98,43 @@ class _Layout:
         return np.split(counts, np.cumsum([len(hashes) for hashes in block.hashes[:-1]], dtype=int))
 
 
-def _reply(requests: pa.Table) -> pa.Table:
-    """Replace each block's own counts by their sums over all blocks."""
-    gaps, bounds = unpack_numbers(requests["gaps"].combine_chunks())
-    gaps[bounds[1:-1]] -= reduce_runs(gaps, bounds)[:-1]
-    ngrams, _ = pd.factorize(np.cumsum(gaps, out=gaps))
-    totals = np.bincount(ngrams, unpack_counts(requests["counts"]))
-    addressed = requests.select(["block", "shard"])
-    return addressed.append_column("counts", pack_counts(totals[ngrams], bounds))
+class _Merged:
+    """Packets for one shard: their distinct fingerprints, and the sums of their counts."""
+
+    def __init__(self, requests: pa.Table, in_order: bool):
+        gaps, self._bounds = unpack_numbers(requests["gaps"].combine_chunks())
+        gaps[self._bounds[1:-1]] -= reduce_runs(gaps, self._bounds)[:-1]
+        self._uses, self.keys = pd.factorize(np.cumsum(gaps, out=gaps), sort=in_order)
+        self.counts = np.bincount(self._uses, unpack_counts(requests["counts"]))
+        self._senders = requests.select(["block", "shard"])
+
+    def replies(self, totals: np.ndarray) -> pa.Table:
+        """For each packet, the ``totals`` of the fingerprints that it named."""
+        return self._senders.append_column("counts", pack_counts(totals[self._uses], self._bounds))
+
+
+def _answered(requests: DataFrame, layout: _Layout, fan_out: int, relay_tiers: int) -> DataFrame:
+    """For each packet, the counts of its n-grams in the whole corpus."""
+    finer = replace(layout, shards=layout.shards * fan_out)
+
+    def answer(packets: pa.Table) -> pa.Table:
+        merged = _Merged(packets, in_order=False)
+        return merged.replies(merged.counts)
+
+    def forward(packets: pa.Table) -> pa.Table:
+        merged = _Merged(packets, in_order=True)
+        return finer.packets(packets["relay"][0], merged.keys, merged.counts)
+
+    def hand_back(packets: pa.Table, replies: pa.Table) -> pa.Table:
+        totals = unpack_counts(replies.sort_by("shard")["counts"])
+        return _Merged(packets, in_order=True).replies(totals)
+
+    if not relay_tiers:
+        return requests.groupBy("shard").applyInArrow(answer, _REPLY)
+    relays = requests.withColumn("relay", F.expr(f"block div {fan_out}")).groupBy("relay", "shard")
+    answers = _answered(relays.applyInArrow(forward, _REQUEST), finer, fan_out, relay_tiers - 1)
+    by_relay = answers.withColumn("range", F.expr(f"shard div {fan_out}")).groupBy("block", "range")
+    return relays.cogroup(by_relay).applyInArrow(hand_back, _REPLY)
 
 
 def _word_totals(texts: DataFrame) -> tuple[int, int]:
@@ -130,6 +167,7 @@ def score_texts(
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = 6 << 20,
+    max_fan_out: int = 8192,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -146,6 +184,7 @@ def score_texts(
     the corpus, so that at most one in 500,000 is mistaken for another.
 
     A task holds one block of about ``block_bytes`` of text, and needs some 30 times that in memory.
+    It sends to at most ``max_fan_out`` shards of each kind. Neither setting changes the result.
     """
     rows = docs.select(
         F.col(key).alias("key"),
@@ -155,7 +194,9 @@ def score_texts(
     train_tokens, vocabulary = _word_totals(rows.where(~F.col("held_out")))
     blocks = math.ceil((rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
     phrase_bits = max((train_tokens * (order - 1)).bit_length(), 24) + _SPARE_BITS
-    layout = _Layout(order, blocks, min(phrase_bits, 63))
+    hops = max(math.ceil(math.log(blocks, max_fan_out)), 1)
+    fan_out = math.ceil(blocks ** (1 / hops))
+    layout = _Layout(order, fan_out, min(phrase_bits, 63))
 
     def request(block_rows: pa.Table) -> pa.Table:
         return layout.request(block_rows)
@@ -178,7 +219,7 @@ def score_texts(
         return pa.table(columns)
 
     by_block = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), blocks)).groupBy("block")
-    replies = by_block.applyInArrow(request, _REQUEST).groupBy("shard").applyInArrow(_reply, _REPLY)
+    replies = _answered(by_block.applyInArrow(request, _REQUEST), layout, fan_out, hops - 1)
     schema = StructType([*rows.drop("text").schema.toNullable(), *StructType.fromDDL(_SCORES)])
     return (
         by_block.cogroup(replies.groupBy("block"))

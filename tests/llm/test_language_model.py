@@ -48,15 +48,18 @@ def expected_scores(rows: list[tuple], order: int) -> list[tuple]:
     return [scored(*row) for row in rows]
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 10**5), (2, 10**7), (3, 10**5), (5, 10**5)])
-def test_scores_do_not_depend_on_blocks(scattered_spark, order, block_bytes):
+@pytest.mark.parametrize(
+    ("order", "block_bytes", "max_fan_out"),
+    [(1, 10**5, 99), (2, 10**7, 99), (3, 10**5, 99), (3, 50_000, 3), (5, 10**5, 4)],
+)
+def test_scores_do_not_depend_on_blocks(scattered_spark, order, block_bytes, max_fan_out):
     pick = random.Random(order)
     texts = [corpus.prose(pick, pick.randint(1, 30), ["a", "b", "É"]) for _ in range(60)]
     texts += [*corpus.ODD_TEXTS, *corpus.ODD_TEXTS[:3], "A\x0bb\x1ca\N{NO-BREAK SPACE}b"]
     rows = [(key, text, pick.choice([False, False, True, None])) for key, text in enumerate(texts)]
     rows += [*rows[:5], (None, "a b never seen", True)]
     docs = corpus.with_clashing_columns(frame(scattered_spark, rows, ROWS))
-    scored = score_texts(docs, F.col("apart"), order, block_bytes=block_bytes)
+    scored = score_texts(docs, F.col("apart"), order, Smoothing(), block_bytes, max_fan_out)
     assert_rows(scored, expected_scores(rows, order))
 
 
