@@ -97,7 +97,7 @@ class _Page:
         self._open, self._tags = [self.root], [self.root.tag]
         self._pieces, self._linked, self._in_link = [], 0, False
         self._after_break = False
-        # The inline element whose content is being skipped, once for each level of its nesting.
+        # The inline element whose content is being skipped, and the elements open inside it.
         self._silenced = []
 
     def text(self, piece: str) -> None:
@@ -116,7 +116,9 @@ class _Page:
         if tag in _IGNORED_TAGS:
             return
         if self._silenced:
-            self._silenced += [tag] * (tag == self._silenced[0] or tag in _BLOCK_TAGS)
+            nests = tag == self._silenced[0] or tag in _BLOCK_TAGS
+            if nests and len(self._silenced) < _MAX_DEPTH:
+                self._silenced.append(tag)
         elif tag in _BLOCK_TAGS:
             self._start_block(tag, attributes)
         elif tag == "hr" or tag == "br" and self._after_break:

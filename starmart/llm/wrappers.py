@@ -25,19 +25,20 @@ class Term:
     def __init__(self, node: Node):
         self.tag, self.label, self.furniture = node.tag, node.label, node.furniture
         self.nodes = [node]
-        self.body = _folded([Group([Term(child)]) for child in node.children])
+        self.body = _folded([Group({term.role: term}) for term in map(Term, node.children)])
         self.anonymous = node.label in ("div", "td")
         self.role = (node.label, self.body[0].role if self.anonymous and self.body else None)
 
     def absorb(self, other: "Term") -> None:
         """Generalise this term until it also matches all that ``other`` matches."""
-        self.nodes += other.nodes
+        fewer, self.nodes = sorted([other.nodes, self.nodes], key=len)
+        self.nodes += fewer
         if self.body or other.body:
             self.body = _aligned(self.body, other.body)
 
     def children(self) -> Iterator["Term"]:
         """The terms directly inside this one."""
-        return (member for group in self.body for member in group.members)
+        return (member for group in self.body for member in group.members.values())
 
     def __str__(self) -> str:
         inside = "".join(map(str, self.body))
@@ -46,39 +47,32 @@ class Term:
 
 @dataclass(eq=False)
 class Group:
-    """A single term, or several that repeat together and of which a turn may lack any."""
+    """A single term, or several by role that repeat together and of which a turn may lack any."""
 
-    members: list[Term]
+    members: dict[tuple, Term]
     optional: bool = False
     repeated: bool = False
 
     @property
     def role(self) -> tuple:
         """What the group is aligned by."""
-        return self.members[0].role
+        return next(iter(self.members))
 
     def take_members(self, other: "Group") -> None:
         """Merge each member of ``other`` into the one with its role, or else add it."""
-        for term in other.members:
-            for member in self.members:
-                if member.role == term.role:
-                    member.absorb(term)
-                    break
-            else:
-                self.members.append(term)
+        for role, term in other.members.items():
+            if self.members.setdefault(role, term) is not term:
+                self.members[role].absorb(term)
 
     def recurs_in(self, other: "Group") -> bool:
         """Whether both hold the same thing. Anonymous containers need a mismatch to show that."""
         varies = self.optional or self.repeated or other.optional or other.repeated
-        return any(
-            mine.role == theirs.role and (varies or not mine.anonymous)
-            for mine in self.members
-            for theirs in other.members
-        )
+        shared = self.members.keys() & other.members.keys()
+        return any(varies or not self.members[role].anonymous for role in shared)
 
     def __str__(self) -> str:
         several = len(self.members) > 1
-        turn = "".join(f"({member})?" if several else str(member) for member in self.members)
+        turn = "".join(f"({term})?" if several else str(term) for term in self.members.values())
         if self.repeated:
             return f"({turn})*" if self.optional else f"({turn})+"
         return f"({turn})?" if self.optional else turn
