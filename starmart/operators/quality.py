@@ -7,7 +7,7 @@ an error, so a caller can stack many checks and then decide what to do.
 import logging
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from starmart.functions.zips import has_length
@@ -81,14 +81,12 @@ def flagged_cells(
     return df.unpivot(key, list(columns), "column_name", "value").where(is_wrong(F.col("value")))
 
 
-def log_findings(stored: DataFrame, what: str, folder: str, shown: int = 20) -> int:
-    """Log how many findings are stored in ``folder``, with the first of them; return the number."""
-    first = stored.orderBy(stored.columns).take(shown)
-    found = len(first) if len(first) < shown else stored.count()
+def log_findings(stored: DataFrame, found: int, what: str, folder: str, shown: int = 20) -> None:
+    """Log that ``found`` findings are stored in ``folder``, and show the first of them."""
     if found:
+        first = stored.orderBy(stored.columns).take(shown)
         listed = "".join(f"\n  {row.asDict()}" for row in first) + "\n  ..." * (found > shown)
         log.warning("%s: %d, all listed in %s%s", what, found, folder, listed)
-    return found
 
 
 def report_findings(findings: DataFrame, what: str, folder: str | None = None) -> DataFrame:
@@ -96,9 +94,9 @@ def report_findings(findings: DataFrame, what: str, folder: str | None = None) -
 
     By default the folder lies in the shared scratch space.
     """
-    spark = findings.sparkSession
+    spark, written = findings.sparkSession, Observation()
     folder = folder or scratch_folder(spark, "findings")
-    findings.write.parquet(folder)
+    findings.observe(written, F.count("*").alias("rows")).write.parquet(folder)
     stored = spark.read.schema(findings.schema).parquet(folder)
-    log_findings(stored, what, folder)
+    log_findings(stored, written.get["rows"], what, folder)
     return stored

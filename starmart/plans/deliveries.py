@@ -147,7 +147,7 @@ def land(records: DataFrame, folder: str, what: str) -> Landed:
         accepted(stored.where(F.col("outcome") == "accepted").drop("outcome")),
         rejected(stored.where(F.col("outcome") == "rejected")),
     )
-    log_findings(landed.rejects, what, f"{folder}/outcome=rejected")
+    log_findings(landed.rejects, landed.rejects.count(), what, f"{folder}/outcome=rejected")
     return landed
 
 
