@@ -23,18 +23,18 @@ _FIRST_CANDIDATES, _CANDIDATES_AT_ONCE = 32, 512
 # Bounds are loosened by this share of the squared lengths, so rounding never prunes a match.
 _ROUNDING = 1e-9
 
-# A score, from the squared distance of two vectors and the sum of their squared lengths.
+# A score, from the inner product of two vectors and the sum of their squared lengths.
 Metric = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def inner_product(distances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def inner_product(products: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Score a pair by its inner product."""
-    return (lengths - distances) / 2
+    return products
 
 
-def nearness(distances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def nearness(products: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Score a pair by its negated squared Euclidean distance."""
-    return -distances
+    return 2 * products - lengths
 
 
 def segment_statistics(vectors: np.ndarray, width: int) -> np.ndarray:
@@ -75,7 +75,7 @@ def _survivors(
     columns = np.arange(len(candidates.ids))
     for asked, offered in zip(queries.levels, candidates.levels):
         floors = lengths * (1 - _ROUNDING) - 2 * asked @ offered[columns].T
-        alive &= metric(floors, lengths) > to_beat[:, None]
+        alive &= metric((lengths - floors) / 2, lengths) > to_beat[:, None]
         if not (needed := alive.any(axis=0)).all():
             alive, lengths, columns = alive[:, needed], lengths[:, needed], columns[needed]
     rows, places = np.nonzero(alive)
@@ -90,7 +90,7 @@ def _best_matches(queries: _Block, blocks: list[_Block], k: int, metric: Metric)
         rows, columns = _survivors(queries, candidates, best_scores[:, -1], metric)
         lengths = queries.squares[rows] + candidates.squares[columns]
         products = paired_products(queries.vectors, candidates.vectors, rows, columns)
-        scores = metric(lengths - 2 * products, lengths)
+        scores = metric(products, lengths)
         better = scores > best_scores[rows, -1]
         rows = np.append(np.repeat(np.arange(count), k), rows[better])
         scores = np.append(best_scores, scores[better])
@@ -136,8 +136,8 @@ def top_matches(
     """Each query's ``k`` candidates with the highest score, or all if there are fewer.
 
     Returns ``query_id``, ``rank`` (from 1), the candidate's integer ``key`` and its ``score``. Ties
-    go to the smaller key, and a query never matches its own key. Scores are doubles, and exact for
-    whole components whose squares add up to less than 2 ** 51.
+    go to the smaller key, and a query never matches its own key. Scores are doubles. For whole
+    components they are exact while the sums behind them stay below 2 ** 53.
 
     A row takes no part if its key is null, or if its vector is null, empty or holds a null or
     non-finite component. Vectors of different lengths are not compared. Of rows that share a key,

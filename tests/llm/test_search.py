@@ -56,6 +56,11 @@ def test_matches_with_many_ties_and_odd_vectors(scattered_spark, metric, values_
     assert_rows(found, best_by_brute_force(vectors, set(queries), 5, SCORES[metric]))
 
 
+def test_a_huge_component_does_not_blur_a_small_score(spark):
+    vectors = frame(spark, [(1, [1e12, 1.0]), (2, [0.0, 3.0]), (3, [0.0, 4.0])], VECTORS)
+    assert_rows(top_matches(vectors.where("vec_id = 1"), vectors), [(1, 1, 3, 4.0), (1, 2, 2, 3.0)])
+
+
 def test_an_empty_side_gives_no_matches(spark):
     some, none = frame(spark, [(1, [1.0]), (2, [2.0])], VECTORS), frame(spark, [], VECTORS)
     assert_rows(top_matches(some, none), [])
