@@ -141,10 +141,13 @@ def train_languages(
     labelled = docs.select(named, whole_text(text).alias("text"))
     counts = materialize(_gram_counts(labelled.where(F.col("language").isNotNull()), order))
     share = max_grams // max(counts.select("language").distinct().count(), 1)
-    # A shorter form is at least as frequent as its gram and has a smaller key, so it ranks first.
-    by_count = Window.partitionBy("language").orderBy(F.desc("count"), "gram")
-    kept = counts.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= share)
-    gathered, trees = kept.drop("rank").toArrow(), {}
+    # Equally frequent grams stay or go together. No gram then outlives its shorter forms, and the
+    # window sees one row per distinct count instead of one per gram.
+    by_count = Window.partitionBy("language").orderBy(F.desc("count"))
+    tiers = counts.groupBy("language", "count").agg(F.count("*").alias("grams"))
+    kept = tiers.withColumn("grams", F.sum("grams").over(by_count)).where(F.col("grams") <= share)
+    gathered = counts.join(F.broadcast(kept), ["language", "count"], "left_semi").toArrow()
+    trees = {}
     for name in sorted(gathered["language"].unique().to_pylist()):
         own = gathered.filter(pc.equal(gathered["language"], name)).sort_by("gram")
         trees[name] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
