@@ -23,12 +23,24 @@ from starmart.llm.queries import (
 from starmart.llm.toxicity import toxicity_score, train_toxicity
 from starmart.runtime import materialize
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """From now on, send texts to Python in small batches, unless the session has chosen a size.
+
+    Executors keep the buffers of their largest batch, which would add up over the stages.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts.
 
     Only the text decides, so repeated rows stay or go together. Without labels, all rows stay.
     """
+    _use_small_batches(spark)
     model = train_quality(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality_score(model) >= QUALITY_THRESHOLD)
 
@@ -38,6 +50,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Only the text decides, so repeated rows stay or go together. Without labels, all rows stay.
     """
+    _use_small_batches(spark)
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity_score(model) < TOXICITY_THRESHOLD)
 
@@ -47,6 +60,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Blank texts and rows without an id always stay. Rows that share an id stay or go together.
     """
+    _use_small_batches(spark)
     return drop_near_copies(docs, jaccard_classes(docs))
 
 
@@ -61,6 +75,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each row, repeats included, its place in a training sequence."""
+    _use_small_batches(spark)
     return pack_documents(docs)
 
 
