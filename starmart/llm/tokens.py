@@ -1,5 +1,6 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -17,11 +18,17 @@ from starmart.llm.texts import binaries, chunks, whole_text
 TOKEN_ID = np.dtype("<u4")
 
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
-_BATCH_BYTES = 4 << 20
-_REMEMBERED_BYTES = 64 << 20
+_BATCH_BYTES = 2 << 20
+_REMEMBERED_BYTES = 48 << 20
 _SPACING_PROBE = " It's a  test,\tof 12 3\r\nwords .\n\nAnd more "
 
 
+def _extend(values: np.ndarray, more: np.ndarray) -> None:
+    size = len(values)
+    values.resize(size + len(more), refcheck=False)
+    values[size:] = more
+
+
 class Encoder:
     """A tokenizer that encodes each distinct word once, if white space means nothing to it."""
 
@@ -29,21 +36,22 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         whole, _ = self._encode_each(pa.array([_SPACING_PROBE]))
         by_word, _ = self._encode_each(pa.array(_SPACING_PROBE.split()))
         self._by_word = np.array_equal(whole, by_word)
         self._forget()
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._bounds = np.empty(0, TOKEN_ID), np.zeros(1, np.int64)
+        self._words = pa.chunked_array([], pa.string())
+        self._ids, self._bounds = np.empty(0, self._id_type), np.zeros(1, np.int32)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts, sizes = [np.empty(0, TOKEN_ID)], []
+        parts, sizes = [np.empty(0, self._id_type)], []
         for chunk in chunks(texts):
             encoded = self._tokenizer.encode_batch_fast(chunk.to_pylist(), add_special_tokens=False)
             ids = [encoding.ids for encoding in encoded]
-            parts.append(np.fromiter(chain.from_iterable(ids), TOKEN_ID))
+            parts.append(np.fromiter(chain.from_iterable(ids), self._id_type))
             sizes.extend(map(len, ids))
         return np.concatenate(parts), bounds_of(sizes)
 
@@ -51,15 +59,16 @@ class Encoder:
         """The places of distinct words among the remembered ones, to which new ones are added."""
         if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        asked = pc.index_in(self._words, words)
         places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid().to_numpy())
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         ids, bounds = self._encode_each(words.take(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
-        self._ids = np.concatenate([self._ids, ids])
+        # All three grow in place, since a second copy would double what a worker has to hold.
+        self._words = pa.chunked_array([*self._words.chunks, words.take(new)])
+        _extend(self._bounds, len(self._ids) + bounds[1:])
+        _extend(self._ids, ids)
         return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +115,8 @@ def token_pieces(
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and each further thread of the tokenizer would only hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         # A Python worker keeps a broadcast value between tasks, and with it the remembered words.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
@@ -113,7 +124,9 @@ def token_pieces(
             keys, texts = batch.columns
             for rows in slices_within(pc.binary_length(texts).to_numpy(), _BATCH_BYTES):
                 ids, bounds = shared.value["encoder"].encode(texts[rows])
-                ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+                ids = np.insert(ids.astype(TOKEN_ID), bounds[1:], end_id)
+                bounds = bounds + np.arange(len(bounds))
                 yield pa.record_batch(_cut(keys[rows], ids, bounds, max_tokens), schema.names)
+                pa.default_memory_pool().release_unused()
 
     return docs.select(key, whole_text(text)).toDF("key", "text").mapInArrow(pieces, schema)
