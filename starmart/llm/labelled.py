@@ -13,8 +13,9 @@ def labelled_sample(
 ) -> DataFrame:
     """Rows of ``text, label`` for at most ``max_rows`` labelled keys, chosen by their hash.
 
-    Only the labels 0 and 1 count, and a key that has both is taken as 1. The bound allows the
-    chosen keys to be broadcast, so no text is shuffled.
+    Only the labels 0 and 1 count, and a key that has both is taken as 1. Of rows that share a key,
+    a hash picks one text, so the bound holds for the rows too. It allows the chosen keys to be
+    broadcast, and only the texts of repeated keys are shuffled.
     """
     texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text"))
     chosen = (
@@ -22,11 +23,17 @@ def labelled_sample(
         .where(F.col("label").isin(0, 1))
         .groupBy("key")
         .agg(F.max("label").alias("label"))
-        .join(texts.select("key").distinct(), "key")
+        .join(texts.groupBy("key").count(), "key")
         .orderBy(F.xxhash64("key"), "key")
         .limit(max_rows)
+        .transform(materialize)
     )
-    return texts.join(F.broadcast(materialize(chosen)), "key").select("text", "label")
+    sample = texts.join(F.broadcast(chosen.where("count = 1")), "key").select("text", "label")
+    if (repeated := chosen.where("count > 1")).isEmpty():
+        return sample
+    one_text = F.min_by("text", F.xxhash64("text")).alias("text")
+    picked = texts.join(F.broadcast(repeated), "key").groupBy("key", "label").agg(one_text)
+    return sample.unionByName(picked.drop("key"))
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:

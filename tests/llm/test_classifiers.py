@@ -133,3 +133,15 @@ def test_the_training_sample_is_bounded_and_does_not_depend_on_partitions(spark)
     )
     assert first.count() == 10
     assert_rows(first, second)
+
+
+def test_a_key_with_many_texts_gives_the_training_sample_only_one(scattered_spark):
+    rows = [(max(number - 296, 0), f"text {number}") for number in range(300)]
+    docs = frame(scattered_spark, rows, corpus.DOCUMENTS)
+    labels = frame(scattered_spark, [(key, int(key == 0), 0) for key in range(4)], corpus.LABELS)
+    first, second = (
+        labelled_sample(given, labels, "quality", 4, "doc_id", "text")
+        for given in (docs, docs.repartition(7))
+    )
+    assert_rows(first.groupBy("label").count(), [(0.0, 3), (1.0, 1)])
+    assert_rows(first, second)
