@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.repeats import redraw_repeats
 from starmart.runtime import broadcast_if_small, materialize
 
 # The weight of a source, from its name and its size. Weights need not add up to 1.
@@ -93,8 +94,8 @@ def mix_sources(
     three replace input columns of the same names.
 
     A null source is a source of its own. A null or negative size or weight counts as 0, and a
-    source without size or weight is left out. Rows of a source that have the same key, or none,
-    are repeated equally often. An empty input gives an empty result.
+    source without size or weight is left out. Rows that have the same key, or none, each get a
+    count and places of their own. An empty input gives an empty result.
     """
     amount = F.lit(1.0) if size is None else F.greatest(size.cast("double"), F.lit(0.0))
     rows = docs.select(
@@ -106,9 +107,9 @@ def mix_sources(
     rates = _repetition_rates(rows, weights, epochs)
     uniform = F.shiftrightunsigned("draw", 64 - _UNIFORM_BITS) / float(1 << _UNIFORM_BITS)
     lookup = broadcast_if_small(rates.toDF("rated", "rate"))
-    counted = rows.join(lookup, F.col("source").eqNullSafe(F.col("rated"))).withColumn(
-        "copies", poisson_quantile(F.col("rate"), uniform)
-    )
+    drawn = redraw_repeats(rows, tolerated=1)
+    rated = drawn.join(lookup, F.col("source").eqNullSafe(F.col("rated")))
+    counted = rated.withColumn("copies", poisson_quantile(F.col("rate"), uniform))
 
     # A small source with a large weight would be multiplied by the few tasks that scan it.
     multiplied = F.col("rate") > _COPIES_PER_RUN

@@ -74,3 +74,20 @@ def test_odd_rows_and_clashing_columns_are_carried_along(spark):
 def test_no_rows_or_no_weight_give_nothing(spark):
     assert_rows(mix_sources(sources(spark, {}), tempered_weights(1)), [])
     assert_rows(mix_sources(sources(spark, {"a": 5}), fixed_weights({"a": -1})), [])
+
+
+@pytest.mark.parametrize("shared_key", [None, -1])
+def test_rows_that_share_a_key_draw_and_are_shuffled_one_by_one(scattered_spark, shared_key):
+    rows = [(key, "x", None, "keyed") for key in range(4_000)]
+    rows += [(shared_key, "xy"[number % 2], None, "shared") for number in range(2_000)]
+    docs = frame(scattered_spark, rows, corpus.DOCUMENTS)
+    docs = docs.withColumn("tags", F.create_map("source", "text"))
+    weights = fixed_weights({"keyed": 1, "shared": 1})
+    mixed, again = (
+        rows_of(mix_sources(given, weights).select("source", "text", "shuffle_key"))
+        for given in (docs, docs.repartition(5))
+    )
+    assert mixed == again
+    shares = Counter(source for source, _, _ in mixed)
+    assert shares == pytest.approx({"keyed": 3_000, "shared": 3_000}, rel=0.06)
+    assert len({place for _, _, place in mixed}) == len(mixed)
