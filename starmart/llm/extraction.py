@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.articles import article_texts
 from starmart.llm.markup import parse_blocks
+from starmart.llm.repeats import redraw_repeats
 from starmart.llm.texts import whole_text
 from starmart.llm.wrappers import infer_wrapper
 from starmart.runtime import broadcast_if_small, materialize
@@ -25,9 +26,10 @@ def _cohorts(pages: DataFrame, cohort_pages: int, key: str, url: str, html: str)
     rows = pages.select(key, url, whole_text(html), host).toDF("key", "url", "html", "host")
     needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / _COHORT_BYTES)
     large = rows.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1")
-    cohort = F.pmod(F.xxhash64("key", "url"), F.coalesce("cohorts", F.lit(1)))
-    dealt = rows.join(broadcast_if_small(materialize(large)), "host", "left")
-    return dealt.withColumn("cohort", cohort).drop("cohorts").groupBy("host", "cohort")
+    drawn = redraw_repeats(rows.withColumn("draw", F.xxhash64("key", "url")))
+    cohort = F.pmod("draw", F.coalesce("cohorts", F.lit(1)))
+    dealt = drawn.join(broadcast_if_small(materialize(large)), "host", "left")
+    return dealt.withColumn("cohort", cohort).drop("cohorts", "draw").groupBy("host", "cohort")
 
 
 def extract_main_text(

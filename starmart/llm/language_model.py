@@ -33,6 +33,7 @@ from starmart.llm.ngrams import (
     unpack_numbers,
     words_of,
 )
+from starmart.llm.repeats import redraw_repeats
 from starmart.llm.texts import chunks, whole_text
 
 _REQUEST = "block long, shard long, gaps binary, counts binary"
@@ -161,6 +162,12 @@ def _word_totals(texts: DataFrame) -> tuple[int, int]:
     return tuple(by_word.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
 
 
+def into_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+    """Deal rows of ``key`` and ``text`` evenly, however often one repeats: adds ``block``."""
+    drawn = redraw_repeats(rows.withColumn("draw", F.xxhash64("key", "text")))
+    return drawn.withColumn("block", F.pmod("draw", blocks)).drop("draw")
+
+
 def score_texts(
     docs: DataFrame,
     held_out: Column,
@@ -218,7 +225,7 @@ def score_texts(
         }
         return pa.table(columns)
 
-    by_block = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), blocks)).groupBy("block")
+    by_block = into_blocks(rows, blocks).groupBy("block")
     replies = _answered(by_block.applyInArrow(request, _REQUEST), layout, fan_out, hops - 1)
     schema = StructType([*rows.drop("text").schema.toNullable(), *StructType.fromDDL(_SCORES)])
     return (

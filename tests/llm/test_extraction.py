@@ -187,3 +187,13 @@ def test_a_hot_host_is_split_and_odd_rows_get_a_text(scattered_spark):
 
 def test_no_pages(spark):
     assert_rows(extract_main_text(frame(spark, [], PAGES)), [])
+
+
+def test_pages_without_id_and_url_are_split_too(scattered_spark):
+    pick = random.Random(6)
+    made = [made_page(pick, NAMED_SITES["semantic"]) for _ in range(100)]
+    made += made[:1] * 100
+    pages = frame(scattered_spark, [(None, None, html) for html, _ in made], PAGES)
+    sizes = [size for (size,) in rows_of(host_wrappers(pages, cohort_pages=40).select("pages"))]
+    assert sum(sizes) == 200 and max(sizes) < 60
+    assert_rows(extract_main_text(pages, cohort_pages=40), [(None, None, text) for _, text in made])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import bounds_of
 from starmart.llm.automaton import BackoffAutomaton, Smoothing
-from starmart.llm.language_model import score_texts
+from starmart.llm.language_model import into_blocks, score_texts
 from starmart.llm.ngrams import Block, pack_counts, pack_numbers, unpack_counts, unpack_numbers
 from tests.builders import frame
 from tests.compare import assert_rows
@@ -88,3 +88,12 @@ def test_packed_numbers_round_trip(runs):
     unpacked, unpacked_bounds = unpack_numbers(pack_numbers(numbers, bounds))
     assert np.array_equal(unpacked, numbers) and np.array_equal(unpacked_bounds, bounds)
     assert np.array_equal(unpack_counts(pack_counts(numbers, bounds)), numbers)
+
+
+def test_a_row_that_repeats_very_often_is_dealt_over_all_blocks(scattered_spark):
+    rows = [(key, f"a b {key % 7}", key % 5 == 0) for key in range(600)]
+    rows += [(None, "b a b", False)] * 300
+    docs = frame(scattered_spark, rows, ROWS)
+    sizes = into_blocks(docs.withColumnRenamed("doc_id", "key"), 9).groupBy("block").count()
+    assert sizes.agg(F.max("count")).first()[0] < 140
+    assert_rows(score_texts(docs, F.col("apart"), block_bytes=1_500), expected_scores(rows, 3))
