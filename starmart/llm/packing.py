@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.repeats import content_hash
 from starmart.operators.numbering import number_rows
 from starmart.runtime import materialize
 
@@ -99,7 +100,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, length: str = "length")
     )
     fits = F.col("length").between(1, capacity).eqNullSafe(True)
     histogram = dict(stored.where(fits).groupBy("length").count().collect())
-    ranked = number_rows(stored.where(fits), ["length", F.xxhash64("row"), "serial"], "rank")
+    order = ["length", content_hash(F.col("row")), "serial"]
+    ranked = number_rows(stored.where(fits), order, "rank")
     placed = ranked.select("row", _place(F.col("rank"), histogram, capacity).alias("place"))
     everything = placed.unionByName(stored.where(~fits).select("row"), allowMissingColumns=True)
     row = (

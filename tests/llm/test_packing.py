@@ -103,3 +103,10 @@ def test_no_documents_and_documents_without_a_key_of_their_own(spark, keys):
     docs = frame(spark, [(key, None) for key in keys], corpus.DOCUMENTS)
     packed = pack_pieces(token_pieces(docs, tokenizer_file()))
     assert_rows(packed.select("doc_id", "length", "sequence_id"), [(key, 1, 0) for key in keys])
+
+
+def test_a_map_column_is_carried_along(spark):
+    pieces = spark.range(4).selectExpr("5L AS length", "map('number', id) AS tags")
+    packed = pack_pieces(pieces, capacity=10)
+    assert_rows(packed.select("sequence_id", "offset"), [(0, 0), (0, 5), (1, 0), (1, 5)])
+    assert_rows(packed.select("tags.number"), [(number,) for number in range(4)])
