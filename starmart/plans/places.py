@@ -1,6 +1,6 @@
 """The postal master, which decides what a valid zip is, and the census and roof figures by zip."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,6 +118,21 @@ def rooftop_figures(raw_rooftops: DataFrame, zipcodes: DataFrame) -> DataFrame:
     return in_zips(resolved, zipcodes)
 
 
+def rooftop_totals(raw_rooftops: DataFrame) -> DataFrame:
+    """Per zip, valid or not, the ``fact_rows`` left without its slivers, and their two sums.
+
+    A report needs no single row, so one aggregate can both find the repeats and resolve them.
+    """
+
+    def of_kept_rows(aggregate: Callable[[Column], Column], value: Column) -> Column:
+        without_slivers = aggregate(F.when(is_substantial(), value))
+        return F.when(F.count("*") > 1, without_slivers).otherwise(aggregate(value))
+
+    sums = [of_kept_rows(F.sum, F.col(n)).alias(n) for n in ("potential_installs", "kw_median")]
+    by_zip = rooftop_rows(raw_rooftops).groupBy("zip_code")
+    return by_zip.agg(of_kept_rows(F.count, F.lit(1)).alias("fact_rows"), *sums)
+
+
 def combined_rooftop_figures(raw_rooftops: DataFrame, zipcodes: DataFrame) -> DataFrame:
     """Exactly one rooftop row per valid zip, made by adding up its distinct pieces.
 

@@ -15,7 +15,7 @@ from starmart.operators.ranking import align_to_ranking, largest_first, restrict
 from starmart.plans.build import load_directly
 from starmart.plans.fact import merge_fact
 from starmart.plans.installs import PRIMARY_MANUFACTURER, clean_reports, primary_manufacturers
-from starmart.plans.places import per_zip, with_place
+from starmart.plans.places import in_zips, per_zip, rooftop_totals, with_place
 from starmart.plans.stages import Stages
 from starmart.runtime import materialize, scratch_folder
 from starmart.schemas import CITY
@@ -158,41 +158,49 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
     return union_all(chart_rows(*report) for report in REPORT_MEASURES.items())
 
 
-def _focus_on_top_cities(stages: Stages) -> Stages:
-    """Stages for which only the zips of the top cities are valid, each with its ``fact_rows``.
+def _roofs(stages: Stages) -> DataFrame:
+    return rooftop_totals(stages.sources["raw_rooftops"])
 
-    The zips are stored once. The large sources are then cut down to them at the scan, ahead of any
-    shuffle. Five digits bound the zips that one city can list.
-    """
-    potential = F.sum("potential_installs").alias("potential_installs")
-    roofs = stages.rooftops.groupBy("zip_code").agg(potential, F.count("*").alias("fact_rows"))
-    one_zip = F.struct("zip_code", F.coalesce("fact_rows", F.lit(1)).alias("fact_rows"))
+
+def _zips_of_top_cities(stages: Stages) -> DataFrame:
+    """Each zip with its city and its ``fact_rows``. Five digits bound the zips of one city."""
+    one_zip = F.struct("zip_code", F.greatest("fact_rows", F.lit(1)).alias("fact_rows"))
     cities = (
-        stages.zipcodes.join(per_zip(roofs), "zip_code", "left")
+        stages.zipcodes.join(_roofs(stages), "zip_code", "left")
         .groupBy(*CITY)
-        .agg(potential, F.collect_list(one_zip).alias("zips"))
-        .dropna(subset="potential_installs")
-        .orderBy(largest_first("potential_installs", *CITY))
+        .agg(F.sum("potential_installs").alias("potential"), F.collect_list(one_zip).alias("zips"))
+        .dropna(subset="potential")
+        .orderBy(largest_first("potential", *CITY))
         .limit(TOP_CITIES)
     )
-    return stages.within(materialize(cities.dropna(subset=CITY).select(*CITY, F.inline("zips"))))
+    return cities.dropna(subset=CITY).select(*CITY, F.inline("zips"))
+
+
+def _focus_on_top_cities(stages: Stages) -> Stages:
+    """Stages for which only the zips of the top cities are valid.
+
+    The zips are stored once. The large sources are then cut down to them at the scan, ahead of any
+    shuffle.
+    """
+    return stages.within(materialize(_zips_of_top_cities(stages)))
 
 
 def top_zips_by_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 zips with the most potential solar installs."""
-    return zip_ranking(Stages.open(spark, data_dir).rooftops)
+    stages = Stages.open(spark, data_dir)
+    return zip_ranking(in_zips(_roofs(stages), stages.zipcodes))
 
 
 def top_cities_by_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 cities with the most potential solar installs: where installers should sell."""
     stages = Stages.open(spark, data_dir)
-    return city_ranking(stages.rooftops, stages.zipcodes)
+    return city_ranking(_roofs(stages), stages.zipcodes)
 
 
 def top_cities_by_kw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 cities with the largest sum of their zips' median rooftop capacity."""
     stages = Stages.open(spark, data_dir)
-    return capacity_ranking(stages.rooftops, stages.zipcodes)
+    return capacity_ranking(_roofs(stages), stages.zipcodes)
 
 
 def bill_in_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +211,9 @@ def bill_in_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_in_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the zips' median incomes in the ten cities with the most potential."""
-    top = _focus_on_top_cities(Stages.open(spark, data_dir))
-    return city_incomes(top.census, top.zipcodes)
+    stages = Stages.open(spark, data_dir)
+    census = stages.sources["raw_census"].withColumnRenamed("geo_id", "zip_code")
+    return city_incomes(census, _zips_of_top_cities(stages))
 
 
 def manufacturer_in_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +233,7 @@ def top_city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     top = _focus_on_top_cities(stages)
     bills = city_bills(merge_fact([top.bills]), top.zipcodes)
     incomes = city_incomes(top.census, top.zipcodes)
-    cities = top_cities(city_ranking(stages.rooftops, stages.zipcodes))
+    cities = top_cities(city_ranking(_roofs(stages), stages.zipcodes))
     labelled = cities.select("rank", *CITY, city_label().alias("city_label"), "potential_installs")
     return align_to_ranking(labelled, [bills, incomes.drop("income_rank")], CITY)
 
