@@ -5,12 +5,18 @@ naive Bayes finds telling are penalised least: Wang and Manning, "Baselines and
 Only n-grams that speak for toxicity are used, so no friendly word can outweigh an insult.
 """
 
-from collections.abc import Iterator
+import math
+import pickle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,47 +125,97 @@ def _texts_per_gram(sample: DataFrame) -> DataFrame:
     return counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def _telling_grams(sample: DataFrame, max_grams: int, max_entries: int) -> ScaledGrams:
-    """The n-grams that are most significantly more common in toxic texts."""
+def _telling_grams(sample: DataFrame) -> tuple[ScaledGrams, int]:
+    """All n-grams that are significantly more common in toxic texts, and their matrix entries."""
     counts, toxic, clean = materialize(_texts_per_gram(sample)), F.col("toxic"), F.col("clean")
     share = counts.agg(F.try_divide(F.sum(toxic), F.sum(toxic + clean))).first()[0]
     if share in (None, 0, 1):
-        return ScaledGrams(np.empty(0, np.int64), np.empty(0))
+        return ScaledGrams(np.empty(0, np.int64), np.empty(0)), 0
 
     def surprise(count: Column, expected_share: float) -> Column:
         return 2 * count * F.log(F.greatest(count, F.lit(1)) / (toxic + clean) / expected_share)
 
     ratio = F.log((toxic / share + _PRIOR_TEXTS) / (clean / (1 - share) + _PRIOR_TEXTS))
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
-    best = (
+    chosen = (
         counts.withColumns({"ratio": ratio, "evidence": evidence, "texts": toxic + clean})
         .where((F.col("evidence") > _SIGNIFICANT) & (F.col("ratio") > _LEAST_RATIO))
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(max_grams)
+        .select("bucket", "ratio", "texts")
         .toArrow()
+        .sort_by("bucket")
     )
-    chosen = best.filter(np.cumsum(best["texts"].to_numpy()) <= max_entries).sort_by("bucket")
-    return ScaledGrams(chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy())
+    grams = ScaledGrams(chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy())
+    return grams, int(chosen["texts"].to_numpy().sum())
 
 
-def _fit(rows: pa.Table, width: int, penalty: float) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias, by accelerated projected descent on the logistic loss."""
-    labels, sizes = rows["label"].to_numpy(), pc.list_value_length(rows["values"]).to_numpy()
+class _Matrix(NamedTuple):
+    """Labelled sparse rows. Their sums have a value for each of ``width`` weights and the bias."""
+
+    width: int
+    labels: np.ndarray
+    bounds: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def _by_parameter(self, per_row: np.ndarray) -> np.ndarray:
+        per_entry = self.values * np.repeat(per_row, np.diff(self.bounds))
+        return np.append(np.bincount(self.columns, per_entry, self.width), per_row.sum())
+
+    def curvature(self) -> np.ndarray:
+        """The greatest curvature that the logistic loss of these rows can have."""
+        return self._by_parameter(reduce_runs(self.values, self.bounds) + 1) / 4
+
+    def gradient(self, at: np.ndarray) -> np.ndarray:
+        """The gradient of their logistic loss."""
+        log_odds = reduce_runs(at[self.columns] * self.values, self.bounds) + at[-1]
+        return self._by_parameter(logistic(log_odds) - self.labels)
+
+
+def _matrix(rows: pa.Table, width: int) -> _Matrix:
+    """The matrix of these rows, in whatever order they arrive."""
+    rows = rows.sort_by([("hash", "ascending"), ("label", "ascending")])
+    bounds = bounds_of(pc.list_value_length(rows["values"]).to_numpy())
     columns, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("columns", "values"))
-    bounds = bounds_of(sizes)
+    return _Matrix(width, rows["label"].to_numpy(), bounds, columns, values)
+
 
-    def by_parameter(per_row: np.ndarray) -> np.ndarray:
-        by_column = np.bincount(columns, values * np.repeat(per_row, sizes), width)
-        return np.append(by_column, per_row.sum())
+_Summed = Callable[[Callable[[_Matrix], np.ndarray]], np.ndarray]
 
+
+@contextmanager
+def _sums_over(rows: DataFrame, width: int, blocks: int) -> Iterator[_Summed]:
+    """A function that sums a measure over all rows. Several blocks stay on the executors."""
+    if blocks <= 1:
+        matrix = _matrix(rows.toArrow(), width)
+        yield lambda measure: measure(matrix)
+        return
+
+    def packed(block: pa.Table) -> pa.Table:
+        return pa.table({"matrix": [pickle.dumps(tuple(_matrix(block, width)))]})
+
+    def summed(measure: Callable[[_Matrix], np.ndarray]) -> np.ndarray:
+        return held.map(lambda block: measure(_Matrix(*pickle.loads(block)))).reduce(np.add)
+
+    tasks = min(blocks, rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = rows.withColumn("block", F.pmod("hash", blocks).cast("int"))
+    by_block = dealt.repartitionById(tasks, "block").groupBy("block")
+    held = by_block.applyInArrow(packed, "matrix binary").rdd.map(lambda row: row.matrix)
+    held.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield summed
+    finally:
+        held.unpersist()
+
+
+def _fit(summed: _Summed, width: int, prior: float, penalty: float) -> tuple[np.ndarray, float]:
+    """Non-negative weights and a bias, by accelerated projected descent on the logistic loss."""
     # No step is longer than the greatest curvature of the loss allows.
-    step_sizes = 1 / (by_parameter(reduce_runs(values, bounds) + 1) / 4 + penalty)
-    start = np.append(np.zeros(width), prior_log_odds(labels.sum(), len(labels)))
+    step_sizes = 1 / (summed(_Matrix.curvature) + penalty)
+    start = np.append(np.zeros(width), prior)
     floor = np.append(np.zeros(width), -np.inf)
     fitted = ahead = start
     for step in range(_STEPS):
-        errors = logistic(reduce_runs(ahead[columns] * values, bounds) + ahead[-1]) - labels
-        gradient = by_parameter(errors) + penalty * (ahead - start)
+        gradient = summed(partial(_Matrix.gradient, at=ahead)) + penalty * (ahead - start)
         improved = np.maximum(ahead - step_sizes * gradient, floor)
         fitted, ahead = improved, improved + step / (step + 3) * (improved - fitted)
     return fitted[:-1], float(fitted[-1])
@@ -170,26 +226,29 @@ def train_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_training_rows: int = 50_000,
-    max_grams: int = 50_000,
-    max_entries: int = 2_000_000,
+    block_entries: int = 2_000_000,
     penalty: float = 0.05,
     key: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
     """Fit the classifier to the 0/1 ``label`` of at most ``max_training_rows`` documents.
 
-    Spark counts their n-grams and picks at most ``max_grams``. The sparse matrix of those, with at
-    most ``max_entries`` entries, is all that is gathered for the fit. Equal texts with equal labels
-    count once. Null labels and labels of unknown documents are ignored, and a null text counts as
-    empty. A model that saw no label scores every text 0.5.
+    Every significant n-gram of theirs is used. A sparse matrix of up to ``block_entries`` entries
+    is gathered for the fit. A larger one stays on the executors, in blocks of about that size, and
+    Spark sums the gradient of each step. That takes longer and gives the same model.
+
+    Equal texts with equal labels count once. Null labels and labels of unknown documents are
+    ignored, and a null text counts as empty. A model that saw no label scores every text 0.5.
     """
     sample = labelled_sample(docs, labels, label, max_training_rows, key, text)
     sample = materialize(sample.distinct())
-    grams = _telling_grams(sample, max_grams, max_entries)
+    grams, entries = _telling_grams(sample)
     features = over_texts("text", grams.feature_lists, "columns array<long>, values array<double>")
     rows = sample.select(features.alias("features"), "label", F.xxhash64("text").alias("hash"))
-    gathered = rows.select("features.*", "label", "hash").toArrow().sort_by("hash")
-    return ToxicityModel(grams, *_fit(gathered, len(grams.buckets), penalty))
+    prior = prior_log_odds(*sample.agg(F.zeroifnull(F.sum("label")), F.count("*")).first())
+    width, blocks = len(grams.buckets), math.ceil(entries / block_entries)
+    with _sums_over(rows.select("features.*", "label", "hash"), width, blocks) as summed:
+        return ToxicityModel(grams, *_fit(summed, width, prior, penalty))
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:

@@ -114,6 +114,28 @@ def test_insults_are_found_at_the_end_of_a_long_text_and_in_new_spellings(spark)
     assert (model.grams.ratios > 0).all() and (model.weights >= 0).all()
 
 
+def test_near_copies_of_one_toxic_text_do_not_push_out_the_insults(spark, monkeypatch):
+    pick = random.Random(4)
+    truth = [int(number % 4 == 0) for number in range(1_200)]
+    texts = [(insulting if toxic else corpus.prose)(pick) for toxic in truth]
+    copied = f"{corpus.prose(pick, 70)} {INSULTS[0]}"
+    texts += [f"{copied} {number}" for number in range(600)]
+    labels = [(number, None, toxic) for number, toxic in enumerate(truth + [1] * 600)]
+    docs, labels = corpus.documents(spark, texts), frame(spark, labels, corpus.LABELS)
+    # Each step on the executors is a job, and a few show that both ways take the same steps.
+    with monkeypatch.context() as patched:
+        patched.setattr("starmart.llm.toxicity._STEPS", 5)
+        in_blocks = train_toxicity(docs, labels)
+        for insult in INSULTS:
+            assert np.isin(gram_counts(pa.array([insult]))[1], in_blocks.grams.buckets).all()
+        gathered = train_toxicity(docs, labels, block_entries=10**9)
+    assert in_blocks.weights == pytest.approx(gathered.weights)
+    assert in_blocks.bias == pytest.approx(gathered.bias)
+    model = train_toxicity(docs, labels, block_entries=10**9)
+    probes = pa.array([(insulting if toxic else corpus.prose)(pick) for toxic in truth[:100]])
+    assert [int(value >= 0.7) for value in model.probabilities(probes).to_pylist()] == truth[:100]
+
+
 @pytest.mark.parametrize(("train", "score"), CLASSIFIERS)
 def test_without_labels_or_with_one_class_only(spark, train, score):
     docs = corpus.documents(spark, ["one text", "another", None])
