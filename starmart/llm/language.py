@@ -8,8 +8,10 @@ A *gram* is a context and the byte after it, packed into one integer with that b
 leading 1 bit marks its length, so grams and contexts of all orders share one key space.
 """
 
+import math
 import string
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,8 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starmart.llm.arrays import bounds_of, reduce_runs, sorted_counts
+from starmart.llm.arrays import bounds_of, reduce_runs, sorted_counts, starts_of_runs
+from starmart.llm.language_model import into_blocks
 from starmart.llm.texts import byte_class, chunks, over_texts, terminated, whole_text
 from starmart.runtime import materialize
 
@@ -29,6 +33,8 @@ _LETTERS = byte_class(string.ascii_lowercase.encode() + bytes(range(128, 256)))
 # No UTF-8 text holds this byte, so it can stand for what precedes a text.
 _BEFORE_TEXT = 0xFF
 _GRAMS_HELD = 2_000_000
+_EMPTY_CONTEXT = 1
+_VERDICT = "language string, score double"
 
 
 def longest_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,6 +127,39 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
     )
 
 
+def _stored_counts(docs: DataFrame, order: int, language: str, text: str) -> DataFrame:
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
+    named = F.col(language).cast("string").alias("language")
+    labelled = docs.select(named, whole_text(text).alias("text"))
+    return materialize(_gram_counts(labelled.where(F.col("language").isNotNull()), order))
+
+
+def _tree(counts: pa.Table, order: int) -> ContextTree:
+    counts = counts.sort_by("gram")
+    return ContextTree(counts["gram"].to_numpy(), counts["count"].to_numpy(), order)
+
+
+def _gathered_trees(counts: DataFrame, order: int) -> dict[str, ContextTree]:
+    rows = counts.toArrow()
+    names = sorted(rows["language"].unique().to_pylist())
+    return {name: _tree(rows.filter(pc.equal(rows["language"], name)), order) for name in names}
+
+
+def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
+    """At most ``max_grams`` rows. Large languages share equally what the small ones leave."""
+    sizes = np.sort(counts.groupBy("language").count().toArrow()["count"].to_numpy())
+    if sizes.sum() <= max_grams:
+        return counts
+    share = int(((max_grams - bounds_of(sizes)[:-1]) // np.arange(len(sizes), 0, -1)).max())
+    # Equally frequent grams stay or go together. No gram then outlives its shorter forms, and the
+    # window sees one row per distinct count instead of one per gram.
+    by_count = Window.partitionBy("language").orderBy(F.desc("count"))
+    tiers = counts.groupBy("language", "count").agg(F.count("*").alias("grams"))
+    kept = tiers.withColumn("grams", F.sum("grams").over(by_count)).where(F.col("grams") <= share)
+    return counts.join(F.broadcast(kept), ["language", "count"], "left_semi")
+
+
 def train_languages(
     docs: DataFrame,
     order: int = 3,
@@ -130,28 +169,13 @@ def train_languages(
 ) -> dict[str, ContextTree]:
     """A context tree for each language, from counts over all whole texts that have one.
 
-    The trees go to every executor, so together they hold at most ``max_grams`` grams. A language
-    that exceeds its equal share loses its rarest grams, whose bytes are then coded by escaping to
-    a shorter context. Rows with a null language or without letters teach nothing, and repeated
-    rows count each time.
+    The trees go to every executor, so together they hold at most ``max_grams`` grams. Only if there
+    are more do the largest languages lose their rarest grams, whose bytes are then coded in a
+    shorter context; `identify_languages` keeps them all at any size. Rows with a null language or
+    without letters teach nothing, and repeated rows count each time.
     """
-    if not 0 <= order <= MAX_ORDER:
-        raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
-    named = F.col(language).cast("string").alias("language")
-    labelled = docs.select(named, whole_text(text).alias("text"))
-    counts = materialize(_gram_counts(labelled.where(F.col("language").isNotNull()), order))
-    share = max_grams // max(counts.select("language").distinct().count(), 1)
-    # Equally frequent grams stay or go together. No gram then outlives its shorter forms, and the
-    # window sees one row per distinct count instead of one per gram.
-    by_count = Window.partitionBy("language").orderBy(F.desc("count"))
-    tiers = counts.groupBy("language", "count").agg(F.count("*").alias("grams"))
-    kept = tiers.withColumn("grams", F.sum("grams").over(by_count)).where(F.col("grams") <= share)
-    gathered = counts.join(F.broadcast(kept), ["language", "count"], "left_semi").toArrow()
-    trees = {}
-    for name in sorted(gathered["language"].unique().to_pylist()):
-        own = gathered.filter(pc.equal(gathered["language"], name)).sort_by("gram")
-        trees[name] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return trees
+    counts = _stored_counts(docs, order, language, text)
+    return _gathered_trees(_most_frequent(counts, max_grams), order)
 
 
 def text_code_lengths(trees: Mapping[str, ContextTree], texts: pa.Array) -> np.ndarray:
@@ -161,6 +185,12 @@ def text_code_lengths(trees: Mapping[str, ContextTree], texts: pa.Array) -> np.n
     return np.array([reduce_runs(t.code_lengths(distinct)[uses], bounds) for t in trees.values()])
 
 
+def _verdicts(texts: pa.Array, best: pa.Array, posterior: np.ndarray) -> pa.StructArray:
+    has_letter = pc.match_substring_regex(texts, r"\pL")
+    fields = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0)]
+    return pa.StructArray.from_arrays(fields, ["language", "score"])
+
+
 def predict_language(trees: Mapping[str, ContextTree], text: Column | str = "text") -> Column:
     """A struct of the ``language`` that codes the whole text best, and its ``score``.
 
@@ -174,9 +204,98 @@ def predict_language(trees: Mapping[str, ContextTree], text: Column | str = "tex
     def predict(texts: pa.Array) -> pa.Array:
         bits = text_code_lengths(trees, texts)
         best = pa.array(list(trees)).take(bits.argmin(axis=0))
-        posterior = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-        has_letter = pc.match_substring_regex(texts, r"\pL")
-        fields = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0)]
-        return pa.StructArray.from_arrays(fields, ["language", "score"])
+        return _verdicts(texts, best, 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0))
+
+    return over_texts(text, predict, _VERDICT)
+
+
+def _predict_in_turn(texts: pa.Array, languages: Iterable[pa.Table], order: int) -> pa.StructArray:
+    """Like `predict_language`, with the counts of only one language in memory at a time."""
+    grams, bounds = longest_grams(texts, order)
+    uses, distinct = pd.factorize(grams, size_hint=1 << 14)
+    names, best = [], np.zeros(len(texts), int)
+    fewest, odds = np.full(len(texts), np.inf), np.zeros(len(texts))
+    for counts in languages:
+        bits = reduce_runs(_tree(counts, order).code_lengths(distinct)[uses], bounds)
+        best[bits < fewest] = len(names)
+        names.append(counts["language"][0].as_py())
+        before, fewest = fewest, np.minimum(fewest, bits)
+        odds = odds * np.exp2(fewest - before) + np.exp2(fewest - bits)
+    return _verdicts(texts, pa.array(names).take(best), 1 / odds)
+
+
+def _by_block_and_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each run of rows that agree in ``block`` and ``language``."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch["language"].dictionary_encode("encode").indices.to_numpy()
+            starts = starts_of_runs(batch["block"].to_numpy()) | starts_of_runs(names)
+            for start, stop in pairwise([*np.flatnonzero(starts), batch.num_rows]):
+                yield batch.slice(start, stop - start)
+
+    runs = groupby(pieces(), lambda piece: (piece["block"][0], piece["language"][0].as_py()))
+    return (pa.Table.from_batches(run) for _, run in runs)
+
+
+def _predict_by_join(rows: DataFrame, counts: DataFrame, order: int, block_bytes: int) -> DataFrame:
+    """Score each block of texts with all grams of the contexts that occur in it.
+
+    Totals, escapes and exclusions depend only on the grams of a context and of its parent, so they
+    are those of the whole trees.
+    """
 
-    return over_texts(text, predict, "language string, score double")
+    def request(block: pa.Table) -> pa.Table:
+        grams = pd.unique(longest_grams(block["text"].combine_chunks(), order)[0])
+        levels = [_shortened(grams, length) >> 8 for length in range(1, order + 1)]
+        contexts = np.unique(np.concatenate([[_EMPTY_CONTEXT], *levels]))
+        return pa.table({"block": pa.repeat(block["block"][0], len(contexts)), "context": contexts})
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_by_block_and_language(batches), lambda run: run["block"][0]):
+            # The texts have no language, and so come first in their block.
+            block = next(runs)
+            verdicts = _predict_in_turn(block["text"].combine_chunks(), runs, order)
+            columns = [block["key"], block["held_out"], *verdicts.flatten()]
+            yield from pa.table(columns, schema.names).to_batches()
+
+    schema = StructType([*rows.drop("text").schema.toNullable(), *StructType.fromDDL(_VERDICT)])
+    size = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
+    dealt = into_blocks(rows, math.ceil(size / block_bytes))
+    requests = dealt.groupBy("block").applyInArrow(request, "block long, context long")
+    replies = requests.join(counts.withColumn("context", F.shiftright("gram", 8)), "context")
+    return (
+        dealt.unionByName(replies.drop("context"), allowMissingColumns=True)
+        .repartition("block")
+        .sortWithinPartitions("block", "language")
+        .mapInArrow(score, schema)
+    )
+
+
+def identify_languages(
+    docs: DataFrame,
+    held_out: Column,
+    order: int = 3,
+    gathered_grams: int = 2_000_000,
+    block_bytes: int = 4 << 20,
+    key: str = "doc_id",
+    language: str = "lang",
+    text: str = "text",
+) -> DataFrame:
+    """Learn unpruned trees from the rows that are not ``held_out``, and judge every row by them.
+
+    Returns ``key``, ``held_out``, and the ``language`` and ``score`` of `predict_language`. Rows
+    with a null ``held_out`` or language teach nothing. Every row is scored and counted, also with a
+    null or repeated key, and further columns are ignored.
+
+    Trees of up to ``gathered_grams`` grams in all go to every executor. Of larger ones, each block
+    of about ``block_bytes`` of text fetches what it needs. Neither setting changes the result.
+    """
+    counts = _stored_counts(docs.where(~held_out), order, language, text)
+    rows = docs.select(key, held_out, whole_text(text)).toDF("key", "held_out", "text")
+    if counts.count() > gathered_grams:
+        judged = _predict_by_join(rows, counts, order, block_bytes)
+    else:
+        best = predict_language(_gathered_trees(counts, order))
+        judged = rows.withColumn("best", best).select("key", "held_out", "best.*")
+    return judged.withColumnRenamed("key", key)

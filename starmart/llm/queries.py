@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.llm.cosine import cosine_classes
 from starmart.llm.extraction import extract_main_text
 from starmart.llm.jaccard import jaccard_classes
-from starmart.llm.language import predict_language, train_languages
+from starmart.llm.language import identify_languages
 from starmart.llm.language_model import score_texts
 from starmart.llm.mixing import mix_sources, tempered_weights
 from starmart.llm.packing import pack_pieces
@@ -96,10 +96,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, as told by its text."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
-    best = predict_language(train_languages(docs.where(~held_out)))
-    predicted = docs.select("doc_id", held_out.alias("held_out"), best.alias("best"))
-    return predicted.selectExpr("doc_id", "held_out", "best.language AS lang_pred", "best.score")
+    judged = identify_languages(read_table(spark, data_dir, "documents"), held_out=_in_fold(2, 4))
+    return judged.withColumnRenamed("language", "lang_pred")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-
-from starmart.llm.language import predict_language, text_code_lengths, train_languages
+from pyspark.sql import functions as F
+
+from starmart.llm.language import (
+    identify_languages,
+    predict_language,
+    text_code_lengths,
+    train_languages,
+)
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm import corpus
@@ -83,6 +89,30 @@ def test_held_out_and_odd_texts(spark, max_grams):
         assert name in SYLLABLES and 0 < score <= 1 if has_letter else (name, score) == ("und", 0)
 
 
+def test_many_small_languages_do_not_prune_a_large_one(spark):
+    text = corpus.prose(random.Random(3), 20)
+    rows = [(0, text, "aa"), *((number, "x", f"stray {number}") for number in range(50))]
+    trees = train_languages(frame(spark, rows, corpus.DOCUMENTS), max_grams=2_000)
+    found = text_code_lengths(trees, pa.array([text]))[0, 0]
+    assert found == pytest.approx(plain_code_length([text], text, 3))
+
+
+@pytest.mark.parametrize(("order", "gathered_grams"), [(3, 2_000_000), (3, 10), (6, 10)])
+def test_trees_of_any_size_give_exact_scores(scattered_spark, order, gathered_grams):
+    rows, docs = labelled(scattered_spark, random.Random(4), 4)
+    texts = ["ba", "Bade, kilo!", "de", "x", "schüng да qq", "", None, "12", "ba"]
+    probes = corpus.documents(scattered_spark, texts).withColumn("source", F.lit("probe"))
+    held_out = F.col("source").eqNullSafe("probe")
+    found = rows_of(identify_languages(docs.union(probes), held_out, order, gathered_grams, 300))
+    assert len(found) == docs.count() + len(texts)
+    training = {name: [row[1] for row in rows if row[2] == name] for name in SYLLABLES}
+    for text, row in zip(texts, sorted(row for row in found if row[1]), strict=True):
+        odds = {n: 2 ** -plain_code_length(training[n], text or "", order) for n in SYLLABLES}
+        best = max(odds, key=odds.get)
+        expected = best, pytest.approx(odds[best] / sum(odds.values()))
+        assert row[2:] == (expected if any(map(str.isalpha, text or "")) else ("und", 0))
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = frame(spark, [(1, "same", "zz"), (2, "same", "aa")], corpus.DOCUMENTS)
     assert predictions(spark, train_languages(twins), ["some"]) == [("aa", 0.5)]
