@@ -8,10 +8,10 @@ read in the same place as the others.
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from starmart.llm.markup import FLOW_TAGS, TABLE_TAGS, TEXT, Node
+from starmart.llm.markup import FLOW_TAGS, TABLE_TAGS, TEXT, Node, walk
 from starmart.llm.wrappers import Term, infer_wrapper
 
 _PROSE_TAGS = FLOW_TAGS | {TEXT}
@@ -56,21 +56,6 @@ class _Usage:
         return self.fresh / max(self.characters, 1)
 
 
-def _walk(node: Node) -> Iterator[Node]:
-    waiting = [node]
-    while waiting:
-        yield (node := waiting.pop())
-        waiting.extend(reversed(node.children))
-
-
-def _is_captioned(element: Node, *captions: re.Pattern) -> bool:
-    """Whether the first child of an element is nothing but one of these captions."""
-    first = next(iter(element.children), element)
-    while len(first.children) == 1:
-        first = first.children[0]
-    return len(first.text) < _FIELD_CHARACTERS and any(c.fullmatch(first.text) for c in captions)
-
-
 def _measure_slot(blocks: list[Node], page_of: dict[Node, Node], usage: _Usage) -> None:
     usage.characters = sum(len(block.text) for block in blocks)
     usage.linked = sum(block.linked for block in blocks)
@@ -83,13 +68,13 @@ def _measure_slot(blocks: list[Node], page_of: dict[Node, Node], usage: _Usage)
         usage.constants = frozenset(text for text in holders if holders[text] == usage.pages)
 
 
-def _measure(term: Term, page_of: dict[Node, Node], usages: dict[Node, _Usage]) -> _Usage:
-    """Work out the usage of a term and all inside it, and note it for each of their nodes."""
+def _measure(term: Term, page_of: dict[Node, Node], usages: dict[Node, _Usage]) -> None:
+    """Work out the usage of a term from those of its children, and note it for its nodes."""
     usage = _Usage(len({page_of[node] for node in term.nodes}))
     if term.tag == TEXT:
         _measure_slot(term.nodes, page_of, usage)
     for child in term.children():
-        inner = _measure(child, page_of, usages)
+        inner = usages[child.nodes[0]]
         if not child.furniture:
             worth = _RECORD_WORTH if inner.is_record else 1
             usage.characters += inner.characters
@@ -102,7 +87,6 @@ def _measure(term: Term, page_of: dict[Node, Node], usages: dict[Node, _Usage])
     repeats = term.tag in _RECORD_TAGS and len(term.nodes) > usage.pages
     usage.is_record = repeats and usage.slots > 1 and usage.short_fields >= len(term.nodes)
     usages.update(dict.fromkeys(term.nodes, usage))
-    return usage
 
 
 class _Reading:
@@ -110,10 +94,15 @@ class _Reading:
 
     def __init__(self, page: Node, usages: dict[Node, _Usage]):
         self._page, self._usages = page, usages
-        self._places = {node: place for place, node in enumerate(_walk(page))}
+        self._places = {node: place for place, node in enumerate(walk(page))}
         self._parents = {child: node for node in self._places for child in node.children}
         self._titles = [node for node in self._places if node.tag == "h1" and node.children]
-        self._above_titles = set().union(*map(self._lineage, self._titles))
+        # For each element with an only child, where its chain of only children ends.
+        self._chain_ends = {}
+        for node in reversed(self._places):
+            if len(node.children) == 1:
+                self._chain_ends[node] = self._chain_ends.get(node.children[0], node.children[0])
+        self._above_titles = self._lineages(self._titles)
         self._trusted = self._around_article()
 
     def _lineage(self, node: Node) -> list[Node]:
@@ -122,55 +111,78 @@ class _Reading:
             lineage.append(self._parents[lineage[-1]])
         return lineage
 
+    def _lineages(self, nodes: Iterable[Node]) -> set[Node]:
+        found = set()
+        for node in nodes:
+            while node and node not in found:
+                found.add(node)
+                node = self._parents.get(node)
+        return found
+
+    def _is_captioned(self, element: Node, *captions: re.Pattern) -> bool:
+        """Whether the first child of an element is nothing but one of these captions."""
+        first = next(iter(element.children), element)
+        text = self._chain_ends.get(first, first).text
+        return len(text) < _FIELD_CHARACTERS and any(c.fullmatch(text) for c in captions)
+
     def _around_article(self) -> set[Node]:
         """The elements that plainly hold the article, even if they are named like furniture."""
 
-        def unlinked(element: Node) -> int:
-            return sum(len(node.text) - node.linked for node in _walk(element))
-
         def holds_article(node: Node) -> bool:
             doubtful = node.furniture and node.tag not in ("header", "nav")
-            return node.tag == "article" or doubtful and 2 * unlinked(node) > whole_page
+            return node.tag == "article" or doubtful and 2 * unlinked[node] > unlinked[self._page]
 
-        whole_page = unlinked(self._page)
+        unlinked = {node: len(node.text) - node.linked for node in self._places}
+        for node, parent in reversed(self._parents.items()):
+            unlinked[parent] += unlinked[node]
         holders = [node for node in self._places if node.tag == "main"]
         holders += filter(holds_article, self._above_titles)
-        return {node for holder in holders for node in self._lineage(holder)}
+        return self._lineages(holders)
 
     def _is_furniture(self, node: Node) -> bool:
         return node.furniture and node not in self._trusted
 
-    def _containers(self, node: Node, worth: float = 1.0) -> Iterator[tuple[float, Node]]:
+    def _containers(self) -> Iterator[tuple[float, Node]]:
         """The elements that could be the core, each with the prose that its term has per page."""
-        usage = self._usages[node]
-        is_discussion = node not in self._above_titles and _is_captioned(node, _COMMENTS)
-        worth *= _RECORD_WORTH if usage.is_record or is_discussion else 1
-        if node.tag == "article" and node in self._trusted:
-            worth /= _RECORD_WORTH
-        if node.tag not in _PROSE_TAGS:
-            yield worth * usage.prose / usage.pages, node
-        for child in node.children:
-            if child.tag != TEXT and not self._is_furniture(child):
-                yield from self._containers(child, worth)
+        waiting = [(self._page, 1.0)]
+        while waiting:
+            node, worth = waiting.pop()
+            usage = self._usages[node]
+            is_discussion = node not in self._above_titles and self._is_captioned(node, _COMMENTS)
+            worth *= _RECORD_WORTH if usage.is_record or is_discussion else 1
+            if node.tag == "article" and node in self._trusted:
+                worth /= _RECORD_WORTH
+            if node.tag not in _PROSE_TAGS:
+                yield worth * usage.prose / usage.pages, node
+            for child in reversed(node.children):
+                if child.tag != TEXT and not self._is_furniture(child):
+                    waiting.append((child, worth))
 
     def _headline(self, core: Node, least_freshness: float) -> Node | None:
         """The main heading in the core, or else the one before it. The site's name never varies."""
-        inside = [title for title in self._titles if core in self._lineage(title)]
+        inside = [node for node in walk(core) if node.tag == "h1" and node.children]
         before = [title for title in self._titles if self._places[title] < self._places[core]]
         siblings = self._parents[core].children if core is not self._page else [core]
         lesser = [node for node in siblings[: siblings.index(core)] if node.tag == "h2"]
-        for title in [*inside, *reversed(before), *lesser[-1:]]:
+        titles = [*inside, *reversed(before), *lesser[-1:]]
+        in_furniture, in_non_header = set(), set()
+        for node in sorted(self._lineages(titles), key=self._places.get):
+            parent, is_furniture = self._parents.get(node), self._is_furniture(node)
+            if parent in in_furniture or is_furniture:
+                in_furniture.add(node)
+            if parent in in_non_header or is_furniture and "header" not in node.label.lower():
+                in_non_header.add(node)
+        for title in titles:
             usage = self._usages[title]
-            around = [node.label for node in self._lineage(title) if self._is_furniture(node)]
             proven = usage.pages > 1 or title in inside and core is not self._page
-            credible = all(proven and "header" in label.lower() for label in around)
+            credible = title not in (in_non_header if proven else in_furniture)
             if credible and usage.freshness > least_freshness:
                 return title
         return None
 
     def blocks(self) -> Iterator[str]:
         """The texts of the article, in page order."""
-        containers = list(self._containers(self._page))
+        containers = list(self._containers())
         core = self._usages[max(containers, key=lambda scored: scored[0])[1]]
         cores = [node for _, node in containers if self._usages[node] is core]
         least_freshness = _FRESH_ENOUGH * core.freshness
@@ -187,7 +199,7 @@ class _Reading:
             usage = self._usages[node]
             if self._is_furniture(node) or usage.is_record or node.text in usage.constants:
                 return False
-            if node.label not in _PLAIN_LABELS and _is_captioned(node, _ADVERT, _COMMENTS):
+            if node.label not in _PLAIN_LABELS and self._is_captioned(node, _ADVERT, _COMMENTS):
                 return False
             if node.tag in ("ul", "ol") and usage.linked > _MOSTLY_LINKS * usage.characters:
                 return False
@@ -201,19 +213,23 @@ class _Reading:
             in_reach = first <= self._places[node] <= last
             return in_reach and substantial and usage.freshness > least_freshness
 
-        def texts(node: Node, enclosed: bool) -> Iterator[str]:
+        waiting = [(region, region.tag == "article")]
+        while waiting:
+            node, enclosed = waiting.pop()
             enclosed = enclosed or node in anchors or node not in on_path
             if node.tag == TEXT:
                 yield node.text
-            for child in node.children:
+            for child in reversed(node.children):
                 if child in on_path or belongs(child, enclosed):
-                    yield from texts(child, enclosed)
-
-        return texts(region, region.tag == "article")
+                    waiting.append((child, enclosed))
 
 
 def article_texts(pages: Sequence[Node]) -> list[str]:
     """The article of each of a site's pages, with a blank line between its blocks."""
-    page_of, usages = {node: page for page in pages for node in _walk(page)}, {}
-    _measure(infer_wrapper(pages), page_of, usages)
+    page_of, usages = {node: page for page in pages for node in walk(page)}, {}
+    terms = [infer_wrapper(pages)]
+    for term in terms:
+        terms.extend(term.children())
+    for term in reversed(terms):
+        _measure(term, page_of, usages)
     return ["\n\n".join(_Reading(page, usages).blocks()) for page in pages]

@@ -2,11 +2,13 @@
 
 Inline markup dissolves into the text around it, and end tags that HTML lets authors omit are
 supplied. One line break is white space, and two in a row end a block. Scripts, styles, comments and
-form controls leave nothing behind.
+form controls leave nothing behind. Elements nest to any depth.
 """
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 TEXT = "#text"
@@ -44,7 +46,6 @@ _FURNITURE_WORDS = frozenset(
 )
 _HEADER = frozenset(["header"])
 
-_MAX_DEPTH = 100
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <(script|style|title|textarea|noscript|iframe|template)(?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)
@@ -77,6 +78,14 @@ class Node:
     children: list["Node"] = field(default_factory=list)
 
 
+def walk(node: Node) -> Iterator[Node]:
+    """A node and all inside it, in page order."""
+    waiting = [node]
+    while waiting:
+        yield (node := waiting.pop())
+        waiting.extend(reversed(node.children))
+
+
 def _element(tag: str, attributes: str, in_article: bool) -> Node:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
@@ -99,6 +108,8 @@ class _Page:
         self._after_break = False
         # The inline element whose content is being skipped, and the elements open inside it.
         self._silenced = []
+        # How often each tag is in either stack, so that a deep one is never searched.
+        self._times_open, self._times_silenced = defaultdict(int), defaultdict(int)
 
     def text(self, piece: str) -> None:
         if piece and not self._silenced:
@@ -116,9 +127,8 @@ class _Page:
         if tag in _IGNORED_TAGS:
             return
         if self._silenced:
-            nests = tag == self._silenced[0] or tag in _BLOCK_TAGS
-            if nests and len(self._silenced) < _MAX_DEPTH:
-                self._silenced.append(tag)
+            if tag == self._silenced[0] or tag in _BLOCK_TAGS:
+                self._silence(tag)
         elif tag in _BLOCK_TAGS:
             self._start_block(tag, attributes)
         elif tag == "hr" or tag == "br" and self._after_break:
@@ -129,39 +139,48 @@ class _Page:
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif not attributes.endswith("/") and self._is_silent(tag, attributes):
-            self._silenced = [tag]
+            self._silence(tag)
+
+    def _silence(self, tag: str) -> None:
+        self._silenced.append(tag)
+        self._times_silenced[tag] += 1
 
     def _is_silent(self, tag: str, attributes: str) -> bool:
-        may_be_furniture = attributes and "pre" not in self._tags
+        may_be_furniture = attributes and not self._times_open["pre"]
         return tag in _SILENT_TAGS or may_be_furniture and _element(tag, attributes, True).furniture
 
     def _start_block(self, tag: str, attributes: str) -> None:
         self.end_block()
         while self._tags[-1] in _ENDED_BY_ANY_BLOCK or self._tags[-1] in _ENDS.get(tag, ()):
             self._close()
-        if len(self._open) < _MAX_DEPTH:
-            plain = not attributes and tag not in _FURNITURE_TAGS
-            in_article = "article" in self._tags
-            element = Node(tag, tag) if plain else _element(tag, attributes, in_article)
-            self._open[-1].children.append(element)
-            self._open.append(element)
-            self._tags.append(tag)
+        plain = not attributes and tag not in _FURNITURE_TAGS
+        in_article = self._times_open["article"] > 0
+        element = Node(tag, tag) if plain else _element(tag, attributes, in_article)
+        self._open[-1].children.append(element)
+        self._open.append(element)
+        self._tags.append(tag)
+        self._times_open[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag in self._silenced:
-            while self._silenced.pop() != tag:
+        if self._times_silenced.get(tag):
+            while self._close_silenced() != tag:
                 pass
         elif tag == "a":
             self._in_link = False
         elif tag in _BLOCK_TAGS:
             self.end_block()
-            if tag in self._tags:
-                self._silenced = []
+            if self._times_open[tag]:
+                while self._silenced:
+                    self._close_silenced()
                 while self._close() != tag:
                     pass
 
+    def _close_silenced(self) -> str:
+        self._times_silenced[self._silenced[-1]] -= 1
+        return self._silenced.pop()
+
     def _close(self) -> str:
-        self._open.pop()
+        self._times_open[self._open.pop().tag] -= 1
         self._in_link &= self._tags[-1] in _ENDED_BY_ANY_BLOCK
         return self._tags.pop()
 

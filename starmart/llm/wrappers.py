@@ -5,15 +5,19 @@ become a slot. Of tags that do not line up, those that recur nearby become a rep
 others an optional one: Crescenzi, Mecca and Merialdo, "RoadRunner" (2001).
 """
 
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 
-from starmart.llm.markup import TEXT, Node
+from starmart.llm.markup import TEXT, Node, walk
 
 # The most siblings that one turn of a repeated group may have when it is first noticed.
 _LONGEST_PERIOD = 4
 
+# Terms that have yet to absorb another. Pages can nest deeper than calls can, hence a queue.
+_Merges = deque[tuple["Term", "Term"]]
+
 
 class Term:
     """An element or a text slot of a wrapper, with the ``nodes`` of pages that it has matched.
@@ -22,27 +26,36 @@ class Term:
     anything, so its role includes how it begins.
     """
 
-    def __init__(self, node: Node):
+    def __init__(self, node: Node, children: list["Term"], merges: _Merges):
         self.tag, self.label, self.furniture = node.tag, node.label, node.furniture
         self.nodes = [node]
-        self.body = _folded([Group({term.role: term}) for term in map(Term, node.children)])
+        self.body = _folded([Group({term.role: term}) for term in children], merges)
         self.anonymous = node.label in ("div", "td")
-        self.role = (node.label, self.body[0].role if self.anonymous and self.body else None)
+        self.role = (node.label, hash(self.body[0].role) if self.anonymous and self.body else None)
 
-    def absorb(self, other: "Term") -> None:
-        """Generalise this term until it also matches all that ``other`` matches."""
+    def absorb(self, other: "Term", merges: _Merges) -> None:
+        """Generalise this term to match all that ``other`` does, once ``merges`` are done too."""
         fewer, self.nodes = sorted([other.nodes, self.nodes], key=len)
         self.nodes += fewer
         if self.body or other.body:
-            self.body = _aligned(self.body, other.body)
+            self.body = _aligned(self.body, other.body, merges)
 
     def children(self) -> Iterator["Term"]:
         """The terms directly inside this one."""
         return (member for group in self.body for member in group.members.values())
 
+    def parts(self) -> list:
+        """The strings and groups that spell this term."""
+        return [TEXT] if self.tag == TEXT else [f"<{self.label}>", *self.body, f"</{self.tag}>"]
+
     def __str__(self) -> str:
-        inside = "".join(map(str, self.body))
-        return TEXT if self.tag == TEXT else f"<{self.label}>{inside}</{self.tag}>"
+        written, waiting = [], [self]
+        while waiting:
+            if isinstance(part := waiting.pop(), str):
+                written.append(part)
+            else:
+                waiting.extend(reversed(part.parts()))
+        return "".join(written)
 
 
 @dataclass(eq=False)
@@ -58,11 +71,11 @@ class Group:
         """What the group is aligned by."""
         return next(iter(self.members))
 
-    def take_members(self, other: "Group") -> None:
+    def take_members(self, other: "Group", merges: _Merges) -> None:
         """Merge each member of ``other`` into the one with its role, or else add it."""
         for role, term in other.members.items():
             if self.members.setdefault(role, term) is not term:
-                self.members[role].absorb(term)
+                merges.append((self.members[role], term))
 
     def recurs_in(self, other: "Group") -> bool:
         """Whether both hold the same thing. Anonymous containers need a mismatch to show that."""
@@ -70,15 +83,17 @@ class Group:
         shared = self.members.keys() & other.members.keys()
         return any(varies or not self.members[role].anonymous for role in shared)
 
-    def __str__(self) -> str:
-        several = len(self.members) > 1
-        turn = "".join(f"({term})?" if several else str(term) for term in self.members.values())
+    def parts(self) -> list:
+        """The strings and terms that spell this group."""
+        turn = list(self.members.values())
+        if len(turn) > 1:
+            turn = [part for term in turn for part in ("(", term, ")?")]
         if self.repeated:
-            return f"({turn})*" if self.optional else f"({turn})+"
-        return f"({turn})?" if self.optional else turn
+            return ["(", *turn, ")*" if self.optional else ")+"]
+        return ["(", *turn, ")?"] if self.optional else turn
 
 
-def _folded(groups: list[Group]) -> list[Group]:
+def _folded(groups: list[Group], merges: _Merges) -> list[Group]:
     """Turn each stretch that runs from a term to its recurrence into one repeated group."""
     folded = groups[:1]
     for group in groups[1:]:
@@ -91,13 +106,13 @@ def _folded(groups: list[Group]) -> list[Group]:
             del folded[-distance:]
             group, distance = stretch[0], 1
             for later in stretch[1:]:
-                group.take_members(later)
+                group.take_members(later, merges)
             group.optional, group.repeated = all(part.optional for part in stretch), True
         folded.append(group)
     return folded
 
 
-def _aligned(known: list[Group], new: list[Group]) -> list[Group]:
+def _aligned(known: list[Group], new: list[Group], merges: _Merges) -> list[Group]:
     """One sequence that matches whatever either of the two matches."""
     known_roles, new_roles = [group.role for group in known], [group.role for group in new]
     agree = known_roles == new_roles
@@ -111,17 +126,32 @@ def _aligned(known: list[Group], new: list[Group]) -> list[Group]:
             merged.append(unmatched)
         known_done, new_done = known_start + size, new_start + size
         for group, other in zip(known[known_start:known_done], new[new_start:new_done]):
-            group.take_members(other)
+            group.take_members(other, merges)
             group.optional |= other.optional
             group.repeated |= other.repeated
             merged.append(group)
-    return merged if agree else _folded(merged)
+    return merged if agree else _folded(merged, merges)
+
+
+def _settle(merges: _Merges) -> None:
+    while merges:
+        term, other = merges.popleft()
+        term.absorb(other, merges)
+
+
+def _own_wrapper(page: Node) -> Term:
+    """The wrapper of a single page, built from the inside out."""
+    terms, merges = {}, deque()
+    for node in reversed(list(walk(page))):
+        terms[node] = Term(node, [terms.pop(child) for child in node.children], merges)
+        _settle(merges)
+    return terms[page]
 
 
 def infer_wrapper(pages: Iterable[Node]) -> Term:
     """The wrapper of one or more pages. Each of their nodes ends up in exactly one of its terms."""
-    terms = map(Term, pages)
+    terms = map(_own_wrapper, pages)
     wrapper = next(terms)
     for term in terms:
-        wrapper.absorb(term)
+        _settle(deque([(wrapper, term)]))
     return wrapper

@@ -170,6 +170,23 @@ def test_blocks_of_awkward_markup(html, expected):
     assert article_texts([parse_blocks(html)]) == [expected]
 
 
+@pytest.mark.parametrize("depth", [100, 3_000])
+@pytest.mark.parametrize("closing", ["", "</div>"])
+def test_furniture_and_articles_are_told_apart_at_any_depth(depth, closing):
+    pick = random.Random(7)
+    markup, expected = zip(*[made_page(pick, NAMED_SITES["semantic"]) for _ in range(3)])
+    pages = [parse_blocks("<div>" * depth + html + closing * depth) for html in markup]
+    assert article_texts(pages) == list(expected)
+    assert str(infer_wrapper(pages)).count("<div>") == depth
+
+
+@pytest.mark.parametrize("tag", ["div", "nav", "span"])
+def test_deep_end_tags_do_not_close_outer_furniture(tag):
+    nested = f"<{tag}>" * 3_000 + "x" + f"</{tag}>" * 3_000
+    html = f"<article><p>story</p><{tag} class='ad'>{nested}buy</{tag}><p>end</p></article>"
+    assert article_texts([parse_blocks(html)]) == ["story\n\nend"]
+
+
 def test_a_hot_host_is_split_and_odd_rows_get_a_text(scattered_spark):
     pick, rows, expected = random.Random(4), [], []
     for number, site in enumerate([*OPAQUE_SITES] * 12 + ["sections"] * 150):
