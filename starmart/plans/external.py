@@ -5,16 +5,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from starmart.operators.clean import conform_schema
 from starmart.operators.combine import join_null_safe, union_all
 from starmart.operators.numbering import dense_surrogate_key
-from starmart.plans.places import ROOFTOP_SELECT_LIST, census_select_list
+from starmart.plans.places import CENSUS_FIGURES, ROOFTOP_SELECT_LIST, census_select_list
 from starmart.runtime import materialize, run_together
 from starmart.schemas import IDENTITY_COLUMN, SOURCE_TABLES, STAR_TABLES, ZIP_COLUMNS, staged_schema
 from starmart.sources.database import (
     Database,
+    SqliteFile,
     append_rows,
     create_keyed_table,
     read_query,
@@ -29,11 +30,15 @@ _ZIP_SPLIT_POINTS = ("25", "50", "75")
 # The sources of which a build needs only figures that the database can work out itself.
 _EXTRACTIONS = {"raw_census": census_select_list(), "raw_rooftops": ROOFTOP_SELECT_LIST}
 
+_CENSUS_EXTRACT = StructType(
+    [StructField("geo_id", StringType()), *[StructField(n, DoubleType()) for n in CENSUS_FIGURES]]
+)
+
 
-def extract_census(spark: SparkSession, database: Database, table: str) -> DataFrame:
+def extract_census(spark: SparkSession, database: Database | SqliteFile, table: str) -> DataFrame:
     """The census figures of every ``geo_id``, selected and added up by the database itself."""
     sql = f"SELECT {', '.join(census_select_list())} FROM {table}"
-    return read_query(spark, database, sql, "geo_id", _ZIP_SPLIT_POINTS)
+    return read_query(spark, database, sql, "geo_id", _ZIP_SPLIT_POINTS, _CENSUS_EXTRACT)
 
 
 def fetch_sources(

@@ -1,10 +1,13 @@
-"""Reading from and appending to an external SQL database over JDBC."""
+"""Reading from and appending to an external SQL database over JDBC, and reading a SQLite file."""
 
+import sqlite3
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
@@ -20,6 +23,13 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
+@dataclass(frozen=True)
+class SqliteFile:
+    """A database without a server: a file that every executor has mounted under this path."""
+
+    path: str
+
+
 def _literal(value: str | int) -> str:
     return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
 
@@ -34,26 +44,59 @@ def range_predicates(column: str, split_points: Sequence[str | int]) -> list[str
     ]
 
 
+def _read_sqlite(
+    spark: SparkSession,
+    database: SqliteFile,
+    selection: str,
+    predicates: Sequence[str] | None,
+    schema: StructType,
+) -> DataFrame:
+    """The rows of a subquery named ``selection``, fetched by one task for each predicate."""
+    address = f"{Path(database.path).absolute().as_uri()}?mode=ro"
+    # SQLite takes an unknown quoted name for a text constant, unless the name is qualified.
+    columns = ", ".join(f'selection."{name}"' for name in schema.names)
+    whole = f"SELECT {columns} FROM {selection}"
+    statements = [f"{whole} WHERE {where}" for where in predicates] if predicates else [whole]
+    layout = to_arrow_schema(schema)
+
+    def fetch(batches):
+        with closing(sqlite3.connect(address, uri=True)) as connection:
+            for number in (n for batch in batches for n in batch["id"].to_pylist()):
+                cursor = connection.execute(statements[number])
+                while rows := cursor.fetchmany(_ROWS_PER_TRIP):
+                    # Unlike a direct conversion, a cast refuses to cut a fraction to an integer.
+                    yield pa.record_batch(list(zip(*rows)), names=layout.names).cast(layout)
+
+    return spark.range(len(statements), numPartitions=len(statements)).mapInArrow(fetch, schema)
+
+
 def read_query(
     spark: SparkSession,
-    database: Database,
+    database: Database | SqliteFile,
     sql: str,
     split_column: str | None = None,
     split_points: Sequence[str | int] = (),
+    sqlite_schema: StructType | None = None,
 ) -> DataFrame:
     """Have the database evaluate a SELECT, and return its rows under lower-case column names.
 
     With ``split_points`` on a ``split_column`` of the result, each range is fetched by a task of
     its own. Unlike Spark's ``partitionColumn``, this also works for text keys such as zip codes.
+    SQLite does not report the types of a result, so a `SqliteFile` needs ``sqlite_schema``.
     """
     if bool(split_column) != bool(split_points):
         raise ValueError("give both split_column and split_points, or neither")
-    rows = spark.read.jdbc(
-        database.url,
-        f"({sql.strip().removesuffix(';')}) selection",
-        predicates=range_predicates(split_column, split_points) if split_column else None,
-        properties={"fetchsize": str(_ROWS_PER_TRIP), **database.properties},
-    )
+    selection = f"({sql.strip().removesuffix(';')}) selection"
+    predicates = range_predicates(split_column, split_points) if split_column else None
+    if isinstance(database, SqliteFile):
+        if sqlite_schema is None:
+            raise ValueError("give sqlite_schema, as SQLite does not report a result's types")
+        rows = _read_sqlite(spark, database, selection, predicates, sqlite_schema)
+    else:
+        properties = {"fetchsize": str(_ROWS_PER_TRIP), **database.properties}
+        rows = spark.read.jdbc(
+            database.url, selection, predicates=predicates, properties=properties
+        )
     return rows.toDF(*[name.lower() for name in rows.columns])
 
 

@@ -1,16 +1,19 @@
-"""JDBC reads and appends, against an in-memory Derby inside the Spark process."""
+"""JDBC reads and appends, against an in-memory Derby inside the Spark process, and SQLite reads."""
 
+import sqlite3
 import uuid
+from contextlib import closing
 
 import pytest
+from pyspark.sql.types import StructType
 
 from starmart.cli import main
-from starmart.plans.external import fetch_sources, publish
+from starmart.plans.external import extract_census, fetch_sources, publish
 from starmart.plans.stages import Stages
 from starmart.queries import equivalent_sql
 from starmart.schemas import STAR_TABLES, staged_schema
 from starmart.sources.catalog import list_remote_columns
-from starmart.sources.database import Database, append_rows, read_query
+from starmart.sources.database import Database, SqliteFile, append_rows, read_query
 from starmart.sources.tables import Sources, read_source
 from starmart.storage.warehouse import Warehouse
 from tests.builders import frame, messy_sources, write_sources
@@ -28,6 +31,15 @@ def database(spark, tmp_path):
     return created
 
 
+@pytest.fixture
+def sqlite_file(tmp_path):
+    created = SqliteFile(str(tmp_path / "100% #1?.sqlite"))
+    with closing(sqlite3.connect(created.path)) as connection, connection:
+        connection.execute("CREATE TABLE figures (zip text, a int, b double)")
+        connection.executemany("INSERT INTO figures VALUES (?, ?, ?)", ROWS)
+    return created
+
+
 @pytest.mark.parametrize(
     ("column", "points"), [(None, []), ("zip", ["O'", "50000", "50000"]), ("a", [5, -1, 10])]
 )
@@ -39,6 +51,28 @@ def test_any_division_reads_each_row_once(spark, database, column, points):
     assert_rows(result, [("00501", 1, 3.0), ("50000", 5, None), ("O'X", None, None)])
 
 
+@pytest.mark.parametrize(
+    ("column", "points"), [(None, []), ("zip", ["O'", "50000", "50000"]), ("a", [5, -1, 10])]
+)
+def test_any_division_reads_each_row_of_a_sqlite_file_once(spark, sqlite_file, column, points):
+    sql = "SELECT zip, a, a + b AS total FROM figures;"
+    schema = StructType.fromDDL("zip string, a int, total double")
+    result = read_query(spark, sqlite_file, sql, column, points, schema)
+    assert result.schema == schema
+    assert result.rdd.getNumPartitions() == len(set(points)) + 1
+    assert_rows(result, [("00501", 1, 3.0), ("50000", 5, None), ("O'X", None, None)])
+
+
+@pytest.mark.parametrize(
+    ("columns", "refusal"),
+    [(None, "give sqlite_schema"), ("city string", "no such column"), ("b int", "truncated")],
+)
+def test_a_sqlite_file_needs_a_schema_that_fits(spark, sqlite_file, columns, refusal):
+    schema = columns and StructType.fromDDL(columns)
+    with pytest.raises(Exception, match=refusal):
+        read_query(spark, sqlite_file, "SELECT * FROM figures", sqlite_schema=schema).collect()
+
+
 def test_split_points_need_a_column(spark, database):
     with pytest.raises(ValueError, match="both"):
         read_query(spark, database, "SELECT * FROM figures", split_points=[1])
@@ -55,6 +89,14 @@ def test_the_columns_of_a_remote_table_are_listed(spark, database):
     assert_rows(list_remote_columns(spark, database, ["Figures", "f_gures"]), expected)
 
 
+def test_the_database_works_out_the_census_figures(spark, database, messy_dir):
+    census = read_source(spark, messy_dir, "raw_census")
+    writer = census.toDF(*map(str.upper, census.columns)).write
+    writer.option("createTableColumnTypes", "GEO_ID VARCHAR(9)").jdbc(database.url, "households")
+    figures = extract_census(spark, database, "households")
+    assert_matches_sql(figures, equivalent_sql("census_extract"), messy_dir)
+
+
 def test_the_database_works_out_the_rooftop_figures(spark, database, messy_dir):
     rooftops = read_source(spark, messy_dir, "raw_rooftops").dropna(subset="region_name")
     writer = rooftops.toDF(*map(str.upper, rooftops.columns)).write
