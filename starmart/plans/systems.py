@@ -114,12 +114,10 @@ class CurrentSystems:
 
     def changes(self, delivery: DataFrame) -> DataFrame:
         """The reports that a merge would store, each with the row it replaces as ``replaced``."""
-        stored = self.table.lookup(delivery)
-        paired = current_reports(delivery).join(
-            stored.select("system_id", F.struct(stored.columns).alias("replaced")),
-            "system_id",
-            "left",
-        )
+        newest = current_reports(delivery).alias("newest")
+        stored = self.table.lookup(delivery, allow_others=True).alias("stored")
+        replaced = F.when(F.isnotnull("stored.system_id"), F.struct("stored.*")).alias("replaced")
+        paired = newest.join(stored, "system_id", "left").select("newest.*", replaced)
         stored_order = F.struct([F.col("replaced")[name].alias(name) for name in REPORT_ORDER])
         return paired.where(_is_first_report() | (F.struct(*REPORT_ORDER) > stored_order))
 

@@ -74,6 +74,12 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df
 
 
+def is_auto_broadcast(df: DataFrame) -> bool:
+    """Whether Spark would plan to broadcast this join side, by its estimate. No row is read."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def spread(work: DataFrame, source: DataFrame) -> DataFrame:
     """Deal costly rows out to all cores if the scan of their source has too few tasks for them.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.clean import conform_schema
+from starmart.runtime import is_auto_broadcast
 from starmart.storage.folders import VersionedFolder, exists, read_parquet, write_parquet
 
 # Every so many upserts the table is written out whole, provided that the upserts have outgrown the
@@ -34,9 +35,17 @@ class KeyedTable:
         """The current rows."""
         return self._current().select(self.schema.names)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the non-null keys in ``wanted``."""
-        return self.read().join(wanted.select(self.keys).distinct(), self.keys, "left_semi")
+    def lookup(self, wanted: DataFrame, allow_others: bool = False) -> DataFrame:
+        """The current rows of the non-null keys in ``wanted``.
+
+        A caller that joins them to ``wanted`` anyway can ``allow_others``. Other rows are then
+        removed only if the keys can be broadcast, which keeps the table out of the shuffle. With
+        more keys, removing them would scan ``wanted`` once more and do the caller's join twice.
+        """
+        rows, keys = self.read(), wanted.select(self.keys).distinct()
+        if allow_others and not is_auto_broadcast(keys):
+            return rows.select(*self.keys, *rows.drop(*self.keys).columns)
+        return rows.join(keys, self.keys, "left_semi")
 
     def upsert(self, rows: DataFrame, label: str = "", is_new: Column | bool = False) -> None:
         """Insert new keys and replace the rows of known ones. ``rows`` has one row per key.

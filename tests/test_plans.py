@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart import runtime
 from starmart.plans import installs, utilities
+from starmart.plans.systems import CurrentSystems
 from starmart.queries import all_queries
 from starmart.schemas import SALES_MEASURES
 from starmart.sources.tables import read_source
@@ -96,3 +97,20 @@ def test_a_table_with_few_replaced_rows_is_read_without_a_shuffle(spark, tmp_pat
     table.upsert(spark.range(100))
     table.upsert(spark.range(95, 200), is_new=F.col("id") >= 100)
     assert shuffles(table.read()) == 0 and table.read().count() == 200
+
+
+def test_a_large_delivery_is_compared_in_one_scan_and_join(scattered_spark, messy_dir, tmp_path):
+    delivery = read_source(scattered_spark, messy_dir, "raw_installs")
+    systems = CurrentSystems(scattered_spark, str(tmp_path))
+    systems.merge(delivery)
+    changes = systems.changes(delivery).select("report_id", "replaced.system_id")
+    plan = plan_of(changes)
+    assert plan.count("FileScan") == shuffles(changes) == 2 and plan.count("Join") == 1
+    assert "installer_name" not in plan
+
+
+def test_a_small_delivery_keeps_other_systems_out_of_the_shuffle(spark, messy_dir, tmp_path):
+    delivery = read_source(spark, messy_dir, "raw_installs")
+    systems = CurrentSystems(spark, str(tmp_path))
+    systems.merge(delivery)
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(systems.changes(delivery)))

@@ -33,6 +33,29 @@ def test_current_systems_survive_late_and_repeated_deliveries(spark, tmp_path):
     assert spark.read.parquet(f"{systems.table.folder.latest().path}/rows").isEmpty()
 
 
+@pytest.mark.parametrize("session", ["spark", "scattered_spark"])
+def test_merging_nulls_copies_and_empty_deliveries(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    systems = CurrentSystems(spark, str(tmp_path))
+    columns, sent = ["report_id", "system_id", "zip_code"], {"reported_at": builders.MOMENTS[0]}
+
+    def delivery(*rows):
+        return builders.frame(spark, [dict(zip(columns, row)) | sent for row in rows], RAW_INSTALLS)
+
+    first = delivery((1, 1, "a"), (5, 2, "b"), (None, 3, "c"), (2, 4, "d"), (3, None, "e"))
+    second = delivery(*[(6, 1, None), (4, 2, "f"), (7, 3, "g"), (8, 5, "h"), (9, None, None)] * 2)
+    for reports in (delivery(), first, delivery()):
+        systems.merge(reports)
+    stored = {row.system_id: row for row in systems.table.lookup(second).collect()}
+    replaced = {row.system_id: row.replaced for row in systems.changes(second).collect()}
+    assert replaced == {1: stored[1], 3: stored[3], 5: None}
+
+    systems.merge(second)
+    current = [(6, 1, None), (5, 2, "b"), (7, 3, "g"), (2, 4, "d"), (8, 5, "h")]
+    assert_rows(systems.table.read().select(columns), current)
+    assert_rows(systems.set_aside.read().select(columns), [(3, None, "e"), (9, None, None)])
+
+
 def test_folded_metrics_equal_a_full_refresh(spark, messy_dir, deliveries, tmp_path):
     for name, installs in deliveries.items():
         InstallMetricsTable(spark, str(tmp_path)).fold(installs, name)
