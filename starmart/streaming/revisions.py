Sum changes inside the state step of stream_state_capacity

Symptom: stream_state_capacity took 731 and 846 CPU seconds per GB in two runs, over 70% of it in Python.
Evidence: The stateful stage took 32 of 40 task seconds; it sorted each state entry in pandas, handed every changed system back to Spark and sent it through Python again to split its size.
Fix: The newest reports are picked on Arrow tables and their changes are summed exactly in the same call, so only totals leave Python and the second pass is gone; existing checkpoints still resume.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 820 -> 727 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 4261 -> 2360 s, shuffle 3.25 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 928 -> 666 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -1,55 +1,76 @@
 """Turn a stream of rows that supersede each other into additions and withdrawals."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 # Keys that differ only in this many low bits share one entry of the state store. That bounds an
 # entry, and spares a call to Python for every single key.
 _NEIGHBOUR_BITS = 9
 
 
-def revisions(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+class Summary(NamedTuple):
+    """A function that condenses the signed rows of up to 512 keys, and the schema of its result."""
+
+    condense: Callable[[pa.Table], pa.Table]
+    schema: StructType | str
+
+
+def revisions(
+    stream: DataFrame, key: str, order: Sequence[str], summary: Summary | None = None
+) -> DataFrame:
     """Each row that becomes the newest of its key with ``sign`` 1, and the one it ousts with -1.
 
     ``key`` and ``order`` are bigint columns, and a row with a null in them is ignored. So is a row
     that is no newer than one seen before. Each task passes on only its newest rows, so a key with
     very many rows does not swamp the task that holds its state. Use the update output mode.
+
+    Handing rows back from Python is costly. With a ``summary``, only its rows are returned.
     """
     ranking, layout = [key, *order], to_arrow_schema(stream.schema)
+    signed = stream.withColumn("sign", F.lit(1)).schema.toNullable()
+    condense, schema = summary or Summary(lambda changes: changes, signed)
+
+    def newest(rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
+        rows = rows.sort_by([(name, "ascending") for name in ranking])
+        return rows.filter(~pd.Index(rows[key].to_numpy()).duplicated(keep="last"))
 
-    def newest(*frames: pd.DataFrame) -> pd.DataFrame:
-        rows = pd.concat(frames, ignore_index=True).sort_values(ranking, kind="stable")
-        return rows.drop_duplicates(key, keep="last")
+    def to_arrow(frame: pd.DataFrame) -> pa.Table:
+        return pa.table([frame[name] for name in layout.names], schema=layout)
+
+    def with_sign(rows: pa.Table, sign: int) -> pa.Table:
+        return rows.append_column("sign", pa.repeat(pa.scalar(sign, pa.int32()), len(rows)))
 
     def revise(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        current = next(arrivals)
+        current = to_arrow(next(arrivals))
         for more in arrivals:
-            current = newest(current, more)
+            current = newest(pa.concat_tables([current, to_arrow(more)]))
         earlier = []
         if state.exists:
             stored = pa.ipc.read_record_batch(pa.py_buffer(state.get[0]), layout)
-            earlier = [stored.to_pandas().assign(sign=-1)]
-        current = newest(current.assign(sign=1), *earlier)
-        added = current[current["sign"] > 0]
+            earlier = [with_sign(pa.Table.from_batches([stored]), -1)]
+        current = newest(pa.concat_tables([with_sign(current, 1), *earlier]))
+        added = current.filter(current["sign"].to_numpy() > 0)
         if len(added):
-            kept = pa.RecordBatch.from_pandas(current, layout, preserve_index=False, nthreads=1)
+            (kept,) = current.select(layout.names).combine_chunks().to_batches()
             state.update((kept.serialize().to_pybytes(),))
-            ousted = [rows[rows[key].isin(added[key])] for rows in earlier]
-            yield pd.concat([added, *ousted])[[*layout.names, "sign"]]
+            ousted = [rows.filter(pc.is_in(rows[key], added[key])) for rows in earlier]
+            yield condense(pa.concat_tables([added, *ousted])).to_pandas(use_threads=False)
 
-    signed = stream.withColumn("sign", F.lit(1)).schema.toNullable()
     return (
         stream.dropna(subset=ranking)
-        .mapInPandas(lambda frames: map(newest, frames), stream.schema)
+        .mapInArrow(lambda batches: map(newest, batches), stream.schema)
         .withColumn("_neighbours", F.shiftright(key, _NEIGHBOUR_BITS))
         .groupBy("_neighbours")
         .applyInPandasWithState(
-            revise, signed, "rows binary", "update", GroupStateTimeout.NoTimeout
+            revise, schema, "rows binary", "update", GroupStateTimeout.NoTimeout
         )
     )

@@ -5,7 +5,7 @@ for each exponent. So withdrawing a system cancels its addition exactly, however
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,26 +15,35 @@ from starmart.sources.tables import table_path
 from starmart.storage.keyed_table import KeyedTable
 from starmart.streaming.feeds import report_feed
 from starmart.streaming.job import StreamJob
-from starmart.streaming.revisions import revisions
+from starmart.streaming.revisions import Summary, revisions
 from starmart.streaming.totals import add_once
 
 _TOTALS_SCHEMA = """state_name string, exponent int, systems bigint, battery_systems bigint,
     mantissa decimal(38, 0)"""
+_INCREMENTS_SCHEMA = """state_name string, exponent int, systems bigint, battery_systems bigint,
+    mantissa bigint"""
 _FRACTION_BITS = 52
 
 
-def _in_binary(increments: DataFrame) -> DataFrame:
-    """Replace ``capacity_kw`` by its exact ``mantissa`` and ``exponent``."""
+def _in_binary(size: str) -> Summary:
+    """Signed contributions, summed per state and ``exponent`` of their ``size``."""
 
-    @F.pandas_udf("mantissa bigint, exponent int")
-    def parts(sizes: pd.Series) -> pd.DataFrame:
-        halves, exponents = np.frexp(sizes.to_numpy())
-        mantissas = np.ldexp(halves, _FRACTION_BITS + 1).astype(np.int64)
-        return pd.DataFrame({"mantissa": mantissas, "exponent": exponents - 1})
+    def increments(changes: pa.Table) -> pa.Table:
+        counted = changes.filter(changes["is_counted"])
+        signs = counted["sign"].to_numpy()
+        halves, exponents = np.frexp(signs * counted[size].to_numpy())
+        keys = {"state_name": counted["state_name"], "exponent": exponents - 1}
+        measures = {
+            "systems": signs,
+            "battery_systems": signs * counted["has_battery"].to_numpy(),
+            # A bigint holds the sum of 1,024 mantissas, and a summary has at most 512 of each sign.
+            "mantissa": np.ldexp(halves, _FRACTION_BITS + 1).astype(np.int64),
+        }
+        groups = pa.table(keys | measures).group_by(list(keys), use_threads=False)
+        sums = groups.aggregate([(name, "sum") for name in measures])
+        return sums.rename_columns([*keys, *measures])
 
-    split = increments.withColumn("parts", parts("capacity_kw")).select("*", "parts.*")
-    exact = split.withColumn("mantissa", F.col("mantissa").cast("decimal(38, 0)"))
-    return exact.drop("parts", "capacity_kw")
+    return Summary(increments, _INCREMENTS_SCHEMA)
 
 
 class StateCapacityStream(StreamJob):
@@ -60,19 +69,13 @@ class StateCapacityStream(StreamJob):
             "state_name",
             F.isnotnull("is_counted").alias("is_counted"),
             F.col("battery_system").eqNullSafe(1).alias("has_battery"),
-            F.greatest("system_size_kw", F.lit(0.0)).alias("capacity_kw"),
+            F.greatest("system_size_kw", F.lit(0.0)).alias("size_kw"),
         )
-        return revisions(contributions, "system_id", ["sent", "report_id"])
+        return revisions(contributions, "system_id", ["sent", "report_id"], _in_binary("size_kw"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        sign = F.col("sign")
-        increments = batch.where("is_counted").select(
-            "state_name",
-            sign.alias("systems"),
-            (sign * F.col("has_battery").cast("int")).alias("battery_systems"),
-            (sign * F.col("capacity_kw")).alias("capacity_kw"),
-        )
-        if not add_once(self.table, _in_binary(increments), batch_id):
+        increments = batch.withColumn("mantissa", F.col("mantissa").cast("decimal(38, 0)"))
+        if not add_once(self.table, increments, batch_id):
             # Spark saves a batch's state only if the batch is read, on a replay too.
             batch.count()
 

@@ -1,6 +1,8 @@
 """Streams give the batch answer despite batching, arrival order and a stop in mid-batch."""
 
 import itertools
+import math
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +17,7 @@ from starmart.streaming.feeds import file_feed, report_feed
 from starmart.streaming.install_files import InstallFileLoader, stream_install_files
 from starmart.streaming.monthly_reports import MonthlyReportsStream
 from starmart.streaming.new_competitors import NewCompetitorsStream
+from starmart.streaming.revisions import revisions
 from starmart.streaming.state_capacity import StateCapacityStream
 from starmart.streaming.zip_metrics import ZipMetricsStream
 from tests import brute_force, builders
@@ -103,6 +106,51 @@ def test_a_capacity_of_any_size_is_withdrawn_without_a_trace(either_mode_spark,
         assert rows_of(result) == [("AA", 2, 0, total)]
 
 
+def test_changes_of_capacity_are_summed_before_they_leave_python(spark, tmp_path):
+    zipcodes = builders.frame(spark, [("00001", "AA")], ZIPS)
+    job, inbox = StateCapacityStream(zipcodes, str(tmp_path / "job")), tmp_path / "inbox"
+    batch_rows = []
+    job.store = lambda batch, _: batch_rows.append(batch.count())
+    deliver(inbox, 0, dict.fromkeys(range(5_000), 1.0))
+    job.catch_up(report_feed(spark, str(inbox)))
+    assert batch_rows == [10]
+
+
+def test_summed_capacities_keep_their_last_bit(spark, tmp_path):
+    zipcodes = builders.frame(spark, [("00001", "AA")], ZIPS)
+    job, inbox = StateCapacityStream(zipcodes, str(tmp_path / "job")), tmp_path / "inbox"
+    first = dict.fromkeys(range(-10_000, 10_000), math.nextafter(2, 0)) | {0: 5e-324, 1: None}
+    late = dict.fromkeys(range(-10_000, 10_751), math.nextafter(4, 0))
+    for number, sizes in [(1, first), (0, late)]:
+        deliver(inbox, number, sizes)
+        job.catch_up(report_feed(spark, str(inbox)))
+    totals = job.table.read().collect()
+    capacity = sum(int(row.mantissa) * Fraction(2) ** (row.exponent - 52) for row in totals)
+    assert capacity == sum(Fraction(size or 0) for size in (late | first).values())
+    assert sum(row.systems for row in totals) == len(late)
+
+
+def test_revisions_skip_null_keys_copies_and_late_rows(spark, tmp_path):
+    schema, inbox = "k bigint, serial bigint, note string, amount int", str(tmp_path / "inbox")
+    hot = [(9, serial, "hot", 0) for serial in range(25_000)]
+    arrivals = [
+        [*[(1, 5, None, None)] * 2, (2, 5, "a", 1), (None, 1, "b", 2), (3, None, "c", 3), *hot],
+        [],
+        [(1, 6, "d", 4), (2, 5, "tie", 5), (9, 7, "late", 6)],
+    ]
+    batches = []
+    for rows in arrivals:
+        builders.frame(spark, rows, schema).write.mode("append").parquet(inbox)
+        changes = revisions(spark.readStream.schema(schema).parquet(inbox), "k", ["serial"])
+        writer = changes.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
+        writer.trigger(availableNow=True).start(
+            outputMode="update", checkpointLocation=str(tmp_path / "checkpoint")
+        ).awaitTermination()
+    assert_rows(batches[0], [(1, 5, None, None, 1), (2, 5, "a", 1, 1), (9, 24_999, "hot", 0, 1)])
+    assert_rows(batches[1], [])
+    assert_rows(batches[2], [(1, 6, "d", 4, 1), (1, 5, None, None, -1)])
+
+
 @pytest.mark.parametrize("history", [5_000, 50_000])
 def test_the_work_for_a_batch_does_not_grow_with_the_history(spark, tmp_path, history):
     zipcodes = builders.frame(spark, [("00001", "AA")], ZIPS)
