Shuffle only possible copies in distinct_rows

Symptom: distinct_rows wrote and read 199 MB of shuffle for 56 MB of install reports.
Evidence: Grouping by all 18 columns sent 1,973,821 of 2,000,000 rows through the exchange whole, although only 30,000 were copies.
Fix: Report ids are counted first and the repeated ones mark a fixed number of hash buckets; only reports in marked buckets are shuffled whole, or all of them as before once over half of the buckets are marked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 484 -> 305 s, shuffle 2.01 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.14 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 537 -> 168 MB; at 6 GB of input CPU 2069 -> 1261 s, shuffle 11.92 -> 5.66 GB, spill 10.86 -> 0.00 GB, read 3.30 -> 6.87 GB, longest task 37 -> 11 s, peak JVM execution memory of a task 940 -> 440 MB; with hot keys, at 1 GB of input CPU 305 -> 316 s, shuffle 1.99 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.13 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -4,11 +4,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.combine import join_null_safe
+from starmart.runtime import materialize, smaller_tasks
 
+# Repeated keys are hashed into this many buckets, which bounds their list for a table of any size.
+# At most half of the buckets are ever broadcast, and that many fit ``MAX_BROADCAST_BYTES``.
+_KEY_BUCKETS = 1 << 21
 
-def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
-    """Each distinct row once, with the number of times that it occurs."""
-    return df.groupBy(*df.columns).agg(F.count("*").alias(name))
+
+def count_copies(df: DataFrame, name: str = "copies", key: str | None = None) -> DataFrame:
+    """Each distinct row once, with the number of times that it occurs.
+
+    ``key`` names a column whose values seldom repeat. That column is counted first, and whole rows
+    are shuffled only if their key shares a bucket with a repeated one, or if most buckets hold
+    one. The result is the same. It takes three scans, so give a key only for a wide, stored table.
+    """
+    if key is None:
+        return df.groupBy(*df.columns).agg(F.count("*").alias(name))
+
+    bucket = F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))
+    repeated = count_copies(df.select(key), "_rows").where(F.col("_rows") > 1)
+    # A task should count about as many keys as it would otherwise count whole rows.
+    with smaller_tasks(df.sparkSession, len(df.columns)):
+        marked = materialize(repeated.select(bucket.alias("_bucket")).distinct())
+    if marked.count() > _KEY_BUCKETS // 2:
+        return count_copies(df, name)
+
+    is_marked = bucket == F.col("_bucket")
+    candidates = df.join(F.broadcast(marked), is_marked, "left_semi")
+    unique = df.join(F.broadcast(marked), is_marked, "left_anti")
+    # Grouping turns -0.0 into 0.0. Adding zero does the same for the rows that are not grouped.
+    floats = {c: F.col(c) + F.lit(0).cast(t) for c, t in df.dtypes if t in ("float", "double")}
+    once = unique.withColumns({**floats, name: F.lit(1).cast("bigint")})
+    return count_copies(candidates, name).unionByName(once)
 
 
 def flag_duplicate_keys(df: DataFrame, key: str, keep_repeat: Column) -> DataFrame:

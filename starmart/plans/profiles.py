@@ -76,7 +76,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The install reports without exact copies, each with how often it was delivered."""
-    return count_copies(read_source(spark, data_dir, "raw_installs"))
+    return count_copies(read_source(spark, data_dir, "raw_installs"), key="report_id")
 
 
 def preview_rows(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:

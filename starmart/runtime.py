@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 # The size in memory up to which a side that grows with the data may be sent to every executor.
 MAX_BROADCAST_BYTES = 64 << 20
@@ -91,6 +93,21 @@ def spread(work: DataFrame, source: DataFrame) -> DataFrame:
     return work.repartition(cores)
 
 
+@contextmanager
+def smaller_tasks(spark: SparkSession, divisor: int) -> Iterator[None]:
+    """Within the block, the session merges shuffle partitions to a fraction of their usual size.
+
+    Spark sizes tasks by compressed bytes, so it would give one task a great many narrow rows.
+    """
+    usual = spark.conf.get(_TASK_SIZE_SETTING)
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(usual)
+    spark.conf.set(_TASK_SIZE_SETTING, max(size // divisor, 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(_TASK_SIZE_SETTING, usual)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once, so the tail of one does not leave the cluster idle."""
     with_job_group = inheritable_thread_target(spark)

@@ -64,6 +64,19 @@ def test_combinations_tell_a_null_value_from_a_column_left_out(spark):
     assert_rows(by_both, [(None, "a", 1), ("x", "a", 1), (None, None, 1)])
 
 
+@pytest.mark.parametrize("buckets", [1, 16, 1 << 21])
+def test_copies_are_counted_alike_with_a_key(either_mode_spark, monkeypatch, buckets):
+    monkeypatch.setattr(duplicates, "_KEY_BUCKETS", buckets)
+    copies = [(1, "a", 1.0), (2, None, None), (None, None, None)] * 3
+    others = [(1, "A", 1.0), (None, "", 0.0), (3, "b", 0.0), (3, "b", -0.0)]
+    unique = [(key, None, -0.0) for key in range(4, 60)]
+    for rows in ([*copies, *others, *unique], [(None, "c", 2.0), *unique], []):
+        source = frame(either_mode_spark, rows, "k bigint, note string, size double")
+        plain, keyed = duplicates.count_copies(source), duplicates.count_copies(source, key="k")
+        assert keyed.schema == plain.schema
+        assert sorted(map(repr, keyed.collect())) == sorted(map(repr, plain.collect()))
+
+
 def test_the_newest_row_is_kept_whole(spark):
     rows = [(1, 1, 9, "old"), (1, 2, 3, "tied"), (1, 2, 4, None), (1, 2, 4, None)]
     source = frame(spark, rows, "k int, day int, serial int, note string")

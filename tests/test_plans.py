@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import runtime
+from starmart.operators import duplicates
 from starmart.plans import installs, utilities
 from starmart.plans.systems import CurrentSystems
 from starmart.queries import all_queries
 from starmart.schemas import SALES_MEASURES
 from starmart.sources.tables import read_source
 from starmart.storage.keyed_table import KeyedTable
+from tests import builders
 
 QUERIES = all_queries()
 
@@ -66,6 +68,40 @@ def test_reports_of_one_system_are_reduced_ahead_of_the_shuffle(spark, messy_dir
     assert re.search(r"WindowGroupLimit .* Partial", plan.partition("Exchange")[2])
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    inputs = map(leaves.apply, range(leaves.size()))
+    stages = [node for node in inputs if node.nodeName() == "ShuffleQueryStage"]
+    return sum(stage.getRuntimeStatistics().rowCount().get() for stage in stages)
+
+
+def test_only_reports_that_may_have_a_copy_are_shuffled_whole(scattered_spark, tmp_path):
+    reports = [{"report_id": number} for number in [*range(1_000), 7, 7, 8]]
+    data_dir = builders.write_sources(tmp_path, {"raw_installs": reports})
+    assert shuffled_rows(QUERIES["distinct_rows"](scattered_spark, data_dir)) == 2
+
+
+@pytest.mark.parametrize(("repeated_keys", "is_broadcast"), [(3, True), (1_000, False)])
+def test_many_repeated_keys_are_not_broadcast(spark, monkeypatch, repeated_keys, is_broadcast):
+    monkeypatch.setattr(duplicates, "_KEY_BUCKETS", 16)
+    rows = spark.range(1_000).union(spark.range(repeated_keys))
+    assert ("Broadcast" in plan_of(duplicates.count_copies(rows, key="id"))) == is_broadcast
+
+
+def test_tasks_are_smaller_only_within_the_block(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+    def tasks() -> int:
+        return session.range(50_000).select(F.hash("id")).distinct().rdd.getNumPartitions()
+
+    with runtime.smaller_tasks(session, 1_000):
+        assert tasks() > 1
+    assert tasks() == 1
+
+
 @pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (1 << 20, False)])
 def test_long_text_counts_against_a_broadcast(scattered_spark, length, is_broadcast):
     ids = scattered_spark.range(100)
